@@ -1,6 +1,7 @@
 """User groups learned from when people are active, as an alternative to the fixed segments."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def habit_clusters(
         .where(F.col("events") >= min_events),
         users=F.count("*"),
     )
-    users = users.withColumn("features", F.array(*shares))
+    users = users.withColumn("features", array_to_vector(F.array(*shares)))
     if counted["users"]:
         users = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3).fit(users).transform(users)
     else:

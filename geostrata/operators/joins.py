@@ -81,14 +81,17 @@ class Lookup:
 
         Fewer keys than there are tasks can exceed that share, which bounds the broadcast.
         """
-        keys = list(self.keys)
-        counts = facts.groupBy(*keys).count()
+        typed = (F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys)
+        # Hashes are narrower to count than keys, and null has one too.
+        key_hash = F.xxhash64(*typed).alias("_hash")
+        counts = facts.groupBy(key_hash).count()
         share = counts.agg(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
-        parts = counts.select(*keys, F.ceil(F.col("count") / share).alias("_parts"))
+        parts = counts.select("_hash", F.ceil(F.col("count") / share).alias("_parts"))
         hot = F.broadcast(parts.where("_parts > 1"))
 
         def with_salt(side: DataFrame, salt: str) -> DataFrame:
-            return side.join(hot, keys, "left").select(*side.columns, F.expr(salt).alias("_salt"))
+            marked = side.select("*", key_hash).join(hot, "_hash", "left")
+            return marked.select(*side.columns, F.expr(salt).alias("_salt"))
 
         return (
             with_salt(facts, f"pmod(xxhash64({spread_by}), coalesce(_parts, 1))"),

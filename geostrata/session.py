@@ -15,7 +15,6 @@ def build_session(name: str = "geostrata") -> SparkSession:
     """A session for the command line; master and sizing come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
