@@ -1,4 +1,4 @@
-"""The command line: run a stage, the whole pipeline or a ready-made query."""
+"""The command line: run a stage, the whole pipeline, a maintenance job or a ready-made query."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geostrata import schemas
-from geostrata.plans import inspection
+from geostrata.operators.locate import AreaIndex
+from geostrata.plans import inspection, silver_updates, topic_audit
 from geostrata.plans.bronze import compact, ingest, latest_events
-from geostrata.plans.gold import build_gold
+from geostrata.plans.gold import build_gold, refresh_gold
 from geostrata.plans.hourly import run_hourly
 from geostrata.plans.silver import Enrichment, build_silver
 from geostrata.queries.catalog import all_queries
 from geostrata.session import build_session
+from geostrata.sources.geojson import read_features
 from geostrata.sources.lake import FORMATS, Lake
 from geostrata.sources.topic import read_topic, stream_topic
+from geostrata.sources.user_csv import read_users
+from geostrata.streaming import runner
 from geostrata.streaming.layers import refresh_all_layers
-from geostrata.streaming.runner import run_available
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
@@ -28,7 +31,7 @@ def _bronze(spark: SparkSession, args: Namespace) -> None:
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from bronze and quarantine the rejects."""
     lake = _lake(spark, args)
-    build_silver(lake.bronze.read(), lake, _enrichment(spark, args))
+    build_silver(lake.bronze.read_settled(), lake, _enrichment(spark, args))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -45,28 +48,54 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
 def _incremental(spark: SparkSession, args: Namespace) -> None:
     """Carry only the records that are new since the last such run through all layers."""
     if args.kafka:
-        records = stream_topic(spark, args.kafka, args.topic)
+        limit = {"maxOffsetsPerTrigger": str(args.batch_records)} if args.batch_records else {}
+        records = stream_topic(spark, args.kafka, args.topic, **limit)
     else:
         records = spark.readStream.schema(schemas.TOPIC_RECORD).parquet(args.records)
-    lake, enrich = _lake(spark, args), _enrichment(spark, args)
-    run_available(refresh_all_layers(records, lake, enrich, args.min_events))
+    job = refresh_all_layers(records, _lake(spark, args), _enrichment(spark, args), args.min_events)
+    if args.every:
+        runner.start(job, processingTime=args.every).awaitTermination()
+    else:
+        runner.run_available(job)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Remove the identical copies that re-reading the topic leaves in bronze."""
+    """Remove the identical copies and the small files that repeated runs leave in bronze."""
     table = _lake(spark, args).bronze
-    compact(table.read_for_update(), table).groupBy().sum("rows_before", "rows_after").show()
+    compact(table.read_settled(), table).groupBy().sum("rows_before", "rows_after").show()
+
+
+def _refresh_users(spark: SparkSession, args: Namespace) -> None:
+    """Carry changed user attributes into silver, and recount the dates that they touch."""
+    lake = _lake(spark, args)
+    silver_updates.refresh_users(lake.silver, read_users(spark, args.users))
+    refresh_gold(lake, min_events=args.min_events)
+
+
+def _relocate(spark: SparkSession, args: Namespace) -> None:
+    """Reassign silver's events to revised neighbourhoods, and recount the dates that change."""
+    lake = _lake(spark, args)
+    silver_updates.relocate(lake.silver, AreaIndex.build(read_features(spark, args.barrios)))
+    refresh_gold(lake, min_events=args.min_events)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Show what one layer holds."""
+    """Show what one layer holds, or whether gold's totals agree with silver."""
     lake = _lake(spark, args)
     reports = {
         "bronze": lambda: latest_events(lake.bronze.read()),
         "silver": lambda: inspection.check_silver(lake).orderBy("n", ascending=False),
         "gold": lambda: inspection.check_gold(lake),
+        "totals": lambda: inspection.reconcile_gold(lake.silver.read(), lake).orderBy("agree"),
     }
-    reports[args.layer]().show(100, truncate=False)
+    reports[args.what]().show(100, truncate=False)
+
+
+def _check_topic(spark: SparkSession, args: Namespace) -> None:
+    """Show a few messages and what each topic partition holds."""
+    records = _records(spark, args)
+    topic_audit.show_payloads(records)
+    topic_audit.partition_summary(records).orderBy("kafka_partition").show(100, truncate=False)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -94,35 +123,40 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
-    lake, source, lookups, rules = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, source, users, barrios, rules = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--format", choices=FORMATS, default="parquet", help="table format")
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     either.add_argument("--records", metavar="PATH", help="Parquet folder of topic records")
     source.add_argument("--topic", default="geo-events", help="Kafka topic")
-    lookups.add_argument("--users", required=True, help="CSV file of users, with a header")
-    lookups.add_argument("--barrios", required=True, help="GeoJSON file of neighbourhoods")
+    users.add_argument("--users", required=True, help="CSV file of users, with a header")
+    barrios.add_argument("--barrios", required=True, help="GeoJSON file of neighbourhoods")
     rules.add_argument("--min-events", type=int, default=1, help="events a recommendation needs")
 
     parser = ArgumentParser(prog="geostrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[..., None], *options: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.lstrip("_")
-        command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable[..., None], *options: ArgumentParser) -> ArgumentParser:
+        summary = run.__doc__
+        command = commands.add_parser(name, parents=options, help=summary, description=summary)
         command.set_defaults(run=run)
         return command
 
-    add(_bronze, lake, source)
-    add(_silver, lake, lookups)
-    add(_gold, lake, rules)
-    hourly = add(_hourly, lake, source, lookups, rules)
+    add("bronze", _bronze, lake, source)
+    add("silver", _silver, lake, users, barrios)
+    add("gold", _gold, lake, rules)
+    hourly = add("hourly", _hourly, lake, source, users, barrios, rules)
     hourly.add_argument("--retry-delay", type=float, default=120, help="seconds before a retry")
-    add(_incremental, lake, source, lookups, rules)
-    add(_compact, lake)
-    add(_check, lake).add_argument("layer", choices=("bronze", "silver", "gold"))
-    query = add(_query)
+    incremental = add("incremental", _incremental, lake, source, users, barrios, rules)
+    incremental.add_argument("--every", help='keep running, with a batch every e.g. "5 minutes"')
+    incremental.add_argument("--batch-records", type=int, help="most Kafka records per batch")
+    add("compact", _compact, lake)
+    add("refresh-users", _refresh_users, lake, users, rules)
+    add("relocate", _relocate, lake, barrios, rules)
+    add("check", _check, lake).add_argument("what", choices=("bronze", "silver", "gold", "totals"))
+    add("check-topic", _check_topic, source)
+    query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--output", help="new Parquet folder for the result; default: show it")

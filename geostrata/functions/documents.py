@@ -12,15 +12,21 @@ def utf8_text(value: Column | str) -> Column:
 def parse_document(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type`` if it is exactly one JSON object, else null.
 
-    ``from_json`` stops after the first value and would accept trailing junk. Reading the text as
-    the only element of an array makes the parser account for all of it.
+    By itself ``from_json`` ignores whatever follows the first value, and salvages the fields of a
+    damaged one. So the text is read inside an envelope, whose end the parser only reaches by
+    accounting for all of it, and which notes any damage.
     """
-    elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        f"array<{data_type}>",
-        {"allowSingleQuotes": "false"},
+    envelope = F.from_json(
+        F.concat(F.lit('{"documents": ['), text, F.lit('], "end_of_envelope": true}')),
+        f"documents array<{data_type}>, end_of_envelope boolean, damage string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
     )
-    return F.transform(F.array(elements), lambda read: F.when(F.size(read) == 2, read[0]))[0]
+
+    def only_document(read: Column) -> Column:
+        whole = read["end_of_envelope"] & read["damage"].isNull()
+        return F.when(whole & (F.size(read["documents"]) == 1), read["documents"][0])
+
+    return F.transform(F.array(envelope), only_document)[0]
 
 
 def json_type(value: Column) -> Column:

@@ -44,6 +44,16 @@ def edges_of(rings: str) -> Column:
     """)
 
 
+def chords_of(edges: str) -> str:
+    """SQL that replaces each unbroken run of ``edges`` by one edge from its start to its end.
+
+    A ray from west of a run crosses it an odd number of times exactly if it crosses that chord.
+    """
+    starts = f"filter({edges}, (e, i) -> NOT e.y1 <=> get({edges}, i - 1).y2)"
+    ends = f"filter({edges}, (e, i) -> NOT e.y2 <=> get({edges}, i + 1).y1)"
+    return f"zip_with({starts}, {ends}, (a, b) -> struct(a.x1, a.y1, b.x2, b.y2))"
+
+
 def bounds_of(edges: str) -> dict[str, Column]:
     """The bounding box of closed rings, given their edges."""
     return {
@@ -115,8 +125,8 @@ def edges_meet(edges_a: str, edges_b: str) -> Column:
     """)
 
 
-def edge_distance_m(edge: str, x: str, y: str) -> Column:
-    """The flat distance in metres from a point to the closest point of one edge."""
+def edge_distance_m(edge: str, x: str, y: str) -> str:
+    """SQL for the flat distance in metres from a point to the closest point of one edge."""
     run = f"(({edge}.x2 - {edge}.x1) * {METRES_PER_DEGREE_LON}D)"
     rise = f"(({edge}.y2 - {edge}.y1) * {METRES_PER_DEGREE_LAT}D)"
     east = f"(({x} - {edge}.x1) * {METRES_PER_DEGREE_LON}D)"
@@ -124,4 +134,4 @@ def edge_distance_m(edge: str, x: str, y: str) -> Column:
     projection = f"try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise})"
     along = f"least(1D, greatest(0D, {projection}))"
     off_east, off_north = f"({east} - {along} * {run})", f"({north} - {along} * {rise})"
-    return F.expr(f"sqrt({off_east} * {off_east} + {off_north} * {off_north})")
+    return f"sqrt({off_east} * {off_east} + {off_north} * {off_north})"

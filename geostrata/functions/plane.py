@@ -37,6 +37,17 @@ class Box:
             self.min_lon, self.max_lon
         )
 
+    def tile_columns(self, rows: int, columns: int) -> dict[str, Column]:
+        """``y`` and ``x``, from 0, of the tile that holds a row's position in an even tiling."""
+
+        def tile(axis: str, start: float, length: float, tiles: int) -> Column:
+            return F.expr(f"least(int(({axis} - ({start!r}D)) / {length / tiles!r}D), {tiles - 1})")
+
+        return {
+            "y": tile("latitude", self.min_lat, self.height, rows),
+            "x": tile("longitude", self.min_lon, self.width, columns),
+        }
+
 
 # Limits of the city; events outside them are quarantined.
 CITY_BOX = Box(min_lat=-34.70, max_lat=-34.53, min_lon=-58.53, max_lon=-58.35)

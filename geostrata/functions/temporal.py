@@ -59,7 +59,7 @@ def calendar_columns(time: Column | str = "event_ts") -> dict[str, Column]:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in seconds, microseconds included."""
-    return (_column(end) - _column(start)).cast("decimal(20,6)").cast("double")
+    return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double")
 
 
 def arrived_within(hours: int) -> Column:
@@ -75,7 +75,7 @@ def time_slice(time: Column | str, seconds: int) -> Column:
 
 def to_instant(time: Column | str) -> Column:
     """A zone-less UTC timestamp as Spark's instant type, which watermarks require."""
-    return F.timestamp_seconds((_column(time) - F.expr(_EPOCH)).cast("decimal(20,6)"))
+    return F.timestamp_seconds((_column(time) - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
 def from_instant(instant: Column | str) -> Column:
@@ -88,6 +88,11 @@ def to_local(time: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 
+def iso_zone(text: Column | str) -> Column:
+    """The zone that an ISO-8601 date and time states, as written; empty if it states none."""
+    return F.regexp_extract(text, rf"{_ISO_CLOCK}({_ISO_ZONE})\z", 1)
+
+
 def parse_iso_timestamp(text: Column | str) -> Column:
     """An ISO-8601 date and time in UTC, or null if it is unreadable or impossible.
 

@@ -1,12 +1,11 @@
 """Centres of activity by k-means, as candidate sites for branches or street promotions.
 
 Lloyd's iteration starts from an even tiling of the city, so the result is repeatable and never
-worse than that tiling; MLlib's k-means cannot be given a start. It first settles on a fixed-size
-grid summary of the events, which leaves a pass or two over the events themselves.
+worse than that tiling; MLlib's k-means cannot be given a start. The start is first improved on a
+grid summary of fixed size, which leaves only a few passes over the events themselves.
 """
 
-import math
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +13,11 @@ from pyspark.sql import functions as F
 from geostrata.functions.plane import CITY_BOX, METRES_PER_DEGREE_LAT, METRES_PER_DEGREE_LON, Box
 from geostrata.session import materialize
 
-_CELLS_PER_TILE = 48
+# The summary has this many cells along each side of a tile, whatever the number of events.
+_CELLS_PER_TILE = 32
+_SUMMARY_PASSES = 50
+
+_METRES = np.array([METRES_PER_DEGREE_LAT, METRES_PER_DEGREE_LON])
 
 Position = tuple[float, float]
 
@@ -26,16 +29,9 @@ def activity_centres(
 
     There are fewer only if there are fewer distinct positions.
     """
-    points = materialize(events.selectExpr("latitude", "longitude", "1L AS weight"))
-    cell_y = _step("latitude", box.min_lat, box.height, rows * _CELLS_PER_TILE).alias("y")
-    cell_x = _step("longitude", box.min_lon, box.width, columns * _CELLS_PER_TILE).alias("x")
-    summary = materialize(_clusters(points, cell_y, cell_x))
-    tiles = _clusters(summary, *(F.expr(f"{axis} DIV {_CELLS_PER_TILE}") for axis in "yx"))
-
-    centres = sorted((tile.latitude, tile.longitude) for tile in tiles.collect())
-    sizes: list[int] = []
+    points = materialize(events.select("latitude", "longitude"))
+    centres, sizes = _start(points, rows, columns, box), []
     if centres:
-        centres, _ = _lloyd(summary, centres, rows * columns, tolerance_m / 2)
         centres, sizes = _lloyd(points, centres, rows * columns, tolerance_m)
     result = {
         "centre_no": pa.array(range(1, len(centres) + 1), pa.int32()),
@@ -47,44 +43,55 @@ def activity_centres(
     return events.sparkSession.createDataFrame(pa.table(result))
 
 
-def _step(axis: str, start: float, length: float, steps: int) -> Column:
-    return F.least(F.floor((F.col(axis) - start) / length * steps), F.lit(steps - 1))
-
-
-def _clusters(points: DataFrame, *keys: Column) -> DataFrame:
-    """The weighted mean position, total weight and extent of each group of points."""
+def _clusters(points: DataFrame, *keys: Column | str) -> DataFrame:
+    """The mean position, size and extent of each group of points."""
     return points.groupBy(*keys).agg(
-        F.expr("sum(latitude * weight) / sum(weight) AS latitude"),
-        F.expr("sum(longitude * weight) / sum(weight) AS longitude"),
-        F.expr("sum(weight) AS weight"),
+        F.expr("avg(latitude) AS latitude"),
+        F.expr("avg(longitude) AS longitude"),
+        F.expr("count(*) AS events"),
         F.expr("max(latitude) - min(latitude) AS height"),
         F.expr("max(longitude) - min(longitude) AS width"),
     )
 
 
-def _nearest(centres: list[Position]) -> Column:
-    """The place in ``centres`` of the one nearest to a row's position; the first of equals."""
-    squared = ", ".join(
-        f"pow((latitude - ({latitude!r}D)) * {METRES_PER_DEGREE_LAT}D, 2)"
-        f" + pow((longitude - ({longitude!r}D)) * {METRES_PER_DEGREE_LON}D, 2)"
-        for latitude, longitude in centres
-    )
-    return F.expr(f"array_position(array({squared}), array_min(array({squared}))) AS centre_no")
+def _start(points: DataFrame, rows: int, columns: int, box: Box) -> list[Position]:
+    """The means of the tiles, moved by k-means on the cells of the summary."""
+    cell = box.tile_columns(rows * _CELLS_PER_TILE, columns * _CELLS_PER_TILE)
+    cells = _clusters(points.withColumns(cell), *cell).toArrow().to_pandas()
+    if cells.empty:
+        return []
+    positions, events = cells[["latitude", "longitude"]].to_numpy(), cells["events"].to_numpy()
+    labels = (cells["y"] // _CELLS_PER_TILE * columns + cells["x"] // _CELLS_PER_TILE).to_numpy()
+    for _ in range(_SUMMARY_PASSES):
+        weights = (labels == np.unique(labels)[:, None]) * events
+        means = weights @ positions / weights.sum(axis=1, keepdims=True)
+        labels = (((positions[:, None] - means) * _METRES) ** 2).sum(axis=2).argmin(axis=1)
+    return sorted(map(tuple, means.tolist()))
 
 
 def _lloyd(
     points: DataFrame, centres: list[Position], wanted: int, tolerance_m: float
 ) -> tuple[list[Position], list[int]]:
-    """Move each centre to the mean of its points until none is far from it; also their weights."""
+    """Move each centre to the mean of its points until none is far from it; also their sizes."""
     while True:
         clusters = sorted(_clusters(points, _nearest(centres)).collect())
         moved = _next_centres(clusters, wanted)
         if len(centres) == len(clusters) == len(moved):
-            if max(map(_distance_m, centres, moved)) <= tolerance_m:
-                return centres, [cluster.weight for cluster in clusters]
+            if np.linalg.norm(np.subtract(centres, moved) * _METRES, axis=1).max() <= tolerance_m:
+                return centres, [cluster.events for cluster in clusters]
         centres = moved
 
 
+def _nearest(centres: list[Position]) -> Column:
+    """The place in ``centres`` of the one nearest to a row's position; the first of equals."""
+    squared = ", ".join(
+        f"pow((latitude - ({latitude!r}D)) * {METRES_PER_DEGREE_LAT}D, 2)"
+        f" + pow((longitude - ({longitude!r}D)) * {METRES_PER_DEGREE_LON}D, 2)"
+        for latitude, longitude in centres
+    )
+    return F.expr(f"array_position(array({squared}), array_min(array({squared}))) AS centre_no")
+
+
 def _next_centres(clusters: list[Row], wanted: int) -> list[Position]:
     """The clusters' means. If they are too few, the widest clusters are cut in two."""
     divisible = [cluster for cluster in clusters if cluster.height or cluster.width]
@@ -96,7 +103,3 @@ def _next_centres(clusters: list[Row], wanted: int) -> list[Position]:
         for shift in (-0.01, 0.01) if cluster in to_cut else (0,):
             centres.append((cluster.latitude + shift * north, cluster.longitude + shift * east))
     return centres
-
-
-def _distance_m(a: Position, b: Position) -> float:
-    return math.hypot((a[0] - b[0]) * METRES_PER_DEGREE_LAT, (a[1] - b[1]) * METRES_PER_DEGREE_LON)

@@ -29,11 +29,11 @@ def forecast_week(events: DataFrame, first_day: date, history_weeks: int = 4) ->
     training = daily.where(F.col("fecha") < first_day)
     history = training.where(F.col("fecha") >= first_day - history_weeks * _WEEK)
 
-    last_week = F.lag("total_eventos", _WEEK.days).over(Window.partitionBy("barrio").orderBy("fecha"))
+    by_date = Window.partitionBy("barrio").orderBy("fecha")
     week = (
         fill_calendar(daily, first_day - _WEEK, first_day + _WEEK - timedelta(days=1))
         .join(training, "barrio", "left_semi")
-        .withColumn("last_week", last_week)
+        .withColumn("last_week", F.lag("total_eventos", _WEEK.days).over(by_date))
         .where(F.col("fecha") >= first_day)
     )
     forecast = (
@@ -68,7 +68,8 @@ def _shares(history: DataFrame) -> DataFrame:
     """Each neighbourhood's share of the city by kind of day, pulled towards its overall share."""
     kinds = {"workday": ~is_weekend("fecha"), "weekend": is_weekend("fecha")}
     counts = {
-        kind: F.sum(F.when(days, F.col("total_eventos")).otherwise(0)) for kind, days in kinds.items()
+        kind: F.sum(F.when(days, F.col("total_eventos")).otherwise(0))
+        for kind, days in kinds.items()
     }
     city = history.agg(*(count.alias(kind) for kind, count in counts.items())).first()
     overall = F.sum("total_eventos") / F.lit(sum(total or 0 for total in city))

@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluated:
-    """Predictions, and the mean of a measure over ``cases`` held-out rows for model and baseline."""
+    """Predictions, and the mean score of model and baseline over ``cases`` held-out rows."""
 
     predictions: DataFrame
     cases: int
@@ -29,6 +29,5 @@ def evaluate(rows: DataFrame, measure: str, model: Column, baseline: Column) ->
         model=F.avg(model.cast("double")),
         baseline=F.avg(baseline.cast("double")),
     )
-    result = Evaluated(predictions, **scores)
-    log.info("%s on %d cases: %s, baseline %s", measure, result.cases, result.model, result.baseline)
-    return result
+    log.info("%s: %s", measure, scores)
+    return Evaluated(predictions, **scores)

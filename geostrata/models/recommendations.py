@@ -1,4 +1,4 @@
-"""Recommending neighbourhoods that a user has not visited, by item-based collaborative filtering."""
+"""Recommending neighbourhoods that are new to a user, by item-based collaborative filtering."""
 
 from dataclasses import replace
 

@@ -59,10 +59,10 @@ def account_scores(events: DataFrame, threshold: float = 6.0) -> DataFrame:
     accounts do not shift the yardstick. The score is the length of that vector.
     """
     users = materialize(account_signals(events))
-    quartiles = users.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS)).first()
+    quartiles = users.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS))
 
     excesses = {}
-    for (name, floor), found in zip(SIGNALS.items(), quartiles):
+    for (name, floor), found in zip(SIGNALS.items(), quartiles.first()):
         lower, median, upper = found or (0.0, 0.0, 0.0)
         deviation = max((upper - lower) / 1.349, floor)
         excesses[name] = F.greatest((F.col(name) - median) / deviation, F.lit(0.0))

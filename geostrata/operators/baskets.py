@@ -37,7 +37,8 @@ def co_occurrence(baskets: DataFrame, column: str) -> DataFrame:
                 {"item_a": catalogue.take(a), "item_b": catalogue.take(b), "shared": shared[a, b]}
             )
 
-    partial = baskets.select(column).mapInArrow(count_pairs, "item_a string, item_b string, shared bigint")
+    pairs = "item_a string, item_b string, shared bigint"
+    partial = baskets.select(column).mapInArrow(count_pairs, pairs)
     return partial.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
 
 

@@ -1,7 +1,7 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008).
 
 Each level deals the nodes into blocks of bounded size, lets them join neighbouring communities
-within their block, and then contracts every community into one node with a join and a sum. The
+within their block, and then collapses every community into one node with a join and a sum. The
 graph shrinks quickly, so later levels see across the earlier blocks.
 """
 

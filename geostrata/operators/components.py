@@ -18,6 +18,7 @@ from geostrata.operators.joins import Lookup
 from geostrata.session import materialize
 
 _GROWTH = 8
+_CELL = ("cell_y", "cell_x")
 
 
 def connected_cells(
@@ -42,10 +43,10 @@ def connected_cells(
     while tile <= max(north - south, east - west):
         parts = materialize(labelled.withColumnRenamed("root", "part"))
         on_rim = f"{y} % {tile} IN (0, {tile - 1}) OR {x} % {tile} IN (0, {tile - 1})"
-        rims = parts.where(on_rim).selectExpr(*keys, "cell_y", "cell_x", "part", "part AS root")
+        rims = parts.where(on_rim).selectExpr(*keys, *_CELL, "part", "part AS root")
         tile *= _GROWTH
         merged = _label_tiles(rims, keys, y, x, tile).select(*keys, "part", "root").distinct()
-        relabelled = Lookup.build(merged, *keys, "part").join(parts, spread_by="cell_y, cell_x")
+        relabelled = Lookup.build(merged, *keys, "part").join(parts, spread_by=_CELL)
         labelled = relabelled.withColumn("root", F.coalesce("root", "part")).drop("part")
     return labelled
 
@@ -74,8 +75,10 @@ def _label_tiles(cells: DataFrame, keys: Sequence[str], y: str, x: str, tile: in
     )
 
 
-def _merge_roots(places: np.ndarray, roots: np.ndarray, tiles: np.ndarray, stride: int) -> np.ndarray:
-    """Union-find over a whole batch of tiles at once; its nodes are the roots, in ascending order."""
+def _merge_roots(
+    places: np.ndarray, roots: np.ndarray, tiles: np.ndarray, stride: int
+) -> np.ndarray:
+    """Union-find over a batch of tiles at once; its nodes are the roots, in ascending order."""
     by_root = np.lexsort((roots, tiles))
     is_new = np.append(True, (np.diff(roots[by_root]) != 0) | (np.diff(tiles[by_root]) != 0))
     nodes = np.empty(len(roots), dtype=np.int64)

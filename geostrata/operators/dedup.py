@@ -1,12 +1,13 @@
-"""One row per event, the same one however often and in whatever order its copies come."""
+"""Telling copies apart: which one to keep, and which ones a table does not hold yet."""
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from geostrata.operators.ranking import least_per_key, sort_key
+from geostrata.operators.ranking import sort_key, top_rows_per_key
 from geostrata.operators.validation import CITY_VALIDATION, Validation
 
 # The earliest arrival wins; the other columns break ties, ascending with nulls last.
@@ -24,17 +25,43 @@ PRECEDENCE = (
 
 def precedence() -> Column:
     """A key that is less for the copy of an event that should be kept."""
-    return sort_key(PRECEDENCE, nulls_last=PRECEDENCE)
+    return sort_key(PRECEDENCE, nulls_last=True)
+
+
+def winning_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``event_id``, the same one however often and in whatever order its copies come.
+
+    Each task keeps only its own best copy before the shuffle, so a stuck id does not pile up.
+    """
+    order = [F.asc_nulls_last(name) for name in PRECEDENCE]
+    copies = rows.select("event_id", *PRECEDENCE)
+    return top_rows_per_key(copies, ["event_id"], order, 1).drop("place")
 
 
 def clean_events(bronze: DataFrame, validation: Validation = CITY_VALIDATION) -> DataFrame:
     """The winning copy of each ``event_id`` among the rows that pass ``validation``."""
-    optional = set(PRECEDENCE) - {"kafka_timestamp", *validation.required}
-    return least_per_key(validation.accepted(bronze), ["event_id"], PRECEDENCE, optional)
+    return winning_copies(validation.accepted(bronze))
+
+
+def surplus_copies(rows: DataFrame, held: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+    """Each row as many times as ``rows`` has it more often than ``held``.
+
+    This is ``exceptAll``, except that no task has to repeat a row more than ``chunk`` times.
+    """
+    signed = rows.withColumn("_copies", F.lit(1)).unionByName(held.withColumn("_copies", F.lit(-1)))
+    return (
+        signed.groupBy(*rows.columns)
+        .agg(F.sum("_copies").alias("_copies"))
+        .where("_copies > 0")
+        .selectExpr("*", f"explode(sequence(1L, _copies, {chunk}L)) AS _first")
+        .repartition(*rows.columns, "_first")
+        .selectExpr("*", f"explode(sequence(_first, least(_first + {chunk - 1}, _copies))) _copy")
+        .select(*rows.columns)
+    )
 
 
-def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per non-null ``key`` within each Arrow batch, without a shuffle.
+def drop_nearby_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep the first row per ``keys`` within each Arrow batch, without a shuffle.
 
     Streaming deduplication does not combine before its shuffle, so a stuck id would send all its
     rows to one task. Run ahead of it, this lets one in some thousands through.
@@ -42,7 +69,8 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(keys.unique(), keys))
+            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
     return rows.mapInArrow(thin, rows.schema)

@@ -1,5 +1,6 @@
 """Joining a large, skewed table to a lookup table whose size is not known in advance."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -14,10 +15,13 @@ from geostrata.session import materialize_with, shuffle_partitions
 BROADCAST_LIMIT = "spark.geostrata.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A hot key is cut into parts of a quarter of a task's share, so that they even out over the tasks.
+_PARTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to be joined by ``keys``, together with its measured size.
+    """A table to be joined by ``keys``, together with the measured size of each column.
 
     Up to ``spark.geostrata.broadcastLimitBytes`` it is broadcast and the other side stays where
     it is. Beyond that both sides are shuffled, and each hot key is spread over many tasks.
@@ -25,44 +29,53 @@ class Lookup:
 
     rows: DataFrame
     keys: tuple[str, ...]
-    size_bytes: int
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def scan(cls, rows: DataFrame, *keys: str) -> Self:
         """Measure rows that are cheap to read again, such as a stored table."""
-        return cls(rows, keys, rows.agg(_total_bytes(rows)).first()[0])
+        sizes = (size.alias(name) for name, size in _column_bytes(rows).items())
+        return cls(rows, keys, rows.agg(*sizes).first().asDict())
 
     @classmethod
     def build(cls, rows: DataFrame, *keys: str) -> Self:
         """Compute derived rows once, measuring them on the way to a checkpoint."""
-        stored, measured = materialize_with(rows, size_bytes=_total_bytes(rows))
-        return cls(stored, keys, measured["size_bytes"])
+        stored, measured = materialize_with(rows, **_column_bytes(rows))
+        return cls(stored, keys, measured)
+
+    @property
+    def size_bytes(self) -> int:
+        return sum(self.column_bytes[name] for name in self.rows.columns)
 
     @property
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT))
         return self.size_bytes <= int(limit)
 
-    def select(self, *columns: Column | str) -> Self:
+    def select(self, *columns: str) -> Self:
         """The same lookup narrowed to its keys and ``columns``."""
         return replace(self, rows=self.rows.select(*self.keys, *columns))
 
+    def where(self, condition: Column | str) -> Self:
+        """Some rows of the lookup; the measured size stays as an upper bound."""
+        return replace(self, rows=self.rows.where(condition))
+
     def join(
         self,
         facts: DataFrame,
         how: str = "left",
         where: Column | None = None,
-        spread_by: str | None = "event_id",
+        spread_by: Sequence[str] = ("event_id",),
     ) -> DataFrame:
         """Join ``facts`` (the left side) on equal keys and on ``where``, if given.
 
-        ``spread_by`` lists columns of ``facts`` that vary among the rows of one key. Pass
-        ``None`` if the keys are unique in ``facts``, so that none can be hot.
+        ``spread_by`` lists columns of ``facts`` that vary among the rows of one key. Leave it
+        empty if the keys are unique in ``facts``, so that none can be hot.
         """
         keys, rows = self.keys, self.rows
         if self.fits_broadcast:
             rows = F.broadcast(rows)
-        elif spread_by is None or facts.isStreaming:
+        elif not spread_by or facts.isStreaming:
             # A stream's keys cannot be counted ahead; adaptive execution splits its hot ones.
             rows = rows.hint("merge")
         else:
@@ -76,32 +89,36 @@ class Lookup:
         joined = facts.join(rows.withColumnsRenamed(renamed), reduce(and_, conditions), how)
         return joined.drop("_salt", *renamed.values())
 
-    def _salted(self, facts: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
-        """Both sides with a ``_salt`` that cuts each key into parts of at most one task's share.
+    def _salted(self, facts: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a ``_salt`` that cuts each key into parts of bounded size.
 
-        Fewer keys than there are tasks can exceed that share, which bounds the broadcast.
+        Only a few keys per task can exceed one part, which bounds the broadcast list of them.
         """
         typed = (F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys)
         # Hashes are narrower to count than keys, and null has one too.
         key_hash = F.xxhash64(*typed).alias("_hash")
         counts = facts.groupBy(key_hash).count()
-        share = counts.agg(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
-        parts = counts.select("_hash", F.ceil(F.col("count") / share).alias("_parts"))
+        all_parts = _PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+        # As a subquery the count shares the shuffles that lead up to the facts with the join.
+        part_size = counts.agg(F.sum("count") / all_parts).scalar()
+        parts = counts.select("_hash", F.ceil(F.col("count") / part_size).alias("_parts"))
         hot = F.broadcast(parts.where("_parts > 1"))
 
-        def with_salt(side: DataFrame, salt: str) -> DataFrame:
-            marked = side.select("*", key_hash).join(hot, "_hash", "left")
-            return marked.select(*side.columns, F.expr(salt).alias("_salt"))
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.select("*", key_hash).join(hot, "_hash", "left").fillna({"_parts": 1})
+            return marked.select(*side.columns, salt.alias("_salt"))
 
         return (
-            with_salt(facts, f"pmod(xxhash64({spread_by}), coalesce(_parts, 1))"),
-            with_salt(self.rows, "explode(sequence(0L, coalesce(_parts, 1) - 1))"),
+            with_salt(facts, F.pmod(F.xxhash64(*spread_by), "_parts")),
+            with_salt(self.rows, F.expr("explode(sequence(0L, _parts - 1))")),
         )
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return F.expr(f"coalesce(sum({row_bytes}), 0L)")
+def _column_bytes(rows: DataFrame) -> dict[str, Column]:
+    return {
+        field.name: F.expr(f"coalesce(sum({_bytes(f'`{field.name}`', field.dataType)}), 0L)")
+        for field in rows.schema
+    }
 
 
 def _bytes(value: str, data_type: DataType, depth: int = 0) -> str:

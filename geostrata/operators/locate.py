@@ -28,9 +28,8 @@ class AreaIndex:
     def build(cls, features: DataFrame, grid: Grid = CITY_GRID) -> Self:
         """Index rows of ``feature_no``, ``nombre``, ``comuna`` and GeoJSON ``geometry``."""
         pieces = polygon_pieces(polygon_members(features), grid, "feature_no", "nombre", "comuna")
-        candidates = F.expr(
-            "sort_array(collect_list(struct(feature_no, nombre AS barrio, comuna, edges AS _edges)))"
-        )
+        area = F.expr("struct(feature_no, nombre AS barrio, comuna, edges)")
+        candidates = F.sort_array(F.collect_list(area))
         cells = pieces.groupBy(F.col("cell").alias("_cell")).agg(candidates.alias("_areas"))
         return cls(grid, Lookup.build(cells, "_cell"))
 
@@ -39,8 +38,12 @@ class AreaIndex:
 
         First means lowest ``feature_no``. Points on a border, in a hole or in no area get nulls.
         """
-        with_areas = self.cells.join(points.withColumn("_cell", self.grid.cell_at()))
-        containing = f"filter(_areas, area -> {piece_contains('area._edges')})"
         # As a generator the test runs once per point, however many filters use its result.
-        located = with_areas.selectExpr("*", f"inline_outer(slice({containing}, 1, 1))")
-        return located.drop("_cell", "_areas", "_edges")
+        return self.claims(points).selectExpr("*", "inline_outer(slice(areas, 1, 1))").drop("areas")
+
+    def claims(self, points: DataFrame) -> DataFrame:
+        """Add the array of all ``areas`` that strictly contain each point, in feature order."""
+        containing = f"filter(_areas, area -> {piece_contains('area.edges')})"
+        named = f"transform({containing}, a -> struct(a.feature_no, a.barrio, a.comuna)) AS areas"
+        candidates = self.cells.join(points.withColumn("_cell", self.grid.cell_at()))
+        return candidates.selectExpr("*", named).drop("_cell", "_areas")

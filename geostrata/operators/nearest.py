@@ -19,38 +19,32 @@ _LEVELS = 4
 _SIDE = _PARTS**_LEVELS
 
 
-def nearest_border(positions: DataFrame, features: DataFrame, box: Box = CITY_BOX) -> DataFrame:
-    """``distance_m`` to the closest ring and its feature's ``nombre``, per distinct position.
+def nearest_border(points: DataFrame, features: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Add the ``nombre`` of the feature with the closest ring, and the ``distance_m`` to it.
 
-    Positions must lie in ``box``. Features within a millimetre of the closest tie and the lowest
-    ``feature_no`` wins; under a millimetre the distance is 0. Without polygons there are no rows.
+    ``points`` have an ``event_id`` and lie in ``box``. Features within a millimetre of the closest
+    tie and the lowest ``feature_no`` wins; under a millimetre the distance is 0. Without polygons
+    both columns are null.
     """
-    position = ["latitude", "longitude"]
-    points = (
-        positions.select(*position)
-        .distinct()
-        .selectExpr(
-            "*",
-            f"least(int((latitude - ({box.min_lat!r}D)) / {box.height / _SIDE!r}D), {_SIDE - 1}) y",
-            f"least(int((longitude - ({box.min_lon!r}D)) / {box.width / _SIDE!r}D), {_SIDE - 1}) x",
-        )
-    )
+    placed = materialize(points.withColumns(box.tile_columns(_SIDE, _SIDE)))
     edges = polygon_members(features).select("feature_no", "nombre", F.explode("edges").alias("e"))
-    candidates = _candidate_edges(edges, materialize(points.select("y", "x").distinct()), box)
-
-    per_feature = (
-        Lookup.build(candidates, "y", "x")
-        .join(points, "inner", spread_by="latitude, longitude")
-        .groupBy(*position, "feature_no", "nombre")
-        .agg(F.min(edge_distance_m("e", "longitude", "latitude")).alias("distance"))
-        .withColumn("least", F.min("distance").over(Window.partitionBy(*position)))
+    candidates = (
+        _candidate_edges(edges, materialize(placed.select("y", "x").distinct()), box)
+        .groupBy("y", "x")
+        .agg(F.collect_list(F.struct(*edges.columns)).alias("candidates"))
     )
+    metres = edge_distance_m("c.e", "longitude", "latitude")
+    measured = f"transform(candidates, c -> struct(c.feature_no, c.nombre, {metres} AS metres))"
+    closest = f"filter(measured, c -> c.metres <= least_m + {TOLERANCE_M}D)"
     return (
-        per_feature.where(F.col("distance") <= F.col("least") + TOLERANCE_M)
-        .groupBy(*position)
-        .agg(
-            F.min_by("nombre", "feature_no").alias("nombre"),
-            F.when(F.min("least") < TOLERANCE_M, 0.0).otherwise(F.min("least")).alias("distance_m"),
+        Lookup.build(candidates, "y", "x")
+        .join(placed)
+        .withColumn("measured", F.expr(measured))
+        .withColumn("least_m", F.array_min("measured.metres"))
+        .selectExpr(
+            *points.columns,
+            f"array_min({closest}).nombre AS nombre",
+            f"if(least_m < {TOLERANCE_M}D, 0D, least_m) AS distance_m",
         )
     )
 
@@ -67,20 +61,21 @@ def _candidate_edges(edges: DataFrame, cells: DataFrame, box: Box) -> DataFrame:
         side = _PARTS**level
         height, width = box.height / side, box.width / side
         diagonal = math.hypot(height * METRES_PER_DEGREE_LAT, width * METRES_PER_DEGREE_LON)
-        children = (
-            cells.selectExpr(f"y DIV {_SIDE // side} child_y", f"x DIV {_SIDE // side} child_x")
-            .distinct()
-            .selectExpr("*", f"child_y DIV {_PARTS} y", f"child_x DIV {_PARTS} x")
-        )
+        occupied = cells.selectExpr(*(f"int({axis} DIV {_SIDE // side}) {axis}" for axis in "yx"))
         from_centre = edge_distance_m(
             "e",
             f"({box.min_lon!r}D + (x + 0.5D) * {width!r}D)",
             f"({box.min_lat!r}D + (y + 0.5D) * {height!r}D)",
         )
         candidates = (
-            candidates.join(F.broadcast(children), ["y", "x"])
-            .selectExpr(*edges.columns, "int(child_y) y", "int(child_x) x")
-            .withColumn("distance", from_centre)
+            candidates.selectExpr("*", f"explode(sequence(0, {_PARTS**2 - 1})) AS part")
+            .selectExpr(
+                *edges.columns,
+                f"y * {_PARTS} + int(part DIV {_PARTS}) AS y",
+                f"x * {_PARTS} + part % {_PARTS} AS x",
+            )
+            .join(F.broadcast(occupied), ["y", "x"], "left_semi")
+            .withColumn("distance", F.expr(from_centre))
             .withColumn("least", F.min("distance").over(Window.partitionBy("y", "x")))
             .where(F.col("distance") <= F.col("least") + diagonal + 2 * TOLERANCE_M)
             .drop("distance", "least")

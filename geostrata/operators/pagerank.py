@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geostrata.operators.joins import Lookup
 from geostrata.session import materialize_with
 
 EDGES_PER_BLOCK = 2_000_000
@@ -65,15 +66,18 @@ def pagerank(
             return ranks.select("node", "weight_out", "weight_in", score.alias("score"))
         # Scaling so that as much rank jumps away as arrives removes the slowest error at once.
         ranks = ranks.withColumn("rank", F.col("rank") / sums["jumps"]).drop("inflow")
+        senders = Lookup.scan(ranks.selectExpr("node AS src", "rank", "weight_out"), "src")
         inflow = (
-            crossing.join(ranks.withColumnRenamed("node", "src"), "src")
+            senders.join(crossing, spread_by=["dst"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.expr("sum(rank * weight / weight_out) AS inflow"))
         )
         ranks = ranks.join(inflow, "node", "left").fillna({"inflow": 0.0})
 
 
-def _settle(block: pd.DataFrame, links: pd.DataFrame, damping: float, tolerance: float) -> np.ndarray:
+def _settle(
+    block: pd.DataFrame, links: pd.DataFrame, damping: float, tolerance: float
+) -> np.ndarray:
     """The ranks of one block's nodes while what flows in from other blocks stays fixed."""
     nodes = pd.Index(block["node"])
     src, dst = nodes.get_indexer(links["src"]), nodes.get_indexer(links["dst"])

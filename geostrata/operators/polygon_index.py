@@ -1,8 +1,9 @@
 """A grid index that turns point-in-polygon into an equi-join on a cell number.
 
 Each polygon is cut into one *piece* per grid cell that it reaches. A cell that lies wholly inside
-needs no test and carries no edges. A cell on the border carries only the edges that a ray going
-east from it can meet: a handful, however many corners the polygon has.
+needs no test and carries no edges. A cell on the border carries the edges that pass through it,
+and one chord for each stretch of border that a ray going east from it can meet further on. That
+is a handful, however many corners the polygon has.
 """
 
 from dataclasses import dataclass
@@ -95,24 +96,25 @@ def polygon_pieces(members: DataFrame, grid: Grid, *columns: str) -> DataFrame:
     cells = """
         inline(transform(sequence(array_min(in_row.west), array_max(in_row.east)), c -> struct(
             c AS grid_column,
-            exists(in_row, p -> p.west <= c AND c <= p.east) AS on_border,
-            filter(in_row, p -> c <= p.east).edge AS ahead)))
+            filter(in_row, p -> p.west <= c AND c <= p.east).edge AS near,
+            filter(in_row, p -> c < p.west).edge AS beyond)))
     """
     middle = grid.middle_of_row("grid_row")
-    within = f"size(filter(ahead, e -> (e.y1 > {middle}) != (e.y2 > {middle}))) % 2 = 1"
+    within = f"size(filter(beyond, e -> (e.y1 > {middle}) != (e.y2 > {middle}))) % 2 = 1"
+    on_border = "size(near) > 0"
     return (
         members.selectExpr("*", placed)
         .selectExpr(*columns, rows)
         .selectExpr(*columns, "grid_row", cells)
-        .where(f"on_border OR {within}")
+        .where(f"{on_border} OR {within}")
         .select(
             *columns,
             grid.cell("grid_row", "grid_column").alias("cell"),
-            F.expr("if(on_border, ahead, NULL) AS edges"),
+            F.expr(f"if({on_border}, near || {geometry.chords_of('beyond')}, NULL) AS edges"),
         )
     )
 
 
 def piece_contains(edges: str) -> str:
-    """SQL that tells whether a piece strictly contains a row's position, given it is in the cell."""
+    """SQL that tells whether a piece strictly contains the position of a row in its cell."""
     return f"({edges} IS NULL OR {geometry.strictly_inside(edges, 'longitude', 'latitude')})"

@@ -1,46 +1,40 @@
-"""Picking the first row, or the first few, of a table or of each group."""
+"""Picking the first row, or the first few, of a table or of each group.
 
-from collections.abc import Collection, Sequence
+All of these choose within each task before the shuffle, so a key that holds much of the table
+sends only a few rows per task.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_key(columns: Sequence[str], nulls_last: Collection[str] = ()) -> Column:
+def sort_key(columns: Sequence[str], nulls_last: bool = False) -> Column:
     """A struct of ``columns`` that compares by each in turn.
 
-    Structs put nulls first, so each column of ``nulls_last`` is preceded by a flag.
+    Structs put nulls first, so for ``nulls_last`` each column is preceded by a flag.
     """
-    fields = (
-        f"`{name}` IS NULL AS `no_{name}`, `{name}`" if name in nulls_last else f"`{name}`"
-        for name in columns
-    )
-    return F.expr(f"struct({', '.join(fields)})")
-
+    field = "`{0}` IS NULL AS `no_{0}`, `{0}`" if nulls_last else "`{0}`"
+    return F.expr(f"struct({', '.join(map(field.format, columns))})")
 
-def least_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], nulls_last: Collection[str] = ()
-) -> DataFrame:
-    """``keys`` and ``order`` of each key's least row.
 
-    As an aggregate it is combined before the shuffle, so a key that holds much of the table
-    sends one row per task.
-    """
-    return _pick(rows, keys, order, F.min(sort_key(order, nulls_last)))
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``keys`` and ``order`` of each key's least row; null is less than any value."""
+    return _pick(rows, keys, F.min(sort_key(order)))
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``keys`` and ``order`` of each key's greatest row; null is less than any value."""
-    return _pick(rows, keys, order, F.max(sort_key(order)))
+    return _pick(rows, keys, F.max(sort_key(order)))
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choice: Column) -> DataFrame:
-    picked = rows.groupBy(*keys).agg(choice.alias("picked"))
-    return picked.selectExpr(*keys, *(f"picked.`{name}`" for name in order))
+def _pick(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(choice.alias("picked")).select(*keys, "picked.*")
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows, numbered in ``place``. Each task passes on only its own first."""
+    """The first ``count`` rows, numbered in ``place``."""
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
@@ -50,7 +44,8 @@ def top_rows_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered in ``place``.
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so large groups stay cheap.
+    For counts up to a thousand, Spark applies the limit on ``row_number`` before the shuffle too
+    (a partial ``WindowGroupLimit``).
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

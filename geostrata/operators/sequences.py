@@ -1,51 +1,37 @@
 """Walking each user's events in time order without gathering any user in one task.
 
-A shared account can hold a large part of all events. So events are ordered within short time
-slices, which spread over the cluster, and a second pass mends the seams between slices. That
-pass sees at most two rows per user and slice, whatever the number of events.
+A shared account can hold a large part of all events, even at one instant. So a few events per
+task are drawn as *cuts*, and each user's sequence is sliced after each of their cuts. Most users
+have none and stay whole; a large one falls into many slices of similar size. A cut is also lent
+to the slice that follows it, so one shuffle shows every event its predecessor. Which events are
+drawn has no effect on any result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from geostrata.functions.temporal import seconds_between, time_slice
+from geostrata.functions.temporal import seconds_between
+from geostrata.operators.joins import Lookup
+from geostrata.session import materialize, materialize_with, observed, shuffle_partitions
 
-SLICE_SECONDS = 1800
+CUTS_PER_TASK = 8
 
 _ORDER = ("event_ts", "event_id")
-
-
-def _sliced(events: DataFrame, columns: tuple[str, ...], slice_seconds: int) -> DataFrame:
-    slice_no = time_slice("event_ts", slice_seconds).alias("slice_no")
-    return events.where("event_ts IS NOT NULL").select("user_id", *_ORDER, *columns, slice_no)
+_POSITION = f"struct({', '.join(_ORDER)})"
 
 
 def with_previous(
-    events: DataFrame, *columns: str, slice_seconds: int = SLICE_SECONDS
+    events: DataFrame, *columns: str, cuts_per_task: int = CUTS_PER_TASK
 ) -> DataFrame:
     """Each timed event beside the same user's one before it, by ``event_ts``, then ``event_id``.
 
     The result has ``user_id``, ``event_ts``, ``event_id``, ``columns``, a struct ``previous`` of
     the same fields and ``gap_seconds``. The last two are null for a user's first event.
     """
-    ping = F.struct(*_ORDER, *columns)
-    in_slice = Window.partitionBy("user_id", "slice_no").orderBy(*_ORDER)
-    marked = _sliced(events, columns, slice_seconds).withColumns(
-        {"previous": F.lag(ping).over(in_slice), "next_ts": F.lead("event_ts").over(in_slice)}
-    )
-    seams = (
-        marked.where("previous IS NULL OR next_ts IS NULL")
-        .withColumn("opens_slice", F.isnull("previous"))
-        .withColumn("previous", F.lag(ping).over(Window.partitionBy("user_id").orderBy(*_ORDER)))
-        .where("opens_slice")
-        .drop("opens_slice")
-    )
-    return (
-        marked.where("previous IS NOT NULL")
-        .unionByName(seams)
-        .withColumn("gap_seconds", seconds_between("previous.event_ts", "event_ts"))
-        .drop("slice_no", "next_ts")
-    )
+    return _paired(events, columns, cuts_per_task).drop("slice_no", "is_sliced")
 
 
 def moves(events: DataFrame, place: str, max_gap_seconds: float | None = None) -> DataFrame:
@@ -57,56 +43,84 @@ def moves(events: DataFrame, place: str, max_gap_seconds: float | None = None) -
 
 
 def stays(
-    events: DataFrame, place: str, max_gap_seconds: float, slice_seconds: int = SLICE_SECONDS
+    events: DataFrame, place: str, max_gap_seconds: float, cuts_per_task: int = CUTS_PER_TASK
 ) -> DataFrame:
     """Cut each user's timed events into stays, which end when ``place`` changes or after a gap.
 
     The result has ``user_id``, ``stay_no`` (from 1), ``place``, ``arrived``, ``departed`` and
     ``n_events``.
     """
-
-    def continues(last_place: Column, last_ts: Column, next_place: str, next_ts: str) -> Column:
-        close = seconds_between(last_ts, next_ts) <= max_gap_seconds
-        return F.when((last_place == F.col(next_place)) & close, 1).otherwise(0)
-
-    in_slice = Window.partitionBy("user_id", "slice_no").orderBy(*_ORDER)
-    before = F.lag(place).over(in_slice), F.lag("event_ts").over(in_slice)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    fragments = (
-        _sliced(events, (place,), slice_seconds)
-        .withColumn("opens", 1 - continues(*before, place, "event_ts"))
-        .withColumn("fragment_no", F.sum("opens").over(so_far))
-        .groupBy("user_id", "slice_no", "fragment_no", place)
+    stayed = F.col(place) == F.col(f"previous.{place}")
+    opens = F.when(stayed & (F.col("gap_seconds") <= max_gap_seconds), 0).otherwise(1)
+    so_far = _slice().rowsBetween(Window.unboundedPreceding, 0)
+    # Stays are first numbered within their slice; number 0 continues the slice before.
+    parts = materialize(
+        _paired(events, (place,), cuts_per_task)
+        .withColumn("stay_no", F.sum(opens).over(so_far))
+        .groupBy("user_id", "is_sliced", "slice_no", "stay_no", place)
         .agg(
             F.min("event_ts").alias("arrived"),
             F.max("event_ts").alias("departed"),
             F.count("*").alias("n_events"),
         )
     )
+    mended = _mend(parts.where("is_sliced"), place)
+    return mended.unionByName(parts.where("NOT is_sliced").select(*mended.columns))
 
-    in_user = Window.partitionBy("user_id").orderBy("slice_no")
-    before = F.lag("last_place").over(in_user), F.lag("last_ts").over(in_user)
-    opened = F.sum(F.col("fragments") - F.col("carried")).over(in_user)
-    offsets = (
-        fragments.groupBy("user_id", "slice_no")
-        .agg(
-            F.count("*").alias("fragments"),
-            F.min_by(place, "fragment_no").alias("first_place"),
-            F.max_by(place, "fragment_no").alias("last_place"),
-            F.min("arrived").alias("first_ts"),
-            F.max("departed").alias("last_ts"),
-        )
-        .withColumn("carried", continues(*before, "first_place", "first_ts"))
-        .select("user_id", "slice_no", (opened - F.col("fragments")).alias("offset"))
-    )
 
-    stay_no = (F.col("offset") + F.col("fragment_no")).alias("stay_no")
+def _mend(parts: DataFrame, place: str) -> DataFrame:
+    """Number the stays of sliced users throughout, and merge those that span a cut."""
+    slices_so_far = Window.partitionBy("user_id").orderBy("slice_no")
+    earlier = (
+        parts.groupBy("user_id", "slice_no")
+        .agg(F.max("stay_no").alias("opened"))
+        .withColumn("opened", F.sum("opened").over(slices_so_far) - F.col("opened"))
+    )
     return (
-        fragments.join(offsets.hint("merge"), ["user_id", "slice_no"])
-        .groupBy("user_id", stay_no, place)
+        Lookup.build(earlier, "user_id", "slice_no")
+        .join(parts, spread_by=["stay_no"])
+        .groupBy("user_id", F.expr("opened + stay_no AS stay_no"), place)
         .agg(
             F.min("arrived").alias("arrived"),
             F.max("departed").alias("departed"),
             F.sum("n_events").alias("n_events"),
         )
     )
+
+
+def _slice() -> WindowSpec:
+    return Window.partitionBy("user_id", "slice_no").orderBy(*_ORDER)
+
+
+def _paired(events: DataFrame, columns: Sequence[str], cuts_per_task: int) -> DataFrame:
+    timed = events.where("event_ts IS NOT NULL").select("user_id", *_ORDER, *columns)
+    return (
+        _sliced(timed, cuts_per_task)
+        .withColumn("previous", F.lag(F.struct(*_ORDER, *columns)).over(_slice()))
+        .where("lent = 0")
+        .drop("lent")
+        .withColumn("gap_seconds", seconds_between("previous.event_ts", "event_ts"))
+    )
+
+
+def _sliced(events: DataFrame, cuts_per_task: int) -> DataFrame:
+    """Add each event's ``slice_no``, and a ``lent`` copy of each cut to the next slice."""
+    events, counted = materialize_with(events, rows=F.count("*"))
+    wanted = cuts_per_task * shuffle_partitions(events.sparkSession)
+    cuts, observation = observed(
+        events.sample(min(1.0, wanted / max(counted["rows"], 1)), seed=0)
+        .groupBy("user_id")
+        .agg(F.expr(f"sort_array(collect_list({_POSITION})) AS cuts")),
+        most=F.max(F.size("cuts")),
+    )
+    rows = Lookup.build(cuts, "user_id").join(events).withColumn("slice_no", F.lit(0))
+    # A binary search for the number of the user's cuts that precede the event.
+    for bit in reversed(range((observation.get["most"] or 0).bit_length())):
+        further = f"slice_no + {1 << bit}"
+        rows = rows.withColumn(
+            "slice_no", F.expr(f"if(get(cuts, {further} - 1) < {_POSITION}, {further}, slice_no)")
+        )
+    copies = f"if(get(cuts, slice_no) = {_POSITION}, array(0, 1), array(0))"
+    return rows.selectExpr("*", f"explode({copies}) AS lent").selectExpr(
+        *events.columns, "cuts IS NOT NULL AS is_sliced", "slice_no + lent AS slice_no", "lent"
+    )

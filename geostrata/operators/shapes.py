@@ -45,9 +45,9 @@ def meeting_shapes(shapes: DataFrame) -> DataFrame:
     ring_starts = F.expr("transform(filter(rings, ring -> size(ring) > 0), ring -> ring[0])")
     members = materialize(polygon_members(shapes).withColumn("starts", ring_starts).drop("rings"))
     grid = Grid.fitted(members)
-    rows = f"explode(sequence({grid.row('min_lat')}, {grid.row('max_lat')})) AS grid_row"
-    columns = f"explode(sequence({grid.column('min_lon')}, {grid.column('max_lon')})) AS grid_column"
-    covered = members.selectExpr("*", rows).selectExpr("*", columns)
+    rows = F.expr(f"explode(sequence({grid.row('min_lat')}, {grid.row('max_lat')}))")
+    columns = F.expr(f"explode(sequence({grid.column('min_lon')}, {grid.column('max_lon')}))")
+    covered = members.withColumn("grid_row", rows).withColumn("grid_column", columns)
 
     def side(suffix: str) -> DataFrame:
         renamed = (F.col(name).alias(name + suffix) for name in members.columns)
@@ -67,6 +67,6 @@ def meeting_shapes(shapes: DataFrame) -> DataFrame:
         | geometry.edges_meet("edges_a", "edges_b")
     )
     pairs = Lookup.scan(side("_b"), "cell").join(
-        side("_a"), "inner", where=boxes_meet & in_first_cell & regions_meet, spread_by="shape_a"
+        side("_a"), "inner", where=boxes_meet & in_first_cell & regions_meet, spread_by=["shape_a"]
     )
     return pairs.select("shape_a", "shape_b").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geostrata.functions.geometry import area_km2, members_of, parse_geometry
 from geostrata.functions.plane import cell_columns
-from geostrata.functions.temporal import calendar_columns, is_night, to_local
+from geostrata.functions.temporal import calendar_columns, is_night, is_weekend, to_local
 from geostrata.operators.ranking import top_rows_per_key
 from geostrata.plans.metrics import by_segment_hour, events_and_users, located, timed
 from geostrata.session import materialize
@@ -21,7 +21,12 @@ def dashboard_rollup(events: DataFrame) -> DataFrame:
     """Events and exact distinct users at each ``grain``: day, barrio, comuna and city."""
     levels = ("comuna", "barrio", "fecha")
     grain = F.get(F.lit(["day", "barrio", "comuna", "city"]), F.bit_count(F.grouping_id()))
-    totals = located(events).rollup(*levels).agg(grain.alias("grain"), *events_and_users())
+    presences = located(events).groupBy(*levels, "user_id").count()
+    totals = presences.rollup(*levels).agg(
+        grain.alias("grain"),
+        F.sum("count").alias("total_eventos"),
+        F.count_distinct("user_id").alias("usuarios_unicos"),
+    )
     return totals.select("grain", *levels, "total_eventos", "usuarios_unicos")
 
 
@@ -37,11 +42,12 @@ def by_local_hour(events: DataFrame, zone: str = CITY_TIME_ZONE) -> DataFrame:
 
 
 def density(events: DataFrame, barrios: DataFrame) -> DataFrame:
-    """Area, events and events per square kilometre of each feature, given events' ``feature_no``."""
+    """Area, events and events per square kilometre of each feature, by its ``feature_no``."""
     areas = (
         barrios.withColumn("geometry", parse_geometry("geometry"))
         .withColumn("members", members_of("geometry"))
-        .select("feature_no", F.col("nombre").alias("barrio"), area_km2("members").alias("area_km2"))
+        .withColumn("area_km2", area_km2("members"))
+        .selectExpr("feature_no", "nombre AS barrio", "area_km2")
     )
     counts = events.groupBy("feature_no").agg(F.count("*").alias("total_eventos"))
     return (
@@ -52,7 +58,7 @@ def density(events: DataFrame, barrios: DataFrame) -> DataFrame:
 
 
 def heatmap(events: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
-    """Events, distinct users and night events per grid cell, for each number of cells per degree."""
+    """Events, distinct users and night events per grid cell; a zoom level is cells per degree."""
     return (
         events.withColumn("at_night", is_night("event_ts"))
         .withColumn("cells_per_degree", F.explode(F.lit(list(zoom_levels))))
@@ -71,6 +77,22 @@ def peak_hours(events: DataFrame, count: int = 3) -> DataFrame:
     return peaks.select(*audience, "place", "hora_del_dia", "total_eventos", "hour_share")
 
 
+def daily_rhythm(events: DataFrame) -> DataFrame:
+    """Each segment's events by hour on working days and at weekends.
+
+    ``weight`` is 1 at the busiest hour of such a day, for pacing sends and sizing the ingestion.
+    """
+    day = ("segmento", "weekend")
+    peak = F.max("total_eventos").over(Window.partitionBy(*day))
+    return (
+        timed(events)
+        .withColumn("weekend", is_weekend("event_ts"))
+        .groupBy(*day, "hora_del_dia")
+        .agg(F.count("*").alias("total_eventos"))
+        .withColumn("weight", F.col("total_eventos") / peak)
+    )
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """``total_eventos`` per neighbourhood and date with events, materialized for reuse."""
     groups = located(timed(events)).groupBy("barrio", "fecha")

@@ -1,6 +1,8 @@
 """The bronze layer: landing the topic, checking freshness and removing re-read copies."""
 
 import logging
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +10,18 @@ from pyspark.sql import functions as F
 from geostrata import schemas
 from geostrata.operators.ranking import top_rows
 from geostrata.session import materialize
+from geostrata.sources import layout
 from geostrata.sources.partitions import Partitions
 from geostrata.sources.table import Table
 from geostrata.sources.topic import decode
 
 log = logging.getLogger(__name__)
 
+# About 200 MB of Parquet.
+ROWS_PER_FILE = 3_000_000
+
 _HOUR = schemas.EVENT_HOUR.names
+_CONTENT = [*schemas.EVENT.names, *_HOUR]
 
 
 def ingest(records: DataFrame, bronze: Table) -> int:
@@ -34,21 +41,33 @@ def latest_events(bronze: DataFrame, count: int = 20) -> DataFrame:
     return latest.withColumn("bronze_rows", bronze.agg(F.count("*")).scalar())
 
 
-def compact(bronze: DataFrame, target: Table) -> DataFrame:
-    """Store one of each set of identical rows; return each hour's row count before and after.
+def compact(bronze: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Store one of each set of identical events; return each hour's row count before and after.
 
     ``target`` is a new table, or the one that ``bronze`` was read from. In that case only hours
-    that hold copies are rewritten, and the next writer completes a rewrite that was cut short.
+    with copies or needless files are rewritten, and the next job completes a rewrite cut short.
     """
+    target = replace(target, layout=partial(layout.sized, rows_per_file=rows_per_file))
     before = materialize(bronze.groupBy(*_HOUR).agg(F.count("*").alias("rows_before")))
     if target.exists():
-        repeated = bronze.groupBy(*schemas.BRONZE.names).count().where("count > 1")
-        target.rewrite(Partitions.of(repeated, _HOUR), lambda rows: rows.distinct())
+        wasteful = _wasteful_hours(bronze, rows_per_file)
+        target.rewrite(wasteful, lambda rows: rows.dropDuplicates(_CONTENT))
     else:
-        target.replace(bronze.distinct())
+        target.replace(materialize(bronze.dropDuplicates(_CONTENT)))
     after = target.read().groupBy(*_HOUR).agg(F.count("*").alias("rows_after"))
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy(*_HOUR)
         .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
     )
+
+
+def _wasteful_hours(stored: DataFrame, rows_per_file: int) -> Partitions:
+    repeated = stored.groupBy(*_CONTENT).count().where("count > 1")
+    scattered = (
+        stored.withColumn("file", F.input_file_name())
+        .groupBy(*_HOUR)
+        .agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
+        .where(F.col("files") > F.ceil(F.col("rows") / rows_per_file))
+    )
+    return Partitions.of(repeated.select(*_HOUR).union(scattered.select(*_HOUR)), _HOUR)

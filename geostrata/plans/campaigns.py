@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -123,6 +124,40 @@ def threshold_sweep(
     )
 
 
+def backtest(
+    activity: DataFrame,
+    first_day: date,
+    rules: Sequence[Rule] = STANDING_RULES,
+    thresholds: Sequence[int] = SWEEP_THRESHOLDS,
+    days: int = 7,
+) -> DataFrame:
+    """How the recommendations that each threshold made before a date fared in the days from it.
+
+    One is ``confirmed`` if its audience came back to its slot. ``events_reached`` of the rule's
+    ``later_events`` fell in a recommended slot.
+    """
+    day_no = F.datediff("fecha", F.lit(first_day))
+    slot = ("segmento_objetivo", "barrio", "franja_horaria")
+    return (
+        match_rules(activity.where(day_no < days), rules)
+        .groupBy(*slot, (day_no >= 0).alias("is_later"))
+        .agg(event_total(activity))
+        .groupBy(*slot)
+        .agg(
+            F.expr("sum(if(is_later, 0, total_eventos)) AS earlier"),
+            F.expr("sum(if(is_later, total_eventos, 0)) AS later"),
+        )
+        .withColumn("min_events", F.explode(F.lit(sorted(set(thresholds)))))
+        .groupBy("segmento_objetivo", "min_events")
+        .agg(
+            F.expr("count_if(earlier >= min_events) AS recommendations"),
+            F.expr("count_if(earlier >= min_events AND later > 0) AS confirmed"),
+            F.expr("sum(if(earlier >= min_events, later, 0)) AS events_reached"),
+            F.expr("sum(later) AS later_events"),
+        )
+    )
+
+
 def evaluate_rule_table(activity: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Recommendations from rules kept as data, each with its ``rule_id`` and event count.
 
@@ -142,7 +177,7 @@ def evaluate_rule_table(activity: DataFrame, rule_table: DataFrame) -> DataFrame
     )
     slots = rule_table.withColumn("franja_horaria", F.explode(F.array_distinct("franjas")))
     reached = F.expr("total_eventos >= coalesce(min_eventos, 1)")
-    matches = Lookup.scan(slots.drop("franjas"), *keys).join(counts, "inner", reached, "barrio")
+    matches = Lookup.scan(slots.drop("franjas"), *keys).join(counts, "inner", reached, ["barrio"])
     return matches.selectExpr(
         "rule_id",
         "barrio",

@@ -72,7 +72,7 @@ def campaign_reach(events: DataFrame) -> DataFrame:
 
 
 def arrival_lag(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per arrival day, percentiles of how many seconds events were late, to choose watermarks by."""
+    """Per arrival day, percentiles of the events' delay in seconds, to set watermarks by."""
     lag = F.col("lag")
     percentiles = F.percentile_approx(lag, [0.5, 0.9, 0.99], int(1 / rank_error))
     return (

@@ -54,19 +54,19 @@ def footfall(events: DataFrame, fences: DataFrame, segment: str = "Premium") ->
         )
     )
     every_fence = fences.select("fence_id", "nombre", shape_key().alias("shape"))
-    counted = Lookup.build(per_shape, "shape").join(every_fence, spread_by="fence_id")
+    counted = Lookup.build(per_shape, "shape").join(every_fence, spread_by=["fence_id"])
     return counted.drop("shape").fillna(0)
 
 
 def overlaps(fences: DataFrame) -> DataFrame:
-    """Each pair of fences that share a point, where a first-match lookup lets one hide the other."""
+    """Each pair of fences that share a point, so that one can hide the other in a lookup."""
     shapes = _distinct_shapes(fences).select("shape", "geometry")
     members = fences.select(shape_key().alias("shape"), "fence_id", "nombre")
 
     def expand(pairs: DataFrame, side: str) -> DataFrame:
         """Fences probe the pairs, so the many copies of one shape stay spread over tasks."""
         copies = members.selectExpr(f"shape AS shape_{side}", f"struct(fence_id, nombre) AS {side}")
-        return Lookup.build(pairs, f"shape_{side}").join(copies, "inner", spread_by=side)
+        return Lookup.build(pairs, f"shape_{side}").join(copies, "inner", spread_by=[side])
 
     return (
         expand(expand(meeting_shapes(shapes), "a"), "b")

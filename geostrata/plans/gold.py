@@ -7,17 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geostrata import schemas
 from geostrata.plans import campaigns, metrics
 from geostrata.plans.campaigns import STANDING_RULES, Rule
+from geostrata.plans.silver_updates import changed_dates
+from geostrata.session import concurrently, materialize, materialize_with
 from geostrata.sources.lake import Lake
 from geostrata.sources.partitions import Partitions
 from geostrata.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-SILVER_COLUMNS = (*schemas.CALENDAR.names, "barrio", "comuna", "user_id", "segmento", "rango_etario")
-
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -31,37 +30,56 @@ def build_gold(
     lake: Lake, rules: Sequence[Rule] = STANDING_RULES, min_events: int = 1
 ) -> GoldReport:
     """Replace all gold tables from the stored silver table."""
-    return publish_gold(lake.silver.read(), lake, rules, min_events)
+    report = publish_gold(lake.silver.read_settled(), lake, rules, min_events)
+    changed_dates(lake.silver).clear()
+    return report
 
 
 def publish_gold(
     silver: DataFrame, lake: Lake, rules: Sequence[Rule] = STANDING_RULES, min_events: int = 1
 ) -> GoldReport:
-    """Replace all gold tables in two narrow scans of events that have ``SILVER_COLUMNS``."""
-    lake.gold("metrics_by_barrio").replace(metrics.by_barrio(silver))
-    counted = lake.hourly_activity.replace(
-        metrics.hourly_activity(silver), events=F.coalesce(F.sum("total_eventos"), F.lit(0))
+    """Replace all gold tables in one scan of enriched events."""
+    summary, counted = materialize_with(
+        metrics.daily_summary(silver),
+        events=F.expr("coalesce(sum(if(counts_users, total_eventos, 0)), 0)"),
     )
-    report = GoldReport(counted["events"], _publish_totals(lake, rules, min_events))
+    days, hours = _split(summary)
+    concurrently(
+        lake.spark,
+        lambda: lake.gold("metrics_by_barrio").replace(days),
+        lambda: lake.hourly_activity.replace(hours),
+    )
+    report = GoldReport(counted["events"], _publish_totals(lake, hours, rules, min_events))
     log.info("rebuilt gold: %s", report)
     return report
 
 
-def refresh_gold(
-    lake: Lake, dates: Partitions, rules: Sequence[Rule] = STANDING_RULES, min_events: int = 1
-) -> None:
-    """Bring all gold tables up to date after silver changed on ``dates``, reading no other date."""
-    silver = lake.silver.read()
-    refresh_barrio_days(lake.gold("metrics_by_barrio"), silver, dates)
-    recounted = metrics.hourly_activity(silver.where(dates.condition()))
-    lake.hourly_activity.rewrite(dates, lambda _: recounted)
-    _publish_totals(lake, rules, min_events)
+def refresh_gold(lake: Lake, rules: Sequence[Rule] = STANDING_RULES, min_events: int = 1) -> None:
+    """Bring all gold tables up to date, reading only the dates on which silver has changed.
+
+    The all-time tables are summed from the stored hourly counts, not from the events.
+    """
+    pending = changed_dates(lake.silver)
+    if not lake.gold("campaign_recommendations").exists():
+        build_gold(lake, rules, min_events)
+    elif dates := pending.read():
+        changed = lake.silver.read_settled().where(dates.condition())
+        days, hours = _split(materialize(metrics.daily_summary(metrics.located(changed))))
+        concurrently(
+            lake.spark,
+            lambda: lake.gold("metrics_by_barrio").replace_partitions(dates, days),
+            lambda: lake.hourly_activity.replace_partitions(dates, hours),
+        )
+        _publish_totals(lake, lake.hourly_activity.read(), rules, min_events)
+        pending.clear()
+        log.info("refreshed %d dates of gold", len(dates))
 
 
 def refresh_barrio_days(metrics_by_barrio: Table, events: DataFrame, dates: Partitions) -> None:
     """Recount ``dates`` from all their ``events``, old and new; distinct users do not add up."""
-    recounted = metrics.by_barrio(events.where(dates.condition()))
-    metrics_by_barrio.rewrite(dates, lambda _: recounted)
+    if dates or not metrics_by_barrio.exists():
+        recounted = metrics.by_barrio(events.where(dates.condition()))
+        metrics_by_barrio.replace_partitions(dates, recounted)
     log.info("refreshed %d dates of %s", len(dates), metrics_by_barrio.path)
 
 
@@ -75,8 +93,17 @@ def publish_recommendations(
     return published
 
 
-def _publish_totals(lake: Lake, rules: Sequence[Rule], min_events: int) -> int:
-    activity = lake.hourly_activity.read()
-    lake.gold("metrics_by_segment_hour").replace(metrics.by_segment_hour(activity))
-    lake.gold("metrics_by_age_weekday").replace(metrics.by_age_weekday(activity))
-    return publish_recommendations(lake, activity, rules, min_events)
+def _split(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the daily neighbourhood table and those of the hourly activity table."""
+    located = metrics.located(summary)
+    return located.where("counts_users"), located.where("NOT counts_users")
+
+
+def _publish_totals(lake: Lake, hours: DataFrame, rules: Sequence[Rule], min_events: int) -> int:
+    recommendations, *_ = concurrently(
+        lake.spark,
+        lambda: publish_recommendations(lake, hours, rules, min_events),
+        lambda: lake.gold("metrics_by_segment_hour").replace(metrics.by_segment_hour(hours)),
+        lambda: lake.gold("metrics_by_age_weekday").replace(metrics.by_age_weekday(hours)),
+    )
+    return recommendations

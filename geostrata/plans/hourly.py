@@ -50,6 +50,6 @@ def run_hourly(
 
     return HourlyReport(
         stage("bronze", lambda: ingest(records, lake.bronze)),
-        stage("silver", lambda: build_silver(lake.bronze.read(), lake, enrich)),
+        stage("silver", lambda: build_silver(lake.bronze.read_settled(), lake, enrich)),
         stage("gold", lambda: build_gold(lake, min_events=min_events)),
     )

@@ -28,13 +28,24 @@ def events_and_users() -> list[Column]:
 
     Spark shuffles by group and user for the distinct count, so a crowded group is spread out.
     """
-    return [F.count("*").alias("total_eventos"), F.count_distinct("user_id").alias("usuarios_unicos")]
+    users = F.count_distinct("user_id")
+    return [F.count("*").alias("total_eventos"), users.alias("usuarios_unicos")]
 
 
-def hourly_activity(events: DataFrame) -> DataFrame:
-    """Counts of all events, located or not, by everything that the all-time tables group by."""
-    keys = [name for name in schemas.HOURLY_ACTIVITY.names if name != "total_eventos"]
-    return events.groupBy(*keys).agg(event_total(events))
+def daily_summary(events: DataFrame) -> DataFrame:
+    """Everything that gold needs, from one scan of silver.
+
+    Rows with ``counts_users`` are those of :func:`by_barrio`, the others those of the hourly
+    activity table. Both kinds also cover the events without a neighbourhood.
+    """
+    visitors = ["fecha", "barrio", "comuna", "user_id"]
+    hourly = [name for name in schemas.HOURLY_ACTIVITY.names if name != "total_eventos"]
+    return (
+        events.groupingSets([visitors, hourly], *hourly, "comuna", "user_id")
+        .agg(F.count("*").alias("events"), (F.grouping("user_id") == 0).alias("counts_users"))
+        .groupBy("counts_users", *hourly, "comuna")
+        .agg(F.sum("events").alias("total_eventos"), F.count("user_id").alias("usuarios_unicos"))
+    )
 
 
 def by_barrio(events: DataFrame) -> DataFrame:

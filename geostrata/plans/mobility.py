@@ -66,7 +66,8 @@ def user_profiles(events: DataFrame) -> DataFrame:
             F.avg("latitude").alias("centre_lat"),
             F.avg("longitude").alias("centre_lon"),
             F.hypot(
-                spread("latitude", METRES_PER_DEGREE_LAT), spread("longitude", METRES_PER_DEGREE_LON)
+                spread("latitude", METRES_PER_DEGREE_LAT),
+                spread("longitude", METRES_PER_DEGREE_LON),
             ).alias("radius_m"),
         )
     )

@@ -30,7 +30,7 @@ def hotspot_regions(
     regions = labelled.groupBy("root").agg(
         F.count("*").alias("region_cells"), F.sum("total_eventos").alias("region_events")
     )
-    described = Lookup.build(regions, "root").join(labelled, "inner", spread_by="cell_y, cell_x")
+    described = Lookup.build(regions, "root").join(labelled, spread_by=["cell_y", "cell_x"])
     return described.select(
         "cell_y",
         "cell_x",
@@ -97,5 +97,5 @@ def catchment_areas(events: DataFrame, cells_per_degree: int = 200) -> DataFrame
 
 
 def _vicinity(cell: str) -> Column:
-    """The square of 16 by 16 cells that holds a packed cell. Most moves are short and stay in it."""
+    """The square of 16 by 16 cells that holds a packed cell. Most moves stay within it."""
     return F.array(*(F.shiftright(axis, 4) for axis in unpack_cell(cell)))

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from geostrata import schemas
 from geostrata.functions.plane import CITY_BOX, Box
-from geostrata.functions.temporal import date_of
-from geostrata.operators.dedup import PRECEDENCE, precedence
-from geostrata.operators.joins import Lookup
+from geostrata.functions.temporal import date_of, iso_zone, parse_iso_timestamp
+from geostrata.operators.dedup import precedence, winning_copies
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.nearest import nearest_border
-from geostrata.operators.ranking import least_per_key
 from geostrata.operators.validation import (
     ACCEPTED,
     CITY_VALIDATION,
@@ -19,8 +17,8 @@ from geostrata.operators.validation import (
     REJECTS,
     Validation,
 )
+from geostrata.plans.metrics import events_and_users
 from geostrata.plans.silver import Enrichment
-from geostrata.session import materialize
 
 
 def funnel(
@@ -66,6 +64,31 @@ def rejects_by_sender(bronze: DataFrame, validation: Validation = CITY_VALIDATIO
     )
 
 
+def clock_audit(bronze: DataFrame) -> DataFrame:
+    """How each app version writes its event times, and how often they cannot be right.
+
+    ``zone`` is the zone as sent, or says that the time states none, is unreadable or is missing.
+    ``mislanded`` rows have an ``event_ts`` other than their text gives today, and ``ahead`` rows
+    claim a time after their own arrival.
+    """
+    sent = F.col("sent")
+    zone = (
+        F.when(F.isnull("timestamp"), "missing")
+        .when(sent.isNull(), "unreadable")
+        .when(iso_zone("timestamp") == "", "none")
+        .otherwise(iso_zone("timestamp"))
+    )
+    return (
+        bronze.withColumn("sent", parse_iso_timestamp("timestamp"))
+        .groupBy("app_version", zone.alias("zone"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~sent.eqNullSafe(F.col("event_ts"))).alias("mislanded"),
+            F.count_if(sent > F.col("kafka_timestamp")).alias("ahead"),
+        )
+    )
+
+
 def replay_audit(bronze: DataFrame, validation: Validation = CITY_VALIDATION) -> DataFrame:
     """For each repeated ``event_id``: its copies, their distinct arrivals and distinct contents.
 
@@ -106,16 +129,27 @@ def unmatched_users(events: DataFrame, users: DataFrame) -> DataFrame:
     return senders.join(users, "user_id", "left_anti")
 
 
+def map_conflicts(events: DataFrame, areas: AreaIndex) -> DataFrame:
+    """The events that a feature contains but loses to an earlier one, which overlaps it."""
+    hidden = "explode(array_except(areas, slice(areas, 1, 1))) AS hidden"
+    return (
+        areas.claims(events)
+        .selectExpr("user_id", "get(areas, 0) AS first", hidden)
+        .groupBy(
+            "first.feature_no",
+            "first.barrio",
+            F.col("hidden.feature_no").alias("hidden_feature_no"),
+            F.col("hidden.barrio").alias("hidden_barrio"),
+        )
+        .agg(*events_and_users())
+    )
+
+
 def nearest_to_unlocated(events: DataFrame, barrios: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """The events that gold loses for lack of a neighbourhood, with the nearest named one."""
-    position = ("latitude", "longitude")
-    unlocated = materialize(events.where("barrio IS NULL").select("event_id", *position))
+    unlocated = events.where("barrio IS NULL").select("event_id", "latitude", "longitude")
     nearest = nearest_border(unlocated, barrios.where("nombre IS NOT NULL"), box)
-    return (
-        Lookup.build(nearest, *position)
-        .join(unlocated)
-        .selectExpr("event_id", *position, "nombre AS nearest_barrio", "distance_m")
-    )
+    return nearest.withColumnRenamed("nombre", "nearest_barrio")
 
 
 def recover_positions(
@@ -138,7 +172,7 @@ def recover_positions(
     )
     in_silver = validation.accepted(bronze).select("event_id").distinct()
     recovered = (
-        least_per_key(candidates, ["event_id"], PRECEDENCE, nulls_last=PRECEDENCE)
+        winning_copies(candidates)
         .join(in_silver, "event_id", "left_anti")
         .select("event_id", "user_id", "event_ts", F.inline(F.array(repaired)))
     )

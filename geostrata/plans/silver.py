@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from geostrata.operators.validation import (
     ROUTES,
     Validation,
 )
-from geostrata.session import materialize, observed
+from geostrata.session import concurrently, materialize, observed
 from geostrata.sources.geojson import read_features
 from geostrata.sources.lake import Lake
 from geostrata.sources.user_csv import read_users
@@ -38,7 +39,12 @@ class Enrichment:
     @classmethod
     def of(cls, users: DataFrame, barrios: DataFrame) -> Self:
         """From a register with one row per ``user_id`` and a table of polygon features."""
-        return cls(Lookup.scan(users, "user_id"), AreaIndex.build(barrios))
+        lookups = concurrently(
+            users.sparkSession,
+            lambda: Lookup.scan(users, "user_id"),
+            lambda: AreaIndex.build(barrios),
+        )
+        return cls(*lookups)
 
     @classmethod
     def from_files(cls, spark: SparkSession, users_csv: str, barrios_geojson: str) -> Self:
@@ -75,25 +81,26 @@ class SilverReport(RouteCounts):
 
 
 def quarantine(
-    bronze: DataFrame, lake: Lake, validation: Validation = CITY_VALIDATION, reread: bool = False
+    bronze: DataFrame, lake: Lake, validation: Validation = CITY_VALIDATION, all_new: bool = False
 ) -> RouteCounts:
     """Append the rows that fail ``validation`` to the two quarantine tables, in one scan.
 
-    With ``reread``, ``bronze`` includes rows that earlier runs have seen. Only the copies that a
-    table does not hold yet are then appended, so hourly rebuilds do not multiply the rejects.
+    Only the copies that a table does not hold yet are appended, so rebuilds and retries do not
+    multiply the rejects. With ``all_new`` the caller vouches for that, and the check is skipped.
     """
     route = F.col("route")
     routed, observation = observed(
-        bronze.select(*schemas.BRONZE.names, validation.route().alias("route")),
+        bronze.withColumn("route", validation.route()),
         **{name: F.count_if(route == name) for name in ROUTES},
     )
     rejects = materialize(routed.where(route.isin(*REJECTS)))
-    for name in REJECTS:
-        table, rows = lake.quarantine(name), rejects.where(route == name).drop("route")
-        if reread and table.exists():
-            rows = rows.exceptAll(table.read())
-        table.append(rows.hint("rebalance"))
 
+    def store(name: str) -> None:
+        table = lake.quarantine(name)
+        append = table.append if all_new else table.append_missing
+        append(rejects.where(route == name).hint("rebalance"))
+
+    concurrently(lake.spark, *(partial(store, name) for name in REJECTS))
     rows_per_route = observation.get
     read = sum(rows_per_route.values())
     invalid, outside = rows_per_route[REJECTED_SCHEMA], rows_per_route[REJECTED_GEO]
@@ -109,7 +116,7 @@ def build_silver(
 
     All figures of the report are gathered while writing; none costs a pass of its own.
     """
-    routes = quarantine(bronze, lake, validation, reread=True)
+    routes = quarantine(bronze, lake, validation)
     stored = lake.silver.replace(
         enrich(clean_events(bronze, validation)),
         no_user=F.count_if(F.isnull("nombre")),

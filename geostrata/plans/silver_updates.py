@@ -1,8 +1,9 @@
 """Changing stored events in place: new arrivals, changed users and revised boundaries.
 
-Each update first works out its *changes*: the new version of every affected event, with the
-partition that it used to be in. :func:`apply_changes` then rewrites only the partitions that
-lose, gain or change an event. Repeating any update finds nothing left to change.
+Each update first works out its *changes*: the new version of every affected event, with a struct
+``old`` of at least its former ``fecha`` and ``barrio``, which is null for a new event. New events
+are appended. For the others, only the partitions that they leave or enter are rewritten. Repeating
+any update finds nothing left to change.
 """
 
 import logging
@@ -17,55 +18,58 @@ from geostrata.operators.joins import Lookup
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import CITY_VALIDATION, Validation
 from geostrata.plans.silver import Enrichment, quarantine
-from geostrata.session import materialize
+from geostrata.session import concurrently, materialize
 from geostrata.sources.lake import Lake
-from geostrata.sources.partitions import Partitions
+from geostrata.sources.partitions import Partitions, PendingPartitions
 from geostrata.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_PLACE = ("fecha", "barrio")
 
-def touched(changes: Lookup, columns: Sequence[str]) -> DataFrame:
-    """The values of ``columns`` that the changed events have or used to have."""
-    before = changes.rows.where("old IS NOT NULL").select(*(f"old.{name}" for name in columns))
-    return changes.rows.select(*columns).unionByName(before)
 
+def changed_dates(table: Table) -> PendingPartitions:
+    """The dates whose located events have changed since gold last counted them.
 
-def apply_changes(table: Table, changes: Lookup) -> None:
-    """Upsert changed events by ``event_id``.
-
-    They have the table's columns and a struct ``old`` with at least their former partition
-    values, which is null for new events.
+    An update lists its dates before it writes. If it is repeated after a stop it may find nothing
+    left to change, and those dates would otherwise stay stale in gold.
     """
+    return PendingPartitions(table.spark, f"{table.path}_changed_dates.json", ("fecha",))
 
-    def upsert(stored: DataFrame) -> DataFrame:
-        others = changes.select().join(stored, "left_anti", spread_by=None)
-        return others.unionByName(changes.rows.select(*stored.columns))
-
-    partitions = Partitions.of(touched(changes, table.partition_by), table.partition_by)
-    table.rewrite(partitions, upsert)
-    log.info("rewrote %d partitions of %s", len(partitions), table.path)
 
-
-def arrival_changes(
+def merge_events(
     table: Table, arrivals: DataFrame, enrich: Callable[[DataFrame], DataFrame]
 ) -> Lookup:
-    """The ``arrivals``, one per ``event_id``, that are new or precede the stored copy, enriched.
+    """Store the ``arrivals``, one per ``event_id``, that are new or precede the stored copy.
 
-    A copy may carry any date and position, so rivals are looked for in all partitions. The stored
-    table is filtered where it lies as long as the arriving ids are few enough to broadcast.
+    Only those are enriched. Returns them as changes.
+    """
+    changes = Lookup.build(
+        enrich(_winners(table, arrivals)).select(*table.schema.names, "old"), "event_id"
+    )
+    _note_dates(table, changes.rows)
+    if table.exists():
+        _replace_events(table, changes.where("old IS NOT NULL"))
+    inserted = table.append(changes.rows.where("old IS NULL"))["rows"]
+    log.info("added %d events to %s", inserted, table.path)
+    return changes
+
+
+def _winners(table: Table, arrivals: DataFrame) -> DataFrame:
+    """A copy may carry any date and position, so rivals are looked for in all partitions.
+
+    The stored table is filtered where it lies while the arriving ids are few enough to broadcast.
     """
     stored = table.read_for_update().select(
-        "event_id", precedence().alias("rival"), F.struct(*table.partition_by).alias("old")
+        "event_id", precedence().alias("rival"), F.struct(*_PLACE).alias("old")
     )
     if table.exists():
         arriving = Lookup.build(arrivals, "event_id")
-        arrivals = arriving.rows
-        if arriving.fits_broadcast:
-            stored = arriving.select().join(stored, "left_semi")
+        arrivals, ids = arriving.rows, arriving.select()
+        if ids.fits_broadcast:
+            stored = ids.join(stored, "left_semi")
     contested = arrivals.join(stored.hint("merge"), "event_id", "left")
-    winners = contested.where(F.isnull("rival") | (precedence() < F.col("rival"))).drop("rival")
-    return Lookup.build(enrich(winners).select(*table.schema.names, "old"), "event_id")
+    return contested.where(F.isnull("rival") | (precedence() < F.col("rival"))).drop("rival")
 
 
 def merge_increment(
@@ -76,11 +80,14 @@ def merge_increment(
     Returns silver with each event's ``outcome``: inserted, replaced or kept.
     """
     bronze = materialize(bronze)
-    quarantine(bronze, lake, validation)
-    changes = arrival_changes(lake.silver, clean_events(bronze, validation), enrich)
-    apply_changes(lake.silver, changes)
-    outcomes = changes.select(F.expr("if(old IS NULL, 'inserted', 'replaced') AS outcome"))
-    return outcomes.join(lake.silver.read(), spread_by=None).fillna({"outcome": "kept"})
+    changes, _ = concurrently(
+        lake.spark,
+        lambda: merge_events(lake.silver, clean_events(bronze, validation), enrich),
+        lambda: quarantine(bronze, lake, validation),
+    )
+    outcomes = changes.rows.selectExpr("event_id", "nvl2(old, 'replaced', 'inserted') AS outcome")
+    merged = Lookup.scan(outcomes, "event_id").join(lake.silver.read(), spread_by=())
+    return merged.fillna({"outcome": "kept"})
 
 
 def refresh_users(silver: Table, users: DataFrame) -> DataFrame:
@@ -91,13 +98,11 @@ def refresh_users(silver: Table, users: DataFrame) -> DataFrame:
     attributes = schemas.USER_ATTRIBUTES.names
     updates = Lookup.build(users.select("user_id", F.struct(*attributes).alias("new")), "user_id")
     changed = (
-        updates.join(silver.read_for_update(), "inner", where=_differs("new", attributes))
-        .withColumn("old", F.struct(*silver.partition_by, *attributes))
+        updates.join(silver.read_settled(), "inner", where=_differs("new", attributes))
+        .withColumn("old", F.struct(*_PLACE, *attributes))
         .withColumns({name: F.col(f"new.{name}") for name in attributes})
     )
-    changes = Lookup.build(changed.drop("new"), "event_id")
-    apply_changes(silver, changes)
-    return changes.rows
+    return _update(silver, changed)
 
 
 def retargeted(changed_events: DataFrame) -> DataFrame:
@@ -111,14 +116,39 @@ def relocate(table: Table, areas: AreaIndex) -> DataFrame:
     Returns the events whose ``barrio`` or ``comuna`` changed, with the former ones in ``old``.
     """
     area = ("barrio", "comuna")
-    former = F.struct(*dict.fromkeys((*table.partition_by, *area)))
-    located = areas.locate(table.read_for_update().withColumn("old", former).drop(*area))
-    moved = located.where(_differs("old", area)).select(*table.schema.names, "old")
-    changes = Lookup.build(moved, "event_id")
-    apply_changes(table, changes)
-    return changes.rows
+    stored = table.read_settled().withColumn("old", F.struct("fecha", *area))
+    return _update(table, areas.locate(stored.drop(*area)).where(_differs("old", area)))
 
 
 def _differs(other: str, columns: Sequence[str]) -> Column:
     """Whether any of ``columns`` differs from its namesake in the struct ``other``."""
     return ~F.expr(" AND ".join(f"{name} <=> {other}.{name}" for name in columns))
+
+
+def _update(table: Table, changed: DataFrame) -> DataFrame:
+    """Store changes to events that ``table`` holds; they outlive the files they were read from."""
+    changes = Lookup.build(changed.select(*table.schema.names, "old"), "event_id")
+    _note_dates(table, changes.rows)
+    _replace_events(table, changes)
+    return changes.rows
+
+
+def _places(changes: DataFrame) -> DataFrame:
+    """The ``fecha`` and ``barrio`` that changed events have, and those that they had."""
+    former = changes.where("old IS NOT NULL").select("old.*")
+    return changes.select(*_PLACE).union(former.select(*_PLACE))
+
+
+def _note_dates(table: Table, changes: DataFrame) -> None:
+    pending = changed_dates(table)
+    pending.add(Partitions.of(_places(changes).where("barrio IS NOT NULL"), pending.columns))
+
+
+def _replace_events(table: Table, changes: Lookup) -> None:
+    def exchange(stored: DataFrame) -> DataFrame:
+        others = changes.select().join(stored, "left_anti", spread_by=())
+        return others.unionByName(changes.rows.select(*stored.columns))
+
+    partitions = Partitions.of(_places(changes.rows), table.partition_by)
+    table.rewrite(partitions, exchange)
+    log.info("rewrote %d partitions of %s", len(partitions), table.path)

@@ -53,7 +53,9 @@ def _offset_runs(records: DataFrame) -> DataFrame:
     """
     return (
         records.selectExpr(
-            "kafka_partition", "shiftright(kafka_offset, 5) AS word", "int(kafka_offset & 31) AS bit"
+            "kafka_partition",
+            "shiftright(kafka_offset, 5) AS word",
+            "int(kafka_offset & 31) AS bit",
         )
         .selectExpr("kafka_partition", marks)
         .where("word IS NOT NULL")

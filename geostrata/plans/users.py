@@ -59,10 +59,7 @@ def audience_lists(
     tests = {name: F.col(attribute) == value for name, (attribute, value) in audiences.items()}
     sizes = users.agg(*(F.count_if(test) for test in tests.values())).first()
     memberships = (
-        F.when(
-            test,
-            F.struct(F.lit(name).alias("audience"), F.lit(size).cast("long").alias("audience_size")),
-        )
+        F.struct(F.when(test, name).alias("audience"), F.expr(f"{size}L AS audience_size"))
         for (name, test), size in zip(tests.items(), sizes)
     )
     return (
@@ -72,6 +69,21 @@ def audience_lists(
     )
 
 
+def coverage(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Per province and segment, the registered users that send events and so can be targeted."""
+    senders = events.groupBy("user_id").count()
+    return (
+        users.join(senders, "user_id", "left")
+        .groupBy("provincia", "segmento")
+        .agg(
+            F.count("*").alias("registered_users"),
+            F.count("count").alias("active_users"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("total_eventos"),
+        )
+        .withColumn("active_share", F.col("active_users") / F.col("registered_users"))
+    )
+
+
 def load_exports(export_lines: DataFrame, lake: Lake) -> DataFrame:
     """Store the good lines of CSV exports as typed users and quarantine the others as raw text.
 
@@ -189,8 +201,8 @@ def update_segment_history(users: DataFrame, export_lines: DataFrame, lake: Lake
 
 def with_segment_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
     """Set each event's ``segmento`` to the one that its user had at ``event_ts``."""
-    periods = Lookup.build(history.select("user_id", "segmento", "valid_from", "valid_to"), "user_id")
-    in_period = F.expr(
-        "(valid_from IS NULL OR valid_from <= event_ts) AND (valid_to IS NULL OR event_ts < valid_to)"
-    )
-    return periods.join(events.drop("segmento"), where=in_period).drop("valid_from", "valid_to")
+    limits = ("valid_from", "valid_to")
+    periods = Lookup.build(history.select("user_id", "segmento", *limits), "user_id")
+    begun = F.expr("valid_from IS NULL OR valid_from <= event_ts")
+    not_over = F.expr("valid_to IS NULL OR event_ts < valid_to")
+    return periods.join(events.drop("segmento"), where=begun & not_over).drop(*limits)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geostrata.plans import bronze, gold, inspection, polygons, quality, topic_audit
 from geostrata.queries.inputs import Inputs
-from geostrata.session import materialize
 from geostrata.sources.lake import Lake
 
 
@@ -42,6 +41,11 @@ def app_version_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejects_by_sender(Inputs(spark, data_dir).bronze())
 
 
+def event_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each app version writes event times, and how many are unreadable or run ahead."""
+    return quality.clock_audit(Inputs(spark, data_dir).bronze())
+
+
 def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplication removes: re-reads, resends and conflicting copies per event id."""
     return quality.replay_audit(Inputs(spark, data_dir).bronze())
@@ -53,6 +57,12 @@ def unmatched_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_users(inputs.events(), inputs.table("app_users"))
 
 
+def barrio_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that one neighbourhood loses to another that overlaps it and comes first."""
+    inputs = Inputs(spark, data_dir)
+    return quality.map_conflicts(inputs.events(), inputs.areas)
+
+
 def unlocated_nearest_barrio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events without a neighbourhood, with the nearest one and the distance to it."""
     inputs = Inputs(spark, data_dir)
@@ -72,23 +82,36 @@ def silver_barrio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_sample_by_barrio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten events from every neighbourhood, the same ones every time."""
-    sample = inspection.sample_by_barrio(Inputs(spark, data_dir).events_on_map("nombre", "segmento"))
-    return sample.select("event_id", "latitude", "longitude", "barrio", "comuna", "nombre", "segmento")
+    inputs = Inputs(spark, data_dir)
+    sample = inspection.sample_by_barrio(inputs.events_on_map())
+    named = inputs.users("nombre", "segmento").join(sample, spread_by=())
+    return named.select(
+        "event_id", "latitude", "longitude", "barrio", "comuna", "nombre", "segmento"
+    )
 
 
 def night_or_weekend_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are candidates for the campaign rules by their time alone."""
-    return inspection.rule_candidates(Inputs(spark, data_dir).events_on_map("segmento", "rango_etario"))
+    events = Inputs(spark, data_dir).events_on_map("segmento", "rango_etario")
+    return inspection.rule_candidates(events)
 
 
 def gold_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, show some rows of each table; return their row and column counts."""
     events = Inputs(spark, data_dir).events_on_map("segmento", "rango_etario")
     lake = Lake.scratch(spark)
-    gold.publish_gold(materialize(events.select(*gold.SILVER_COLUMNS)), lake)
+    gold.publish_gold(events, lake)
     return inspection.check_gold(lake)
 
 
+def gold_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold; check that each activity table adds up to the events of each neighbourhood."""
+    events = Inputs(spark, data_dir).events_on_map("segmento", "rango_etario")
+    lake = Lake.scratch(spark)
+    gold.publish_gold(events, lake)
+    return inspection.reconcile_gold(events, lake)
+
+
 def geojson_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature count, geometry types and names of each delivered polygon file."""
     return polygons.profile_files(Inputs(spark, data_dir).table("geojson_files"))

@@ -27,6 +27,11 @@ def metrics_local_time(
     return activity.by_local_hour(Inputs(spark, data_dir).events_on_map(), zone)
 
 
+def segment_daily_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's activity curve over the hours of a working day and of a weekend day."""
+    return activity.daily_rhythm(Inputs(spark, data_dir).events("segmento"))
+
+
 def barrio_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbourhood polygon's area and events per square kilometre."""
     inputs = Inputs(spark, data_dir)

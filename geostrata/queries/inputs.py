@@ -6,12 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from geostrata import schemas
-from geostrata.functions.temporal import calendar_columns, event_hour_columns
+from geostrata.functions.temporal import calendar_columns
 from geostrata.operators.dedup import clean_events
 from geostrata.operators.joins import Lookup
 from geostrata.operators.locate import AreaIndex
 from geostrata.plans.silver import Enrichment
+from geostrata.session import concurrently
 from geostrata.sources.lake import Lake
+from geostrata.sources.topic import as_bronze
 
 TABLES = {
     "bronze_events": schemas.EVENT,
@@ -44,23 +46,29 @@ class Inputs:
     @cached_property
     def enrichment(self) -> Enrichment:
         """What silver adds to an event."""
-        return Enrichment(Lookup.scan(self.table("app_users"), "user_id"), self.areas)
+        return Enrichment.of(self.table("app_users"), self.table("barrios"))
+
+    def users(self, *attributes: str) -> Lookup:
+        """Some attributes of the registered users."""
+        return Lookup.scan(self.table("app_users").select("user_id", *attributes), "user_id")
 
     def bronze(self) -> DataFrame:
         """The landed rows with bronze's partition columns."""
-        return self.table("bronze_events").withColumns(event_hour_columns())
+        return as_bronze(self.table("bronze_events"))
 
     def events(self, *user_attributes: str) -> DataFrame:
         """Valid events, one per id, with calendar fields and the named user attributes."""
         events = clean_events(self.table("bronze_events"))
         if user_attributes:
-            users = self.table("app_users").select("user_id", *user_attributes)
-            events = Lookup.scan(users, "user_id").join(events)
+            events = self.users(*user_attributes).join(events)
         return events.withColumns(calendar_columns())
 
     def events_on_map(self, *user_attributes: str) -> DataFrame:
         """:meth:`events` with the neighbourhood of each, null where there is none."""
-        return self.areas.locate(self.events(*user_attributes))
+        areas, events = concurrently(
+            self.spark, lambda: self.areas, lambda: self.events(*user_attributes)
+        )
+        return areas.locate(events)
 
     def lake_with_silver(self) -> Lake:
         """A scratch lake in which the silver table has been stored."""

@@ -5,25 +5,32 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geostrata import schemas
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import REJECTED_GEO, REJECTED_SCHEMA
 from geostrata.plans import bronze, gold, metrics, silver, silver_updates
 from geostrata.plans.hourly import run_hourly
 from geostrata.plans.users import latest_users
 from geostrata.queries.inputs import Inputs
-from geostrata.session import materialize
 from geostrata.sources.geojson import features_of, parse_collections
 from geostrata.sources.lake import GOLD_TABLES, Lake
 from geostrata.sources.partitions import Partitions
 from geostrata.sources.topic import decode
 from geostrata.sources.user_csv import parse_exports
 
+_TOPIC_POSITION = schemas.TOPIC_POSITION.names
+
+
+def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each topic record would land as, beside its partition and offset; stores nothing."""
+    return decode(Inputs(spark, data_dir).table("topic_records"))
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole topic in an empty bronze table and return the stored rows."""
     table = Lake.scratch(spark).bronze
     bronze.ingest(Inputs(spark, data_dir).table("topic_records"), table)
-    return table.read()
+    return table.read().drop(*_TOPIC_POSITION)
 
 
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,17 @@ def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.compact(Inputs(spark, data_dir).bronze(), Lake.scratch(spark).bronze)
 
 
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy of each valid event that silver keeps, before any enrichment."""
+    return Inputs(spark, data_dir).events().select(*schemas.EVENT.names)
+
+
+def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map feature that each event falls in, which tells apart features of the same name."""
+    located = Inputs(spark, data_dir).events_on_map()
+    return located.select("event_id", "latitude", "longitude", "feature_no", "barrio", "comuna")
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and its two quarantine tables from bronze; return the stored silver."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -42,18 +60,21 @@ def silver_rejected_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine bronze's rejects; return the stored rows that lack a required field."""
     lake = Lake.scratch(spark)
     silver.quarantine(Inputs(spark, data_dir).bronze(), lake)
-    return lake.quarantine(REJECTED_SCHEMA).read()
+    return lake.quarantine(REJECTED_SCHEMA).read().drop(*_TOPIC_POSITION)
 
 
 def silver_rejected_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine bronze's rejects; return the stored complete rows that lie outside the city."""
     lake = Lake.scratch(spark)
     silver.quarantine(Inputs(spark, data_dir).bronze(), lake)
-    return lake.quarantine(REJECTED_GEO).read()
+    return lake.quarantine(REJECTED_GEO).read().drop(*_TOPIC_POSITION)
 
 
 def silver_date_range_scan(
-    spark: SparkSession, data_dir: str, first_date: str = "2025-12-26", last_date: str = "2026-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    first_date: str = "2025-12-26",
+    last_date: str = "2026-01-01",
 ) -> DataFrame:
     """Store silver and read back the located events of some dates, opening no other partition."""
     stored = Inputs(spark, data_dir).lake_with_silver().silver.read()
@@ -81,7 +102,7 @@ def silver_merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_user_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the user exports into a stored silver table; return events now targeted differently."""
+    """Carry the user exports into stored silver; return the events now targeted differently."""
     inputs = Inputs(spark, data_dir)
     users = latest_users(parse_exports(inputs.table("user_csv_lines")).where("accepted"))
     changed = silver_updates.refresh_users(inputs.lake_with_silver().silver, users)
@@ -102,7 +123,8 @@ def boundary_change_backfill(
     stored = Lake.scratch(spark).table("silver/located_events", events.schema, "fecha", "barrio")
     stored.replace(events)
 
-    revision = parse_collections(inputs.table("geojson_files").where(F.col("file_name") == file_name))
+    delivered = inputs.table("geojson_files").where(F.col("file_name") == file_name)
+    revision = parse_collections(delivered)
     readable = not revision.where("features IS NOT NULL").isEmpty()
     areas = AreaIndex.build(features_of(revision)) if readable else inputs.areas
     return silver_updates.relocate(stored, areas).selectExpr(
@@ -161,13 +183,13 @@ def gold_refresh_touched_dates(
     spark: SparkSession, data_dir: str, new_since: str = "2026-01-04 00:00:00"
 ) -> DataFrame:
     """Store the daily table as of a time, then refresh only the dates that later arrivals touch."""
-    events = materialize(
-        metrics.located(Inputs(spark, data_dir).events_on_map()).select(
-            "fecha", "barrio", "comuna", "user_id", "kafka_timestamp"
-        )
+    lake = Lake.scratch(spark)
+    located = metrics.located(Inputs(spark, data_dir).events_on_map()).select(
+        "fecha", "barrio", "comuna", "user_id", "kafka_timestamp"
     )
+    events = lake.publish("silver/located_events", located, "fecha")
     is_new = F.col("kafka_timestamp") >= F.lit(new_since).cast("timestamp_ntz")
-    table = Lake.scratch(spark).gold("metrics_by_barrio")
+    table = lake.gold("metrics_by_barrio")
     table.replace(metrics.by_barrio(events.where(~is_new)))
 
     dates = Partitions.of(events.where(is_new), table.partition_by)

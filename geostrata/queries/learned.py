@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geostrata.models import centres, demand, habits, next_barrio, recommendations, segments, spoofing
+from geostrata.models import (
+    centres,
+    demand,
+    habits,
+    next_barrio,
+    recommendations,
+    segments,
+    spoofing,
+)
 from geostrata.queries.inputs import Inputs
 from geostrata.session import work_dir
 

@@ -1,5 +1,7 @@
 """Campaign recommendations and the audiences behind them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def campaign_next_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation's next date after the day of the latest arrival."""
     inputs = Inputs(spark, data_dir)
     run_date = inputs.bronze().agg(date_of(F.max("kafka_timestamp"))).scalar()
-    return campaigns.next_dates(campaigns.recommendations(inputs.events_on_map(*_TARGETING)), run_date)
+    recommended = campaigns.recommendations(inputs.events_on_map(*_TARGETING))
+    return campaigns.next_dates(recommended, run_date)
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,14 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.threshold_sweep(Inputs(spark, data_dir).events_on_map(*_TARGETING))
 
 
+def campaign_backtest(
+    spark: SparkSession, data_dir: str, first_day: str = "2025-12-29"
+) -> DataFrame:
+    """How many of the recommendations made before a week found their audience during it."""
+    events = Inputs(spark, data_dir).events_on_map(*_TARGETING)
+    return campaigns.backtest(events, date.fromisoformat(first_day))
+
+
 def rule_table_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations of every rule in the table of campaign rules."""
     inputs = Inputs(spark, data_dir)

@@ -18,6 +18,12 @@ def age_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.audit_age_bands(Inputs(spark, data_dir).table("app_users"))
 
 
+def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each province's and segment's registered users that send events."""
+    inputs = Inputs(spark, data_dir)
+    return users.coverage(inputs.table("app_users"), inputs.events())
+
+
 def users_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export lines as typed users or in quarantine; return every line's verdict."""
     lines = users.load_exports(Inputs(spark, data_dir).table("user_csv_lines"), Lake.scratch(spark))

@@ -8,7 +8,8 @@ holders AS (
     WHERE barrio > barrio_set[-1]
     QUALIFY count(*) OVER (PARTITION BY barrio_set, barrio) >= greatest(5, n / 50)
 )
-SELECT barrio_set, len(barrio_set)::INT AS set_size, count(*) AS n_users, count(*) / min(n) AS support
+SELECT barrio_set, len(barrio_set)::INT AS set_size, count(*) AS n_users,
+    count(*) / min(n) AS support
 FROM holders, total
 WHERE len(barrio_set) >= 2
 GROUP BY barrio_set

@@ -103,7 +103,8 @@ inside AS (
             AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2))
 ),
 barrio_at AS (
-    SELECT DISTINCT ON (latitude, longitude) latitude, longitude, feature_no, nombre AS barrio, comuna
+    SELECT DISTINCT ON (latitude, longitude)
+        latitude, longitude, feature_no, nombre AS barrio, comuna
     FROM inside JOIN barrios ON source = 'barrios' AND id = feature_no
     ORDER BY feature_no
 ),
@@ -126,10 +127,11 @@ age_weekdays AS (
     SELECT rango_etario, dia_semana, barrio, count(*) AS total_eventos FROM located GROUP BY ALL
 ),
 rule_matches AS (
-    SELECT user_id, barrio, 'Premium' AS segmento_objetivo, hora_del_dia::TEXT AS franja_horaria
+    SELECT user_id, fecha, barrio, 'Premium' AS segmento_objetivo,
+        hora_del_dia::TEXT AS franja_horaria
     FROM located WHERE segmento = 'Premium' AND hora_del_dia NOT BETWEEN 6 AND 21
     UNION ALL
-    SELECT user_id, barrio, 'Joven', dia_semana
+    SELECT user_id, fecha, barrio, 'Joven', dia_semana
     FROM located WHERE rango_etario = 'Joven' AND isodow(event_ts) >= 6
 ),
 rule_slots AS (

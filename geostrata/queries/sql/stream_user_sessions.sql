@@ -3,7 +3,8 @@ WITH pings AS (
     WHERE event_ts BETWEEN kafka_timestamp - INTERVAL 24 HOURS AND kafka_timestamp
 ),
 gaps AS (
-    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS gap FROM pings
+    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS gap
+    FROM pings
 )
 SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS n_pings
 FROM (

@@ -4,6 +4,7 @@ Nothing is inferred: inference costs a pass over the data and lets one odd file
 Every timestamp is a ``timestamp_ntz`` holding UTC, so no result depends on the session's zone.
 """
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -32,6 +33,12 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in columns)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 TOPIC_POSITION = schema(kafka_partition=LONG, kafka_offset=LONG)
 TOPIC_RECORD = schema(TOPIC_POSITION, kafka_timestamp=TIME, value=BinaryType())
 
@@ -46,7 +53,7 @@ MESSAGE = schema(
 )
 EVENT = schema(MESSAGE, kafka_timestamp=TIME, event_ts=TIME)
 EVENT_HOUR = schema(year=INT, month=INT, day=INT, hour=INT)
-BRONZE = schema(EVENT, EVENT_HOUR)
+BRONZE = schema(TOPIC_POSITION, EVENT, EVENT_HOUR)
 
 USER_ATTRIBUTES = schema(
     nombre=TEXT,
@@ -76,12 +83,14 @@ CAMPAIGN_RULE = schema(
 )
 
 CALENDAR = schema(fecha=DATE, hora_del_dia=INT, dia_semana=TEXT)
-SILVER = schema(BRONZE, CALENDAR, USER_ATTRIBUTES, barrio=TEXT, comuna=TEXT)
+SILVER = schema(EVENT, EVENT_HOUR, CALENDAR, USER_ATTRIBUTES, barrio=TEXT, comuna=TEXT)
 
 METRICS_BY_BARRIO = schema(
     fecha=DATE, barrio=TEXT, comuna=TEXT, total_eventos=LONG, usuarios_unicos=LONG
 )
-HOURLY_ACTIVITY = schema(CALENDAR, barrio=TEXT, segmento=TEXT, rango_etario=TEXT, total_eventos=LONG)
+HOURLY_ACTIVITY = schema(
+    CALENDAR, barrio=TEXT, segmento=TEXT, rango_etario=TEXT, total_eventos=LONG
+)
 METRICS_BY_SEGMENT_HOUR = schema(segmento=TEXT, hora_del_dia=INT, barrio=TEXT, total_eventos=LONG)
 METRICS_BY_AGE_WEEKDAY = schema(rango_etario=TEXT, dia_semana=TEXT, barrio=TEXT, total_eventos=LONG)
 CAMPAIGN_RECOMMENDATIONS = schema(

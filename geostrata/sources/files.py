@@ -1,4 +1,6 @@
-"""The two file system calls that DataFrames do not offer, on any store that Hadoop can reach."""
+"""The file system calls that DataFrames do not offer, on any store that Hadoop can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it is there already."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, empty if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())

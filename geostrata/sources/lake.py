@@ -38,9 +38,9 @@ class Lake:
         """The table at ``name`` below the root."""
         return FORMATS[self.format](self.spark, f"{self.root}/{name}", schema, partition_by)
 
-    def batched(self, name: str, schema: StructType, *partition_by: str) -> BatchedTable:
+    def batched(self, name: str, schema: StructType) -> BatchedTable:
         """The table at ``name`` that a stream fills batch by batch."""
-        return BatchedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+        return BatchedTable(self.spark, f"{self.root}/{name}", schema)
 
     def publish(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the table at ``name`` by ``rows`` and return what is then stored."""
@@ -54,7 +54,7 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        """Decoded messages as they arrived."""
+        """Decoded messages as they arrived, whether in bounded batches or from the stream."""
         return self.table("bronze/events", schemas.BRONZE, *schemas.EVENT_HOUR.names)
 
     @property
@@ -68,7 +68,7 @@ class Lake:
 
     @property
     def hourly_activity(self) -> Table:
-        """Event counts by date, from which the all-time gold tables are summed."""
+        """Located events counted by date, from which the all-time gold tables are summed."""
         return self.table("gold/hourly_activity", schemas.HOURLY_ACTIVITY, "fecha")
 
     def gold(self, name: str) -> Table:

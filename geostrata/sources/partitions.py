@@ -1,6 +1,10 @@
-"""A set of table partitions, such as those that a change touches."""
+"""Sets of table partitions, such as those that a change touches.
 
-from collections.abc import Sequence
+A set is table metadata, of the size of a folder listing; no data rows are collected for it.
+"""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -8,16 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geostrata.sources import files
+
 
 @dataclass(frozen=True)
 class Partitions:
-    """Partitions by name: the JSON list of their values in ``columns``, nulls included.
+    """Partitions by name: the URL-encoded JSON list of their values in ``columns``.
 
-    This is table metadata, of the size of a folder listing; no data rows are collected.
+    Such a name tells null from any text and needs no escaping in SQL.
     """
 
     columns: tuple[str, ...]
-    names: frozenset[str]
+    names: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
@@ -28,8 +34,9 @@ class Partitions:
     def __len__(self) -> int:
         return len(self.names)
 
-    def __sub__(self, other: Self) -> Self:
-        return replace(self, names=self.names - other.names)
+    def without(self, names: Iterable[str]) -> Self:
+        """These partitions less the named ones."""
+        return replace(self, names=self.names.difference(names))
 
     def condition(self) -> str:
         """SQL that selects these partitions. It uses no other column, so scans skip the rest."""
@@ -37,18 +44,51 @@ class Partitions:
 
     def as_rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """One row of ``schema`` per partition, null outside the partition columns."""
-        values = {name: f"parts[{position}]" for position, name in enumerate(self.columns)}
-        columns = (
-            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
-            f" AS `{field.name}`"
-            for field in schema
+        parts = F.from_json(F.url_decode("name"), "array<string>")
+        values = {name: parts[position] for position, name in enumerate(self.columns)}
+        names = spark.sql(f"SELECT explode(array({self._literals()})) AS name")
+        return names.select(
+            [
+                values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+                for field in schema
+            ]
         )
-        names = spark.range(1).selectExpr(f"explode(array({self._literals()})) AS name")
-        return names.selectExpr("from_json(name, 'array<string>') AS parts").selectExpr(*columns)
 
     def _literals(self) -> str:
-        """The names as binary literals, which need no escaping."""
-        return ", ".join(f"string(X'{name.encode().hex()}')" for name in sorted(self.names))
+        return ", ".join(f"'{name}'" for name in sorted(self.names))
+
+
+@dataclass(frozen=True)
+class PendingPartitions:
+    """A small file that lists partitions with unfinished work, for the job that finishes it."""
+
+    spark: SparkSession
+    path: str
+    columns: tuple[str, ...]
+
+    def read(self) -> Partitions:
+        """The listed partitions. Work starts after its list is whole, so a cut one means none."""
+        try:
+            names = json.loads(files.read_text(self.spark, self.path))
+        except json.JSONDecodeError:
+            names = ()
+        return Partitions(self.columns, frozenset(names))
+
+    def add(self, partitions: Partitions) -> None:
+        """List ``partitions`` too."""
+        listed = self.read().names
+        if not partitions.names <= listed:
+            files.write_text(self.spark, self.path, json.dumps(sorted(listed | partitions.names)))
+
+    def clear(self) -> None:
+        """Record that no work is left."""
+        files.write_text(self.spark, self.path, "[]")
+
+
+def names_seen(values: Mapping[str, str]) -> Column:
+    """An aggregate for the names of the rows' partitions, given SQL for each partition column."""
+    key = ", ".join(f"{value} AS `{column}`" for column, value in values.items())
+    return F.expr(f"transform(collect_set(struct({key})), key -> {_name(values, 'key.')})")
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -56,5 +96,6 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), buckets).cast("int")
 
 
-def _name(columns: Sequence[str]) -> str:
-    return f"to_json(array({', '.join(f'string(`{name}`)' for name in columns)}))"
+def _name(columns: Iterable[str], prefix: str = "") -> str:
+    values = ", ".join(f"string({prefix}`{name}`)" for name in columns)
+    return f"url_encode(to_json(array({values})))"

@@ -1,6 +1,5 @@
 """A stored table: a folder with a declared schema and partitioning, written by Spark's sinks."""
 
-import dataclasses
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, ClassVar
@@ -11,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StructType
 
 from geostrata import schemas
-from geostrata.session import materialize, observed, settings
-from geostrata.sources import files
-from geostrata.sources.partitions import Partitions
+from geostrata.operators.dedup import surplus_copies
+from geostrata.session import materialize, observed, preferring
+from geostrata.sources import files, write_options
+from geostrata.sources.layout import Layout, balanced
+from geostrata.sources.partitions import Partitions, PendingPartitions, names_seen
 
 # A dynamic overwrite only replaces partitions that receive a row. One that has lost its last row
 # receives a placeholder with this column set and nulls elsewhere, which ``read`` leaves out.
@@ -21,21 +22,18 @@ VACANT = "_vacant"
 
 # Spark reads these texts back from a folder name as null, so they are stored behind a "~".
 _NULL_LOOKALIKES = "('', '__HIVE_DEFAULT_PARTITION__')"
-
-# A partitioned write costs by the file as much as by the byte, so even few bytes use all tasks.
-_USE_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-
-_WHOLE_TABLE = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
-_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+_TO_FOLDER, _FROM_FOLDER = "concat('~', {})", "substring({}, 2)"
 
 Change = Callable[[DataFrame], DataFrame]
+Figures = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time.
 
-    Writes return the number of ``rows`` written, and any ``aggregates`` over them, at no extra pass.
+    Writes return the number of ``rows`` written and any ``aggregates`` over them, which cost no
+    further pass.
     """
 
     format: ClassVar[str] = "parquet"
@@ -44,6 +42,7 @@ class Table:
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    layout: Layout = balanced
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -51,37 +50,56 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, in declared column order."""
-        return self._load().selectExpr(*self._columns(lookalike="substring({}, 2)"))
+        return self._select(self._load(), _FROM_FOLDER)
 
-    def read_for_update(self) -> DataFrame:
-        """The rows that a writer builds on: none for a new table, and never half of a rewrite."""
-        if not self.exists():
-            return Partitions((), frozenset()).as_rows(self.spark, self.schema).limit(0)
+    def read_settled(self) -> DataFrame:
+        """The rows for a job to build on. A rewrite that was cut short is completed first."""
         self._finish_rewrite()
         return self.read()
 
-    def append(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    def read_for_update(self) -> DataFrame:
+        """Like :meth:`read_settled`, but a table that does not exist yet has no rows."""
+        return self.read_settled() if self.exists() else schemas.no_rows(self.spark, self.schema)
+
+    def append(self, rows: DataFrame, **aggregates: Column) -> Figures:
         """Add ``rows`` to those stored."""
         self._finish_rewrite()
-        return self._save(rows, "append", {}, **aggregates)
+        return self._save(self._arranged(rows), "append", write_options.own_attempt(), **aggregates)
+
+    def append_missing(self, rows: DataFrame) -> Figures:
+        """Add the copies of ``rows`` that are not stored yet, so that repeating it adds nothing."""
+        if not self.exists():
+            return self.append(rows)
+        stored = self.read_settled()
+        if self.partition_by:
+            stored = stored.where(Partitions.of(rows, self.partition_by).condition())
+        return self.append(surplus_copies(rows.select(*self.schema.names), stored))
 
-    def replace(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    def replace(self, rows: DataFrame, **aggregates: Column) -> Figures:
         """Replace the whole table, schema included."""
         self._finish_rewrite()
-        return self._save(rows, "overwrite", _WHOLE_TABLE, **aggregates)
+        options = write_options.WHOLE_TABLE
+        return self._save(self._arranged(rows), "overwrite", options, **aggregates)
+
+    def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
+        """Replace ``partitions`` by ``rows`` from other tables and leave all other files alone."""
+        options = write_options.WRITTEN_PARTITIONS
+        names = names_seen({name: self._value(name, _FROM_FOLDER) for name in self.partition_by})
+        written = self._save(self._arranged(rows), "overwrite", options, names=names)["names"]
+        if emptied := partitions.without(written):
+            placeholders = self._arranged(emptied.as_rows(self.spark, self.schema))
+            self._save(placeholders.withColumn(VACANT, F.lit(True)), "overwrite", options)
 
     def rewrite(self, partitions: Partitions, change: Change) -> None:
-        """Replace ``partitions`` by ``change`` of their rows and leave all other files alone.
+        """Replace ``partitions`` by ``change`` of their own rows and leave all other files alone.
 
         Several folders cannot be swapped at once, so the new rows are first stored on the side.
-        If the job stops between two swaps, the next writer completes them from that copy.
+        If the job stops between two swaps, the next one completes them from that copy.
         """
         if not self.exists():
             self.replace(change(self.read_for_update()))
         elif partitions:
-            self._replace_partitions(
-                partitions, change(self.read_for_update().where(partitions.condition()))
-            )
+            self._swap(partitions, change(self.read_settled().where(partitions.condition())))
 
     def upsert(self, rows: DataFrame, choose: Change) -> None:
         """Merge ``rows`` into their partitions; ``choose`` keeps one of the rows of each key.
@@ -89,9 +107,13 @@ class Table:
         A key must always fall in the same partition. If ``choose`` picks by the rows' values, as
         a minimum or maximum does, upserts can be repeated and reordered.
         """
-        rows = materialize(rows.select(*self.schema.names))
-        partitions = Partitions.of(rows, self.partition_by)
-        self.rewrite(partitions, lambda stored: choose(stored.unionByName(rows)))
+        rows = rows.select(*self.schema.names)
+        if self.exists():
+            rows = materialize(rows)
+            partitions = Partitions.of(rows, self.partition_by)
+            self.rewrite(partitions, lambda stored: choose(stored.unionByName(rows)))
+        else:
+            self.replace(choose(rows))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The table must have no other writer."""
@@ -100,56 +122,52 @@ class Table:
 
     def _load(self) -> DataFrame:
         stored_schema = schemas.schema(self.schema, **{VACANT: BooleanType()})
-        return self.spark.read.schema(stored_schema).parquet(self.path).where(F.isnull(VACANT))
-
-    def _replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
-        staged, placeholders = self._staging()
-        staged.replace(rows)
-        if emptied := partitions - Partitions.of(staged.read(), partitions.columns):
-            placeholders.replace(emptied.as_rows(self.spark, self.schema))
-        files.touch(self.spark, f"{staged.path}/_READY")
+        return self.spark.read.schema(stored_schema).parquet(self.path).where(f"{VACANT} IS NULL")
+
+    @property
+    def _staged(self) -> "Table":
+        """The new rows of the latest rewrite. Scans skip names that start with "_"."""
+        return Table(self.spark, f"{self.path}/_rewrite/rows", self.schema)
+
+    @property
+    def _unswapped(self) -> PendingPartitions:
+        return PendingPartitions(self.spark, f"{self.path}/_rewrite/pending", self.partition_by)
+
+    def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
+        self._staged.replace(rows)
+        self._unswapped.add(partitions)
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
-        staged, placeholders = self._staging()
-        ready, done = f"{staged.path}/_READY", f"{staged.path}/_DONE"
-        if not files.exists(self.spark, ready) or files.exists(self.spark, done):
-            return
-        self._save(staged.read(), "overwrite", _WRITTEN_PARTITIONS)
-        if placeholders.exists():
-            flagged = placeholders.read().withColumn(VACANT, F.lit(True))
-            target = dataclasses.replace(self, schema=flagged.schema)
-            target._save(flagged, "overwrite", _WRITTEN_PARTITIONS)
-        files.touch(self.spark, done)
-
-    def _staging(self) -> tuple["Table", "Table"]:
-        """Where a rewrite keeps its rows and placeholders. Scans skip names that start with "_"."""
-        rows = Table(self.spark, f"{self.path}/_rewrite/rows", self.schema)
-        return rows, Table(self.spark, f"{rows.path}/_emptied/rows", self.schema)
+        if self.partition_by and (partitions := self._unswapped.read()):
+            self.replace_partitions(partitions, self._staged.read())
+            self._unswapped.clear()
 
     def _save(
         self, rows: DataFrame, mode: str, options: dict[str, str], **aggregates: Column
-    ) -> dict[str, Any]:
-        counted, observation = observed(self._arranged(rows), rows=F.count("*"), **aggregates)
-        writer = counted.write.format(self.format).mode(mode).options(**options)
-        with settings(rows.sparkSession, _USE_ALL_TASKS if self.partition_by else {}):
-            writer.partitionBy(*self.partition_by).save(self.path)
+    ) -> Figures:
+        counted, observation = observed(rows, rows=F.count("*"), **aggregates)
+        writer = counted.write.format(self.format).mode(mode).partitionBy(*self.partition_by)
+        with preferring(rows.sparkSession, write_options.ALL_TASKS if self.partition_by else {}):
+            writer.options(**write_options.NO_CHECKSUM_FILES, **options).save(self.path)
         return observation.get
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        rows = rows.selectExpr(*self._columns(lookalike="concat('~', {})"))
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """``rows`` as they are stored, dealt to the tasks that write them."""
+        rows = self._select(rows, _TO_FOLDER)
+        return self.layout(rows, self.partition_by) if self.partition_by else rows
+
+    def _select(self, rows: DataFrame, convert: str) -> DataFrame:
+        columns = (f"{self._value(name, convert)} AS `{name}`" for name in self.schema.names)
+        return rows.selectExpr(*columns)
 
-    def _columns(self, lookalike: str) -> list[str]:
-        columns = []
-        for field in self.schema:
-            value = name = f"`{field.name}`"
-            if field.name in self.partition_by and field.dataType == schemas.TEXT:
-                is_lookalike = f"trim(LEADING '~' FROM {name}) IN {_NULL_LOOKALIKES}"
-                value = f"if({is_lookalike}, {lookalike.format(name)}, {name})"
-            columns.append(f"{value} AS {name}")
-        return columns
+    def _value(self, name: str, convert: str) -> str:
+        """SQL for a column, with ``convert`` applied to partition texts that look like null."""
+        column = f"`{name}`"
+        if name not in self.partition_by or self.schema[name].dataType != schemas.TEXT:
+            return column
+        is_lookalike = f"trim(LEADING '~' FROM {column}) IN {_NULL_LOOKALIKES}"
+        return f"if({is_lookalike}, {convert.format(column)}, {column})"
 
 
 class DeltaTable(Table):
@@ -157,12 +175,15 @@ class DeltaTable(Table):
 
     format = "delta"
 
+    def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
+        self._save(self._arranged(rows), "overwrite", {"replaceWhere": partitions.condition()})
+
+    def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
+        self.replace_partitions(partitions, rows)
+
     def _load(self) -> DataFrame:
         return self.spark.read.format(self.format).load(self.path)
 
-    def _replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
-        self._save(rows, "overwrite", {"replaceWhere": partitions.condition()})
-
 
 @dataclass(frozen=True)
 class BatchedTable:
@@ -171,13 +192,12 @@ class BatchedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
 
     def batch(self, batch_id: int) -> Table:
         """The part of the table that one micro-batch owns."""
-        return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema, self.partition_by)
+        return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all batches so far, with their ``batch_id``."""
         schema = schemas.schema(self.schema, batch_id=schemas.LONG)
-        return Table(self.spark, self.path, schema, self.partition_by).read_for_update()
+        return Table(self.spark, self.path, schema).read_for_update()

@@ -10,22 +10,29 @@ from pyspark.sql import functions as F
 from geostrata import schemas
 from geostrata.functions.documents import json_number, parse_document, utf8_text
 from geostrata.functions.temporal import event_hour_columns, from_instant, parse_iso_timestamp
+from geostrata.session import shuffle_partitions
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """All records that the topic holds now, as one bounded batch."""
-    reader = spark.read.format("kafka").options(**_subscription(servers, topic) | options)
-    return from_kafka(reader.load())
+    options = _subscription(spark, servers, topic) | options
+    return from_kafka(spark.read.format("kafka").options(**options).load())
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """The topic as a stream; ``maxOffsetsPerTrigger`` bounds the size of a batch."""
-    reader = spark.readStream.format("kafka").options(**_subscription(servers, topic) | options)
-    return from_kafka(reader.load())
+    options = _subscription(spark, servers, topic) | options
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
-def _subscription(servers: str, topic: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+def _subscription(spark: SparkSession, servers: str, topic: str) -> dict[str, str]:
+    """Topic partitions are few and uneven, so each is read by as many tasks as its size needs."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "minPartitions": str(shuffle_partitions(spark)),
+    }
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -56,5 +63,11 @@ def decode(records: DataFrame) -> DataFrame:
     return (
         fields.withColumns(typed | {"event_ts": parse_iso_timestamp("timestamp")})
         .withColumns(event_hour_columns())
-        .select(*schemas.TOPIC_POSITION.names, *schemas.BRONZE.names)
+        .select(*schemas.BRONZE.names)
     )
+
+
+def as_bronze(events: DataFrame) -> DataFrame:
+    """Bronze rows from events that were decoded elsewhere, whose place in the topic is unknown."""
+    unknown = dict.fromkeys(schemas.TOPIC_POSITION.names, F.lit(None).cast("long"))
+    return events.withColumns(unknown | event_hour_columns()).select(*schemas.BRONZE.names)

@@ -1,5 +1,7 @@
 """User CSV files, read line by line so that a bad line is set aside instead of failing a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
 _PATTERNS = {schemas.INT: r"\A[+-]?\d+\z", schemas.DATE: r"\A(?!0000)\d{4}-\d\d-\d\d\z"}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(schemas.USER.names)) -> DataFrame:
     """Add ``accepted`` and the typed user fields to rows that have a ``csv_line``.
 
-    A line is accepted if it has exactly the declared fields, a ``user_id``, and an age and a date
-    that are readable or empty. Nothing is trimmed. The fields of other lines are null.
+    A line is accepted if it has exactly the fields of ``header``, a ``user_id``, and an age and a
+    date that are readable or empty. Nothing is trimmed. The fields of other lines are null.
     """
-    as_text = ", ".join(f"{name} string" for name in (*schemas.USER.names, "malformed"))
+    as_text = ", ".join(f"`{name}` string" for name in (*header, "malformed"))
     parsed = F.from_csv("csv_line", as_text, _CSV_OPTIONS)
     fields = lines.select("*", F.inline_outer(F.array(parsed)))
 
@@ -40,14 +42,17 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
-    """The user register from CSV files with a header.
+    """The user register from CSV files whose common header names the fields, in any order.
 
     Unreadable lines, the header among them, are skipped. Of a repeated user the last line counts,
     so joining the register never multiplies events.
     """
+    header = spark.read.csv(path, header=True).columns
+    if missing := [name for name in schemas.USER.names if name not in header]:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     lines = spark.read.text(path).select(F.col("value").alias("csv_line"), position.alias("at"))
-    users = parse_lines(lines).where("accepted")
+    users = parse_lines(lines, header).where("accepted")
     return greatest_per_key(users, ["user_id"], ["at", *schemas.USER_ATTRIBUTES.names]).drop("at")

@@ -2,6 +2,6 @@
 
 Each job takes a streaming DataFrame and a lake, and returns a writer that has its sink and its
 checkpoint but no trigger yet. Pass it to :func:`geostrata.streaming.runner.run_available` for a
-scheduled run, or give it a processing-time trigger and start it to run for good. All jobs resume
+scheduled run, or to :func:`geostrata.streaming.runner.start` to run for good. All jobs resume
 after a stop without losing or repeating anything.
 """

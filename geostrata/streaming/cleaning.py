@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from geostrata.functions.temporal import to_instant
 from geostrata.operators.dedup import drop_nearby_copies
 from geostrata.operators.validation import CITY_VALIDATION, ROUTES, Validation
 from geostrata.plans.silver import Enrichment
-from geostrata.session import materialize_with
+from geostrata.session import concurrently, materialize
 from geostrata.sources.lake import Lake
 from geostrata.sources.table import BatchedTable, Table
 from geostrata.streaming.runner import append_to, for_each_batch
@@ -37,12 +38,16 @@ def route_events(
     route = F.col("route")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch, counts = materialize_with(batch, **{name: F.count_if(route == name) for name in ROUTES})
-        for name in ROUTES:
-            routed_table(lake, name).batch(batch_id).replace(batch.where(route == name))
-        figures = (F.lit(rows).cast("long").alias(name) for name, rows in counts.items())
-        route_counts_table(lake).batch(batch_id).replace(lake.spark.range(0, 1, 1, 1).select(*figures))
-        log.info("routed batch %d: %s", batch_id, counts)
+        batch = materialize(batch)
+
+        def store(name: str) -> int:
+            table = routed_table(lake, name).batch(batch_id)
+            return table.replace(batch.where(route == name))["rows"]
+
+        counts = concurrently(lake.spark, *(partial(store, name) for name in ROUTES))
+        figures = ", ".join(f"{rows}L AS {name}" for name, rows in zip(ROUTES, counts))
+        route_counts_table(lake).batch(batch_id).replace(lake.spark.sql(f"SELECT {figures}"))
+        log.info("routed batch %d: %s", batch_id, dict(zip(ROUTES, counts)))
 
     routed = events.withColumn("route", validation.route())
     return for_each_batch(routed, write, lake.checkpoint("route_events"))

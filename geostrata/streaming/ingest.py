@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from geostrata import schemas
 from geostrata.sources.lake import Lake
-from geostrata.sources.table import Table
 from geostrata.sources.topic import decode
-from geostrata.streaming.runner import append_to
+from geostrata.streaming.runner import for_each_attempt
 
-LANDED = schemas.schema(schemas.TOPIC_POSITION, schemas.BRONZE)
 
-
-def landed_table(lake: Lake) -> Table:
-    """Bronze as the stream writes it, with each record's topic partition and offset."""
-    return lake.table("bronze/streamed_events", LANDED, *schemas.EVENT_HOUR.names)
+def land_batch(batch: DataFrame, lake: Lake, all_new: bool) -> None:
+    """Append decoded records to bronze. Their partition and offset show which have landed."""
+    append = lake.bronze.append if all_new else lake.bronze.append_missing
+    append(batch)
 
 
 def land_records(records: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Decode each topic record and append it exactly once; none is too late or too broken."""
-    return append_to(decode(records), landed_table(lake), lake.checkpoint("land_records"))
+    """Decode each topic record and append it exactly once; none is too late or too broken.
+
+    Spark's file sink would claim the folder for itself. Written this way, bronze stays the one
+    plain table that batch jobs also append to, compact and rebuild silver from.
+    """
+    return for_each_attempt(
+        decode(records),
+        lambda batch, all_new: land_batch(batch, lake, all_new),
+        lake.checkpoint("land_records"),
+    )

@@ -13,7 +13,7 @@ from geostrata.functions.temporal import date_of, seconds_between, time_slice
 from geostrata.operators.joins import Lookup
 from geostrata.operators.validation import CITY_VALIDATION, Validation
 from geostrata.schemas import DATE, DOUBLE, EVENT, LONG, TIME, schema
-from geostrata.session import materialize_with
+from geostrata.session import concurrently, materialize_with
 from geostrata.sources.lake import Lake
 from geostrata.sources.table import BatchedTable
 from geostrata.streaming.runner import for_each_batch
@@ -42,26 +42,44 @@ def split_late(
     Events dated after their own arrival do not count as newest: one clock running days ahead
     would make all other events late.
     """
-    clock = lake.batched("lateness/clock", schema(minute=LONG, newest=TIME))
+    lateness = F.expr(f"INTERVAL {lateness_hours} HOURS")
+    is_late = F.expr("(event_ts < watermark) IS TRUE")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch, span = materialize_with(batch, first=F.min("minute"))
-        seen = batch.selectExpr("minute", "if(event_ts <= kafka_timestamp, event_ts, NULL) AS newest")
-        # Of earlier batches only the newest time matters, and a minute that this batch continues.
-        carried = clock.batch(batch_id - 1).read_for_update()
-        carried = carried.withColumn("minute", F.greatest("minute", F.lit(span["first"]) - 1))
-        minutes = clock.batch(batch_id)
-        minutes.replace(seen.unionByName(carried).groupBy("minute").agg(F.expr("max(newest) newest")))
-
-        earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-        watermark = F.max("newest").over(earlier) - F.expr(f"INTERVAL {lateness_hours} HOURS")
-        watermarks = minutes.read().select("minute", watermark.alias("watermark"))
-        judged = Lookup.build(watermarks, "minute").join(batch).withColumns(
-            {"seconds_late": seconds_between("event_ts", "watermark"), "fecha": date_of("event_ts")}
+        judged = (
+            _newest_before(batch, batch_id, span["first"], lake)
+            .join(batch)
+            .withColumn("watermark", F.col("newest") - lateness)
+            .withColumn("seconds_late", seconds_between("event_ts", "watermark"))
+            .withColumn("fecha", date_of("event_ts"))
+        )
+        concurrently(
+            lake.spark,
+            lambda: dropped_table(lake).batch(batch_id).replace(judged.where(is_late)),
+            lambda: on_time_table(lake).batch(batch_id).replace(judged.where(~is_late)),
         )
-        is_late = F.expr("(event_ts < watermark) IS TRUE")
-        dropped_table(lake).batch(batch_id).replace(judged.where(is_late))
-        on_time_table(lake).batch(batch_id).replace(judged.where(~is_late))
 
     timed = validation.accepted(events).withColumn("minute", time_slice("kafka_timestamp", 60))
     return for_each_batch(timed, split, lake.checkpoint("split_late"))
+
+
+def _newest_before(batch: DataFrame, batch_id: int, first_minute: int | None, lake: Lake) -> Lookup:
+    """For each ``minute`` of arrivals in the batch, the ``newest`` event time of earlier minutes.
+
+    Each batch stores one row per minute for the next to go on from. Of those, only the newest
+    time and a minute that the next batch continues matter, so all others are folded into one.
+    """
+    clock = lake.batched("lateness/clock", schema(minute=LONG, newest=TIME))
+    carried = (
+        clock.batch(batch_id - 1)
+        .read_for_update()
+        .withColumn("minute", F.greatest("minute", F.lit(first_minute) - 1))
+    )
+    seen = batch.selectExpr("minute", "if(event_ts <= kafka_timestamp, event_ts, NULL) AS newest")
+    minutes = clock.batch(batch_id)
+    minutes.replace(seen.union(carried).groupBy("minute").agg(F.max("newest").alias("newest")))
+
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    shifted = minutes.read().withColumn("newest", F.max("newest").over(earlier))
+    return Lookup.build(shifted, "minute")

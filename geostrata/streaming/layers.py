@@ -1,33 +1,28 @@
 """Keeping silver and gold current from a stream. No row is ever too late for these jobs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from geostrata import schemas
 from geostrata.functions.temporal import date_of
 from geostrata.operators.dedup import clean_events
 from geostrata.operators.locate import AreaIndex
-from geostrata.operators.validation import CITY_VALIDATION, REJECTS, Validation
+from geostrata.operators.validation import CITY_VALIDATION, Validation
 from geostrata.plans.gold import refresh_barrio_days, refresh_gold
-from geostrata.plans.silver import Enrichment
-from geostrata.plans.silver_updates import apply_changes, arrival_changes, touched
-from geostrata.session import materialize
+from geostrata.plans.silver import Enrichment, quarantine
+from geostrata.plans.silver_updates import changed_dates, merge_events
+from geostrata.schemas import DATE, EVENT, TEXT, schema
+from geostrata.session import concurrently, materialize
 from geostrata.sources.lake import Lake
-from geostrata.sources.partitions import Partitions
-from geostrata.sources.table import BatchedTable, Table
+from geostrata.sources.table import Table
 from geostrata.sources.topic import decode
-from geostrata.streaming.ingest import LANDED
-from geostrata.streaming.runner import for_each_batch
-
-_DATES = schemas.schema(fecha=schemas.DATE)
+from geostrata.streaming.ingest import land_batch
+from geostrata.streaming.runner import for_each_attempt, for_each_batch
 
 
 def located_table(lake: Lake) -> Table:
     """The winning copy of each streamed event with its date and neighbourhood."""
-    located = schemas.schema(schemas.EVENT, _DATES, barrio=schemas.TEXT, comuna=schemas.TEXT)
-    return lake.table("silver/located_events", located, "fecha")
+    columns = schema(EVENT, fecha=DATE, barrio=TEXT, comuna=TEXT)
+    return lake.table("silver/located_events", columns, "fecha")
 
 
 def refresh_barrio_metrics(
@@ -35,28 +30,19 @@ def refresh_barrio_metrics(
 ) -> DataStreamWriter:
     """Keep ``metrics_by_barrio`` current, recounting only the dates that each batch touches."""
     stored = located_table(lake)
+    pending = changed_dates(stored)
 
     def locate(rows: DataFrame) -> DataFrame:
         return areas.locate(rows).withColumn("fecha", date_of("event_ts"))
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        journal = lake.batched("journal/located_events", _DATES).batch(batch_id)
-        dates = _merge(stored, clean_events(batch, validation), locate, journal)
-        refresh_barrio_days(lake.gold("metrics_by_barrio"), stored.read(), dates)
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        merge_events(stored, clean_events(batch, validation), locate)
+        refresh_barrio_days(lake.gold("metrics_by_barrio"), stored.read(), pending.read())
+        pending.clear()
 
     return for_each_batch(events, refresh, lake.checkpoint("refresh_barrio_metrics"))
 
 
-def landed_batches(lake: Lake) -> BatchedTable:
-    """Bronze as :func:`refresh_all_layers` writes it."""
-    return lake.batched("bronze/event_batches", LANDED, *schemas.EVENT_HOUR.names)
-
-
-def rejected_batches(lake: Lake, route: str) -> BatchedTable:
-    """One of the two quarantine tables as :func:`refresh_all_layers` writes it."""
-    return lake.batched(f"silver/{route}_batches", LANDED)
-
-
 def refresh_all_layers(
     records: DataFrame,
     lake: Lake,
@@ -64,30 +50,19 @@ def refresh_all_layers(
     min_events: int = 1,
     validation: Validation = CITY_VALIDATION,
 ) -> DataStreamWriter:
-    """Carry each batch of topic records through bronze and silver into all gold tables."""
+    """Carry each batch of topic records through bronze and silver into all gold tables.
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(batch)
-        landed_batches(lake).batch(batch_id).replace(landed)
-        for route in REJECTS:
-            rejects = landed.where(validation.route() == route)
-            rejected_batches(lake, route).batch(batch_id).replace(rejects)
-        journal = lake.batched("journal/events", _DATES).batch(batch_id)
-        dates = _merge(lake.silver, clean_events(landed, validation), enrich, journal)
-        refresh_gold(lake, dates, min_events=min_events)
-
-    return for_each_batch(decode(records), refresh, lake.checkpoint("refresh_all_layers"))
-
-
-def _merge(
-    table: Table, arrivals: DataFrame, enrich: Callable[[DataFrame], DataFrame], journal: Table
-) -> Partitions:
-    """Merge a batch into ``table`` and return the dates that gained or lost an event.
-
-    The dates are noted in the batch's ``journal`` first. A batch that is repeated after its merge
-    finds nothing left to change, and would otherwise leave those dates stale in gold.
+    These are the tables of the batch jobs, so a lake can pass from one way of running to the other.
     """
-    changes = arrival_changes(table, arrivals, enrich)
-    journal.append(touched(changes, _DATES.names).distinct())
-    apply_changes(table, changes)
-    return Partitions.of(journal.read(), _DATES.names)
+
+    def refresh(batch: DataFrame, all_new: bool) -> None:
+        landed = materialize(batch)
+        land_batch(landed, lake, all_new)
+        concurrently(
+            lake.spark,
+            lambda: quarantine(landed, lake, validation, all_new),
+            lambda: merge_events(lake.silver, clean_events(landed, validation), enrich),
+        )
+        refresh_gold(lake, min_events=min_events)
+
+    return for_each_attempt(decode(records), refresh, lake.checkpoint("refresh_all_layers"))

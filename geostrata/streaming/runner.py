@@ -1,12 +1,24 @@
 """Wiring and running streaming queries."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from geostrata.session import preferring
 from geostrata.sources.table import Table
 
+STATE_SETTINGS = {
+    # State has an entry per event, so it is kept on disk and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions are merged within each task first, so a shared account's pings never meet in one.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def append_to(rows: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """A job that appends ``rows`` to ``table`` exactly once."""
@@ -20,9 +32,33 @@ def for_each_batch(
     return rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
+def for_each_attempt(
+    rows: DataFrame, handle: Callable[[DataFrame, bool], None], checkpoint: str
+) -> DataStreamWriter:
+    """Like :func:`for_each_batch`, but tells ``handle`` whether the batch is sure to be all new.
+
+    Only the first batch after a start can have been written in part before, so only that one has
+    to be checked against what is stored.
+    """
+    latest = math.inf
+
+    def attempt(batch: DataFrame, batch_id: int) -> None:
+        nonlocal latest
+        all_new, latest = batch_id > latest, batch_id
+        handle(batch, all_new)
+
+    return for_each_batch(rows, attempt, checkpoint)
+
+
+def start(job: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
+    """Start ``job`` with a trigger such as ``processingTime="1 minute"``."""
+    with preferring(SparkSession.active(), STATE_SETTINGS):
+        return job.trigger(**trigger).start()
+
+
 def run_available(job: DataStreamWriter) -> StreamingQuery:
     """Process everything that has arrived, in batches as the source limits them, then stop."""
-    query = job.trigger(availableNow=True).start()
+    query = start(job, availableNow=True)
     try:
         query.awaitTermination()
     finally:

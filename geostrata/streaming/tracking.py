@@ -54,9 +54,11 @@ def track_positions(
         return latest.withColumn("bucket", bucket_of("user_id", buckets))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        positions_table(lake).upsert(areas.locate(newest(batch)), lambda rows: newest(rows, "barrio"))
+        arrived = areas.locate(newest(batch))
+        positions_table(lake).upsert(arrived, lambda rows: newest(rows, "barrio"))
 
-    pings = validation.accepted(events).where("event_ts <= kafka_timestamp").select("user_id", *_PING)
+    credible = validation.accepted(events).where("event_ts <= kafka_timestamp")
+    pings = credible.select("user_id", *_PING)
     return for_each_batch(pings, upsert, lake.checkpoint("track_positions"))
 
 

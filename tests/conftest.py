@@ -1,26 +1,42 @@
-"""Fixtures: one Spark session for all tests and a new lake for each."""
+"""Fixtures: one Spark session for all tests, their data sets and a new lake for each."""
 
+import sys
+
+import odd_tables
 import pytest
 from pyspark.sql import SparkSession
 from samples import BARRIOS, USERS, frame
+from support import data_dir, settings
 
 from geostrata import schemas
 from geostrata.operators.joins import BROADCAST_LIMIT
 from geostrata.plans.silver import Enrichment
-from geostrata.session import settings
 from geostrata.sources.lake import Lake
 
+# Tests run thousands of tiny jobs, whose time goes into compiling code and starting processes.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+QUICK_START = {
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The session's zone is far from UTC and has daylight saving; no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,14 +48,31 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request, odd_dir):
+    """Runs a test on the sample data and on the small tables full of odd rows."""
+    return odd_dir if request.param == "odd" else data_dir("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def enrich(spark):
     return Enrichment.of(frame(spark, USERS, schemas.USER), frame(spark, BARRIOS, schemas.FEATURE))
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Runs a test as if every lookup were too large to broadcast."""
+    with settings(spark, {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request, spark):
-    """Runs a test twice: with small lookups, and as if every lookup were too large to broadcast."""
-    too_large = {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, too_large if request.param == "shuffle" else {}):
-        yield request.param
+def either_join(request):
+    """Runs a test twice, with and without broadcasting."""
+    if request.param == "shuffle":
+        request.getfixturevalue("no_broadcast")

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geostrata import schemas
-from geostrata.functions.temporal import event_hour_columns
+from geostrata.sources.topic import as_bronze
 
 
 def arrow_table(rows: list, schema: StructType) -> pa.Table:
@@ -70,7 +70,7 @@ USERS = [
 
 
 def event(event_id, user_id="premium", at="2025-12-01 12:00", where=IN_WEST, lag=1.0, **fields):
-    """A landed row that happened ``at`` a time (by default on a Monday) and came ``lag`` s later."""
+    """A landed row that happened ``at`` a time (by default a Monday) and came ``lag`` s later."""
     happened = datetime.fromisoformat(at) if isinstance(at, str) else at
     return {
         "event_id": event_id,
@@ -86,7 +86,7 @@ def event(event_id, user_id="premium", at="2025-12-01 12:00", where=IN_WEST, lag
 
 
 def bronze_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
-    return frame(spark, events, schemas.EVENT).withColumns(event_hour_columns())
+    return as_bronze(frame(spark, events, schemas.EVENT))
 
 
 def as_records(events: list[dict], first_offset: int = 0) -> list[tuple]:

@@ -3,15 +3,17 @@
 import io
 import math
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geostrata.queries.inputs import TABLES
+from geostrata.queries.statements import with_shared_views
 
 
 def data_dir(scale: str) -> str:
@@ -27,6 +29,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: str, sql: str) -> list[tuple]:
+    """The rows of a SQL statement that may use the shared views, such as ``events``."""
+    return connect(folder).sql(with_shared_views(sql)).fetchall()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and the same rows in any order, doubles up to float error."""
     assert actual.column_names == expected.column_names
@@ -70,6 +77,22 @@ def fail_first(monkeypatch, owner: Any, name: str, times: int = 1, when=lambda *
     return failures
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Override SQL settings inside a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     with redirect_stdout(io.StringIO()) as text:

@@ -37,9 +37,12 @@ def test_each_stage_runs_alone(lake, options, capsys):
     main(["gold", *options["lake"]])
     assert lake.bronze.read().count() == 1 and recommended(lake) == [(WEST, "23")]
 
-    for layer, shown in {"bronze": "bronze_rows", "silver": "Ana, de Prueba", "gold": "n_rows"}.items():
-        main(["check", layer, *options["lake"]])
+    checks = {"bronze": "bronze_rows", "silver": USERS[0][1], "gold": "n_rows", "totals": "true"}
+    for what, shown in checks.items():
+        main(["check", what, *options["lake"]])
         assert shown in capsys.readouterr().out
+    main(["check-topic", *options["topic"]])
+    assert "missing_offsets" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("command", ["hourly", "incremental"])
@@ -48,6 +51,17 @@ def test_one_command_runs_all_layers(lake, options, command):
     assert recommended(lake) == [(WEST, "23")]
 
 
+def test_a_revised_map_and_register_reach_gold(lake, options, tmp_path):
+    main(["hourly", *options["lake"], *options["topic"], *options["lookups"]])
+    (tmp_path / "revised.geojson").write_text(feature_collection(BARRIOS).replace(WEST, "Poniente"))
+    main(["relocate", *options["lake"], "--barrios", f"{tmp_path}/revised.geojson"])
+    assert recommended(lake) == [("Poniente", "23")]
+
+    (tmp_path / "revised.csv").write_text(",".join(schemas.USER.names) + "\npremium,,,,,,,")
+    main(["refresh-users", *options["lake"], "--users", f"{tmp_path}/revised.csv"])
+    assert recommended(lake) == []
+
+
 def test_a_query_can_be_stored(spark, tmp_path):
     main(["query", "age_band_audit", "--data", data_dir("sf0.001"), "--output", f"{tmp_path}/out"])
     assert "derived_band" in spark.read.parquet(f"{tmp_path}/out").columns

@@ -7,14 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from samples import frame, values
-from support import connect, data_dir
+from support import exact
 
 from geostrata.functions.plane import unpack_cell
 from geostrata.operators.communities import louvain
 from geostrata.operators.components import connected_cells
 from geostrata.operators.pagerank import pagerank
 from geostrata.queries import movement
-from geostrata.queries.statements import with_shared_views
 
 EDGES = "src long, dst long, weight long"
 
@@ -50,12 +49,12 @@ def modularity(edges: list[tuple], community) -> float:
     return inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
 
 
-def sample_moves(cells_per_degree: int) -> list[tuple]:
-    """The moves between cells in the sample data, as ``(cell, cell, count)``."""
+def cell_moves(folder: str, cells_per_degree: int) -> list[tuple]:
+    """The moves between cells in a data set, as ``(cell, cell, count)``."""
     axes = ("previous_lat", "previous_lon", "latitude", "longitude")
     cells = ", ".join(f"floor({axis} * {cells_per_degree})::BIGINT" for axis in axes)
-    sql = with_shared_views(f"SELECT {cells}, count(*) FROM steps WHERE gap_seconds <= 7200 GROUP BY ALL")
-    rows = connect(data_dir("sf0.01")).sql(sql).fetchall()
+    sql = f"SELECT {cells}, count(*) FROM steps WHERE gap_seconds <= 7200 GROUP BY ALL"
+    rows = exact(folder, sql)
     return [(row[:2], row[2:4], row[4]) for row in rows if row[:2] != row[2:4]]
 
 
@@ -63,7 +62,8 @@ def sample_moves(cells_per_degree: int) -> list[tuple]:
 def test_regions_equal_a_flood_fill(spark, tile):
     generator = random.Random(2)
     south, west = -34_700, -58_530
-    snake = {(y, x) for y in range(171) for x in range(181) if y % 2 == 0 or x == (180, 0)[y % 4 // 2]}
+    turns = {(y, 180 if y % 4 == 1 else 0) for y in range(1, 171, 2)}
+    snake = turns | {(y, x) for y in range(0, 171, 2) for x in range(181)}
     speckle = {(y, x) for y in range(70) for x in range(111, 181) if generator.random() < 0.38}
     shapes = {"snake": snake, "speckle": speckle, "corners": {(0, 180), (1, 0), (170, 180)}}
     cells = {(key, south + y, west + x) for key, shape in shapes.items() for y, x in shape}
@@ -79,7 +79,8 @@ def test_pagerank_is_the_stationary_distribution(spark, edges_per_block):
     pairs = {(generator.randrange(-20, 20), generator.randrange(-15, 30)) for _ in range(400)}
     edges = [(src, dst, generator.randint(1, 9)) for src, dst in pairs]
     ranked = pagerank(frame(spark, edges, EDGES), tolerance=1e-7, edges_per_block=edges_per_block)
-    assert dict(values(ranked, "node", "score")) == pytest.approx(stationary_scores(edges), rel=1e-6)
+    scores = dict(values(ranked, "node", "score"))
+    assert scores == pytest.approx(stationary_scores(edges), rel=1e-6)
 
 
 @pytest.mark.parametrize("edges_per_block", [10**6, 120])
@@ -92,18 +93,18 @@ def test_louvain_finds_planted_groups(spark, edges_per_block):
     assert values(found, "node", "community") == [(node, node // 8 * 8) for node in range(48)]
 
 
-def test_flow_rank_of_the_sample_data(spark):
-    edges = sample_moves(1000)
-    ranked = values(movement.cell_flow_rank(spark, data_dir("sf0.01")))
+def test_flow_rank_solves_the_linear_system(spark, folder):
+    edges = cell_moves(folder, 1000)
+    ranked = values(movement.cell_flow_rank(spark, folder))
     assert {row[:2]: row[4] for row in ranked} == pytest.approx(stationary_scores(edges), rel=1e-9)
     for end in (0, 1):
         counted = Counter(edge[end] for edge in edges for _ in range(edge[2]))
         assert all(row[2 + end] == counted[row[:2]] for row in ranked)
 
 
-def test_catchment_areas_beat_plain_squares(spark):
-    edges = sample_moves(200)
-    cells = values(movement.mobility_communities(spark, data_dir("sf0.01")))
+def test_catchment_areas_beat_plain_squares(spark, folder):
+    edges = cell_moves(folder, 200)
+    cells = values(movement.mobility_communities(spark, folder))
     ends = Counter(cell for *pair, count in edges for cell in pair * count)
     assert {row[:2]: row[2] for row in cells} == ends
     squares = modularity(edges, lambda cell: (cell[0] // 10, cell[1] // 10))

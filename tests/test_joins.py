@@ -1,12 +1,11 @@
-"""Lookups give the rows of a plain join, broadcast only when small and spread hot keys otherwise."""
+"""Lookups give the rows of a plain join, broadcast only when small and spread hot keys."""
 
 import pytest
 from pyspark.sql import functions as F
 from samples import frame, values
-from support import physical_plan
+from support import physical_plan, settings
 
 from geostrata.operators.joins import BROADCAST_LIMIT, Lookup
-from geostrata.session import settings
 
 
 @pytest.fixture
@@ -28,12 +27,13 @@ def test_a_lookup_equals_a_plain_join(facts, names, how, either_join):
 
 
 def test_the_measured_size_decides_on_broadcasting(spark, facts):
-    wide = spark.range(10).selectExpr("string(id) AS key", "array(struct(repeat('x', 1000))) AS texts")
+    wide = spark.range(10).selectExpr("string(id) key", "array(struct(repeat('x', 1000))) texts")
     lookup = Lookup.build(wide, "key")
     assert 10_000 < lookup.size_bytes < 12_000
     assert "SortMergeJoin" not in physical_plan(lookup.join(facts))
     with settings(spark, {BROADCAST_LIMIT: "10000"}):
         assert "SortMergeJoin" in physical_plan(lookup.join(facts))
+        assert "SortMergeJoin" not in physical_plan(lookup.select().join(facts))
 
 
 def test_no_task_gets_the_whole_of_a_hot_or_null_key(spark, facts, names):

@@ -25,12 +25,10 @@ from support import data_files, fail_first, physical_plan
 
 from geostrata import schemas
 from geostrata.functions.plane import Box
-from geostrata.operators.dedup import clean_events
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import REJECTED_GEO, REJECTED_SCHEMA, Validation
-from geostrata.plans import bronze, gold, hourly, silver, silver_updates
+from geostrata.plans import bronze, gold, hourly, inspection, silver, silver_updates
 from geostrata.sources.lake import GOLD_TABLES, Lake
-from geostrata.sources.partitions import Partitions
 
 EVENTS = [
     event("night", at="2025-12-01 23:15"),
@@ -58,19 +56,6 @@ def published(lake):
     return {name: values(lake.gold(name).read()) for name in GOLD_TABLES}
 
 
-def test_ties_between_copies_are_broken_with_nulls_last(spark):
-    copies = [
-        event("e", device_type=None),
-        event("e", device_type="z", event_ts=None),
-        event("e", device_type="z"),
-        event("e", device_type="a", lag=2),
-        event("e", device_type="invalid", lag=0, where=OUT_OF_TOWN),
-    ]
-    for order in (copies, copies[::-1]):
-        kept = clean_events(frame(spark, order, schemas.EVENT))
-        assert [row.asDict() for row in kept.collect()] == [copies[2]]
-
-
 def test_a_rebuild_accounts_for_every_row_and_quarantines_once(spark, built, enrich):
     report = silver.build_silver(bronze_frame(spark, [*EVENTS, event(None)]), built, enrich)
     assert report == silver.SilverReport(
@@ -137,8 +122,7 @@ def test_a_merge_and_a_refresh_equal_a_rebuild(spark, built, enrich, tmp_path):
     changed = merged.where("outcome != 'kept'")
     assert values(changed, "event_id", "outcome") == [("new", "inserted"), ("night", "replaced")]
     assert values(built.quarantine(REJECTED_GEO).read(), "event_id") == [("away",), ("lost",)]
-    dates = [(date(2025, 11, 30),), (date(2025, 12, 1),), (date(2025, 12, 3),)]
-    gold.refresh_gold(built, Partitions.of(frame(spark, dates, "fecha date"), ["fecha"]))
+    gold.refresh_gold(built)
 
     rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
     silver.build_silver(bronze_frame(spark, EVENTS + arrivals), rebuilt, enrich)
@@ -150,6 +134,21 @@ def test_a_merge_and_a_refresh_equal_a_rebuild(spark, built, enrich, tmp_path):
     stored = data_files(built.silver.path)
     silver_updates.merge_increment(bronze_frame(spark, arrivals), built, enrich)
     assert data_files(built.silver.path) == stored
+    assert built.quarantine(REJECTED_GEO).read().count() == 2
+
+
+def test_new_events_are_appended_and_show_gold_to_be_stale(spark, built, enrich):
+    def stale():
+        totals = inspection.reconcile_gold(built.silver.read(), built)
+        return values(totals.where("NOT agree"), "barrio", "silver", "metrics_by_barrio")
+
+    gold.build_gold(built)
+    stored = data_files(built.silver.path)
+    silver_updates.merge_increment(bronze_frame(spark, [event("new")]), built, enrich)
+    assert stored < data_files(built.silver.path)
+    assert stale() == [(WEST, 3, 2)]
+    gold.refresh_gold(built)
+    assert stale() == []
 
 
 def test_changed_users_reach_their_stored_events_once(spark, built, either_join):
@@ -168,8 +167,9 @@ def test_revised_boundaries_move_each_event_exactly_once(spark, built):
     revised = [(0, "Centro", "9", polygon(ring(-58.46, -34.65, -58.44, -34.6))), *BARRIOS[1:]]
     untouched = {path for path in data_files(built.silver.path) if "2025-12-06" in path}
 
-    moved = silver_updates.relocate(built.silver, AreaIndex.build(frame(spark, revised, schemas.FEATURE)))
-    assert values(moved, "event_id", "old.barrio") == [("", WEST), ("border", None), ("night", WEST)]
+    areas = AreaIndex.build(frame(spark, revised, schemas.FEATURE))
+    moved = values(silver_updates.relocate(built.silver, areas), "event_id", "old.barrio")
+    assert moved == [("", WEST), ("border", None), ("night", WEST)]
     assert [barrio for _, barrio in values(built.silver.read(), "event_id", "barrio")] == (
         [None, "Centro", None, EAST, None, EAST]
     )
@@ -182,13 +182,26 @@ def test_compaction_in_place_rewrites_only_hours_with_copies(spark, lake):
     untouched = {path for path in data_files(lake.bronze.path) if "day=6" in path}
 
     saving = bronze.compact(lake.bronze.read(), lake.bronze).where("rows_before != rows_after")
-    assert values(saving, "hour", "rows_before", "rows_after") == [(None, 3, 2), (12, 6, 5), (23, 2, 1)]
+    counts = values(saving, "hour", "rows_before", "rows_after")
+    assert counts == [(None, 3, 2), (12, 6, 5), (23, 2, 1)]
     compacted = data_files(lake.bronze.path)
     assert untouched <= compacted
     bronze.compact(lake.bronze.read(), lake.bronze)
     assert data_files(lake.bronze.path) == compacted
 
 
+def test_compaction_leaves_no_more_files_than_each_hour_needs(spark, lake):
+    for run in range(4):
+        crowd = [event(f"{run} {no}") for no in range(50)]
+        lake.bronze.append(bronze_frame(spark, [*crowd, event(f"lone {run}", event_ts=None)]))
+    rows = values(lake.bronze.read())
+
+    bronze.compact(lake.bronze.read(), lake.bronze, rows_per_file=70)
+    crowded = [path for path in data_files(lake.bronze.path) if "hour=12" in path]
+    assert 1 < len(crowded) <= 3 and len(data_files(lake.bronze.path)) == len(crowded) + 1
+    assert values(lake.bronze.read()) == rows
+
+
 def test_the_hourly_run_retries_once_and_can_start_over(spark, lake, enrich, monkeypatch):
     records = frame(spark, as_records(EVENTS), schemas.TOPIC_RECORD)
     failures = fail_first(monkeypatch, hourly, "build_silver", times=3)

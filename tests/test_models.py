@@ -89,13 +89,17 @@ def test_segments_are_learned_from_training_labels_alone(inputs, events, tmp_pat
     assert result.model == pytest.approx(np.mean([truth == guess for truth, guess in tested]))
     assert result.cases > 1000 and result.model > result.baseline + 0.05
 
-    scrambled = users.withColumn("segmento", F.expr("if(fecha_alta < '2025-01-01', segmento, 'Básico')"))
+    train_labels = F.expr("if(fecha_alta < '2025-01-01', segmento, 'Básico')")
+    scrambled = users.withColumn("segmento", train_labels)
     again = segments.predict_segments(events, scrambled, str(tmp_path / "b"), "2025-01-01")
     saved = segments.score(segments.user_features(events), str(tmp_path / "a"))
-    assert values(again.predictions, "user_id", "predicted") == values(saved, "user_id", "predicted")
+    verdict = ("user_id", "predicted")
+    assert values(again.predictions, *verdict) == values(saved, *verdict)
 
 
-@pytest.mark.parametrize(("train_before", "guess"), [("2020-01-01", None), ("2025-01-01", "Premium")])
+@pytest.mark.parametrize(
+    ("train_before", "guess"), [("2020-01-01", None), ("2025-01-01", "Premium")]
+)
 def test_segments_with_one_training_user_or_none(spark, tmp_path, train_before, guess):
     rows = [event("a"), event("b", "stranger", event_ts=None, device_type=None), event("c", "both")]
     events, users = frame(spark, rows, schemas.EVENT), frame(spark, USERS, schemas.USER)
@@ -123,16 +127,18 @@ def test_next_barrio_beats_the_commonest_destination(inputs, events, exact):
 
 def test_next_barrio_has_an_answer_without_any_training(spark, enrich):
     rows = [event("a", where=IN_WEST), event("b", at="2025-12-02 12:00", where=IN_EAST)]
-    events, barrios = enrich(frame(spark, rows, schemas.EVENT)), frame(spark, BARRIOS, schemas.FEATURE)
+    events = enrich(frame(spark, rows, schemas.EVENT))
+    barrios = frame(spark, BARRIOS, schemas.FEATURE)
     result = next_barrio.predict_next_barrio(events, barrios, "2025-01-01")
-    ((origin, destination, guess),) = values(result.predictions, "barrio", "next_barrio", "predicted_barrio")
-    assert (origin, destination) == (WEST, EAST) and guess in {EAST, "Sin forma"}
+    (move,) = result.predictions.collect()
+    assert (move.barrio, move.next_barrio) == (WEST, EAST)
+    assert move.predicted_barrio in {EAST, "Sin forma"}
 
 
 def test_the_forecast_beats_last_week_without_seeing_the_week(events, exact):
     first_day = date(2025, 12, 29)
     found = values(demand.forecast_week(events, first_day).predictions)
-    counts = Counter({row[:2]: row[2] for row in exact("SELECT barrio, fecha, count(*) FROM pings GROUP BY ALL")})
+    counts = Counter(exact("SELECT barrio, fecha FROM pings"))
     barrios = sorted({barrio for barrio, day in counts if day < first_day})
     days = [first_day + timedelta(days=ahead) for ahead in range(7)]
     assert [row[:4] for row in found] == [
@@ -149,7 +155,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_week(events, exact):
 
 def test_recommendations_are_new_to_the_user_and_rival_popularity(events, exact):
     visited, discovered, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
-    for user, barrio, known in exact("SELECT user_id, barrio, min(fecha) < '2025-12-22' FROM pings GROUP BY ALL"):
+    visits = exact("SELECT user_id, barrio, min(fecha) < '2025-12-22' FROM pings GROUP BY ALL")
+    for user, barrio, known in visits:
         (visited if known else discovered)[user].add(barrio)
     result = recommendations.recommend_barrios(events, "2025-12-22")
     for user, place, barrio in values(result.predictions):
@@ -160,7 +167,8 @@ def test_recommendations_are_new_to_the_user_and_rival_popularity(events, exact)
     assert set(recommended) <= set(visited)
     for user, seen in visited.items():
         assert len(set(recommended[user]) & (catalogue - seen)) == min(3, len(catalogue - seen))
-    hits = [bool(new & set(recommended[user])) for user, new in discovered.items() if user in visited]
+    tested = discovered.keys() & visited.keys()
+    hits = [bool(discovered[user] & set(recommended[user])) for user in tested]
     assert result.model == pytest.approx(np.mean(hits))
     assert result.cases > 1000 and result.model >= result.baseline
 
@@ -170,7 +178,8 @@ def test_planted_accounts_stand_out_each_for_its_own_reason(spark):
 
     def send(user, minutes, home=IN_WEST, wobble=0.001, **fields):
         where = tuple(axis + generator.uniform(-wobble, wobble) for axis in home)
-        rows.append(event(str(len(rows)), user, start + timedelta(minutes=minutes), where, **fields))
+        time = start + timedelta(minutes=minutes)
+        rows.append(event(str(len(rows)), user, time, where, **fields))
 
     for beat in range(120):
         send("robot", 300 * beat)
@@ -188,5 +197,6 @@ def test_planted_accounts_stand_out_each_for_its_own_reason(spark):
 
 
 def test_the_shared_guest_account_is_flagged_and_few_others(spark, inputs):
-    verdicts = dict(values(learned.spoofed_account_scores(spark, inputs.data_dir), "user_id", "suspicious"))
+    scores = learned.spoofed_account_scores(spark, inputs.data_dir)
+    verdicts = dict(values(scores, "user_id", "suspicious"))
     assert verdicts["USR_00001"] and sum(verdicts.values()) < 0.03 * len(verdicts)

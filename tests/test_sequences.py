@@ -1,11 +1,13 @@
-"""Sliced sequences equal one sort per user, whatever the length of the slices."""
+"""Sliced sequences equal one sort per user, wherever they are cut."""
 
 import random
 from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 from samples import frame, values
+from support import settings
 
 from geostrata.operators.sequences import stays, with_previous
 
@@ -30,8 +32,8 @@ def with_untimed(spark, pings):
     return frame(spark, [*pings[::-1], ("shared", None, "untimed", "a")], PINGS)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 1800, 10**9])
-def test_each_event_is_paired_with_the_one_before(spark, pings, slice_seconds):
+@pytest.mark.parametrize("cuts_per_task", [0, 4, 10**6])
+def test_each_event_is_paired_with_the_one_before(spark, pings, cuts_per_task):
     expected = []
     for _, own in groupby(pings, key=lambda ping: ping[0]):
         previous = None
@@ -39,12 +41,12 @@ def test_each_event_is_paired_with_the_one_before(spark, pings, slice_seconds):
             gap = previous and (time - previous[1]).total_seconds()
             expected.append((event_id, previous and previous[0], gap))
             previous = event_id, time
-    paired = with_previous(with_untimed(spark, pings), "place", slice_seconds=slice_seconds)
+    paired = with_previous(with_untimed(spark, pings), "place", cuts_per_task=cuts_per_task)
     assert values(paired, "event_id", "previous.event_id", "gap_seconds") == sorted(expected)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 1800, 10**9])
-def test_stays_are_numbered_across_slices(spark, pings, slice_seconds):
+@pytest.mark.parametrize("cuts_per_task", [0, 4, 10**6])
+def test_stays_are_numbered_across_slices(spark, pings, cuts_per_task):
     expected = []
     for user, own in groupby(pings, key=lambda ping: ping[0]):
         found = []
@@ -54,5 +56,16 @@ def test_stays_are_numbered_across_slices(spark, pings, slice_seconds):
             found[-1][1].append(time)
         for number, (place, times) in enumerate(found, 1):
             expected.append((user, number, place, times[0], times[-1], len(times)))
-    cut = stays(with_untimed(spark, pings), "place", GAP.total_seconds(), slice_seconds)
+    cut = stays(with_untimed(spark, pings), "place", GAP.total_seconds(), cuts_per_task)
     assert values(cut) == expected
+
+
+def test_one_user_at_one_instant_is_spread_over_the_tasks(spark):
+    events = spark.range(40_000).selectExpr(
+        "'shared' AS user_id", "timestamp_ntz '1970-01-01' AS event_ts", "string(id) AS event_id"
+    )
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, many_tasks):
+        tasks = with_previous(events).groupBy(F.spark_partition_id())
+        paired = [rows for _, rows in tasks.agg(F.count("previous")).collect()]
+    assert sum(paired) == 40_000 - 1 and max(paired) < 40_000 / 10

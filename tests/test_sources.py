@@ -1,8 +1,11 @@
 """Decoding messages, CSV lines and GeoJSON. The damaged inputs are made up for these tests."""
 
+import csv
+import io
 import json
 import math
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +46,7 @@ def test_anything_but_one_json_object_gives_null_fields(spark):
 def test_a_wrong_field_leaves_the_others_alone(spark):
     payloads = [
         b'{"event_id": " e ", "user_id": 17, "latitude": "-34.6", "longitude": -58}',
-        b'{"extra": {"event_id": "inner"}, "Latitude": 1.5, "longitude": -58.123456, "user_id": ""}',
+        b'{"extra": {"event_id": "in"}, "Latitude": 1.5, "longitude": -58.123456, "user_id": ""}',
         b'{"latitude": "NaN", "longitude": [1], "event_id": "\\u00f1"}',
         b'\n{"latitude": NaN, "longitude": true}\n',
     ]
@@ -57,6 +60,34 @@ def test_a_wrong_field_leaves_the_others_alone(spark):
     assert math.isnan(last[3]) and last[4] is None
 
 
+def test_every_small_damage_to_a_message_decodes_as_in_plain_python(spark):
+    whole = r'{"event_id": "añ\"é", "x": [{"y": null}, 1], "latitude": -34.6, "user_id": "u"}'
+    text = whole.encode()
+    payloads = [
+        damaged
+        for at in range(len(text) + 1)
+        for damaged in (
+            text[:at],
+            text[at:],
+            text[:at] + text[at + 1 :],
+            *(text[:at] + extra + text[at:] for extra in (b'"', b",", b"}", b"]", b"\\", b"\n")),
+        )
+    ] + [text + b",null]", text + b",null] trailing", b'{"latitude": {"a": 1, "a": 2}}']
+
+    def fields(payload):
+        try:
+            message = json.loads(payload.decode())
+            latitude = message.get("latitude")
+        except (ValueError, AttributeError):
+            return None, None, None
+        number = latitude if isinstance(latitude, (int, float)) else None
+        return message.get("event_id"), number, message.get("user_id")
+
+    decoded = decode(records(spark, payloads))
+    found = values(decoded, "kafka_offset", "event_id", "latitude", "user_id")
+    assert {payloads[no]: tuple(row) for no, *row in found} == {p: fields(p) for p in payloads}
+
+
 def test_event_times_are_read_as_iso_8601_in_utc(spark):
     expected = {
         "2025-12-01T10:15:00Z": datetime(2025, 12, 1, 10, 15),
@@ -85,7 +116,8 @@ def test_clock_arithmetic_ignores_the_daylight_saving_of_the_session(spark):
 
 def test_connector_rows_become_topic_records(spark):
     rows = [("t", 3, 9, ARRIVAL.replace(tzinfo=UTC), b"{}")]
-    read = frame(spark, rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    columns = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    read = frame(spark, rows, columns)
     assert from_kafka(read).dtypes == records(spark, []).dtypes
     assert values(from_kafka(read)) == [(3, 9, ARRIVAL, b"{}")]
 
@@ -102,8 +134,8 @@ def test_offset_gaps_are_counted_across_word_boundaries(spark):
 
 
 def test_payload_fields_are_typed_at_the_top_level_only(spark):
-    payloads = [b'{"l\\u0061titude": NaN, "a": "1", "b": null, "c": {"d": 1}, "e": [], "f": false}', b"[1]"]
-    fields = topic_audit.payload_fields(records(spark, payloads))
+    message = b'{"l\\u0061titude": NaN, "a": "1", "b": null, "c": {"d": 1}, "e": [], "f": false}'
+    fields = topic_audit.payload_fields(records(spark, [message, b"[1]"]))
     assert values(fields, "field_name", "json_type", "declared") == [
         ("a", "string", False),
         ("b", "null", False),
@@ -148,6 +180,26 @@ def test_a_register_file_keeps_the_last_line_of_a_repeated_user(spark, tmp_path)
     assert values(users, "user_id", "nombre", "edad") == [("u1", "a", 20), ("u2", "b", None)]
 
 
+def test_a_register_file_is_read_by_its_header(spark, tmp_path):
+    lines = [",".join(["note", *schemas.USER.names[::-1]]), "x,Sur,,Premium,,,20,a,u1"]
+    (tmp_path / "users.csv").write_text("\n".join(lines))
+    users = read_users(spark, str(tmp_path / "users.csv"))
+    assert values(users) == [("u1", "a", 20, None, None, "Premium", None, "Sur")]
+
+    (tmp_path / "other.csv").write_text("\n".join(lines).replace("edad", "age"))
+    with pytest.raises(ValueError, match="lacks edad"):
+        read_users(spark, str(tmp_path / "other.csv"))
+
+
+def test_any_written_csv_line_is_read_back(spark):
+    names = ["".join(letters) for letters in product('a", \\', repeat=3)]
+    text = io.StringIO()
+    csv.writer(text).writerows((name, name, 1, *[None] * 4, name) for name in names)
+    lines = frame(spark, [(line,) for line in text.getvalue().splitlines()], "csv_line string")
+    read = values(parse_lines(lines), "user_id", "nombre", "provincia")
+    assert read == [(name,) * 3 for name in sorted(names)]
+
+
 def test_a_polygon_file_keeps_its_order_and_must_be_whole(spark, tmp_path):
     (tmp_path / "whole.geojson").write_text(feature_collection(BARRIOS))
     (tmp_path / "cut.geojson").write_text(feature_collection(BARRIOS)[:-5])

@@ -1,14 +1,26 @@
 """Each query returns the same rows as its plain SQL statement."""
 
 import pytest
-from support import assert_same_rows, connect, data_dir
+from support import assert_same_rows, connect
 
 from geostrata.queries import statements
 from geostrata.queries.catalog import all_queries
 
+# The lookups of these queries are not joined both ways by any test of their own.
+OTHER_LOOKUPS = ("barrio_visits", "hotspot_regions", "quality_funnel", "silver_merge_increment")
 
-@pytest.mark.parametrize("name", statements.names())
-def test_on_the_sample_data(spark, name):
-    folder = data_dir("sf0.01")
+
+def compare(spark, name: str, folder: str) -> None:
     expected = connect(folder).sql(statements.statement(name)).to_arrow_table()
+    assert expected.num_rows > 0
     assert_same_rows(all_queries()[name](spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", statements.names())
+def test_a_query_equals_its_statement(spark, name, folder):
+    compare(spark, name, folder)
+
+
+@pytest.mark.parametrize("name", OTHER_LOOKUPS)
+def test_also_when_nothing_can_be_broadcast(spark, name, odd_dir, no_broadcast):
+    compare(spark, name, odd_dir)

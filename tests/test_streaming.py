@@ -5,13 +5,25 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from samples import EAST, IN_EAST, IN_RIVER, OUT_OF_TOWN, WEST, arrow_table, as_records, event, values
-from support import connect, data_dir, data_files, fail_first
+from samples import (
+    EAST,
+    IN_EAST,
+    IN_RIVER,
+    OUT_OF_TOWN,
+    WEST,
+    arrow_table,
+    as_records,
+    event,
+    frame,
+    values,
+)
+from support import data_files, exact, fail_first
 
 from geostrata import schemas
 from geostrata.operators.validation import REJECTED_GEO, ROUTES
+from geostrata.plans.hourly import run_hourly
 from geostrata.queries import streams
-from geostrata.queries.statements import with_shared_views
+from geostrata.sources.lake import GOLD_TABLES
 from geostrata.sources.table import Table
 from geostrata.streaming import cleaning, ingest, lateness, layers, tracking, windows
 from geostrata.streaming.runner import run_available
@@ -42,7 +54,7 @@ def test_each_record_lands_once(feed, lake):
     # A message that is deliberately not text, made up for this test.
     for rows in (as_records(same_payload), [(0, 2, at("13:00"), b"\xff")], []):
         feed(ingest.land_records, rows, schema=schemas.TOPIC_RECORD)
-    landed = values(ingest.landed_table(lake).read(), "kafka_offset", "event_id", "hour")
+    landed = values(lake.bronze.read(), "kafka_offset", "event_id", "hour")
     assert landed == [(0, "e", 12), (1, "e", 12), (2, None, None)]
 
 
@@ -74,10 +86,10 @@ def test_ids_are_remembered_across_restarts_for_the_given_span(feed, lake):
     ]
 
 
-def test_deduplicating_the_sample_keeps_one_real_row_per_id(spark):
-    kept = streams.stream_dedup(spark, data_dir("sf0.01"))
-    sql = with_shared_views(f"SELECT {', '.join(kept.columns)} FROM accepted")
-    valid, rows = set(connect(data_dir("sf0.01")).sql(sql).fetchall()), values(kept)
+def test_deduplicating_keeps_one_real_row_per_id(spark, folder):
+    kept = streams.stream_dedup(spark, folder)
+    valid = set(exact(folder, f"SELECT {', '.join(kept.columns)} FROM accepted"))
+    rows = values(kept)
     assert set(rows) <= valid
     assert [row[0] for row in rows] == sorted({row[0] for row in valid})
 
@@ -121,11 +133,25 @@ def test_recommendations_follow_the_topic_across_a_stop(feed, lake, enrich, monk
         run(as_records([earlier_copy, event("away", where=OUT_OF_TOWN)], first_offset=1))
     assert run([]) == [(EAST, "4")]
 
-    assert values(layers.landed_batches(lake).read(), "kafka_offset") == [(0,), (1,), (2,)]
-    assert values(layers.rejected_batches(lake, REJECTED_GEO).read(), "event_id") == [("away",)]
+    assert values(lake.bronze.read(), "kafka_offset") == [(0,), (1,), (2,)]
+    assert values(lake.quarantine(REJECTED_GEO).read(), "event_id") == [("away",)]
     assert values(lake.gold("metrics_by_age_weekday").read()) == [("Adulto", "Monday", EAST, 1)]
 
 
+def test_a_lake_passes_from_batch_runs_to_the_stream_and_back(spark, feed, lake, enrich):
+    def contents():
+        tables = lake.bronze, lake.quarantine(REJECTED_GEO), lake.silver
+        return [values(table.read()) for table in (*tables, *map(lake.gold, GOLD_TABLES))]
+
+    rows = [event("a"), event("away", where=OUT_OF_TOWN), event("b", at=at("23:00", day=2))]
+    run_hourly(frame(spark, as_records(rows[:2]), schemas.TOPIC_RECORD), lake, enrich)
+    feed(layers.refresh_all_layers, as_records(rows), enrich, schema=schemas.TOPIC_RECORD)
+    streamed = contents()
+    assert [len(table) for table in streamed] == [3, 1, 2, 2, 2, 2, 1]
+    run_hourly(frame(spark, [], schemas.TOPIC_RECORD), lake, enrich)
+    assert contents() == streamed
+
+
 def test_neither_an_older_event_nor_a_fast_clock_moves_a_user(feed, lake, enrich):
     feed(tracking.track_positions, [event("now"), event("gone", "young")], enrich.areas)
     later = [
@@ -194,5 +220,6 @@ def test_dropped_rows_do_not_depend_on_where_batches_are_cut(feed, lake, cut):
     ]
     feed(lateness.split_late, rows[:cut])
     feed(lateness.split_late, rows[cut:])
-    assert values(lateness.dropped_table(lake).read(), "event_id", "seconds_late") == [("late", 2.0)]
+    dropped = lateness.dropped_table(lake).read()
+    assert values(dropped, "event_id", "seconds_late") == [("late", 2.0)]
     assert lateness.on_time_table(lake).read().count() == 4
