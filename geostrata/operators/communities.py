@@ -1,99 +1,116 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008).
 
-Each level deals the nodes into blocks of bounded size, lets them join neighbouring communities
-within their block, and then collapses every community into one node with a join and a sum. The
-graph shrinks quickly, so later levels see across the earlier blocks.
+In each sweep, a join and two sums tell every node which neighbouring community would suit it
+best, and the nodes move all at once. When that no longer pays, every community is collapsed into
+one node, so that the next level can merge whole communities. Edges are summed per pair of nodes
+first, so no node has more of them than there are nodes.
 """
 
 import math
 from collections.abc import Callable
+from itertools import cycle
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geostrata.session import materialize_with
-
-EDGES_PER_BLOCK = 1_000_000
+from geostrata.operators.joins import Lookup
+from geostrata.session import iterating, materialize_as_table, materialize_with, observed
 
 
 def louvain(
-    edges: DataFrame,
-    locality: Callable[[str], Column] = F.col,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    edges: DataFrame, start: Callable[[str], Column] = F.col, tolerance: float = 0.004
 ) -> DataFrame:
     """``node``, its weighted ``degree`` and its ``community``, named after the least member.
 
     ``edges`` has ``src`` and ``dst`` (both ``bigint``) and a positive ``weight``; their direction
-    is ignored. Nodes with the same ``locality`` share a block.
+    is ignored. ``start`` gives each node's first community, and the result is never worse than
+    that grouping. The search ends when it gains no more than ``tolerance`` in modularity.
     """
-    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    members = None
-    while True:
-        graph, size = materialize_with(
-            links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
-            edges=F.count("*"),
-            weight=F.sum("weight"),
-        )
-        if members is None:
-            degrees = graph.groupBy("src").agg(F.sum("weight").alias("degree"))
-            members = degrees.selectExpr("src AS node", "degree", "src AS community")
-        blocks = max(1, math.ceil(size["edges"] / edges_per_block))
-        merges, counted = materialize_with(
-            _merges(graph, locality, blocks, size["weight"]), rows=F.count("*")
+    # A loop without weight makes every node's own community one of its options.
+    both_ways = "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L)"
+    graph, observation = observed(
+        _summed(edges.selectExpr(f"{both_ways} AS (src, dst, weight)")),
+        edges=F.count("*"),
+        weight=F.sum("weight"),
+    )
+    graph = materialize_as_table(graph)
+    members, size = _nodes(graph, start), observation.get
+    if not size["edges"]:
+        return members
+
+    with iterating(edges.sparkSession, size["edges"]):
+        members, modularity = _settle(graph, members, size["weight"], tolerance)
+        grouping, gained = members, math.inf
+        while gained > tolerance:
+            graph = materialize_as_table(_summed(_relabel(graph, grouping, "src", "dst")))
+            grouping, merged = _settle(graph, _nodes(graph, F.col), size["weight"], tolerance)
+            members = _relabel(members, grouping, "community")
+            modularity, gained = merged, merged - modularity
+    return members.withColumn("community", F.min("node").over(Window.partitionBy("community")))
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _nodes(graph: DataFrame, start: Callable[[str], Column]) -> DataFrame:
+    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    return degrees.withColumn("community", start("node"))
+
+
+def _relabel(rows: DataFrame, grouping: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their communities."""
+    labels = Lookup.scan(grouping.selectExpr("node AS old", "community AS new"), "old")
+    for column in columns:
+        joined = labels.join(rows.withColumn("old", F.col(column)), spread_by=())
+        rows = joined.withColumn(column, F.col("new")).drop("old", "new")
+    return rows
+
+
+def _settle(
+    graph: DataFrame, nodes: DataFrame, total_weight: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The best grouping that moving single nodes finds, and its modularity.
+
+    Sweeps alternately allow moves to lower and to higher labels, or two nodes that like each
+    other's community would swap for ever. A sweep that does harm is undone.
+    """
+    best, modularity = _preferences(graph, nodes, total_weight)
+    directions, fruitless = cycle(("least", "greatest")), 0
+    while fruitless < 2:
+        moved = best.withColumn("community", F.expr(f"{next(directions)}(community, preferred)"))
+        candidate, achieved = _preferences(graph, moved, total_weight)
+        fruitless = 0 if achieved > modularity + tolerance else fruitless + 1
+        if achieved > modularity:
+            best, modularity = candidate, achieved
+    return best.select("node", "degree", "community"), modularity
+
+
+def _preferences(graph: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
+    """``nodes`` with the ``preferred`` community of each, and their modularity as they are.
+
+    A community attracts a node by the links between them, less those that chance would give
+    them, which depends on the ``share`` of all weight that its other members have.
+    """
+    share = f"sum(degree) OVER (PARTITION BY community) / {total_weight} AS share"
+    neighbours = Lookup.build(nodes.selectExpr("node AS dst", "community AS option", share), "dst")
+    options = (
+        neighbours.join(graph, spread_by=())
+        .groupBy(F.expr("src AS node"), "option", "share")
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(if(src = dst, 0, weight)) AS links"),
+            F.expr("bool_or(src = dst) AS is_own"),
         )
-        if not counted["rows"]:
-            return members
-        members = _relabel(members, "community", merges)
-        links = _relabel(_relabel(graph, "src", merges), "dst", merges)
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "merged_into"), column, "left")
-    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
-
-
-def _merges(
-    graph: DataFrame, locality: Callable[[str], Column], blocks: int, total_weight: int
-) -> DataFrame:
-    """The nodes that join another node's community, and that node."""
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(locality(node)), blocks)
-
-    def move(links: pd.DataFrame) -> pd.DataFrame:
-        return _move_nodes(links, total_weight)
-
-    # An edge that leaves the block becomes a loop: it still counts towards its node's degree.
-    within = F.when(block_of("src") == block_of("dst"), F.col("dst")).otherwise(F.col("src"))
-    local = graph.select(block_of("src").alias("block"), "src", within.alias("dst"), "weight")
-    return local.groupBy("block").applyInPandas(move, "node bigint, merged_into bigint")
-
-
-def _move_nodes(links: pd.DataFrame, total_weight: int) -> pd.DataFrame:
-    """Move each node to the neighbouring community that gains most modularity, until none does."""
-    links = links.sort_values(["src", "dst"])
-    nodes, starts = np.unique(links["src"], return_index=True)
-    neighbours = np.split(np.searchsorted(nodes, links["dst"]), starts[1:])
-    weights = np.split(links["weight"].to_numpy(dtype=float), starts[1:])
-    degrees = np.array([each.sum() for each in weights])
-    community, volume = np.arange(len(nodes)), degrees.copy()
-
-    moving = True
-    while moving:
-        moving = False
-        for node, degree in enumerate(degrees):
-            current, others = community[node], neighbours[node] != node
-            volume[current] -= degree
-            options, option_of = np.unique(
-                np.append(current, community[neighbours[node][others]]), return_inverse=True
-            )
-            attraction = np.bincount(option_of, np.append(0, weights[node][others]))
-            gains = attraction - volume[options] * degree / total_weight
-            if gains.max() > gains[option_of[0]] + 1e-9 * degree:
-                community[node], moving = options[gains.argmax()], True
-            volume[community[node]] += degree
-
-    least = pd.Series(nodes).groupby(community).transform("min")
-    return pd.DataFrame({"node": nodes, "merged_into": least})[nodes != least]
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY node) AS degree")
+    )
+    attraction = f"links - degree * (share - if(is_own, degree / {total_weight}, 0))"
+    preferences, measured = materialize_with(
+        options.groupBy("node", "degree").agg(
+            F.expr("max(option) FILTER (WHERE is_own) AS community"),
+            F.expr(f"max(struct({attraction}, is_own, option)).option AS preferred"),
+            F.expr("sum(weight - degree * share) FILTER (WHERE is_own) AS surplus"),
+        ),
+        surplus=F.sum("surplus"),
+    )
+    return preferences, measured["surplus"] / total_weight

@@ -1,6 +1,6 @@
 """Telling copies apart: which one to keep, and which ones a table does not hold yet."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,9 @@ PRECEDENCE = (
 )
 
 
-def precedence() -> Column:
+def precedence(never_null: Collection[str] = ()) -> Column:
     """A key that is less for the copy of an event that should be kept."""
-    return sort_key(PRECEDENCE, nulls_last=True)
+    return sort_key(PRECEDENCE, nulls_last=set(PRECEDENCE) - set(never_null))
 
 
 def winning_copies(rows: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class Lookup:
         """Join ``facts`` (the left side) on equal keys and on ``where``, if given.
 
         ``spread_by`` lists columns of ``facts`` that vary among the rows of one key. Leave it
-        empty if the keys are unique in ``facts``, so that none can be hot.
+        empty if no key can be hot, as when they are unique in ``facts``.
         """
         keys, rows = self.keys, self.rows
         if self.fits_broadcast:

@@ -1,90 +1,63 @@
-"""Weighted PageRank by block iteration.
-
-Nodes are dealt into blocks of about ``EDGES_PER_BLOCK`` edges. In each pass a join carries rank
-over the edges between blocks, and each block then settles its own edges completely. Plain power
-iteration would pay a shuffle for each of those inner steps, more than a hundred in all.
-"""
+"""Weighted PageRank by power iteration: each step is one join and one sum."""
 
 import math
-from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.operators.joins import Lookup
-from geostrata.session import materialize_with
+from geostrata.session import iterating, materialize, materialize_with
 
-EDGES_PER_BLOCK = 2_000_000
+# Steps that run as one job between two checkpoints.
+STEPS_PER_PASS = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    locality: Callable[[str], Column] = F.col,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node``, ``weight_out``, ``weight_in`` and the stationary ``score`` of a directed graph.
 
-    ``edges`` has one row per ``src`` and ``dst`` (both ``bigint``) with a positive ``weight``.
-    Nodes with the same ``locality`` share a block; the more edges that keeps inside blocks, the
-    fewer passes are needed. Nodes without a way out jump anywhere, and the scores sum to 1.
+    ``edges`` has one row per ``src`` and ``dst`` with a positive ``weight``, so no node has more
+    of them than there are nodes. Nodes without a way out jump anywhere. The scores sum to 1, and
+    their summed error is about ``tolerance`` at most.
     """
     edges, counted = materialize_with(edges, edges=F.count("*"))
-    blocks = max(1, math.ceil(counted["edges"] / edges_per_block))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(locality(node)), blocks).alias("block")
-
-    def settle(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        return block.assign(before=block["rank"], rank=_settle(block, links, damping, tolerance))
-
     ends = "stack(2, src, weight, 0L, dst, 0L, weight) AS (node, weight_out, weight_in)"
-    ranks = (
+    nodes = materialize(
         edges.selectExpr(ends)
         .groupBy("node")
         .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
-        .select("*", block_of("node"))
-        .selectExpr("*", "1D AS rank", "1D AS before", "0D AS inflow")
     )
-    inner = edges.where(block_of("src") == block_of("dst")).select("*", block_of("dst"))
-    crossing = edges.where(block_of("src") != block_of("dst"))
+    links = _links(edges, nodes, damping)
+
+    # Jumps bring every node the same, so the scores are proportional to the solution of
+    # rank = 1 + damped inflow. Each pass adds to the ranks at most ``decay`` of what the last did.
+    decay = damping**STEPS_PER_PASS
+    ranks, total, missing = nodes.selectExpr("node", "1D AS rank"), 0.0, math.inf
+    with iterating(edges.sparkSession, counted["edges"]):
+        while missing > tolerance * total:
+            ranks, sums = materialize_with(_pass(ranks, links), total=F.expr("nvl(sum(rank), 0)"))
+            total, missing = sums["total"], (sums["total"] - total) * decay / (1 - decay)
+    return nodes.join(ranks.select("node", (F.col("rank") / total).alias("score")), "node")
 
-    # Ranks solve rank = 1 + damping * inflow, which is proportional to the stationary scores.
-    while True:
-        settled = ranks.groupBy("block").cogroup(inner.groupBy("block"))
-        ranks, sums = materialize_with(
-            settled.applyInPandas(settle, ranks.schema),
-            total=F.sum("rank"),
-            change=F.expr("sum(abs(rank - before))"),
-            jumps=F.expr(f"avg(rank * if(weight_out > 0, 1 - {damping!r}D, 1))"),
-        )
-        if blocks == 1 or sums["change"] <= tolerance * sums["total"]:
-            score = F.col("rank") / F.lit(sums["total"])
-            return ranks.select("node", "weight_out", "weight_in", score.alias("score"))
-        # Scaling so that as much rank jumps away as arrives removes the slowest error at once.
-        ranks = ranks.withColumn("rank", F.col("rank") / sums["jumps"]).drop("inflow")
-        senders = Lookup.scan(ranks.selectExpr("node AS src", "rank", "weight_out"), "src")
-        inflow = (
-            senders.join(crossing, spread_by=["dst"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("sum(rank * weight / weight_out) AS inflow"))
-        )
-        ranks = ranks.join(inflow, "node", "left").fillna({"inflow": 0.0})
 
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> Lookup:
+    """The ``share`` of its rank that ``src`` passes to ``dst``.
 
-def _settle(
-    block: pd.DataFrame, links: pd.DataFrame, damping: float, tolerance: float
-) -> np.ndarray:
-    """The ranks of one block's nodes while what flows in from other blocks stays fixed."""
-    nodes = pd.Index(block["node"])
-    src, dst = nodes.get_indexer(links["src"]), nodes.get_indexer(links["dst"])
-    share = links["weight"].to_numpy() / block["weight_out"].to_numpy()[src]
-    outside, rank = block["inflow"].to_numpy(), block["rank"].to_numpy()
-    while True:
-        inside = np.bincount(dst, rank[src] * share, minlength=len(nodes))
-        before, rank = rank, 1 + damping * (outside + inside)
-        if np.abs(rank - before).sum() <= tolerance / 100 * rank.sum():
-            return rank
+    Each node also has a loop without a share, which keeps it in the result if nothing leads to it.
+    """
+    share = damping * F.col("weight") / F.col("weight_out")
+    outgoing = edges.join(nodes, F.col("src") == F.col("node")).select("src", "dst", share)
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
+    return Lookup.build(loops.union(outgoing), "src")
+
+
+def _pass(ranks: DataFrame, links: Lookup) -> DataFrame:
+    """As one statement the steps are analysed once, and share one broadcast or shuffle of links."""
+    strategy = "BROADCAST" if links.fits_broadcast else "MERGE"
+    steps = "{ranks}"
+    for _ in range(STEPS_PER_PASS):
+        steps = f"""(
+            SELECT /*+ {strategy}(links) */ dst AS node, 1 + sum(share * rank) AS rank
+            FROM {steps} JOIN {{links}} AS links ON node = src
+            GROUP BY dst
+        )"""
+    return ranks.sparkSession.sql(steps, ranks=ranks, links=links.rows)

@@ -4,19 +4,22 @@ All of these choose within each task before the shuffle, so a key that holds muc
 sends only a few rows per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_key(columns: Sequence[str], nulls_last: bool = False) -> Column:
+def sort_key(columns: Sequence[str], nulls_last: Collection[str] = ()) -> Column:
     """A struct of ``columns`` that compares by each in turn.
 
-    Structs put nulls first, so for ``nulls_last`` each column is preceded by a flag.
+    Structs put nulls first, so each column of ``nulls_last`` is preceded by a flag.
     """
-    field = "`{0}` IS NULL AS `no_{0}`, `{0}`" if nulls_last else "`{0}`"
-    return F.expr(f"struct({', '.join(map(field.format, columns))})")
+    fields = (
+        f"`{name}` IS NULL AS `no_{name}`, `{name}`" if name in nulls_last else f"`{name}`"
+        for name in columns
+    )
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

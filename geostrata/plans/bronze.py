@@ -17,8 +17,8 @@ from geostrata.sources.topic import decode
 
 log = logging.getLogger(__name__)
 
-# About 200 MB of Parquet.
-ROWS_PER_FILE = 3_000_000
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 1_500_000
 
 _HOUR = schemas.EVENT_HOUR.names
 _CONTENT = [*schemas.EVENT.names, *_HOUR]

@@ -82,7 +82,7 @@ def cell_moves(events: DataFrame, cells_per_degree: int) -> DataFrame:
 
 def flow_rank(events: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
     """Each cell's moves out and in, and its PageRank in the network of moves."""
-    return pagerank(cell_moves(events, cells_per_degree), _vicinity).select(
+    return pagerank(cell_moves(events, cells_per_degree)).select(
         *unpack_cell("node"),
         F.col("weight_out").alias("moves_out"),
         F.col("weight_in").alias("moves_in"),
@@ -90,12 +90,15 @@ def flow_rank(events: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
     )
 
 
-def catchment_areas(events: DataFrame, cells_per_degree: int = 200) -> DataFrame:
-    """Each cell's moves and its ``community``: a group of cells that people mostly move within."""
-    communities = louvain(cell_moves(events, cells_per_degree), _vicinity)
-    return communities.select(*unpack_cell("node"), F.col("degree").alias("moves"), "community")
+def catchment_areas(events: DataFrame, cells_per_degree: int = 200, square: int = 10) -> DataFrame:
+    """Each cell's moves and its ``community``: a group of cells that people mostly move within.
+
+    Most moves are short, so the search starts from even squares, ``square`` cells wide. That
+    halves its sweeps and keeps the areas compact.
+    """
 
+    def square_of(cell: str) -> Column:
+        return F.xxhash64(*(F.floor(axis / square) for axis in unpack_cell(cell)))
 
-def _vicinity(cell: str) -> Column:
-    """The square of 16 by 16 cells that holds a packed cell. Most moves stay within it."""
-    return F.array(*(F.shiftright(axis, 4) for axis in unpack_cell(cell)))
+    communities = louvain(cell_moves(events, cells_per_degree), square_of)
+    return communities.select(*unpack_cell("node"), F.col("degree").alias("moves"), "community")

@@ -30,7 +30,7 @@ def funnel(
     groups = (
         bronze.withColumn("route", validation.route())
         .groupBy(route, F.when(accepted, F.col("event_id")).alias("event_id"))
-        .agg(F.count("*").alias("copies"), F.min(precedence()).alias("kept"))
+        .agg(F.count("*").alias("copies"), F.min(precedence(validation.required)).alias("kept"))
         .select(route, "event_id", copies, "kept.user_id", "kept.latitude", "kept.longitude")
     )
     stages = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geostrata.plans import bronze, gold, inspection, polygons, quality, topic_audit
 from geostrata.queries.inputs import Inputs
+from geostrata.session import materialize_as_table
 from geostrata.sources.lake import Lake
 
 
@@ -107,9 +108,9 @@ def gold_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold; check that each activity table adds up to the events of each neighbourhood."""
     events = Inputs(spark, data_dir).events_on_map("segmento", "rango_etario")
-    lake = Lake.scratch(spark)
-    gold.publish_gold(events, lake)
-    return inspection.reconcile_gold(events, lake)
+    silver, lake = materialize_as_table(events), Lake.scratch(spark)
+    gold.publish_gold(silver, lake)
+    return inspection.reconcile_gold(silver, lake)
 
 
 def geojson_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_LOOP_ROWS_PER_TASK = 200_000
+
 
 def build_session(name: str = "geostrata") -> SparkSession:
     """A session for the command line; master and sizing come from ``spark-submit``."""
@@ -56,6 +58,16 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(watched), observation.get
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that the optimizer learns the true size.
+
+    A checkpoint keeps the estimate, which grows without bound in a loop that joins it to itself.
+    """
+    path = work_dir(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach ``aggregates`` to ``rows``, to be read once an action has run on them."""
     observation = Observation()
@@ -79,13 +91,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL ``settings`` inside a ``with`` block, except those that the session already has."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block and restore the caller's afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if before[key] != values[key]]
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        for key in changed:
+            spark.conf.set(key, values[key])
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
+def preferring(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`settings`, but whatever the session has set itself stays."""
+    unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+    return settings(spark, unset)
+
+
+def iterating(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings for a loop that shuffles a known number of ``rows`` again and again.
+
+    Adaptive execution would plan anew after every shuffle, only to find the same sizes.
+    """
+    tasks = min(shuffle_partitions(spark), 2 + rows // _LOOP_ROWS_PER_TASK)
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    return settings(spark, fixed)

@@ -1,11 +1,10 @@
-"""Regions, PageRank and communities against direct computations, in one block and in several."""
+"""Regions, PageRank and communities against direct computations."""
 
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from samples import frame, values
 from support import exact
 
@@ -73,23 +72,26 @@ def test_regions_equal_a_flood_fill(spark, tile):
     assert values(labelled.select(*rows.columns, *unpack_cell("root", "root"))) == flood_fill(cells)
 
 
-@pytest.mark.parametrize("edges_per_block", [10**6, 150])
-def test_pagerank_is_the_stationary_distribution(spark, edges_per_block):
+def test_pagerank_is_the_stationary_distribution(spark, either_join):
     generator = random.Random(4)
     pairs = {(generator.randrange(-20, 20), generator.randrange(-15, 30)) for _ in range(400)}
     edges = [(src, dst, generator.randint(1, 9)) for src, dst in pairs]
-    ranked = pagerank(frame(spark, edges, EDGES), tolerance=1e-7, edges_per_block=edges_per_block)
+    ranked = pagerank(frame(spark, edges, EDGES), tolerance=1e-7)
     scores = dict(values(ranked, "node", "score"))
     assert scores == pytest.approx(stationary_scores(edges), rel=1e-6)
 
 
-@pytest.mark.parametrize("edges_per_block", [10**6, 120])
-def test_louvain_finds_planted_groups(spark, edges_per_block):
+def test_pagerank_keeps_its_tolerance_on_a_slowly_settling_loop(spark):
+    long_loop = [(node, (node + 1) % 40, 1) for node in range(40)]
+    edges = long_loop + [(-feeder, 0, 1) for feeder in range(1, 200)]
+    scores = dict(values(pagerank(frame(spark, edges, EDGES), tolerance=1e-3), "node", "score"))
+    assert sum(abs(scores[node] - true) for node, true in stationary_scores(edges).items()) < 2e-3
+
+
+def test_louvain_finds_planted_groups(spark, either_join):
     within = [(a, b, 5) for a in range(48) for b in range(a) if a // 8 == b // 8]
     between = [(node, (node + 8) % 48, 1) for node in range(0, 48, 8)]
-    found = louvain(
-        frame(spark, within + between, EDGES), lambda node: F.shiftright(node, 2), edges_per_block
-    )
+    found = louvain(frame(spark, within + between, EDGES))
     assert values(found, "node", "community") == [(node, node // 8 * 8) for node in range(48)]
 
 
