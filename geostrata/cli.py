@@ -60,9 +60,12 @@ def _incremental(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Remove the identical copies and the small files that repeated runs leave in bronze."""
-    table = _lake(spark, args).bronze
-    compact(table.read_settled(), table).groupBy().sum("rows_before", "rows_after").show()
+    """Remove the identical copies in bronze, and merge the small files of bronze and silver."""
+    lake = _lake(spark, args)
+    hours = compact(lake.bronze.read_settled(), lake.bronze)
+    hours.groupBy().sum("rows_before", "rows_after").show()
+    if lake.silver.exists():
+        silver_updates.merge_small_files(lake.silver)
 
 
 def _refresh_users(spark: SparkSession, args: Namespace) -> None:

@@ -11,6 +11,8 @@ from geostrata.operators.polygon_index import Grid, piece_contains, polygon_memb
 
 CITY_GRID = Grid(side=96)
 
+_CONTAINING = f"filter(_areas, area -> {piece_contains('area._edges')})"
+
 
 @dataclass(frozen=True)
 class AreaIndex:
@@ -28,7 +30,7 @@ class AreaIndex:
     def build(cls, features: DataFrame, grid: Grid = CITY_GRID) -> Self:
         """Index rows of ``feature_no``, ``nombre``, ``comuna`` and GeoJSON ``geometry``."""
         pieces = polygon_pieces(polygon_members(features), grid, "feature_no", "nombre", "comuna")
-        area = F.expr("struct(feature_no, nombre AS barrio, comuna, edges)")
+        area = F.expr("struct(feature_no, nombre AS barrio, comuna, edges AS _edges)")
         candidates = F.sort_array(F.collect_list(area))
         cells = pieces.groupBy(F.col("cell").alias("_cell")).agg(candidates.alias("_areas"))
         return cls(grid, Lookup.build(cells, "_cell"))
@@ -38,12 +40,19 @@ class AreaIndex:
 
         First means lowest ``feature_no``. Points on a border, in a hole or in no area get nulls.
         """
-        # As a generator the test runs once per point, however many filters use its result.
-        return self.claims(points).selectExpr("*", "inline_outer(slice(areas, 1, 1))").drop("areas")
+        # Most cells lie wholly inside their first area, and their points skip the test.
+        first = f"if(_areas[0]._edges IS NULL, _areas[0], get({_CONTAINING}, 0)) AS _area"
+        return (
+            self._with_candidates(points)
+            .selectExpr(*points.columns, first)
+            # Behind a generator the test runs once per point, however many filters use its result.
+            .selectExpr(*points.columns, "inline_outer(array(_area))")
+            .drop("_edges")
+        )
 
     def claims(self, points: DataFrame) -> DataFrame:
         """Add the array of all ``areas`` that strictly contain each point, in feature order."""
-        containing = f"filter(_areas, area -> {piece_contains('area.edges')})"
-        named = f"transform({containing}, a -> struct(a.feature_no, a.barrio, a.comuna)) AS areas"
-        candidates = self.cells.join(points.withColumn("_cell", self.grid.cell_at()))
-        return candidates.selectExpr("*", named).drop("_cell", "_areas")
+        return self._with_candidates(points).selectExpr(*points.columns, f"{_CONTAINING} AS areas")
+
+    def _with_candidates(self, points: DataFrame) -> DataFrame:
+        return self.cells.join(points.withColumn("_cell", self.grid.cell_at()))

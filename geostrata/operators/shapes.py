@@ -21,20 +21,30 @@ def shape_key() -> Column:
 
 
 def join_containing(points: DataFrame, shapes: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each point with the columns of every shape that strictly contains it.
+    """Pair each point once with the columns of every shape that strictly contains it.
 
-    A point inside several members of one MultiPolygon is paired with it once per member.
+    The columns other than ``geometry`` must tell the shapes apart.
     """
     members = materialize(polygon_members(shapes).drop("rings"))
     grid = Grid.fitted(members)
     columns = [name for name in shapes.columns if name != "geometry"]
-    pieces = Lookup.build(polygon_pieces(members, grid, *columns, *_BOUNDS), "cell")
+    # The members of a shape are tested together, so the many pairs need no deduplication.
+    pieces = (
+        polygon_pieces(members, grid, *columns, *_BOUNDS)
+        .groupBy("cell", *columns)
+        .agg(
+            F.collect_list(F.struct("edges")).alias("members"),
+            *(F.min(name).alias(name) for name in ("min_lon", "min_lat")),
+            *(F.max(name).alias(name) for name in ("max_lon", "max_lat")),
+        )
+    )
     contains = F.expr(
         "longitude > min_lon AND longitude < max_lon AND latitude > min_lat AND latitude < max_lat"
-        f" AND {piece_contains('edges')}"
+        f" AND exists(members, member -> {piece_contains('member.edges')})"
     )
-    pairs = pieces.join(points.withColumn("cell", grid.cell_at()), how, where=contains)
-    return pairs.drop("cell", "edges", *_BOUNDS)
+    placed = points.withColumn("cell", grid.cell_at())
+    pairs = Lookup.build(pieces, "cell").join(placed, how, where=contains)
+    return pairs.select(*points.columns, *columns)
 
 
 def meeting_shapes(shapes: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +9,13 @@ from pyspark.sql import functions as F
 from geostrata import schemas
 from geostrata.operators.ranking import top_rows
 from geostrata.session import materialize
-from geostrata.sources import layout
+from geostrata.sources.layout import ROWS_PER_FILE, scattered, sized
 from geostrata.sources.partitions import Partitions
 from geostrata.sources.table import Table
 from geostrata.sources.topic import decode
 
 log = logging.getLogger(__name__)
 
-# About 100 MB of Parquet.
-ROWS_PER_FILE = 1_500_000
-
 _HOUR = schemas.EVENT_HOUR.names
 _CONTENT = [*schemas.EVENT.names, *_HOUR]
 
@@ -47,10 +43,11 @@ def compact(bronze: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE
     ``target`` is a new table, or the one that ``bronze`` was read from. In that case only hours
     with copies or needless files are rewritten, and the next job completes a rewrite cut short.
     """
-    target = replace(target, layout=partial(layout.sized, rows_per_file=rows_per_file))
+    target = replace(target, layout=sized(rows_per_file))
     before = materialize(bronze.groupBy(*_HOUR).agg(F.count("*").alias("rows_before")))
     if target.exists():
-        wasteful = _wasteful_hours(bronze, rows_per_file)
+        repeated = bronze.groupBy(*_CONTENT).count().where("count > 1").select(*_HOUR)
+        wasteful = Partitions.of(repeated.union(scattered(bronze, _HOUR, rows_per_file)), _HOUR)
         target.rewrite(wasteful, lambda rows: rows.dropDuplicates(_CONTENT))
     else:
         target.replace(materialize(bronze.dropDuplicates(_CONTENT)))
@@ -60,14 +57,3 @@ def compact(bronze: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE
         .groupBy(*_HOUR)
         .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
     )
-
-
-def _wasteful_hours(stored: DataFrame, rows_per_file: int) -> Partitions:
-    repeated = stored.groupBy(*_CONTENT).count().where("count > 1")
-    scattered = (
-        stored.withColumn("file", F.input_file_name())
-        .groupBy(*_HOUR)
-        .agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
-        .where(F.col("files") > F.ceil(F.col("rows") / rows_per_file))
-    )
-    return Partitions.of(repeated.select(*_HOUR).union(scattered.select(*_HOUR)), _HOUR)

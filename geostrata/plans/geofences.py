@@ -26,8 +26,6 @@ def locate(events: DataFrame, fences: DataFrame) -> DataFrame:
     points = events.select("event_id", "latitude", "longitude")
     return (
         join_containing(points, _distinct_shapes(fences).drop("shape"), "left")
-        .select("event_id", "fence_id", "fence_name", "copies")
-        .distinct()
         .groupBy("event_id")
         .agg(
             F.min("fence_id").alias("fence_id"),
@@ -42,7 +40,6 @@ def footfall(events: DataFrame, fences: DataFrame, segment: str = "Premium") ->
     points = events.select("event_id", "user_id", "segmento", "fecha", "latitude", "longitude")
     per_shape = (
         join_containing(points, _distinct_shapes(fences).select("shape", "geometry"))
-        .distinct()
         .groupBy("shape", "user_id", (F.col("segmento") == segment).alias("in_segment"))
         .agg(F.count("*").alias("events"), (F.min("fecha") < F.max("fecha")).alias("returned"))
         .groupBy("shape")

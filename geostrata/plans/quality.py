@@ -131,7 +131,7 @@ def unmatched_users(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def map_conflicts(events: DataFrame, areas: AreaIndex) -> DataFrame:
     """The events that a feature contains but loses to an earlier one, which overlaps it."""
-    hidden = "explode(array_except(areas, slice(areas, 1, 1))) AS hidden"
+    hidden = "explode(filter(areas, (area, place) -> place > 0)) AS hidden"
     return (
         areas.claims(events)
         .selectExpr("user_id", "get(areas, 0) AS first", hidden)

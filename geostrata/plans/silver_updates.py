@@ -8,18 +8,20 @@ any update finds nothing left to change.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geostrata import schemas
 from geostrata.operators.dedup import clean_events, precedence
-from geostrata.operators.joins import Lookup
+from geostrata.operators.joins import Lookup, likely_members
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import CITY_VALIDATION, Validation
 from geostrata.plans.silver import Enrichment, quarantine
 from geostrata.session import concurrently, materialize
 from geostrata.sources.lake import Lake
+from geostrata.sources.layout import ROWS_PER_FILE, scattered, sized
 from geostrata.sources.partitions import Partitions, PendingPartitions
 from geostrata.sources.table import Table
 
@@ -58,16 +60,14 @@ def merge_events(
 def _winners(table: Table, arrivals: DataFrame) -> DataFrame:
     """A copy may carry any date and position, so rivals are looked for in all partitions.
 
-    The stored table is filtered where it lies while the arriving ids are few enough to broadcast.
+    The stored table is filtered where it lies, and only the likely rivals are shuffled.
     """
     stored = table.read_for_update().select(
         "event_id", precedence().alias("rival"), F.struct(*_PLACE).alias("old")
     )
     if table.exists():
-        arriving = Lookup.build(arrivals, "event_id")
-        arrivals, ids = arriving.rows, arriving.select()
-        if ids.fits_broadcast:
-            stored = ids.join(stored, "left_semi")
+        arrivals = materialize(arrivals)
+        stored = likely_members(stored, arrivals, "event_id")
     contested = arrivals.join(stored.hint("merge"), "event_id", "left")
     return contested.where(F.isnull("rival") | (precedence() < F.col("rival"))).drop("rival")
 
@@ -120,6 +120,14 @@ def relocate(table: Table, areas: AreaIndex) -> DataFrame:
     return _update(table, areas.locate(stored.drop(*area)).where(_differs("old", area)))
 
 
+def merge_small_files(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Rewrite the partitions in which appended batches have left needless files."""
+    columns = table.partition_by
+    partitions = Partitions.of(scattered(table.read_settled(), columns, rows_per_file), columns)
+    replace(table, layout=sized(rows_per_file)).rewrite(partitions, lambda rows: rows)
+    log.info("merged the files of %d partitions of %s", len(partitions), table.path)
+
+
 def _differs(other: str, columns: Sequence[str]) -> Column:
     """Whether any of ``columns`` differs from its namesake in the struct ``other``."""
     return ~F.expr(" AND ".join(f"{name} <=> {other}.{name}" for name in columns))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.operators.joins import Lookup
@@ -10,6 +10,9 @@ from geostrata.session import shuffle_partitions
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# About 100 MB of events in Parquet.
+ROWS_PER_FILE = 1_500_000
+
 # Adaptive execution splits whole shuffle blocks, so a small partition should have one to itself.
 _MIN_BLOCKS = 512
 
@@ -20,13 +23,28 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", blocks, *partition_by)
 
 
-def sized(rows: DataFrame, partition_by: Sequence[str], rows_per_file: int) -> DataFrame:
-    """Never more files than a partition's size needs, at the price of counting ``rows`` first."""
-    partition = F.struct(*partition_by).alias("_partition")
-    needed = rows.groupBy(partition).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    return (
-        Lookup.build(needed, "_partition")
-        .join(rows.select("*", partition), spread_by=rows.columns)
-        .repartition("_partition", F.pmod(F.xxhash64(*rows.columns), "_files"))
-        .select(*rows.columns)
-    )
+def sized(rows_per_file: int) -> Layout:
+    """Never more files than a partition's size needs, at the price of counting its rows first."""
+
+    def deal(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        partition = F.struct(*partition_by).alias("_partition")
+        needed = rows.groupBy(partition).agg(_files_needed(rows_per_file).alias("_files"))
+        return (
+            Lookup.build(needed, "_partition")
+            .join(rows.select("*", partition), spread_by=rows.columns)
+            .repartition("_partition", F.pmod(F.xxhash64(*rows.columns), "_files"))
+            .select(*rows.columns)
+        )
+
+    return deal
+
+
+def scattered(stored: DataFrame, partition_by: Sequence[str], rows_per_file: int) -> DataFrame:
+    """The partitions of a stored table that have more files than their size needs."""
+    too_many = F.count_distinct("_file") > _files_needed(rows_per_file)
+    partitions = stored.withColumn("_file", F.input_file_name()).groupBy(*partition_by)
+    return partitions.agg(too_many.alias("_too_many")).where("_too_many").select(*partition_by)
+
+
+def _files_needed(rows_per_file: int) -> Column:
+    return F.ceil(F.count("*") / rows_per_file)

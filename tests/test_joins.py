@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from samples import frame, values
 from support import physical_plan
 
-from geostrata.operators.joins import BROADCAST_LIMIT, Lookup
+from geostrata.operators.joins import BROADCAST_LIMIT, Lookup, likely_members
 from geostrata.session import settings
 
 
@@ -43,3 +43,11 @@ def test_no_task_gets_the_whole_of_a_hot_or_null_key(spark, facts, names):
         joined = Lookup.scan(names, "key").join(facts)
         tasks = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 6000 / 6
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(2**26, 0), (2**12, 1000), (0, 19_000)])
+def test_a_bloom_filter_of_any_size_lets_every_member_through(spark, limit, most_others):
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "id < 1000 AS is_member")
+    with settings(spark, {BROADCAST_LIMIT: str(limit)}):
+        passed = values(likely_members(rows, rows.where("is_member"), "key"), "is_member")
+    assert passed.count((True,)) == 1000 and passed.count((False,)) <= most_others

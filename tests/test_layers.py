@@ -150,6 +150,12 @@ def test_new_events_are_appended_and_show_gold_to_be_stale(spark, built, enrich)
     gold.refresh_gold(built)
     assert stale() == []
 
+    events = values(built.silver.read())
+    silver_updates.merge_small_files(built.silver)
+    merged = data_files(built.silver.path)
+    assert len(merged) == len(stored) and len(merged - stored) == 1
+    assert values(built.silver.read()) == events
+
 
 def test_changed_users_reach_their_stored_events_once(spark, built, either_join):
     renamed = ("young", "Otro nombre", *USERS[1][2:])
