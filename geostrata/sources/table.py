@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from geostrata import schemas
 from geostrata.operators.dedup import surplus_copies
-from geostrata.session import materialize, observed, preferring
+from geostrata.session import materialize, observed, preferring, shuffle_partitions
 from geostrata.sources import files, write_options
 from geostrata.sources.layout import Layout, balanced
 from geostrata.sources.partitions import Partitions, PendingPartitions, names_seen
@@ -24,6 +24,9 @@ VACANT = "_vacant"
 _NULL_LOOKALIKES = "('', '__HIVE_DEFAULT_PARTITION__')"
 _TO_FOLDER, _FROM_FOLDER = "concat('~', {})", "substring({}, 2)"
 
+# Left alone, Spark starts a task for every single folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 Change = Callable[[DataFrame], DataFrame]
 Figures = dict[str, Any]
 
@@ -121,8 +124,9 @@ class Table:
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def _load(self) -> DataFrame:
-        stored_schema = schemas.schema(self.schema, **{VACANT: BooleanType()})
-        return self.spark.read.schema(stored_schema).parquet(self.path).where(f"{VACANT} IS NULL")
+        reader = self.spark.read.schema(schemas.schema(self.schema, **{VACANT: BooleanType()}))
+        with preferring(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
+            return reader.parquet(self.path).where(f"{VACANT} IS NULL")
 
     @property
     def _staged(self) -> "Table":
