@@ -7,7 +7,7 @@ any update finds nothing left to change.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from geostrata.session import concurrently, materialize
 from geostrata.sources.lake import Lake
 from geostrata.sources.layout import ROWS_PER_FILE, scattered, sized
 from geostrata.sources.partitions import Partitions, PendingPartitions
-from geostrata.sources.table import Table
+from geostrata.sources.table import Change, Table
 
 log = logging.getLogger(__name__)
 
@@ -39,22 +39,25 @@ def changed_dates(table: Table) -> PendingPartitions:
     return PendingPartitions(table.spark, f"{table.path}_changed_dates.json", ("fecha",))
 
 
-def merge_events(
-    table: Table, arrivals: DataFrame, enrich: Callable[[DataFrame], DataFrame]
-) -> Lookup:
+def merge_events(table: Table, arrivals: DataFrame, enrich: Change) -> DataFrame:
     """Store the ``arrivals``, one per ``event_id``, that are new or precede the stored copy.
 
     Only those are enriched. Returns them as changes.
     """
-    changes = Lookup.build(
-        enrich(_winners(table, arrivals)).select(*table.schema.names, "old"), "event_id"
-    )
+    winners = enrich(_winners(table, arrivals)).select(*table.schema.names, "old")
+    changes = Lookup.build(winners, "event_id")
+    replacing = changes.where("old IS NOT NULL")
+
+    def exchange(stored: DataFrame) -> DataFrame:
+        others = replacing.select().join(stored, "left_anti", spread_by=())
+        return others.unionByName(replacing.rows.drop("old"))
+
     _note_dates(table, changes.rows)
     if table.exists():
-        _replace_events(table, changes.where("old IS NOT NULL"))
+        _rewrite_touched(table, replacing.rows, exchange)
     inserted = table.append(changes.rows.where("old IS NULL"))["rows"]
     log.info("added %d events to %s", inserted, table.path)
-    return changes
+    return changes.rows
 
 
 def _winners(table: Table, arrivals: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def merge_increment(
         lambda: merge_events(lake.silver, clean_events(bronze, validation), enrich),
         lambda: quarantine(bronze, lake, validation),
     )
-    outcomes = changes.rows.selectExpr("event_id", "nvl2(old, 'replaced', 'inserted') AS outcome")
+    outcomes = changes.selectExpr("event_id", "nvl2(old, 'replaced', 'inserted') AS outcome")
     merged = Lookup.scan(outcomes, "event_id").join(lake.silver.read(), spread_by=())
     return merged.fillna({"outcome": "kept"})
 
@@ -97,12 +100,8 @@ def refresh_users(silver: Table, users: DataFrame) -> DataFrame:
     """
     attributes = schemas.USER_ATTRIBUTES.names
     updates = Lookup.build(users.select("user_id", F.struct(*attributes).alias("new")), "user_id")
-    changed = (
-        updates.join(silver.read_settled(), "inner", where=_differs("new", attributes))
-        .withColumn("old", F.struct(*_PLACE, *attributes))
-        .withColumns({name: F.col(f"new.{name}") for name in attributes})
-    )
-    return _update(silver, changed)
+    current = {name: F.expr(f"nvl2(new, new.{name}, {name})") for name in attributes}
+    return _update(silver, attributes, lambda events: updates.join(events).withColumns(current))
 
 
 def retargeted(changed_events: DataFrame) -> DataFrame:
@@ -116,8 +115,7 @@ def relocate(table: Table, areas: AreaIndex) -> DataFrame:
     Returns the events whose ``barrio`` or ``comuna`` changed, with the former ones in ``old``.
     """
     area = ("barrio", "comuna")
-    stored = table.read_settled().withColumn("old", F.struct("fecha", *area))
-    return _update(table, areas.locate(stored.drop(*area)).where(_differs("old", area)))
+    return _update(table, area, lambda events: areas.locate(events.drop(*area)))
 
 
 def merge_small_files(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -133,12 +131,19 @@ def _differs(other: str, columns: Sequence[str]) -> Column:
     return ~F.expr(" AND ".join(f"{name} <=> {other}.{name}" for name in columns))
 
 
-def _update(table: Table, changed: DataFrame) -> DataFrame:
-    """Store changes to events that ``table`` holds; they outlive the files they were read from."""
-    changes = Lookup.build(changed.select(*table.schema.names, "old"), "event_id")
-    _note_dates(table, changes.rows)
-    _replace_events(table, changes)
-    return changes.rows
+def _update(table: Table, columns: Sequence[str], revise: Change) -> DataFrame:
+    """Let ``revise`` set ``columns`` of the stored events, and return the events that it changes.
+
+    A narrow scan finds them, and their partitions are then revised whole.
+    """
+    watched = list(dict.fromkeys([*_PLACE, *columns]))
+    revised = revise(table.read_settled().withColumn("old", F.struct(*watched)))
+    changes = materialize(
+        revised.where(_differs("old", columns)).select("event_id", "user_id", *watched, "old")
+    )
+    _note_dates(table, changes)
+    _rewrite_touched(table, changes, revise)
+    return changes
 
 
 def _places(changes: DataFrame) -> DataFrame:
@@ -152,11 +157,7 @@ def _note_dates(table: Table, changes: DataFrame) -> None:
     pending.add(Partitions.of(_places(changes).where("barrio IS NOT NULL"), pending.columns))
 
 
-def _replace_events(table: Table, changes: Lookup) -> None:
-    def exchange(stored: DataFrame) -> DataFrame:
-        others = changes.select().join(stored, "left_anti", spread_by=())
-        return others.unionByName(changes.rows.select(*stored.columns))
-
-    partitions = Partitions.of(_places(changes.rows), table.partition_by)
-    table.rewrite(partitions, exchange)
+def _rewrite_touched(table: Table, changes: DataFrame, change: Change) -> None:
+    partitions = Partitions.of(_places(changes), table.partition_by)
+    table.rewrite(partitions, change)
     log.info("rewrote %d partitions of %s", len(partitions), table.path)

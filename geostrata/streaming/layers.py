@@ -53,6 +53,7 @@ def refresh_all_layers(
     """Carry each batch of topic records through bronze and silver into all gold tables.
 
     These are the tables of the batch jobs, so a lake can pass from one way of running to the other.
+    Records that both have landed count once in silver, and compaction removes them from bronze.
     """
 
     def refresh(batch: DataFrame, all_new: bool) -> None:

@@ -30,7 +30,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def exact(folder: str, sql: str) -> list[tuple]:
     """The rows of a SQL statement that may use the shared views, such as ``events``."""
-    return connect(folder).sql(with_shared_views(sql)).fetchall()
+    with connect(folder) as connection:
+        return connection.sql(with_shared_views(sql)).fetchall()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

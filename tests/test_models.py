@@ -32,9 +32,9 @@ def events(inputs):
 
 @pytest.fixture(scope="module")
 def exact(inputs):
-    connection = connect(inputs.data_dir)
-    connection.execute(f"CREATE TABLE pings AS {with_shared_views('FROM barrio_steps')}")
-    return lambda sql: connection.sql(with_shared_views(sql)).fetchall()
+    with connect(inputs.data_dir) as connection:
+        connection.execute(f"CREATE TABLE pings AS {with_shared_views('FROM barrio_steps')}")
+        yield lambda sql: connection.sql(with_shared_views(sql)).fetchall()
 
 
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:

@@ -11,7 +11,8 @@ OTHER_LOOKUPS = ("barrio_visits", "hotspot_regions", "quality_funnel", "silver_m
 
 
 def compare(spark, name: str, folder: str) -> None:
-    expected = connect(folder).sql(statements.statement(name)).to_arrow_table()
+    with connect(folder) as connection:
+        expected = connection.sql(statements.statement(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(all_queries()[name](spark, folder).toArrow(), expected)
 
