@@ -7,7 +7,6 @@ from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,8 +19,11 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
+def connect(folder: str):
     """An in-memory DuckDB with a view on each input table of ``folder``."""
+    # Spark's callback threads keep this module alive at exit, which DuckDB would report as a leak.
+    import duckdb
+
     connection = duckdb.connect()
     for name in TABLES:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
