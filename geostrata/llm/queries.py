@@ -1,13 +1,18 @@
 """Ready-made corpus queries: each applies one operator to ``documents.parquet`` in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geostrata.llm.bpe import BpeTokenizer
+from geostrata.llm.context_mixing import ContextMixer
 from geostrata.llm.curriculum import Curriculum, rotating_schedule
 from geostrata.llm.exact_dedup import ExactDedup
 from geostrata.llm.expressions import whole_text, word_count
+from geostrata.llm.near_dedup import NearDedup
+from geostrata.llm.pii import CANDIDATES, SEED_DETECTORS, PiiExtractor
 from geostrata.llm.quality import QualityRules
 from geostrata.llm.sharding import ShardPacker, weigh
+from geostrata.llm.unigram import UnigramModel
 from geostrata.session import materialize
 
 # Weights at the start, middle and end of training. On average they are 3, 1 and 2.
@@ -34,11 +39,38 @@ def standard_curriculum(docs: DataFrame) -> Curriculum:
     return Curriculum(rotating_schedule(docs, WEIGHT_CURVES), budget=1.5, max_epochs=2)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under context mixing, beside a unigram ``base_score``.
+
+    Both models learn from six sevenths of the documents; the others are marked ``held_out``.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    training = docs.where(~held_out)
+    base, mixing = UnigramModel.fit(training), ContextMixer().fit(training)
+    carried = (F.col("doc_id"), held_out.alias("held_out"), mixing.score().alias("mixed"))
+    return base.score(docs, *carried).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(base.n_tokens).cast("long").alias("train_tokens"),
+        F.col("log10_probability").alias("base_score"),
+        F.col("mixed.log10_probability").alias("score"),
+        "mixed.bits_per_byte",
+    )
+
+
 def exact_copy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays for its text: that with the largest id."""
     return ExactDedup(keep="largest").owners(read_documents(spark, data_dir))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
+    return NearDedup().classes(read_documents(spark, data_dir))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that training takes from every document and when, in order of first use."""
     docs = read_documents(spark, data_dir)
@@ -56,6 +88,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *figures, "base_failed", "kept", outliers)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of seeds."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    seeds = F.filter("spans", lambda span: span.kind != CANDIDATES.kind)
+    found = PiiExtractor().extract(read_documents(spark, data_dir))
+    return found.documents.select(
+        "doc_id",
+        *(count(detector.kind).alias(f"n_{detector.kind}") for detector in SEED_DETECTORS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoding."""
+    encoded = BpeTokenizer(spark).encode(read_documents(spark, data_dir), decode_again=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in 16 shards of nearly equal bytes, words and rows."""
     docs = read_documents(spark, data_dir)
