@@ -1,5 +1,6 @@
 """The file system calls that DataFrames do not offer, on any store that Hadoop can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def new_name() -> str:
+    """A file or folder name that nothing else has."""
+    return uuid.uuid4().hex
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, empty if there is none."""
     file_system, location = _resolve(spark, path)
