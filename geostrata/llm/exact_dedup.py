@@ -73,11 +73,8 @@ class ExactDedup:
 
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """The rows that own their text, with all their columns, after a single shuffle."""
-        others = [
-            F.substring("text", 1, 0).alias(name) if name == "text" else docs[at]
-            for at, name in enumerate(docs.columns)
-        ]
-        elected = self._elect(docs, F.struct(*others), report_copies=False)
+        others = F.struct("*").withField("text", F.substring("text", 1, 0))
+        elected = self._elect(docs, others, report_copies=False)
         # The stub left in place of the text is null where the text was.
         text = F.concat("others.text", F.col("text").cast("string"))
         return elected.select(F.col("others").withField("text", text).alias("doc")).select("doc.*")
