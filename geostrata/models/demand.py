@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geostrata.functions.temporal import is_weekend
 from geostrata.models.evaluation import Evaluated, evaluate
 from geostrata.plans.activity import daily_counts, fill_calendar
+from geostrata.session import materialize
 
 _WEEK = timedelta(days=7)
 
@@ -19,15 +20,17 @@ _WEEK = timedelta(days=7)
 _PRIOR_EVENTS = 25
 
 
-def forecast_week(events: DataFrame, first_day: date, history_weeks: int = 4) -> Evaluated:
-    """Forecast the week from ``first_day`` out of the weeks before it.
+def forecast_week(events: DataFrame, first_day: date, half_life_weeks: float = 4) -> Evaluated:
+    """Forecast the week from ``first_day`` out of all dates before it.
 
-    Each row also has the true count, where events of that week are given, and the count of a week
-    earlier, which is the baseline to beat.
+    A date counts half as much for every ``half_life_weeks`` of its age, so stray old ones do no
+    harm. Each row also has the true count, where events of that week are given, and the count of a
+    week earlier, which is the baseline to beat.
     """
     daily = daily_counts(events)
     training = daily.where(F.col("fecha") < first_day)
-    history = training.where(F.col("fecha") >= first_day - history_weeks * _WEEK)
+    age = F.datediff(training.agg(F.max("fecha")).scalar(), "fecha") / _WEEK.days
+    history = materialize(training.withColumn("weight", F.pow(0.5, age / half_life_weeks)))
 
     by_date = Window.partitionBy("barrio").orderBy("fecha")
     week = (
@@ -54,11 +57,20 @@ def forecast_week(events: DataFrame, first_day: date, history_weeks: int = 4) ->
 
 
 def _city_totals(history: DataFrame, first_day: date) -> DataFrame:
-    """Each weekday's usual total, scaled to the latest week's level. Medians shrug off holidays."""
-    totals = history.groupBy("fecha").agg(F.sum("total_eventos").alias("total"))
+    """Each weekday's usual total, scaled to the latest week's level.
+
+    The usual total is a weighted median, which shrugs off holidays.
+    """
+    totals = history.groupBy("fecha", F.weekday("fecha").alias("weekday"), "weight").agg(
+        F.sum("total_eventos").alias("total")
+    )
+    same_weekday, weight = Window.partitionBy("weekday"), F.sum("weight")
+    in_upper_half = 2 * weight.over(same_weekday.orderBy("total")) >= weight.over(same_weekday)
     latest = F.when(F.col("fecha") >= first_day - _WEEK, F.col("total"))
-    weekdays = totals.groupBy(F.weekday("fecha").alias("weekday")).agg(
-        F.median("total").alias("usual"), F.max(latest).alias("latest")
+    weekdays = (
+        totals.withColumn("upper", F.when(in_upper_half, F.col("total")))
+        .groupBy("weekday")
+        .agg(F.min("upper").alias("usual"), F.max(latest).alias("latest"))
     )
     level = weekdays.selectExpr("coalesce(median(latest / usual), 1D)").scalar()
     return weekdays.select("weekday", (F.col("usual") * level).alias("city_total"))
@@ -67,12 +79,10 @@ def _city_totals(history: DataFrame, first_day: date) -> DataFrame:
 def _shares(history: DataFrame) -> DataFrame:
     """Each neighbourhood's share of the city by kind of day, pulled towards its overall share."""
     kinds = {"workday": ~is_weekend("fecha"), "weekend": is_weekend("fecha")}
-    counts = {
-        kind: F.sum(F.when(days, F.col("total_eventos")).otherwise(0))
-        for kind, days in kinds.items()
-    }
+    weighted = F.col("total_eventos") * F.col("weight")
+    counts = {kind: F.sum(F.when(days, weighted).otherwise(0)) for kind, days in kinds.items()}
     city = history.agg(*(count.alias(kind) for kind, count in counts.items())).first()
-    overall = F.sum("total_eventos") / F.lit(sum(total or 0 for total in city))
+    overall = F.sum(weighted) / F.lit(sum(total or 0 for total in city))
     shares = (
         (overall * (count + _PRIOR_EVENTS) / (overall * F.lit(city[kind]) + _PRIOR_EVENTS)).alias(
             f"{kind}_share"
