@@ -1,8 +1,15 @@
 """Strict JSON reading, for topic messages and GeoJSON alike."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geostrata.functions.binding import let
+
+# A name that no sender can know, and so no text can imitate.
+_SEAL = f"seal{secrets.token_hex(8)}"
+
 
 def utf8_text(value: Column | str) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
@@ -10,23 +17,36 @@ def utf8_text(value: Column | str) -> Column:
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type`` if it is exactly one JSON object, else null.
+    """``text`` as the struct or map ``data_type`` if it is exactly one JSON object, else null.
 
     By itself ``from_json`` ignores whatever follows the first value, and salvages the fields of a
-    damaged one. So the text is read inside an envelope, whose end the parser only reaches by
-    accounting for all of it, and which notes any damage.
+    damaged one. So the text is read inside an envelope that notes any damage, as the first of two
+    elements. The second is a seal, which is found in its place only behind one whole value.
     """
+    is_struct = data_type.startswith("struct<")
+    element = data_type.replace("<", f"<{_SEAL}: boolean, ", 1) if is_struct else data_type
     envelope = F.from_json(
-        F.concat(F.lit('{"documents": ['), text, F.lit('], "end_of_envelope": true}')),
-        f"documents array<{data_type}>, end_of_envelope boolean, damage string",
+        F.concat(F.lit(f'{{"{_SEAL}": ['), text, F.lit(f', {{"{_SEAL}": true}}]}}')),
+        f"{_SEAL} array<{element}>, damage string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
     )
 
     def only_document(read: Column) -> Column:
-        whole = read["end_of_envelope"] & read["damage"].isNull()
-        return F.when(whole & (F.size(read["documents"]) == 1), read["documents"][0])
+        document, seal = (F.get(read[_SEAL], at) for at in (0, 1))
+        is_whole = seal[_SEAL].isNotNull() & read["damage"].isNull()
+        return F.when(is_whole, document.dropFields(_SEAL) if is_struct else document)
+
+    return let(envelope, only_document)
+
+
+def parse_value(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON value of any type, else null."""
+
+    def only_value(read: Column) -> Column:
+        is_whole = F.try_variant_get(read, "$[1]", "string") == _SEAL
+        return F.when(is_whole, F.try_variant_get(read, "$[0]", "variant"))
 
-    return F.transform(F.array(envelope), only_document)[0]
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_SEAL}"]'))), only_value)
 
 
 def json_type(value: Column) -> Column:
@@ -40,5 +60,6 @@ def json_type(value: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; a quoted number is null."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    """A variant as a double if it is a finite JSON number or NaN; a quoted number is null."""
+    number = F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.when(F.abs(value.try_cast("double")) != float("inf"), number)

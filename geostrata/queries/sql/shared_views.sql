@@ -28,8 +28,10 @@ decoded AS (
         doc ->> 'event_id' AS event_id, doc ->> 'user_id' AS user_id,
         doc ->> 'timestamp' AS "timestamp",
         CASE WHEN json_type(doc, 'latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            AND NOT isinf(try_cast(doc ->> 'latitude' AS DOUBLE))
             THEN (doc ->> 'latitude')::DOUBLE END AS latitude,
         CASE WHEN json_type(doc, 'longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            AND NOT isinf(try_cast(doc ->> 'longitude' AS DOUBLE))
             THEN (doc ->> 'longitude')::DOUBLE END AS longitude,
         doc ->> 'device_type' AS device_type, doc ->> 'app_version' AS app_version,
         kafka_timestamp,

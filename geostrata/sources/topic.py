@@ -4,14 +4,21 @@ The two readers need Spark's Kafka connector on the class path. Everything else
 DataFrame of topic records, whether a table or a stream.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostrata import schemas
+from geostrata.functions.binding import let
 from geostrata.functions.documents import json_number, parse_document, utf8_text
 from geostrata.functions.temporal import event_hour_columns, from_instant, parse_iso_timestamp
 from geostrata.session import shuffle_partitions
 
+_NUMBERS = [field.name for field in schemas.MESSAGE if field.dataType == schemas.DOUBLE]
+_TEXTS = [name for name in schemas.MESSAGE.names if name not in _NUMBERS]
+
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NUMBER_AS_TEXT = rf'("(?:{"|".join(_TEXTS)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """All records that the topic holds now, as one bounded batch."""
@@ -51,15 +58,9 @@ def decode(records: DataFrame) -> DataFrame:
     Anything but one UTF-8 JSON object gives null fields. A coordinate that is not a JSON number
     is null by itself, and so is ``event_ts`` if ``timestamp`` is not an ISO-8601 time.
     """
-    numeric = [field.name for field in schemas.MESSAGE if field.dataType == schemas.DOUBLE]
-    # Variants keep the JSON type, which tells the number NaN from the text "NaN".
-    declared = ", ".join(
-        f"`{name}`: {'variant' if name in numeric else 'string'}" for name in schemas.MESSAGE.names
-    )
-    message = parse_document(utf8_text("value"), f"struct<{declared}>")
     # As a generator the message is parsed once, however many filters look at its fields.
-    fields = records.select("*", F.inline_outer(F.array(message)))
-    typed = {name: json_number(F.col(name)) for name in numeric}
+    fields = records.select("*", F.inline_outer(F.array(_message(utf8_text("value")))))
+    typed = {name: json_number(F.col(name)) for name in _NUMBERS}
     return (
         fields.withColumns(typed | {"event_ts": parse_iso_timestamp("timestamp")})
         .withColumns(event_hour_columns())
@@ -67,6 +68,27 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
+def _message(text: Column) -> Column:
+    """The declared fields. Coordinates are variants, which tell the number NaN from the text."""
+
+    def parse(message: Column, texts: list[str], numbers: list[str]) -> Column:
+        fields = [f"`{name}`: string" for name in texts] + [f"{name}: variant" for name in numbers]
+        return parse_document(message, f"struct<{', '.join(fields)}>")
+
+    def fields(message: Column) -> Column:
+        # No variant can hold an object with a repeated key, and that must not void the others.
+        def one_by_one(texts: Column) -> Column:
+            numbers = (parse(message, [], [name])[name].alias(name) for name in _NUMBERS)
+            all_fields = F.struct(*(texts[name].alias(name) for name in _TEXTS), *numbers)
+            return F.when(texts.isNotNull(), all_fields)
+
+        at_once = parse(message, _TEXTS, _NUMBERS)
+        return F.coalesce(at_once, let(parse(message, _TEXTS, []), one_by_one))
+
+    # Spark would write a bare 4.10 in a text field as 4.1, so it is put in quotes first.
+    return let(F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"'), fields)
+
+
 def as_bronze(events: DataFrame) -> DataFrame:
     """Bronze rows from events that were decoded elsewhere, whose place in the topic is unknown."""
     unknown = dict.fromkeys(schemas.TOPIC_POSITION.names, F.lit(None).cast("long"))
