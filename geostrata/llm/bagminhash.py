@@ -48,7 +48,8 @@ def signature(bag: np.ndarray, registers: int) -> np.ndarray:
     clocks, drawn = np.zeros(len(seeds)), 0
     while len(seeds):
         count = math.ceil(_POINTS_PER_REGISTER * registers / len(seeds))
-        points = scramble(seeds + GOLDEN * np.arange(drawn, drawn + count, dtype=np.uint64)[:, None])
+        numbers = np.arange(drawn, drawn + count, dtype=np.uint64)
+        points = scramble(seeds + GOLDEN * numbers[:, None])
         waits = np.log(((points >> np.uint64(11)).view(np.int64) + 0.5) * 2.0**-53) / -widths
         waits[0] += clocks
         times = waits.cumsum(axis=0)
@@ -87,7 +88,7 @@ def overlaps(bags: list[np.ndarray]) -> np.ndarray:
 
 
 def _top_nodes(elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per top node that a weight reaches: its seed, its levels, and how many of them are covered."""
+    """Per top node that a weight reaches: its seed, its levels, and how many are covered."""
     nodes = np.frexp(weights - 1)[1] + 1
     height = np.arange(nodes.sum()) - np.repeat(offsets_of(nodes)[:-1], nodes)
     below = (1 << height) >> 1

@@ -22,7 +22,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     while True:
         stars = materialize_as_table(stars.distinct())
         both_ways = stars.union(stars.select("root", "node"))
-        around = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
+        around = both_ways.groupBy("node").agg(F.expr("min(root) least"), F.expr("count(*) n"))
         # Only a node with a lesser neighbour and any other has links to hand on.
         hubs = Lookup.build(around.where("least < node AND n > 1").select("node", "least"), "node")
         if not hubs.size_bytes:

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geostrata.llm.expressions import let, word_count
+from geostrata.functions.binding import let
+from geostrata.llm.expressions import word_count
 from geostrata.llm.offsets import add_offsets, bucket_starts, hash_bucket
 from geostrata.operators.joins import Lookup
 

@@ -89,15 +89,16 @@ class NearDedup:
 
     def _shared_classes(self, docs: DataFrame, signed: DataFrame) -> Lookup:
         """By ``digest``, the texts in classes of several rows, and which of them ``leads``."""
+        load = F.greatest(F.max("bytes") / self.block_bytes, F.lit(1 / self.block_texts))
         distinct = signed.groupBy("digest").agg(
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
-            F.greatest(F.max("bytes") / self.block_bytes, F.lit(1 / self.block_texts)).alias("load"),
+            load.alias("load"),
             F.first("buckets").alias("buckets"),
         )
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "load")
-        pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+        pivots = entries.groupBy("bucket").agg(F.expr("min(node) pivot"), F.expr("count(*) n"))
         members = materialize(_attach(entries, pivots.where("n > 1").drop("n"), "bucket"))
 
         wanted = nodes.select("digest", "node").join(members.select("node").distinct(), "node")

@@ -14,7 +14,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geostrata.llm.expressions import let, scan, whole_text, words_of
+from geostrata.functions.binding import let
+from geostrata.llm.expressions import scan, whole_text, words_of
 from geostrata.operators.joins import Lookup
 from geostrata.session import materialize
 

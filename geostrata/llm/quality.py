@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geostrata.llm.expressions import WORD, let, whole_text, words_of
+from geostrata.functions.binding import let
+from geostrata.llm.expressions import WORD, whole_text, words_of
 from geostrata.operators.joins import Lookup
 from geostrata.session import materialize
 

@@ -14,8 +14,9 @@ length are taken whole, other columns play no part, and an empty table gives an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geostrata.functions.documents import parse_document
-from geostrata.llm.expressions import let, whole_text
+from geostrata.functions.binding import let
+from geostrata.functions.documents import parse_value
+from geostrata.llm.expressions import whole_text
 from geostrata.llm.json_schema import violations
 from geostrata.operators.joins import Lookup
 from geostrata.session import materialize, materialize_as_table, materialize_with
@@ -66,9 +67,9 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     # Each id has one row on the build side, so the join multiplies nothing.
     linked = traffic.join(_calls(traffic).hint("shuffle_hash"), _CALL_KEY, "left")
-    schemas = tools.groupBy("tool").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    schemas = tools.groupBy("tool").agg(F.expr("coalesce(min(parameters), '{}') AS schema"))
     checked = Lookup.build(schemas, "tool").join(linked, spread_by=(*_CALL_KEY, "turn"))
-    parsed = checked.withColumn("value", parse_document(F.col("text"), "variant"))
+    parsed = checked.withColumn("value", parse_value(F.col("text")))
 
     is_call, value, text = F.col("role") == CALL, F.col("value"), F.col("text")
     called_at = F.coalesce("called_at", "turn")
@@ -168,7 +169,7 @@ def _topological_order(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         if not counts["moves"]:
             return postponed, too_early.select(_CALL_KEY).distinct()
         moves = postponed.union(too_early.where("NOT closes_cycle").drop("closes_cycle"))
-        postponed = materialize_as_table(moves.groupBy(_CALL_KEY).agg(F.max("ready").alias("ready")))
+        postponed = materialize_as_table(moves.groupBy(_CALL_KEY).agg(F.expr("max(ready) ready")))
 
 
 def _place(turn: Column, step: Column, called_at: Column, call_id: Column) -> Column:
@@ -206,4 +207,4 @@ def _problems(is_call: Column) -> Column:
         broken = F.when(F.col("value").isNotNull(), violations(F.col("value"), schema))
         return F.concat(named, F.coalesce(broken, F.array()))
 
-    return let(F.when(is_call, parse_document(F.col("schema"), "variant")), listed)
+    return let(F.when(is_call, parse_value(F.col("schema"))), listed)
