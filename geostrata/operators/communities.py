@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geostrata.operators.joins import Lookup
-from geostrata.session import iterating, materialize_as_table, materialize_with, observed
+from geostrata.session import (
+    in_session,
+    loop_session,
+    materialize_as_table,
+    materialize_with,
+    observed,
+)
 
 
 def louvain(
@@ -33,19 +39,19 @@ def louvain(
         edges=F.count("*"),
         weight=F.sum("weight"),
     )
-    graph = materialize_as_table(graph)
-    members, size = _nodes(graph, start), observation.get
+    graph, size = materialize_as_table(graph), observation.get
     if not size["edges"]:
-        return members
-
-    with iterating(edges.sparkSession, size["edges"]):
-        members, modularity = _settle(graph, members, size["weight"], tolerance)
-        grouping, gained = members, math.inf
-        while gained > tolerance:
-            graph = materialize_as_table(_summed(_relabel(graph, grouping, "src", "dst")))
-            grouping, merged = _settle(graph, _nodes(graph, F.col), size["weight"], tolerance)
-            members = _relabel(members, grouping, "community")
-            modularity, gained = merged, merged - modularity
+        return _nodes(graph, start)
+
+    graph = in_session(loop_session(edges.sparkSession, size["edges"]), graph)
+    members, modularity = _settle(graph, _nodes(graph, start), size["weight"], tolerance)
+    grouping, gained = members, math.inf
+    while gained > tolerance:
+        graph = materialize_as_table(_summed(_relabel(graph, grouping, "src", "dst")))
+        grouping, merged = _settle(graph, _nodes(graph, F.col), size["weight"], tolerance)
+        members = _relabel(members, grouping, "community")
+        modularity, gained = merged, merged - modularity
+    members = in_session(edges.sparkSession, members)
     return members.withColumn("community", F.min("node").over(Window.partitionBy("community")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.operators.joins import Lookup
-from geostrata.session import iterating, materialize, materialize_with
+from geostrata.session import in_session, loop_session, materialize, materialize_with
 
 # Steps that run as one job between two checkpoints.
 STEPS_PER_PASS = 8
@@ -20,6 +20,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     their summed error is about ``tolerance`` at most.
     """
     edges, counted = materialize_with(edges, edges=F.count("*"))
+    caller = edges.sparkSession
+    edges = in_session(loop_session(caller, counted["edges"]), edges)
     ends = "stack(2, src, weight, 0L, dst, 0L, weight) AS (node, weight_out, weight_in)"
     nodes = materialize(
         edges.selectExpr(ends)
@@ -32,11 +34,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # rank = 1 + damped inflow. Each pass adds to the ranks at most ``decay`` of what the last did.
     decay = damping**STEPS_PER_PASS
     ranks, total, missing = nodes.selectExpr("node", "1D AS rank"), 0.0, math.inf
-    with iterating(edges.sparkSession, counted["edges"]):
-        while missing > tolerance * total:
-            ranks, sums = materialize_with(_pass(ranks, links), total=F.expr("nvl(sum(rank), 0)"))
-            total, missing = sums["total"], (sums["total"] - total) * decay / (1 - decay)
-    return nodes.join(ranks.select("node", (F.col("rank") / total).alias("score")), "node")
+    while missing > tolerance * total:
+        ranks, sums = materialize_with(_pass(ranks, links), total=F.expr("nvl(sum(rank), 0)"))
+        total, missing = sums["total"], (sums["total"] - total) * decay / (1 - decay)
+    scores = ranks.select("node", (F.col("rank") / total).alias("score"))
+    return in_session(caller, nodes.join(scores, "node"))
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> Lookup:

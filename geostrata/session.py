@@ -1,18 +1,26 @@
 """The Spark session, its shared working folder and reliable checkpoints."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _LOOP_ROWS_PER_TASK = 200_000
+_CONCURRENT_ACTIONS = 16
+
+# How many ``preferring`` blocks rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
 
 
 def build_session(name: str = "geostrata") -> SparkSession:
@@ -80,7 +88,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised only once all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
@@ -91,33 +99,48 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the caller's afterwards."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    changed = [key for key in values if before[key] != values[key]]
-    try:
-        for key in changed:
+def preferring(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Inside a ``with`` block, apply those SQL settings that the session has not set itself.
+
+    Blocks on several threads share a setting: the first one sets it and the last one unsets it.
+    """
+    with _holders_lock:
+        unset = [key for key in values if spark.conf.get(key, None) is None]
+        for key in unset:
             spark.conf.set(key, values[key])
+        held = [key for key in values if key in unset or _holders[spark, key]]
+        _holders.update((spark, key) for key in held)
+    try:
         yield
     finally:
-        for key in changed:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
-def preferring(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like :func:`settings`, but whatever the session has set itself stays."""
-    unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
-    return settings(spark, unset)
+def loop_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A copy of the session for a loop that shuffles a known number of ``rows`` again and again.
 
-
-def iterating(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Settings for a loop that shuffles a known number of ``rows`` again and again.
-
-    Adaptive execution would plan anew after every shuffle, only to find the same sizes.
+    It has no adaptive execution, which would plan anew after every shuffle to find the same sizes.
     """
     tasks = min(shuffle_partitions(spark), 2 + rows // _LOOP_ROWS_PER_TASK)
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    return settings(spark, fixed)
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | fixed).items() - session.conf.getAll.items():
+        # A builder may have left settings of the application here, which no session can change.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    return session
+
+
+def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a DataFrame of another session of the same application."""
+    name = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -6,12 +6,11 @@ import odd_tables
 import pytest
 from pyspark.sql import SparkSession
 from samples import BARRIOS, USERS, frame
-from support import data_dir
+from support import data_dir, settings
 
 from geostrata import schemas
 from geostrata.operators.joins import BROADCAST_LIMIT
 from geostrata.plans.silver import Enrichment
-from geostrata.session import settings
 from geostrata.sources.lake import Lake
 
 # Tests run thousands of tiny jobs, whose time goes into compiling code and starting processes.
@@ -65,6 +64,12 @@ def enrich(spark):
     return Enrichment.of(frame(spark, USERS, schemas.USER), frame(spark, BARRIOS, schemas.FEATURE))
 
 
+@pytest.fixture
+def silver_of(spark, enrich):
+    """Turns a list of landed rows into silver's rows, without validating them."""
+    return lambda rows: enrich(frame(spark, rows, schemas.EVENT))
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Runs a test as if every lookup were too large to broadcast."""

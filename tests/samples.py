@@ -69,6 +69,11 @@ USERS = [
 ]
 
 
+def at(clock: str, day: int = 1) -> datetime:
+    """A time in December 2025, whose first day is a Monday."""
+    return datetime.fromisoformat(f"2025-12-{day:02} {clock}")
+
+
 def event(event_id, user_id="premium", at="2025-12-01 12:00", where=IN_WEST, lag=1.0, **fields):
     """A landed row that happened ``at`` a time (by default a Monday) and came ``lag`` s later."""
     happened = datetime.fromisoformat(at) if isinstance(at, str) else at

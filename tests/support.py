@@ -3,12 +3,14 @@
 import io
 import math
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from geostrata.queries.inputs import TABLES
 from geostrata.queries.statements import with_shared_views
@@ -65,6 +67,28 @@ def data_files(folder: str) -> set[str]:
     return {str(path) for path in found if not str(path).startswith(("_", "."))}
 
 
+def rows_on_disk(folder: str) -> list[dict]:
+    """The rows of every Parquet file below a folder, hidden ones too, without partition columns."""
+    found = Path(folder).rglob("*.parquet")
+    return [row for path in found for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block and restore the former ones afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def fail_first(monkeypatch, owner: Any, name: str, times: int = 1, when=lambda *args: True) -> list:
     """Make the first ``times`` matching calls of a function raise; returns the failures so far."""
     original, failures = getattr(owner, name), []

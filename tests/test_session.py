@@ -1,15 +1,18 @@
 """Where intermediate results go, and that jobs leave the caller's session as they found it."""
 
 import time
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from geostrata.session import (
     CHECKPOINT_DIR,
     concurrently,
-    iterating,
+    in_session,
+    loop_session,
     materialize,
     preferring,
     shared_dir,
@@ -36,11 +39,29 @@ def test_the_callers_settings_win_over_preferences_and_come_back_after_a_failure
     before = spark.conf.getAll
     with preferring(spark, {tasks: "99", other: "5"}):
         assert (spark.conf.get(tasks), spark.conf.get(other)) == (before[tasks], "5")
-    with pytest.raises(OSError), iterating(spark, rows=10):
+    with pytest.raises(OSError), preferring(spark, {other: "5"}):
         raise OSError("stopped on purpose")
     assert spark.conf.getAll == before
 
 
+def test_a_preference_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with preferring(spark, {key: "5"}):
+            later.enter_context(preferring(spark, {key: "5"}))
+        assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_loop_gets_its_settings_in_a_session_of_its_own(spark):
+    adaptive, zone = "spark.sql.adaptive.enabled", "spark.sql.session.timeZone"
+    loop = loop_session(spark, rows=10)
+    assert (loop.conf.get(adaptive), loop.conf.get(zone)) == ("false", spark.conf.get(zone))
+    doubled = materialize(in_session(loop, spark.range(3)).selectExpr("2 * id AS id"))
+    assert doubled.sparkSession is loop and SparkSession.active().conf.get(adaptive) == "true"
+    assert sorted(row.id for row in in_session(spark, doubled).collect()) == [0, 2, 4]
+
+
 def test_a_failure_waits_for_the_other_actions_so_that_a_retry_meets_no_writer(spark):
     finished = []
 
