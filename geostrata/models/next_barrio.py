@@ -34,15 +34,21 @@ def predict_next_barrio(events: DataFrame, barrios: DataFrame, train_before: str
 
     crowd = past.groupBy("barrio", "next_barrio").count().groupBy("barrio")
     names = barrios.select("nombre").dropna().distinct().orderBy("nombre").limit(2)
-    guesses = (
-        Lookup.build(crowd.agg(F.expr(f"{_COMMONEST} AS crowd_choice")), "barrio")
-        .join(Lookup.build(_routines(past), "user_id").join(upcoming))
-        .withColumn("last_resort", names.agg(F.sort_array(F.collect_list("nombre"))).scalar())
+    routes = materialize(_routes(past))
+    habits = routes.groupBy("user_id", "barrio").agg(F.expr(f"{_COMMONEST} AS habit"))
+    guesses = upcoming.withColumn(
+        "last_resort", names.agg(F.sort_array(F.collect_list("nombre"))).scalar()
     )
+    for lookup in (
+        Lookup.build(habits, "user_id", "barrio"),
+        Lookup.build(_favourites(routes), "user_id"),
+        Lookup.build(crowd.agg(F.expr(f"{_COMMONEST} AS crowd_choice")), "barrio"),
+    ):
+        guesses = lookup.join(guesses)
     predicted = F.expr("""
         coalesce(
-            get(filter(routes, route -> route.barrio = barrio), 0).next_barrio,
-            get(array_remove(routes.next_barrio, barrio), 0),
+            habit,
+            get(array_remove(favourites, barrio), 0),
             crowd_choice,
             get(array_remove(last_resort, barrio), 0)) AS predicted_barrio
     """)
@@ -54,16 +60,18 @@ def predict_next_barrio(events: DataFrame, barrios: DataFrame, train_before: str
     )
 
 
-def _routines(past: DataFrame) -> DataFrame:
-    """Each user's ``routes`` between two neighbourhoods, the most travelled first.
-
-    A trip one way speaks for the way back too. The list cannot outgrow the pairs of the map.
-    """
+def _routes(past: DataFrame) -> DataFrame:
+    """How often each user went between two neighbourhoods; a trip speaks for the way back too."""
     both_ways = "stack(2, barrio, next_barrio, next_barrio, barrio) AS (barrio, next_barrio)"
+    return past.selectExpr("user_id", both_ways).groupBy("user_id", "barrio", "next_barrio").count()
+
+
+def _favourites(routes: DataFrame) -> DataFrame:
+    """The ends of each user's most travelled routes: two, as the user may be at one of them."""
+    ranked = "sort_array(collect_list(struct(-count, next_barrio))).next_barrio"
     return (
-        past.selectExpr("user_id", both_ways)
-        .groupBy("user_id", "barrio", "next_barrio")
-        .count()
+        routes.groupBy("user_id", "next_barrio")
+        .agg(F.max("count").alias("count"))
         .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(-count, next_barrio, barrio))) AS routes"))
+        .agg(F.expr(f"slice({ranked}, 1, 2) AS favourites"))
     )

@@ -1,10 +1,9 @@
 """Walking each user's events in time order without gathering any user in one task.
 
-A shared account can hold a large part of all events, even at one instant. So a few events per
-task are drawn as *cuts*, and each user's sequence is sliced after each of their cuts. Most users
-have none and stay whole; a large one falls into many slices of similar size. A cut is also lent
-to the slice that follows it, so one shuffle shows every event its predecessor. Which events are
-drawn has no effect on any result.
+A shared account can hold a large part of all events, even at one instant. So the events are
+range-partitioned by user and time into *slices* of similar size, and that layout is fixed once.
+Most users lie within one slice, and a large one spans many. The last event of each slice is lent
+to the next, so every event meets its predecessor. Where slices end has no effect on any result.
 """
 
 from collections.abc import Sequence
@@ -15,23 +14,19 @@ from pyspark.sql.window import WindowSpec
 
 from geostrata.functions.temporal import seconds_between
 from geostrata.operators.joins import Lookup
-from geostrata.session import materialize, materialize_with, observed, shuffle_partitions
-
-CUTS_PER_TASK = 8
+from geostrata.session import materialize, materialize_with
 
 _ORDER = ("event_ts", "event_id")
-_POSITION = f"struct({', '.join(_ORDER)})"
 
 
-def with_previous(
-    events: DataFrame, *columns: str, cuts_per_task: int = CUTS_PER_TASK
-) -> DataFrame:
+def with_previous(events: DataFrame, *columns: str, slices: int | None = None) -> DataFrame:
     """Each timed event beside the same user's one before it, by ``event_ts``, then ``event_id``.
 
     The result has ``user_id``, ``event_ts``, ``event_id``, ``columns``, a struct ``previous`` of
     the same fields and ``gap_seconds``. The last two are null for a user's first event.
+    Unless their number is given, there are as many ``slices`` as a shuffle has tasks.
     """
-    return _paired(events, columns, cuts_per_task).drop("slice_no", "is_sliced")
+    return _paired(events, columns, slices).drop("slice_no", "is_sliced", "is_lent")
 
 
 def moves(events: DataFrame, place: str, max_gap_seconds: float | None = None) -> DataFrame:
@@ -43,7 +38,7 @@ def moves(events: DataFrame, place: str, max_gap_seconds: float | None = None) -
 
 
 def stays(
-    events: DataFrame, place: str, max_gap_seconds: float, cuts_per_task: int = CUTS_PER_TASK
+    events: DataFrame, place: str, max_gap_seconds: float, slices: int | None = None
 ) -> DataFrame:
     """Cut each user's timed events into stays, which end when ``place`` changes or after a gap.
 
@@ -55,7 +50,7 @@ def stays(
     so_far = _slice().rowsBetween(Window.unboundedPreceding, 0)
     # Stays are first numbered within their slice; number 0 continues the slice before.
     parts = materialize(
-        _paired(events, (place,), cuts_per_task)
+        _paired(events, (place,), slices)
         .withColumn("stay_no", F.sum(opens).over(so_far))
         .groupBy("user_id", "is_sliced", "slice_no", "stay_no", place)
         .agg(
@@ -89,38 +84,35 @@ def _mend(parts: DataFrame, place: str) -> DataFrame:
 
 
 def _slice() -> WindowSpec:
-    return Window.partitionBy("user_id", "slice_no").orderBy(*_ORDER)
+    return Window.partitionBy("user_id", "slice_no").orderBy(*_ORDER, "is_lent")
 
 
-def _paired(events: DataFrame, columns: Sequence[str], cuts_per_task: int) -> DataFrame:
+def _paired(events: DataFrame, columns: Sequence[str], slices: int | None) -> DataFrame:
     timed = events.where("event_ts IS NOT NULL").select("user_id", *_ORDER, *columns)
+    ranges = timed.repartitionByRange(*[slices] if slices else [], "user_id", *_ORDER)
+    sliced, last = materialize_with(
+        ranges.withColumn("slice_no", F.spark_partition_id()), slice_no=F.max("slice_no")
+    )
+    whole_slice = _slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _sliced(timed, cuts_per_task)
+        sliced.withColumn("is_lent", F.lit(False))
+        .unionByName(lent_events(sliced).withColumn("is_lent", F.lit(True)))
+        .repartitionById((last["slice_no"] or 0) + 1, "slice_no")
         .withColumn("previous", F.lag(F.struct(*_ORDER, *columns)).over(_slice()))
-        .where("lent = 0")
-        .drop("lent")
+        .withColumn("is_sliced", F.max("is_lent").over(whole_slice))
+        .where("NOT is_lent")
         .withColumn("gap_seconds", seconds_between("previous.event_ts", "event_ts"))
     )
 
 
-def _sliced(events: DataFrame, cuts_per_task: int) -> DataFrame:
-    """Add each event's ``slice_no``, and a ``lent`` copy of each cut to the next slice."""
-    events, counted = materialize_with(events, rows=F.count("*"))
-    wanted = cuts_per_task * shuffle_partitions(events.sparkSession)
-    cuts, observation = observed(
-        events.sample(min(1.0, wanted / max(counted["rows"], 1)), seed=0)
-        .groupBy("user_id")
-        .agg(F.expr(f"sort_array(collect_list({_POSITION})) AS cuts")),
-        most=F.max(F.size("cuts")),
-    )
-    rows = Lookup.build(cuts, "user_id").join(events).withColumn("slice_no", F.lit(0))
-    # A binary search for the number of the user's cuts that precede the event.
-    for bit in reversed(range((observation.get["most"] or 0).bit_length())):
-        further = f"slice_no + {1 << bit}"
-        rows = rows.withColumn(
-            "slice_no", F.expr(f"if(get(cuts, {further} - 1) < {_POSITION}, {further}, slice_no)")
-        )
-    copies = f"if(get(cuts, slice_no) = {_POSITION}, array(0, 1), array(0))"
-    return rows.selectExpr("*", f"explode({copies}) AS lent").selectExpr(
-        *events.columns, "cuts IS NOT NULL AS is_sliced", "slice_no + lent AS slice_no", "lent"
+def lent_events(sliced: DataFrame) -> DataFrame:
+    """Two copies of each slice's last event: for the next slice, and to mark the cut in its own."""
+    fields = [name for name in sliced.columns if name != "slice_no"]
+    following = F.lead("slice_no").over(Window.orderBy("slice_no"))
+    return (
+        sliced.groupBy("slice_no")
+        .agg(F.max(F.struct(*fields)).alias("last"))
+        .withColumn("following", following)
+        .where("following IS NOT NULL")
+        .select("last.*", F.explode(F.array("slice_no", "following")).alias("slice_no"))
     )

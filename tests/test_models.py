@@ -153,6 +153,14 @@ def test_the_forecast_beats_last_week_without_seeing_the_week(events, exact):
     assert [row[4] for row in values(blind)] == pytest.approx(forecast)
 
 
+def test_the_forecast_learns_from_old_dates_but_not_from_stray_ones(silver_of):
+    autumn = [datetime(2025, 10, 1) + timedelta(days=days) for days in range(56)] * 5
+    times = autumn + [datetime(1970, 1, 1)] * 400
+    events = silver_of([event(str(no), at=time) for no, time in enumerate(times)])
+    forecast = demand.forecast_week(events, date(2025, 12, 29)).predictions
+    assert [value for (value,) in values(forecast, "forecast")] == pytest.approx([5] * 7)
+
+
 def test_recommendations_are_new_to_the_user_and_rival_popularity(events, exact):
     visited, discovered, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
     visits = exact("SELECT user_id, barrio, min(fecha) < '2025-12-22' FROM pings GROUP BY ALL")

@@ -3,13 +3,15 @@
 import random
 from datetime import datetime, timedelta
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from samples import frame, values
+from support import settings
 
+from geostrata.operators import sequences
 from geostrata.operators.sequences import stays, with_previous
-from geostrata.session import settings
 
 PINGS = "user_id string, event_ts timestamp_ntz, event_id string, place string"
 GAP = timedelta(minutes=30)
@@ -32,8 +34,8 @@ def with_untimed(spark, pings):
     return frame(spark, [*pings[::-1], ("shared", None, "untimed", "a")], PINGS)
 
 
-@pytest.mark.parametrize("cuts_per_task", [0, 4, 10**6])
-def test_each_event_is_paired_with_the_one_before(spark, pings, cuts_per_task):
+@pytest.mark.parametrize("slices", [None, 32, 400])
+def test_each_event_is_paired_with_the_one_before(spark, pings, slices):
     expected = []
     for _, own in groupby(pings, key=lambda ping: ping[0]):
         previous = None
@@ -41,12 +43,12 @@ def test_each_event_is_paired_with_the_one_before(spark, pings, cuts_per_task):
             gap = previous and (time - previous[1]).total_seconds()
             expected.append((event_id, previous and previous[0], gap))
             previous = event_id, time
-    paired = with_previous(with_untimed(spark, pings), "place", cuts_per_task=cuts_per_task)
+    paired = with_previous(with_untimed(spark, pings), "place", slices=slices)
     assert values(paired, "event_id", "previous.event_id", "gap_seconds") == sorted(expected)
 
 
-@pytest.mark.parametrize("cuts_per_task", [0, 4, 10**6])
-def test_stays_are_numbered_across_slices(spark, pings, cuts_per_task):
+@pytest.mark.parametrize("slices", [None, 32, 400])
+def test_stays_are_numbered_across_slices(spark, pings, slices):
     expected = []
     for user, own in groupby(pings, key=lambda ping: ping[0]):
         found = []
@@ -56,16 +58,20 @@ def test_stays_are_numbered_across_slices(spark, pings, cuts_per_task):
             found[-1][1].append(time)
         for number, (place, times) in enumerate(found, 1):
             expected.append((user, number, place, times[0], times[-1], len(times)))
-    cut = stays(with_untimed(spark, pings), "place", GAP.total_seconds(), cuts_per_task)
+    cut = stays(with_untimed(spark, pings), "place", GAP.total_seconds(), slices)
     assert values(cut) == expected
 
 
-def test_one_user_at_one_instant_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("tasks", [32, 320])
+def test_one_user_at_one_instant_costs_two_rows_a_task(spark, no_broadcast, monkeypatch, tasks):
     events = spark.range(40_000).selectExpr(
         "'shared' AS user_id", "timestamp_ntz '1970-01-01' AS event_ts", "string(id) AS event_id"
     )
-    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
-    with settings(spark, many_tasks):
-        tasks = with_previous(events).groupBy(F.spark_partition_id())
-        paired = [rows for _, rows in tasks.agg(F.count("previous")).collect()]
-    assert sum(paired) == 40_000 - 1 and max(paired) < 40_000 / 10
+    lend = Mock(wraps=sequences.lent_events)
+    monkeypatch.setattr(sequences, "lent_events", lend)
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with settings(spark, fixed):
+        by_task = with_previous(events).groupBy(F.spark_partition_id())
+        paired = [rows for _, rows in by_task.agg(F.count("previous")).collect()]
+    assert sum(paired) == 40_000 - 1 and max(paired) < 2 * 40_000 / tasks
+    assert lend(*lend.call_args.args).count() == 2 * (tasks - 1)
