@@ -31,6 +31,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path in an existing folder of the same store."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller has just written itself. Never pass it a table."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, empty if there is none."""
     file_system, location = _resolve(spark, path)

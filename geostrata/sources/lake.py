@@ -1,6 +1,6 @@
 """The layout of the lake: where each layer's tables live and how they are partitioned."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ GOLD_TABLES = {
     "metrics_by_age_weekday": (schemas.METRICS_BY_AGE_WEEKDAY,),
     "campaign_recommendations": (schemas.CAMPAIGN_RECOMMENDATIONS,),
 }
+ACTIVITY_TABLES = ("metrics_by_barrio", "metrics_by_segment_hour", "metrics_by_age_weekday")
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,8 @@ class Lake:
     @property
     def silver(self) -> Table:
         """Valid events, one per id, with calendar fields, user attributes and neighbourhood."""
-        return self.table("silver/events", schemas.SILVER, "fecha", "barrio")
+        events = self.table("silver/events", schemas.SILVER, "fecha", "barrio")
+        return replace(events, rebuildable=True)
 
     def quarantine(self, route: str) -> Table:
         """The bronze rows that validation sent to ``rejected_schema`` or ``rejected_geo``."""

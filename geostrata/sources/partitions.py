@@ -5,12 +5,13 @@ A set is table metadata, of the size of a folder listing; no data rows are colle
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from geostrata.sources import files
 
@@ -19,7 +20,8 @@ from geostrata.sources import files
 class Partitions:
     """Partitions by name: the URL-encoded JSON list of their values in ``columns``.
 
-    Such a name tells null from any text and needs no escaping in SQL.
+    Such a name tells null from any text and needs no escaping in SQL. A table without partition
+    columns is a single partition.
     """
 
     columns: tuple[str, ...]
@@ -42,47 +44,44 @@ class Partitions:
         """SQL that selects these partitions. It uses no other column, so scans skip the rest."""
         return f"{_name(self.columns)} IN ({self._literals()})" if self else "false"
 
-    def as_rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """One row of ``schema`` per partition, null outside the partition columns."""
-        parts = F.from_json(F.url_decode("name"), "array<string>")
-        values = {name: parts[position] for position, name in enumerate(self.columns)}
-        names = spark.sql(f"SELECT explode(array({self._literals()})) AS name")
-        return names.select(
-            [
-                values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in schema
-            ]
-        )
-
     def _literals(self) -> str:
         return ", ".join(f"'{name}'" for name in sorted(self.names))
 
 
 @dataclass(frozen=True)
 class PendingPartitions:
-    """A small file that lists partitions with unfinished work, for the job that finishes it."""
+    """A folder that lists partitions with unfinished work, for the job that finishes it.
+
+    Each addition has a small file to itself, so a stop while writing one loses no other. Work
+    starts after its file is whole, so a cut one means none, and its place is used again.
+    """
 
     spark: SparkSession
     path: str
     columns: tuple[str, ...]
 
     def read(self) -> Partitions:
-        """The listed partitions. Work starts after its list is whole, so a cut one means none."""
-        try:
-            names = json.loads(files.read_text(self.spark, self.path))
-        except json.JSONDecodeError:
-            names = ()
-        return Partitions(self.columns, frozenset(names))
+        """The listed partitions."""
+        return Partitions(self.columns, frozenset().union(*self._lists().values()))
 
     def add(self, partitions: Partitions) -> None:
         """List ``partitions`` too."""
-        listed = self.read().names
-        if not partitions.names <= listed:
-            files.write_text(self.spark, self.path, json.dumps(sorted(listed | partitions.names)))
+        lists = self._lists()
+        if new := partitions.names.difference(*lists.values()):
+            unused = next(name for name in map(str, count()) if name not in lists)
+            files.write_text(self.spark, f"{self.path}/{unused}", json.dumps(sorted(new)))
 
     def clear(self) -> None:
         """Record that no work is left."""
-        files.write_text(self.spark, self.path, "[]")
+        for name in self._lists():
+            files.write_text(self.spark, f"{self.path}/{name}", "")
+
+    def _lists(self) -> dict[str, list[str]]:
+        lists = {}
+        for name in files.names_in(self.spark, self.path):
+            with suppress(json.JSONDecodeError):
+                lists[name] = json.loads(files.read_text(self.spark, f"{self.path}/{name}"))
+        return lists
 
 
 def names_seen(values: Mapping[str, str]) -> Column:

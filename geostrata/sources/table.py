@@ -1,27 +1,28 @@
 """A stored table: a folder with a declared schema and partitioning, written by Spark's sinks."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from geostrata import schemas
 from geostrata.operators.dedup import surplus_copies
-from geostrata.session import materialize, observed, preferring, shuffle_partitions
+from geostrata.session import concurrently, materialize, observed, preferring, shuffle_partitions
 from geostrata.sources import files, write_options
 from geostrata.sources.layout import Layout, balanced
-from geostrata.sources.partitions import Partitions, PendingPartitions, names_seen
+from geostrata.sources.partitions import Partitions, names_seen
 
-# A dynamic overwrite only replaces partitions that receive a row. One that has lost its last row
-# receives a placeholder with this column set and nulls elsewhere, which ``read`` leaves out.
-VACANT = "_vacant"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark reads these texts back from a folder name as null, so they are stored behind a "~".
-_NULL_LOOKALIKES = "('', '__HIVE_DEFAULT_PARTITION__')"
+_NULL_LOOKALIKES = f"('', '{_NULL_FOLDER}')"
 _TO_FOLDER, _FROM_FOLDER = "concat('~', {})", "substring({}, 2)"
 
 # Left alone, Spark starts a task for every single folder that it lists.
@@ -33,7 +34,13 @@ Figures = dict[str, Any]
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with one writer at a time.
+    """A plain Parquet table with one writer at a time.
+
+    Stored rows give way only to rows that have been written completely, so a write that fails
+    leaves the table as it was. The new rows are staged beside the table, and if the job stops while
+    it switches to them, the next job completes the switch. A partitioned table that is
+    ``rebuildable`` skips that copy when it is replaced whole: Spark alone stages the write, and a
+    switch cut short is mended by replacing it again.
 
     Writes return the number of ``rows`` written and any ``aggregates`` over them, which cost no
     further pass.
@@ -46,6 +53,7 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     layout: Layout = balanced
+    rebuildable: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -53,56 +61,54 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, in declared column order."""
-        return self._select(self._load(), _FROM_FOLDER)
+        return self._select(self._load(self.schema), _FROM_FOLDER)
+
+    def read_as_stored(self) -> DataFrame:
+        """The rows with the columns that their files really have, whatever is declared."""
+        return self._load(None)
 
     def read_settled(self) -> DataFrame:
-        """The rows for a job to build on. A rewrite that was cut short is completed first."""
-        self._finish_rewrite()
+        """The rows for a job to build on. A switch that was cut short is completed first."""
+        self._finish_switch()
         return self.read()
 
     def read_for_update(self) -> DataFrame:
         """Like :meth:`read_settled`, but a table that does not exist yet has no rows."""
-        return self.read_settled() if self.exists() else schemas.no_rows(self.spark, self.schema)
+        self._finish_switch()
+        return self.read() if self.exists() else schemas.no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, **aggregates: Column) -> Figures:
         """Add ``rows`` to those stored."""
-        self._finish_rewrite()
-        return self._save(self._arranged(rows), "append", write_options.own_attempt(), **aggregates)
+        self._finish_switch()
+        return self._save(rows, "append", write_options.own_attempt(), **aggregates)
 
     def append_missing(self, rows: DataFrame) -> Figures:
         """Add the copies of ``rows`` that are not stored yet, so that repeating it adds nothing."""
+        stored = self.read_for_update()
         if not self.exists():
             return self.append(rows)
-        stored = self.read_settled()
         if self.partition_by:
             stored = stored.where(Partitions.of(rows, self.partition_by).condition())
         return self.append(surplus_copies(rows.select(*self.schema.names), stored))
 
     def replace(self, rows: DataFrame, **aggregates: Column) -> Figures:
-        """Replace the whole table, schema included."""
-        self._finish_rewrite()
-        options = write_options.WHOLE_TABLE
-        return self._save(self._arranged(rows), "overwrite", options, **aggregates)
+        """Replace the whole table. Its schema may change, but for the partition columns."""
+        self._finish_switch()
+        needs_copy = self.exists() and not (self.rebuildable and self.partition_by)
+        return (self._switch if needs_copy else self._overwrite)(rows, None, **aggregates)
 
     def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
-        """Replace ``partitions`` by ``rows`` from other tables and leave all other files alone."""
-        options = write_options.WRITTEN_PARTITIONS
-        names = names_seen({name: self._value(name, _FROM_FOLDER) for name in self.partition_by})
-        written = self._save(self._arranged(rows), "overwrite", options, names=names)["names"]
-        if emptied := partitions.without(written):
-            placeholders = self._arranged(emptied.as_rows(self.spark, self.schema))
-            self._save(placeholders.withColumn(VACANT, F.lit(True)), "overwrite", options)
+        """Replace ``partitions`` by ``rows`` from other tables; repeat it if it is cut short."""
+        self._finish_switch()
+        self._overwrite(rows, partitions)
 
     def rewrite(self, partitions: Partitions, change: Change) -> None:
-        """Replace ``partitions`` by ``change`` of their own rows and leave all other files alone.
-
-        Several folders cannot be swapped at once, so the new rows are first stored on the side.
-        If the job stops between two swaps, the next one completes them from that copy.
-        """
+        """Replace ``partitions`` by ``change`` of their own rows; all other files stay."""
+        stored = self.read_for_update()
         if not self.exists():
-            self.replace(change(self.read_for_update()))
+            self.replace(change(stored))
         elif partitions:
-            self._swap(partitions, change(self.read_settled().where(partitions.condition())))
+            self._switch(change(stored.where(partitions.condition())), partitions)
 
     def upsert(self, rows: DataFrame, choose: Change) -> None:
         """Merge ``rows`` into their partitions; ``choose`` keeps one of the rows of each key.
@@ -123,37 +129,77 @@ class Table:
         writer = self._arranged(rows).writeStream.format(self.format).option("path", self.path)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _load(self) -> DataFrame:
-        reader = self.spark.read.schema(schemas.schema(self.schema, **{VACANT: BooleanType()}))
+    def _load(self, schema: StructType | None) -> DataFrame:
         with preferring(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
-            return reader.parquet(self.path).where(f"{VACANT} IS NULL")
-
-    @property
-    def _staged(self) -> "Table":
-        """The new rows of the latest rewrite. Scans skip names that start with "_"."""
-        return Table(self.spark, f"{self.path}/_rewrite/rows", self.schema)
+            return self.spark.read.load(self.path, self.format, schema, mergeSchema=True)
 
     @property
-    def _unswapped(self) -> PendingPartitions:
-        return PendingPartitions(self.spark, f"{self.path}/_rewrite/pending", self.partition_by)
+    def _staging(self) -> str:
+        """A folder beside the table. Scans skip names that start with a dot."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}.{name}.staged"
 
-    def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
-        self._staged.replace(rows)
-        self._unswapped.add(partitions)
-        self._finish_rewrite()
+    def _switch(
+        self, rows: DataFrame, partitions: Partitions | None, **aggregates: Column
+    ) -> Figures:
+        """Like :meth:`_overwrite`, but from a staged copy, which goes once it has served."""
+        staged = Table(self.spark, f"{self._staging}/rows", self.schema)
+        figures = staged._overwrite(rows, None, **aggregates)
+        names = None if partitions is None else sorted(partitions.names)
+        files.write_text(self.spark, f"{self._staging}/replaces", json.dumps(names))
+        self._finish_switch()
+        files.remove_own(self.spark, staged.path)
+        return figures
+
+    def _finish_switch(self) -> None:
+        try:
+            names = json.loads(files.read_text(self.spark, f"{self._staging}/replaces"))
+        except json.JSONDecodeError:
+            # A switch starts only after this note is whole.
+            return
+        partitions = None if names is None else Partitions(self.partition_by, frozenset(names))
+        self._overwrite(Table(self.spark, f"{self._staging}/rows", self.schema).read(), partitions)
+        files.write_text(self.spark, f"{self._staging}/replaces", "")
+
+    def _overwrite(
+        self, rows: DataFrame, partitions: Partitions | None, **aggregates: Column
+    ) -> Figures:
+        """Make ``rows`` the content of ``partitions``, or with ``None`` of the whole table."""
+        if not (self.partition_by and self.exists()):
+            figures = self._save(rows, "overwrite", write_options.WHOLE_TABLE, **aggregates)
+            if self.partition_by and not figures["rows"]:
+                nulls = (f"{name}={_NULL_FOLDER}" for name in self.partition_by)
+                self._write_empty("/".join([self.path, *nulls]))
+            return figures
 
-    def _finish_rewrite(self) -> None:
-        if self.partition_by and (partitions := self._unswapped.read()):
-            self.replace_partitions(partitions, self._staged.read())
-            self._unswapped.clear()
+        names = names_seen({name: self._value(name, _FROM_FOLDER) for name in self.partition_by})
+        options = write_options.WRITTEN_PARTITIONS
+        figures = self._save(rows, "overwrite", options, names=names, **aggregates)
+        written = Partitions(self.partition_by, frozenset(figures.pop("names")))
+        if partitions is None:
+            self._empty_partitions(f"NOT ({written.condition()})")
+        elif unwritten := partitions.without(written.names):
+            self._empty_partitions(unwritten.condition())
+        return figures
+
+    def _empty_partitions(self, condition: str) -> None:
+        """A dynamic overwrite skips partitions that get no row, so each is written by itself."""
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        folders = self.read().where(condition).select(folder).distinct().collect()
+        concurrently(self.spark, *(partial(self._write_empty, unquote(url)) for (url,) in folders))
+
+    def _write_empty(self, folder: str) -> None:
+        """A partition without rows has one file with the schema alone."""
+        nothing = schemas.no_rows(self.spark, self.schema).drop(*self.partition_by)
+        nothing.write.parquet(folder, mode="overwrite")
 
     def _save(
         self, rows: DataFrame, mode: str, options: dict[str, str], **aggregates: Column
     ) -> Figures:
-        counted, observation = observed(rows, rows=F.count("*"), **aggregates)
+        counted, observation = observed(self._arranged(rows), rows=F.count("*"), **aggregates)
         writer = counted.write.format(self.format).mode(mode).partitionBy(*self.partition_by)
         with preferring(rows.sparkSession, write_options.ALL_TASKS if self.partition_by else {}):
-            writer.options(**write_options.NO_CHECKSUM_FILES, **options).save(self.path)
+            writer.options(**options).save(self.path)
         return observation.get
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -175,18 +221,22 @@ class Table:
 
 
 class DeltaTable(Table):
-    """A Delta table, for sessions that have the connector. Its log makes a rewrite atomic."""
+    """A Delta table, for sessions that have the connector. Its log makes every write atomic."""
 
     format = "delta"
 
-    def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
-        self._save(self._arranged(rows), "overwrite", {"replaceWhere": partitions.condition()})
+    def _load(self, schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(self.path, self.format)
 
-    def _swap(self, partitions: Partitions, rows: DataFrame) -> None:
-        self.replace_partitions(partitions, rows)
+    def _overwrite(
+        self, rows: DataFrame, partitions: Partitions | None, **aggregates: Column
+    ) -> Figures:
+        options = write_options.WHOLE_TABLE
+        if partitions is not None and self.partition_by:
+            options = {"replaceWhere": partitions.condition()}
+        return self._save(rows, "overwrite", options, **aggregates)
 
-    def _load(self) -> DataFrame:
-        return self.spark.read.format(self.format).load(self.path)
+    _switch = _overwrite
 
 
 @dataclass(frozen=True)

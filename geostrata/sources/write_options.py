@@ -9,13 +9,6 @@ WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 # A partitioned write costs by the file as much as by the byte, so even few bytes use all tasks.
 ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
-# On mounted folders Hadoop would put a checksum file beside each data file, doubling their number.
-# Parquet pages carry checksums of their own. Other stores are not affected.
-NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def own_attempt() -> dict[str, str]:
     """A work folder for one append, which would otherwise commit a killed one's files as well."""
