@@ -18,9 +18,6 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A hot key is cut into parts of a quarter of a task's share, so that they even out over the tasks.
 _PARTS_PER_TASK = 4
 
-# The memory that one 64-bit word of a Bloom filter takes as a broadcast row.
-_BYTES_PER_WORD = 32
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -116,20 +113,6 @@ class Lookup:
         )
 
 
-def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose ``key`` is among ``members``, and a few others, without moving any.
-
-    This spares an exact join most of a large table. The keys go into a Bloom filter of a size
-    within the broadcast limit; the more there are, the more other rows get through.
-    """
-    words = max(1, _broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD)
-    word = f"pmod(xxhash64({key}), {words})"
-    bits = " | ".join(f"shiftleft(1L, hash({key}, {probe}) & 63)" for probe in range(3))
-    seen = members.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    all_set = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(seen), all_set, "left_semi")
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geostrata import schemas
 from geostrata.operators.dedup import clean_events, precedence
-from geostrata.operators.joins import Lookup, likely_members
+from geostrata.operators.joins import Lookup
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import CITY_VALIDATION, Validation
 from geostrata.plans.silver import Enrichment, quarantine
@@ -36,7 +36,7 @@ def changed_dates(table: Table) -> PendingPartitions:
     An update lists its dates before it writes. If it is repeated after a stop it may find nothing
     left to change, and those dates would otherwise stay stale in gold.
     """
-    return PendingPartitions(table.spark, f"{table.path}_changed_dates.json", ("fecha",))
+    return PendingPartitions(table.spark, f"{table.path}_changed_dates", ("fecha",))
 
 
 def merge_events(table: Table, arrivals: DataFrame, enrich: Change) -> DataFrame:
@@ -60,17 +60,24 @@ def merge_events(table: Table, arrivals: DataFrame, enrich: Change) -> DataFrame
     return changes.rows
 
 
-def _winners(table: Table, arrivals: DataFrame) -> DataFrame:
-    """A copy may carry any date and position, so rivals are looked for in all partitions.
+def rival_places(table: Table, ids: Lookup) -> DataFrame:
+    """The partition columns of the stored events with one of ``ids``.
 
-    The stored table is filtered where it lies, and only the likely rivals are shuffled.
+    A copy may carry any date and position, so all partitions are searched, but for the id alone.
     """
-    stored = table.read_for_update().select(
-        "event_id", precedence().alias("rival"), F.struct(*_PLACE).alias("old")
-    )
+    stored = table.read_for_update().select("event_id", *table.partition_by)
+    return ids.join(stored, "left_semi", spread_by=()).drop("event_id")
+
+
+def _winners(table: Table, arrivals: DataFrame) -> DataFrame:
+    """The columns that decide between two copies are read only where a rival is stored."""
+    rivals = table.read_for_update()
     if table.exists():
-        arrivals = materialize(arrivals)
-        stored = likely_members(stored, arrivals, "event_id")
+        incoming = Lookup.build(arrivals, "event_id")
+        arrivals, ids = incoming.rows, incoming.select()
+        holding = Partitions.of(rival_places(table, ids), table.partition_by)
+        rivals = ids.join(rivals.where(holding.condition()), "left_semi", spread_by=())
+    stored = rivals.select("event_id", precedence().alias("rival"), F.struct(*_PLACE).alias("old"))
     contested = arrivals.join(stored.hint("merge"), "event_id", "left")
     return contested.where(F.isnull("rival") | (precedence() < F.col("rival"))).drop("rival")
 
