@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.functions.temporal import date_of, seconds_between, week_of
+from geostrata.operators.frequent import frequency_floors
 from geostrata.plans.campaigns import PREMIUM_AT_NIGHT, YOUNG_AT_WEEKENDS
 from geostrata.plans.metrics import located, timed
+from geostrata.session import materialize, observed
 
 # Sketches have 2^14 slots, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -93,18 +95,17 @@ def heavy_keys(
 ) -> DataFrame:
     """The values of ``fields`` that fill more than ``share`` of all rows.
 
-    A first pass keeps a bounded list of candidates that is sure to include them. A second pass
-    counts only those candidates, so the reported frequencies are exact.
+    A first pass finds candidates that are sure to include them. Each fills more than half that
+    share, which bounds their number. A second pass counts only these, and so is exact.
     """
-    lists = bronze.stat.freqItems(list(fields), 0.8 * share).toDF(*fields)
-    candidates = lists.unpivot([], list(fields), "field_name", "values").select(
-        "field_name", F.explode("values").alias("field_value")
-    )
+    keys, observation = observed(bronze.select(*fields), rows=F.count("*"))
+    floors, total = materialize(frequency_floors(keys, share / 2)), observation.get["rows"]
+    candidates = floors.where(F.col("at_least") > share / 2 * total)
     return (
         bronze.unpivot([], list(fields), "field_name", "field_value")
         .join(F.broadcast(candidates), ["field_name", "field_value"], "left_semi")
         .groupBy("field_name", "field_value")
         .agg(F.count("*").alias("rows_estimate"))
-        .withColumn("bronze_rows", bronze.agg(F.count("*")).scalar())
-        .where(F.col("rows_estimate") > share * F.col("bronze_rows"))
+        .where(F.col("rows_estimate") > share * total)
+        .withColumn("bronze_rows", F.lit(total).cast("long"))
     )
