@@ -13,6 +13,7 @@ from geostrata.operators.locate import AreaIndex
 from geostrata.plans.silver import Enrichment
 from geostrata.session import concurrently
 from geostrata.sources.lake import Lake
+from geostrata.sources.table import Table
 from geostrata.sources.topic import as_bronze
 
 TABLES = {
@@ -24,6 +25,8 @@ TABLES = {
     "geojson_files": schemas.GEOJSON_FILE,
     "geofences": schemas.GEOFENCE,
     "campaign_rules": schemas.CAMPAIGN_RULE,
+    "campaign_deliveries": schemas.CAMPAIGN_DELIVERY,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 
@@ -34,9 +37,13 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def stored(self, name: str) -> Table:
+        """Where one input table lies, and its declared schema."""
+        return Table(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
+
     def table(self, name: str) -> DataFrame:
-        """One input table with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        """The rows of one input table."""
+        return self.spark.read.schema(TABLES[name]).parquet(self.stored(name).path)
 
     @cached_property
     def areas(self) -> AreaIndex:

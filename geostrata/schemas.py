@@ -81,6 +81,8 @@ CAMPAIGN_RULE = schema(
     campana=TEXT,
     justificacion=TEXT,
 )
+CAMPAIGN_DELIVERY = schema(delivery_id=LONG, user_id=TEXT, rule_id=LONG, sent_at=TIME)
+ERASURE_REQUEST = schema(request_id=LONG, user_id=TEXT, requested_at=TIME)
 
 CALENDAR = schema(fecha=DATE, hora_del_dia=INT, dia_semana=TEXT)
 SILVER = schema(EVENT, EVENT_HOUR, CALENDAR, USER_ATTRIBUTES, barrio=TEXT, comuna=TEXT)

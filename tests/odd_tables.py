@@ -104,6 +104,8 @@ def _tables() -> dict[str, list]:
         ],
         "geofences": _fences(generator),
         "campaign_rules": RULES,
+        "campaign_deliveries": _deliveries(generator),
+        "erasure_requests": list(enumerate(["both", "both", "", None, "U3", " u1", "never seen"])),
     }
 
 
@@ -174,6 +176,13 @@ def _export_lines(generator: random.Random) -> list[tuple]:
     return rows
 
 
+def _deliveries(generator: random.Random) -> list[tuple]:
+    recipients = [row[0] for row in REGISTER] + ["both"] * 9 + ["Both", None]
+    times = [datetime(2025, 12, 20), datetime(2025, 12, 24, 23, 59, 59), *ODD_TIMES, None]
+    columns = (recipients, [1, 1, 1, 2, 3, 99, None], times[:2] * 4 + times)
+    return [(number, *map(generator.choice, columns)) for number in range(50)]
+
+
 def _fences(generator: random.Random) -> list[tuple]:
     def outline() -> list:
         south, west = _lattice_point(generator)

@@ -1,6 +1,6 @@
 """The streaming jobs across restarts, late rows and stops in the middle of a batch."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from samples import (
     WEST,
     arrow_table,
     as_records,
+    at,
     event,
     frame,
     values,
@@ -23,10 +24,12 @@ from geostrata import schemas
 from geostrata.operators.validation import REJECTED_GEO, ROUTES
 from geostrata.plans.hourly import run_hourly
 from geostrata.queries import streams
+from geostrata.sources import files
 from geostrata.sources.lake import GOLD_TABLES
 from geostrata.sources.table import Table
 from geostrata.streaming import cleaning, ingest, lateness, layers, tracking, windows
-from geostrata.streaming.runner import run_available
+from geostrata.streaming.replay import replay, replay_in_order
+from geostrata.streaming.runner import for_each_batch, run_available
 
 
 @pytest.fixture
@@ -45,8 +48,35 @@ def feed(spark, lake, tmp_path):
     return run
 
 
-def at(clock: str, day: int = 1) -> datetime:
-    return datetime.fromisoformat(f"2025-12-{day:02} {clock}")
+@pytest.mark.parametrize("run", [replay, replay_in_order])
+def test_a_replay_is_cut_by_bytes_and_delivers_each_row_once(spark, lake, run):
+    table = lake.table("history", schemas.schema(n=schemas.LONG, kafka_timestamp=schemas.TIME))
+    arrival = "timestamp_ntz '2025-12-01' + make_dt_interval(0, 0, 0, n) AS kafka_timestamp"
+    table.append(spark.range(0, 1200, 1, 12).selectExpr("id * 7 % 1200 AS n", arrival))
+    batches, sources = [], set()
+
+    def note(batch, _batch_id):
+        rows = batch.selectExpr("n", "input_file_name()").collect()
+        batches.append(sorted(n for n, _ in rows))
+        sources.update(file for _, file in rows)
+
+    one_twelfth = files.size_bytes(spark, table.path) // 12 + 1
+    run(table, lambda rows: for_each_batch(rows, note, lake.checkpoint("note")), one_twelfth)
+    delivered = [n for batch in batches for n in batch]
+    assert len(batches) == 12 and max(map(len, batches)) <= 110
+    if run is replay:
+        assert sorted(delivered) == list(range(1200)) and all(table.path in f for f in sources)
+    else:
+        assert delivered == list(range(1200))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_gold_refresh, streams.stream_last_position, streams.stream_user_sessions],
+)
+def test_few_and_many_batches_give_the_same_result(spark, odd_dir, query):
+    one_eighth = files.size_bytes(spark, f"{odd_dir}/bronze_events.parquet") // 8
+    assert values(query(spark, odd_dir, one_eighth)) == values(query(spark, odd_dir))
 
 
 def test_each_record_lands_once(feed, lake):
@@ -116,6 +146,7 @@ def test_a_late_winner_empties_its_old_date_even_across_a_stop(feed, lake, enric
         (date(2025, 12, 1), EAST, None, 1, 1),
         (date(2025, 12, 3), WEST, "01", 1, 1),
     ]
+    assert lake.spark.read.parquet(table.path).count() == 2
     stored = data_files(table.path)
     feed(layers.refresh_barrio_metrics, [], enrich.areas)
     assert untouched and untouched <= stored == data_files(table.path)
