@@ -6,7 +6,8 @@ and one chord for each stretch of border that a ray going east from it can meet
 is a handful, however many corners the polygon has.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from geostrata.functions import geometry
 from geostrata.functions.plane import CITY_BOX, Box
 
 MAX_CELLS_PER_SIDE = 1 << 16
+MAX_SUBDIVISION = 16
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,16 @@ class Grid:
         typical = members.agg(F.sqrt(F.avg(extent * extent))).first()[0] or 1.0
         return cls(int(min(1 / typical, MAX_CELLS_PER_SIDE)), box)
 
+    def subdivided(self, members: DataFrame) -> Self:
+        """This grid cut finer the more members share a cell with the typical one.
+
+        Only members whose border crosses a cell are tested in it, and smaller cells have fewer.
+        """
+        cells = members.groupBy(self.cell_at("min_lon", "min_lat")).count()
+        crowding = cells.selectExpr("sum(count * count) / sum(count)").first()[0] or 1.0
+        parts = min(int(math.sqrt(crowding)), MAX_SUBDIVISION)
+        return replace(self, side=min(self.side * parts, MAX_CELLS_PER_SIDE))
+
     def column(self, x: str) -> str:
         """SQL for the grid column of a longitude."""
         return self._step(x, self.box.min_lon, self.box.width)

@@ -1,7 +1,7 @@
 """Spatial joins against a polygon set that is itself large and overlapping.
 
-Both joins meet on grid cells about as large as a typical shape, so only close neighbours are
-ever compared, and bounding boxes are checked before any edge.
+Both joins meet on grid cells no larger than a typical shape, so only close neighbours are ever
+compared, and bounding boxes are checked before any edge.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from geostrata.operators.joins import Lookup
 from geostrata.operators.polygon_index import Grid, piece_contains, polygon_members, polygon_pieces
 from geostrata.session import materialize
 
+POSITION = ("latitude", "longitude")
+
 _BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
 
 
@@ -20,31 +22,36 @@ def shape_key() -> Column:
     return F.unhex(F.sha2("geometry", 256))
 
 
-def join_containing(points: DataFrame, shapes: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each point once with the columns of every shape that strictly contains it.
+def containing_shapes(points: DataFrame, shapes: DataFrame, *merged: Column) -> DataFrame:
+    """Each distinct ``POSITION`` of ``points`` beside every shape that strictly contains it.
 
-    The columns other than ``geometry`` must tell the shapes apart.
+    The columns of ``shapes`` other than ``geometry`` must tell them apart. A caller that only
+    aggregates them passes those aggregates as ``merged``, each named like its column. All shapes
+    that cover a whole cell then come as one row, however many they are.
     """
     members = materialize(polygon_members(shapes).drop("rings"))
-    grid = Grid.fitted(members)
+    grid = Grid.fitted(members).subdivided(members)
     columns = [name for name in shapes.columns if name != "geometry"]
+    bounds = [(F.min if name.startswith("min") else F.max)(name).alias(name) for name in _BOUNDS]
     # The members of a shape are tested together, so the many pairs need no deduplication.
     pieces = (
         polygon_pieces(members, grid, *columns, *_BOUNDS)
         .groupBy("cell", *columns)
-        .agg(
-            F.collect_list(F.struct("edges")).alias("members"),
-            *(F.min(name).alias(name) for name in ("min_lon", "min_lat")),
-            *(F.max(name).alias(name) for name in ("max_lon", "max_lat")),
-        )
+        .agg(F.collect_list(F.struct("edges")).alias("members"), *bounds)
     )
+    if merged:
+        needs_test = F.expr("forall(members, member -> member.edges IS NOT NULL)")
+        apart = F.when(needs_test, F.struct(*columns)).alias("apart")
+        any_members = F.first("members").alias("members")
+        pieces = pieces.groupBy("cell", apart).agg(*merged, any_members, *bounds).drop("apart")
+
     contains = F.expr(
         "longitude > min_lon AND longitude < max_lon AND latitude > min_lat AND latitude < max_lat"
         f" AND exists(members, member -> {piece_contains('member.edges')})"
     )
-    placed = points.withColumn("cell", grid.cell_at())
-    pairs = Lookup.build(pieces, "cell").join(placed, how, where=contains)
-    return pairs.select(*points.columns, *columns)
+    positions = points.select(*POSITION).distinct().withColumn("cell", grid.cell_at())
+    pairs = Lookup.build(pieces, "cell").join(positions, "inner", contains, spread_by=POSITION)
+    return pairs.select(*POSITION, *columns)
 
 
 def meeting_shapes(shapes: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Venue outlines: which one holds each event, their footfall and where they overlap."""
+"""Venue outlines: which one holds each event, who visits them and where they overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geostrata.operators.joins import Lookup
-from geostrata.operators.shapes import join_containing, meeting_shapes, shape_key
+from geostrata.operators.shapes import POSITION, containing_shapes, meeting_shapes, shape_key
+from geostrata.plans.mobility import usual_barrios
+from geostrata.session import materialize
 
 
 def _distinct_shapes(fences: DataFrame) -> DataFrame:
@@ -21,25 +23,61 @@ def _distinct_shapes(fences: DataFrame) -> DataFrame:
     )
 
 
+def _presences(events: DataFrame, fences: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each event once per ``shape`` that contains it, with its ``copies``."""
+    points = materialize(events.select("event_id", *POSITION, *columns))
+    shapes = _distinct_shapes(fences).select("shape", "copies", "geometry")
+    return Lookup.build(containing_shapes(points, shapes), *POSITION).join(points, "inner")
+
+
+def _per_fence(per_shape: DataFrame, fences: DataFrame, how: str) -> DataFrame:
+    """Each fence beside the rows of its ``shape``."""
+    keyed = fences.withColumn("shape", shape_key()).drop("geometry")
+    return Lookup.build(per_shape, "shape").join(keyed, how, spread_by=["fence_id"]).drop("shape")
+
+
 def locate(events: DataFrame, fences: DataFrame) -> DataFrame:
     """For every event, the lowest fence that strictly contains it and the number that do."""
-    points = events.select("event_id", "latitude", "longitude")
-    return (
-        join_containing(points, _distinct_shapes(fences).drop("shape"), "left")
-        .groupBy("event_id")
-        .agg(
-            F.min("fence_id").alias("fence_id"),
-            F.min_by("fence_name", "fence_id").alias("fence_name"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("n_fences"),
-        )
+    points = materialize(events.select("event_id", *POSITION))
+    merged = (
+        F.min("fence_id").alias("fence_id"),
+        F.min_by("fence_name", "fence_id").alias("fence_name"),
+        F.sum("copies").alias("copies"),
+    )
+    pairs = containing_shapes(points, _distinct_shapes(fences).drop("shape"), *merged)
+    answers = Lookup.build(pairs.groupBy(*POSITION).agg(*merged), *POSITION)
+    return answers.join(points).selectExpr(
+        "event_id", "fence_id", "fence_name", "coalesce(copies, 0) AS n_fences"
+    )
+
+
+def daily_visits(events: DataFrame, fences: DataFrame) -> DataFrame:
+    """Per ``user_id`` and ``fecha``, the ``visits``: how many different fences they were in."""
+    presences = _presences(events.where("fecha IS NOT NULL"), fences, "user_id", "fecha")
+    visited = presences.select("user_id", "fecha", "shape", "copies").distinct()
+    return visited.groupBy("user_id", "fecha").agg(F.sum("copies").alias("visits"))
+
+
+def catchment(events: DataFrame, fences: DataFrame) -> DataFrame:
+    """Each fence's visitors by the neighbourhood that they live in, which may be unknown."""
+    needed = ("event_id", "user_id", "event_ts", "fecha", "barrio", *POSITION)
+    events = materialize(events.select(*needed))
+    visitors = _presences(events, fences, "user_id").select("shape", "user_id").distinct()
+    homes = Lookup.build(usual_barrios(events).select("user_id", "home_barrio"), "user_id")
+    share = F.col("n_visitors") / F.sum("n_visitors").over(Window.partitionBy("shape"))
+    per_shape = (
+        homes.join(visitors, spread_by=["shape"])
+        .groupBy("shape", "home_barrio")
+        .agg(F.count("*").alias("n_visitors"))
+        .withColumn("visitor_share", share)
     )
+    return _per_fence(per_shape, fences.select("fence_id", "geometry"), "inner")
 
 
 def footfall(events: DataFrame, fences: DataFrame, segment: str = "Premium") -> DataFrame:
     """Events, visitors, visitors of ``segment`` and visitors on several dates, for every fence."""
-    points = events.select("event_id", "user_id", "segmento", "fecha", "latitude", "longitude")
     per_shape = (
-        join_containing(points, _distinct_shapes(fences).select("shape", "geometry"))
+        _presences(events, fences, "user_id", "segmento", "fecha")
         .groupBy("shape", "user_id", (F.col("segmento") == segment).alias("in_segment"))
         .agg(F.count("*").alias("events"), (F.min("fecha") < F.max("fecha")).alias("returned"))
         .groupBy("shape")
@@ -50,9 +88,7 @@ def footfall(events: DataFrame, fences: DataFrame, segment: str = "Premium") ->
             F.count_if("returned").alias("returning_users"),
         )
     )
-    every_fence = fences.select("fence_id", "nombre", shape_key().alias("shape"))
-    counted = Lookup.build(per_shape, "shape").join(every_fence, spread_by=["fence_id"])
-    return counted.drop("shape").fillna(0)
+    return _per_fence(per_shape, fences.select("fence_id", "nombre", "geometry"), "left").fillna(0)
 
 
 def overlaps(fences: DataFrame) -> DataFrame:

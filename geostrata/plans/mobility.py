@@ -104,7 +104,13 @@ def barrio_visits(events: DataFrame, max_gap_seconds: float = MAX_VISIT_GAP_SECO
 
 
 def commuting_matrix(events: DataFrame) -> DataFrame:
-    """The number of users who spend their nights in one neighbourhood and office hours in another.
+    """The number of users with each pair of home and work neighbourhoods."""
+    pairs = usual_barrios(events).groupBy("home_barrio", "work_barrio")
+    return pairs.agg(F.count("*").alias("n_users"))
+
+
+def usual_barrios(events: DataFrame) -> DataFrame:
+    """Each user's ``home_barrio`` by their nights and ``work_barrio`` by their office hours.
 
     The neighbourhood seen on most dates wins, so one long stay does not outweigh a habit. Ties go
     to the one with more events, then to the least name.
@@ -122,5 +128,4 @@ def commuting_matrix(events: DataFrame) -> DataFrame:
         F.min(F.when(F.col("role") == name, rank))["barrio"].alias(f"{name}_barrio")
         for name in ("home", "work")
     )
-    users = habits.groupBy("user_id").agg(*chosen)
-    return users.groupBy("home_barrio", "work_barrio").agg(F.count("*").alias("n_users"))
+    return habits.groupBy("user_id").agg(*chosen)

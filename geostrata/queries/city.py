@@ -67,6 +67,12 @@ def geofence_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return geofences.footfall(inputs.events("segmento"), inputs.table("geofences"))
 
 
+def venue_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhoods that each venue's visitors live in, to choose where to advertise it."""
+    inputs = Inputs(spark, data_dir)
+    return geofences.catchment(inputs.events_on_map(), inputs.table("geofences"))
+
+
 def geofence_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of venue outlines that share a point."""
     return geofences.overlaps(Inputs(spark, data_dir).table("geofences"))

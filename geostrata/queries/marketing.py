@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostrata.functions.temporal import date_of
-from geostrata.plans import activity, audiences, campaigns, estimates, gold
+from geostrata.plans import activity, audiences, campaigns, estimates, geofences, gold, uplift
 from geostrata.queries.inputs import Inputs
 from geostrata.sources.lake import Lake
 
@@ -41,6 +41,14 @@ def campaign_backtest(
     return campaigns.backtest(events, date.fromisoformat(first_day))
 
 
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venue visits of each campaign's recipients in the next week, beside similar users'."""
+    inputs = Inputs(spark, data_dir)
+    visits = geofences.daily_visits(inputs.events(), inputs.table("geofences"))
+    deliveries = inputs.table("campaign_deliveries")
+    return uplift.campaign_uplift(visits, inputs.table("app_users"), deliveries)
+
+
 def rule_table_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations of every rule in the table of campaign rules."""
     inputs = Inputs(spark, data_dir)
