@@ -10,15 +10,16 @@ from geostrata import schemas
 from geostrata.operators.locate import AreaIndex
 from geostrata.plans import inspection, silver_updates, topic_audit
 from geostrata.plans.bronze import compact, ingest, latest_events
+from geostrata.plans.erasure import erase_users
 from geostrata.plans.gold import build_gold, refresh_gold
 from geostrata.plans.hourly import run_hourly
 from geostrata.plans.silver import Enrichment, build_silver
+from geostrata.plans.users import load_register
 from geostrata.queries.catalog import all_queries
 from geostrata.session import build_session
 from geostrata.sources.geojson import read_features
-from geostrata.sources.lake import FORMATS, Lake
+from geostrata.sources.lake import FORMATS, GOLD_TABLES, Lake
 from geostrata.sources.topic import read_topic, stream_topic
-from geostrata.sources.user_csv import read_users
 from geostrata.streaming import runner
 from geostrata.streaming.layers import refresh_all_layers
 
@@ -51,7 +52,9 @@ def _incremental(spark: SparkSession, args: Namespace) -> None:
         limit = {"maxOffsetsPerTrigger": str(args.batch_records)} if args.batch_records else {}
         records = stream_topic(spark, args.kafka, args.topic, **limit)
     else:
-        records = spark.readStream.schema(schemas.TOPIC_RECORD).parquet(args.records)
+        limit = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
+        reader = spark.readStream.schema(schemas.TOPIC_RECORD).options(**limit)
+        records = reader.parquet(args.records)
     job = refresh_all_layers(records, _lake(spark, args), _enrichment(spark, args), args.min_events)
     if args.every:
         runner.start(job, processingTime=args.every).awaitTermination()
@@ -71,7 +74,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _refresh_users(spark: SparkSession, args: Namespace) -> None:
     """Carry changed user attributes into silver, and recount the dates that they touch."""
     lake = _lake(spark, args)
-    silver_updates.refresh_users(lake.silver, read_users(spark, args.users))
+    silver_updates.refresh_users(lake.silver, load_register(args.users, lake))
     refresh_gold(lake, min_events=args.min_events)
 
 
@@ -82,13 +85,26 @@ def _relocate(spark: SparkSession, args: Namespace) -> None:
     refresh_gold(lake, min_events=args.min_events)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Take the events of the users who asked for it out of all layers."""
+    requests = spark.read.schema(schemas.ERASURE_REQUEST).parquet(args.requests)
+    erase_users(requests, _lake(spark, args), _enrichment(spark, args), args.min_events)
+
+
+def _busiest(spark: SparkSession, args: Namespace) -> None:
+    """Show the ten busiest rows of each of gold's activity tables."""
+    inspection.show_busiest(_lake(spark, args))
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Show what one layer holds, or whether gold's totals agree with silver."""
+    """Show a layer, the rejects, the rules' candidates, or whether gold agrees with silver."""
     lake = _lake(spark, args)
     reports = {
         "bronze": lambda: latest_events(lake.bronze.read()),
         "silver": lambda: inspection.check_silver(lake).orderBy("n", ascending=False),
-        "gold": lambda: inspection.check_gold(lake),
+        "rejects": lambda: inspection.check_rejects(lake),
+        "candidates": lambda: inspection.rule_candidates(lake.silver.read()).orderBy("event_id"),
+        "gold": lambda: inspection.check_gold(lake, args.tables),
         "totals": lambda: inspection.reconcile_gold(lake.silver.read(), lake).orderBy("agree"),
     }
     reports[args.what]().show(100, truncate=False)
@@ -115,7 +131,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def _enrichment(spark: SparkSession, args: Namespace) -> Enrichment:
-    return Enrichment.from_files(spark, args.users, args.barrios)
+    return Enrichment.from_files(_lake(spark, args), args.users, args.barrios)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,10 +170,18 @@ def build_parser() -> ArgumentParser:
     incremental = add("incremental", _incremental, lake, source, users, barrios, rules)
     incremental.add_argument("--every", help='keep running, with a batch every e.g. "5 minutes"')
     incremental.add_argument("--batch-records", type=int, help="most Kafka records per batch")
+    incremental.add_argument("--batch-bytes", type=int, help="most bytes of record files per batch")
     add("compact", _compact, lake)
     add("refresh-users", _refresh_users, lake, users, rules)
     add("relocate", _relocate, lake, barrios, rules)
-    add("check", _check, lake).add_argument("what", choices=("bronze", "silver", "gold", "totals"))
+    erase = add("erase", _erase, lake, users, barrios, rules)
+    erase.add_argument("--requests", required=True, help="Parquet table with the user_id to erase")
+    check = add("check", _check, lake)
+    check.add_argument(
+        "what", choices=("bronze", "silver", "rejects", "candidates", "gold", "totals")
+    )
+    check.add_argument("--tables", nargs="+", default=list(GOLD_TABLES), help="gold tables")
+    add("busiest", _busiest, lake)
     add("check-topic", _check_topic, source)
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,26 @@ from geostrata.plans import campaigns, metrics
 from geostrata.plans.campaigns import STANDING_RULES, Rule
 from geostrata.plans.silver_updates import changed_dates
 from geostrata.session import concurrently, materialize, materialize_with
-from geostrata.sources.lake import Lake
+from geostrata.sources.lake import GOLD_TABLES, Lake
 from geostrata.sources.partitions import Partitions
 from geostrata.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# What identifies a row among those of all published tables.
+ROW_KEY = (
+    "table_name",
+    "barrio",
+    "fecha",
+    "comuna",
+    "segmento",
+    "hora_del_dia",
+    "rango_etario",
+    "dia_semana",
+    "segmento_objetivo",
+    "franja_horaria",
+)
+
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -54,6 +69,37 @@ def publish_gold(
     return report
 
 
+def stored_edition(lake: Lake) -> DataFrame:
+    """The published tables stacked: ``ROW_KEY`` and two counts, null where a table lacks one."""
+    tables = (
+        lake.gold(name).read_for_update().withColumn("table_name", F.lit(name))
+        for name in GOLD_TABLES
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.select(*ROW_KEY, "total_eventos", "usuarios_unicos")
+
+
+def publish_changes(
+    silver: DataFrame, lake: Lake, rules: Sequence[Rule] = STANDING_RULES, min_events: int = 1
+) -> DataFrame:
+    """:func:`publish_gold`, returning each row that it added, removed or changed."""
+    old = materialize(stored_edition(lake).withColumn("is_new", F.lit(False)))
+    publish_gold(silver, lake, rules, min_events)
+    outcome = "if(count(*) = 2, 'changed', if(bool_or(is_new), 'added', 'removed'))"
+    return (
+        old.union(stored_edition(lake).withColumn("is_new", F.lit(True)))
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.expr(outcome).alias("outcome"),
+            F.expr("max(total_eventos) FILTER (WHERE NOT is_new) AS old_eventos"),
+            F.expr("max(total_eventos) FILTER (WHERE is_new) AS new_eventos"),
+            F.expr("max(usuarios_unicos) FILTER (WHERE NOT is_new) AS old_usuarios"),
+            F.expr("max(usuarios_unicos) FILTER (WHERE is_new) AS new_usuarios"),
+        )
+        .where("outcome != 'changed' OR old_eventos != new_eventos OR old_usuarios != new_usuarios")
+    )
+
+
 def refresh_gold(lake: Lake, rules: Sequence[Rule] = STANDING_RULES, min_events: int = 1) -> None:
     """Bring all gold tables up to date, reading only the dates on which silver has changed.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostrata import schemas
@@ -21,10 +21,10 @@ from geostrata.operators.validation import (
     ROUTES,
     Validation,
 )
+from geostrata.plans.users import load_register
 from geostrata.session import concurrently, materialize, observed
 from geostrata.sources.geojson import read_features
 from geostrata.sources.lake import Lake
-from geostrata.sources.user_csv import read_users
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +47,10 @@ class Enrichment:
         return cls(*lookups)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, users_csv: str, barrios_geojson: str) -> Self:
-        """From a CSV file with a header and a GeoJSON FeatureCollection."""
-        users = Lookup.build(read_users(spark, users_csv), "user_id")
-        return cls(users, AreaIndex.build(read_features(spark, barrios_geojson)))
+    def from_files(cls, lake: Lake, users_csv: str, barrios_geojson: str) -> Self:
+        """From a CSV file, whose bad lines the lake quarantines, and a GeoJSON file."""
+        users = Lookup.build(load_register(users_csv, lake), "user_id")
+        return cls(users, AreaIndex.build(read_features(lake.spark, barrios_geojson)))
 
     def __call__(self, events: DataFrame) -> DataFrame:
         """Add silver's derived columns. Unknown users and unlocated points stay, with nulls."""

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from geostrata import schemas
 from geostrata.operators.joins import Lookup
 from geostrata.operators.ranking import greatest_per_key
-from geostrata.session import materialize
+from geostrata.session import materialize, materialize_with
 from geostrata.sources.lake import Lake
 from geostrata.sources.partitions import bucket_of
 from geostrata.sources.table import Table
-from geostrata.sources.user_csv import parse_exports
+from geostrata.sources.user_csv import parse_exports, read_register_lines
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,32 @@ def coverage(users: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def load_register(path: str, lake: Lake) -> DataFrame:
+    """The users in the register's CSV files. Lines that cannot be read are quarantined as text.
+
+    Both numbers are logged. Of a repeated user the last line counts, so that joining the register
+    never multiplies events.
+    """
+    lines, counts = materialize_with(
+        read_register_lines(lake.spark, path),
+        loaded=F.count_if("accepted"),
+        rejected=F.expr("count_if(NOT accepted)"),
+    )
+    quarantine = rejected_register_lines(lake)
+    if counts["rejected"]:
+        quarantine.append_missing(lines.where("NOT accepted").select("at.file_path", "csv_line"))
+    level = logging.WARNING if counts["rejected"] else logging.INFO
+    message = "loaded %(loaded)d register lines and quarantined %(rejected)d in %(path)s"
+    log.log(level, message, counts | {"path": quarantine.path})
+    return greatest_per_key(lines.where("accepted"), ["user_id"], ["at", *_ATTRIBUTES]).drop("at")
+
+
+def rejected_register_lines(lake: Lake) -> Table:
+    """The lines of register files that could not be read, each with its file."""
+    columns = schemas.schema(file_path=schemas.TEXT, csv_line=schemas.TEXT)
+    return lake.table("users/rejected_register_lines", columns)
+
+
 def load_exports(export_lines: DataFrame, lake: Lake) -> DataFrame:
     """Store the good lines of CSV exports as typed users and quarantine the others as raw text.
 

@@ -1,19 +1,18 @@
 """Building and maintaining the bronze, silver and gold layers."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostrata import schemas
+from geostrata.operators.dedup import clean_events
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import REJECTED_GEO, REJECTED_SCHEMA
-from geostrata.plans import bronze, gold, metrics, silver, silver_updates
+from geostrata.plans import bronze, erasure, gold, inspection, metrics, silver, silver_updates
 from geostrata.plans.hourly import run_hourly
 from geostrata.plans.users import latest_users
 from geostrata.queries.inputs import Inputs
 from geostrata.sources.geojson import features_of, parse_collections
-from geostrata.sources.lake import GOLD_TABLES, Lake
+from geostrata.sources.lake import Lake
 from geostrata.sources.partitions import Partitions
 from geostrata.sources.topic import decode
 from geostrata.sources.user_csv import parse_exports
@@ -141,21 +140,28 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from a stored silver table; return its four tables stacked."""
     lake = Inputs(spark, data_dir).lake_with_silver()
     gold.build_gold(lake)
-    tables = (lake.gold(name).read().withColumn("table_name", F.lit(name)) for name in GOLD_TABLES)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
-        "table_name",
-        "barrio",
-        "fecha",
-        "comuna",
-        "segmento",
-        "hora_del_dia",
-        "rango_etario",
-        "dia_semana",
-        "segmento_objetivo",
-        "franja_horaria",
-        "total_eventos",
-        "usuarios_unicos",
-    )
+    return gold.stored_edition(lake)
+
+
+def gold_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold from bronze and again with the topic added; return the rows that differ."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    gold.publish_gold(inputs.enrichment(clean_events(inputs.bronze())), lake)
+    landed = inputs.bronze().unionByName(decode(inputs.table("topic_records")))
+    changes = gold.publish_changes(inputs.enrichment(clean_events(landed)), lake)
+    inspection.show_busiest(lake)
+    return changes
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers and erase the users who asked; return the stored counts before and after."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    lake.bronze.append(inputs.bronze())
+    silver.build_silver(inputs.bronze(), lake, inputs.enrichment)
+    gold.build_gold(lake)
+    before = erasure.census(lake)
+    erasure.erase_users(inputs.table("erasure_requests"), lake, inputs.enrichment)
+    return erasure.compare_censuses(before, erasure.census(lake))
 
 
 def metrics_by_barrio(spark: SparkSession, data_dir: str) -> DataFrame:

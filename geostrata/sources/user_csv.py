@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostrata import schemas
-from geostrata.operators.ranking import greatest_per_key
 
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
 
@@ -41,11 +40,10 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
     return parse_lines(export_lines.where("line_no != 1 AND csv_line != ''"))
 
 
-def read_users(spark: SparkSession, path: str) -> DataFrame:
-    """The user register from CSV files whose common header names the fields, in any order.
+def read_register_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`parse_lines` for CSV files whose common header names the fields, in any order.
 
-    Unreadable lines, the header among them, are skipped. Of a repeated user the last line counts,
-    so joining the register never multiplies events.
+    Only headers and empty lines are left out. ``at`` starts with the file and orders the lines.
     """
     header = spark.read.csv(path, header=True).columns
     if missing := [name for name in schemas.USER.names if name not in header]:
@@ -54,5 +52,5 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     lines = spark.read.text(path).select(F.col("value").alias("csv_line"), position.alias("at"))
-    users = parse_lines(lines, header).where("accepted")
-    return greatest_per_key(users, ["user_id"], ["at", *schemas.USER_ATTRIBUTES.names]).drop("at")
+    is_header = F.translate("csv_line", '"', "") == ",".join(header)
+    return parse_lines(lines.where(~is_header & (F.col("csv_line") != "")), header)

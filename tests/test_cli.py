@@ -37,9 +37,18 @@ def test_each_stage_runs_alone(lake, options, capsys):
     main(["gold", *options["lake"]])
     assert lake.bronze.read().count() == 1 and recommended(lake) == [(WEST, "23")]
 
-    checks = {"bronze": "bronze_rows", "silver": USERS[0][1], "gold": "n_rows", "totals": "true"}
-    for what, shown in checks.items():
-        main(["check", what, *options["lake"]])
+    checks = {
+        "check bronze": "bronze_rows",
+        "check silver": USERS[0][1],
+        "check rejects": "rejected_schema: kafka_partition",
+        "check candidates": "|a       |Premium",
+        "check gold": "n_rows",
+        "check gold --tables hourly_activity": "|hourly_activity|1 ",
+        "check totals": "true",
+        "busiest": "|Adulto      |Monday",
+    }
+    for command, shown in checks.items():
+        main([*command.split(), *options["lake"]])
         assert shown in capsys.readouterr().out
     main(["check-topic", *options["topic"]])
     assert "missing_offsets" in capsys.readouterr().out
@@ -62,6 +71,13 @@ def test_a_revised_map_and_register_reach_gold(lake, options, tmp_path):
     assert recommended(lake) == []
 
 
+def test_an_erasure_reaches_gold(lake, options, tmp_path):
+    main(["hourly", *options["lake"], *options["topic"], *options["lookups"]])
+    pq.write_table(arrow_table([(1, "premium")], schemas.ERASURE_REQUEST), tmp_path / "asked")
+    main(["erase", *options["lake"], *options["lookups"], "--requests", f"{tmp_path}/asked"])
+    assert recommended(lake) == [] and lake.bronze.read().isEmpty()
+
+
 def test_a_query_can_be_stored(spark, tmp_path):
     main(["query", "age_band_audit", "--data", data_dir("sf0.001"), "--output", f"{tmp_path}/out"])
     assert "derived_band" in spark.read.parquet(f"{tmp_path}/out").columns

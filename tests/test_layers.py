@@ -21,14 +21,16 @@ from samples import (
     ring,
     values,
 )
-from support import data_files, fail_first, physical_plan
+from support import data_files, fail_first, physical_plan, rows_on_disk
 
 from geostrata import schemas
 from geostrata.functions.plane import Box
+from geostrata.operators.joins import Lookup
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import REJECTED_GEO, REJECTED_SCHEMA, Validation
 from geostrata.plans import bronze, gold, hourly, inspection, silver, silver_updates
 from geostrata.sources.lake import GOLD_TABLES, Lake
+from geostrata.sources.table import Table
 
 EVENTS = [
     event("night", at="2025-12-01 23:15"),
@@ -107,6 +109,54 @@ def test_gold_recommends_what_reaches_the_threshold(built):
     assert values(recommendations.read(), "franja_horaria") == [("Saturday",)]
 
 
+def test_the_check_reports_the_columns_that_are_stored(spark, built):
+    gold.publish_gold(built.silver.read().limit(0), built)
+    narrow, wide = map(built.gold, ("metrics_by_segment_hour", "metrics_by_age_weekday"))
+    frame(spark, [("a", 1)], "barrio string, n int").write.parquet(narrow.path, mode="overwrite")
+    frame(spark, [(1,), (2,)], "extra int").write.parquet(wide.path, mode="append")
+    assert values(inspection.check_gold(built, [*GOLD_TABLES, "hourly_activity"])) == [
+        ("campaign_recommendations", 0, 5),
+        ("hourly_activity", 0, 7),
+        ("metrics_by_age_weekday", 2, 5),
+        ("metrics_by_barrio", 0, 5),
+        ("metrics_by_segment_hour", 1, 2),
+    ]
+
+
+def test_a_new_edition_lists_its_changes_and_survives_a_stop(built, silver_of, monkeypatch):
+    old = silver_of([event("a", at="2025-12-01 23:00"), event("b", at="2025-12-02 12:00")])
+    new = silver_of([event("b", at="2025-12-02 12:00"), event("c", "both", "2025-12-02 12:00")])
+    assert set(values(gold.publish_changes(old, built), "outcome")) == {("added",)}
+    first_edition = published(built)
+
+    changes = gold.publish_changes(new, built)
+    assert values(changes, "table_name", "outcome", "old_eventos", "new_eventos") == [
+        ("campaign_recommendations", "removed", None, None),
+        ("metrics_by_age_weekday", "added", None, 1),
+        ("metrics_by_age_weekday", "removed", 1, None),
+        ("metrics_by_barrio", "changed", 1, 2),
+        ("metrics_by_barrio", "removed", 1, None),
+        ("metrics_by_segment_hour", "changed", 1, 2),
+        ("metrics_by_segment_hour", "removed", 1, None),
+    ]
+
+    fail_first(monkeypatch, Table, "_save", when=lambda table, *_: table.path.endswith("weekday"))
+    with pytest.raises(OSError):
+        gold.publish_changes(old, built)
+    gold.publish_changes(old, built)
+    assert published(built) == first_edition
+    in_tables = gold.stored_edition(built).count() + built.hourly_activity.read().count()
+    assert len(rows_on_disk(f"{built.root}/gold")) == in_tables
+
+
+def test_the_search_for_rivals_reads_only_the_id(spark, built, either_join):
+    ids = Lookup.scan(frame(spark, [("weekend",), ("new",)], "event_id string"), "event_id")
+    places = silver_updates.rival_places(built.silver, ids)
+    schemas_read = [line for line in physical_plan(places).splitlines() if "ReadSchema" in line]
+    assert schemas_read == ["ReadSchema: struct<event_id:string>"]
+    assert values(places) == [(date(2025, 12, 6), EAST)]
+
+
 def test_a_merge_and_a_refresh_equal_a_rebuild(spark, built, enrich, tmp_path):
     gold.build_gold(built)
     tables = (built.silver, built.gold("metrics_by_barrio"))
@@ -128,6 +178,7 @@ def test_a_merge_and_a_refresh_equal_a_rebuild(spark, built, enrich, tmp_path):
     silver.build_silver(bronze_frame(spark, EVENTS + arrivals), rebuilt, enrich)
     gold.build_gold(rebuilt)
     assert values(built.silver.read()) == values(rebuilt.silver.read())
+    assert len(rows_on_disk(built.root)) == len(rows_on_disk(rebuilt.root))
     assert published(built) == published(rebuilt)
     assert all(paths and paths <= data_files(t.path) for t, paths in zip(tables, untouched))
 
@@ -180,6 +231,7 @@ def test_revised_boundaries_move_each_event_exactly_once(spark, built):
         [None, "Centro", None, EAST, None, EAST]
     )
     assert untouched <= data_files(built.silver.path)
+    assert spark.read.parquet(built.silver.path).count() == 6
 
 
 def test_compaction_in_place_rewrites_only_hours_with_copies(spark, lake):

@@ -14,9 +14,10 @@ from samples import BARRIOS, feature_collection, frame, multi_polygon, ring, val
 from geostrata import schemas
 from geostrata.functions import temporal
 from geostrata.plans import polygons, topic_audit
+from geostrata.plans.users import load_register, rejected_register_lines
 from geostrata.sources.geojson import read_features
 from geostrata.sources.topic import decode, from_kafka
-from geostrata.sources.user_csv import parse_lines, read_users
+from geostrata.sources.user_csv import parse_lines
 
 ARRIVAL = datetime(2026, 1, 5, 10)
 
@@ -37,6 +38,10 @@ def test_anything_but_one_json_object_gives_null_fields(spark):
         b'{"event_id": "e"} trailing',
         b'{"event_id": "e"}, {"event_id": "f"}',
         b"{'event_id': 'e'}",
+        b'{"event_id":"a","latitude":-34.6}], "x":[1',
+        b'{"event_id":"a"}, {}], "x":[1',
+        b'{"event_id":"b"}],"end_of_envelope":true} junk',
+        b'{"event_id": "e", "user_id": 017}',
         b'{"event_id": "e", "user_id": "\xff"}',
     ]
     decoded = decode(records(spark, payloads))
@@ -60,6 +65,22 @@ def test_a_wrong_field_leaves_the_others_alone(spark):
     assert math.isnan(last[3]) and last[4] is None
 
 
+def test_odd_coordinates_are_null_and_numbers_keep_their_spelling(spark):
+    payloads = [
+        b'{"event_id":"d","latitude":{"a":1,"a":2},"longitude":-58.4,"app_version":4.10}',
+        b'{"event_id":"e","latitude":Infinity,"longitude":-58.4,"app_version":12345678.0}',
+        b'{"event_id":"f","latitude":-34,"longitude":-Infinity,"app_version" : -0e+1 }',
+        b'{"event_id":"g","longitude":[{"a":1,"a":2}],"app_version":"\\"user_id\\":1.0,"}',
+    ]
+    decoded = decode(records(spark, payloads))
+    assert values(decoded, "event_id", "latitude", "longitude", "app_version") == [
+        ("d", None, -58.4, "4.10"),
+        ("e", None, -58.4, "12345678.0"),
+        ("f", -34.0, None, "-0e+1"),
+        ("g", None, None, '"user_id":1.0,'),
+    ]
+
+
 def test_every_small_damage_to_a_message_decodes_as_in_plain_python(spark):
     whole = r'{"event_id": "añ\"é", "x": [{"y": null}, 1], "latitude": -34.6, "user_id": "u"}'
     text = whole.encode()
@@ -173,22 +194,32 @@ def test_csv_lines_are_typed_exactly_or_not_accepted(spark):
     } | dict.fromkeys(bad, (False,) + (None,) * 8)
 
 
-def test_a_register_file_keeps_the_last_line_of_a_repeated_user(spark, tmp_path):
+def test_a_register_file_keeps_the_last_line_of_a_repeated_user(lake, tmp_path):
     lines = [",".join(schemas.USER.names), "u1,z,50,,,,,", "broken", "u2,b,,,,,,", "u1,a,20,,,,,"]
     (tmp_path / "users.csv").write_text("\r\n".join(lines))
-    users = read_users(spark, str(tmp_path / "users.csv"))
+    users = load_register(str(tmp_path / "users.csv"), lake)
     assert values(users, "user_id", "nombre", "edad") == [("u1", "a", 20), ("u2", "b", None)]
 
 
-def test_a_register_file_is_read_by_its_header(spark, tmp_path):
+def test_every_register_line_is_loaded_or_quarantined_once_and_counted(lake, tmp_path, caplog):
+    bad = ["u2,b,31.0,,,Premium,,", "u3,c,31,,,Premium,01/02/2024,"]
+    lines = [",".join(schemas.USER.names), "u1,a,31,,,Premium,2024-02-01,", "", *bad]
+    (tmp_path / "users.csv").write_text("\n".join(lines))
+    for _ in range(2):
+        assert values(load_register(str(tmp_path / "users.csv"), lake), "user_id") == [("u1",)]
+    assert values(rejected_register_lines(lake).read(), "csv_line") == [*zip(bad)]
+    assert "loaded 1 register lines and quarantined 2" in caplog.text
+
+
+def test_a_register_file_is_read_by_its_header(lake, tmp_path):
     lines = [",".join(["note", *schemas.USER.names[::-1]]), "x,Sur,,Premium,,,20,a,u1"]
     (tmp_path / "users.csv").write_text("\n".join(lines))
-    users = read_users(spark, str(tmp_path / "users.csv"))
+    users = load_register(str(tmp_path / "users.csv"), lake)
     assert values(users) == [("u1", "a", 20, None, None, "Premium", None, "Sur")]
 
     (tmp_path / "other.csv").write_text("\n".join(lines).replace("edad", "age"))
     with pytest.raises(ValueError, match="lacks edad"):
-        read_users(spark, str(tmp_path / "other.csv"))
+        load_register(str(tmp_path / "other.csv"), lake)
 
 
 def test_any_written_csv_line_is_read_back(spark):
