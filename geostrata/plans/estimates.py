@@ -9,7 +9,6 @@ from geostrata.functions.temporal import date_of, seconds_between, week_of
 from geostrata.operators.frequent import frequency_floors
 from geostrata.plans.campaigns import PREMIUM_AT_NIGHT, YOUNG_AT_WEEKENDS
 from geostrata.plans.metrics import located, timed
-from geostrata.session import materialize, observed
 
 # Sketches have 2^14 slots, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -98,8 +97,7 @@ def heavy_keys(
     A first pass finds candidates that are sure to include them. Each fills more than half that
     share, which bounds their number. A second pass counts only these, and so is exact.
     """
-    keys, observation = observed(bronze.select(*fields), rows=F.count("*"))
-    floors, total = materialize(frequency_floors(keys, share / 2)), observation.get["rows"]
+    floors, total = frequency_floors(bronze.select(*fields), share / 2), bronze.count()
     candidates = floors.where(F.col("at_least") > share / 2 * total)
     return (
         bronze.unpivot([], list(fields), "field_name", "field_value")
