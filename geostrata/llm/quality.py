@@ -40,7 +40,8 @@ SIGNALS = (
     Signal("symbols", "try_divide(n_symbols, n_words)", 0.1),
     Signal("capitals", "try_divide(n_capitals, word_chars)", 0.2),
     Signal("stutter", "try_divide(n_stutters, n_words)", 0.15),
-    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.3),
+    # The added lines keep one repeat in a text of very few from counting as a habit.
+    Signal("duplicate_lines", "n_dup_lines / (n_lines + 4)", 0.3),
     Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.25),
 )
 

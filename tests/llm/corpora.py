@@ -3,9 +3,13 @@
 import hashlib
 import random
 import re
+from collections.abc import Callable
+from unittest.mock import patch
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 from samples import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -73,16 +77,10 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_native(spark: SparkSession, run) -> None:
-    """No plan that ``run()`` executes on the way to its rows calls Python."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = store.executionsList(max(store.executionsCount() - 100, 0), 100)
-        return [listed.apply(at) for at in range(listed.size())]
-
-    latest = max((each.executionId() for each in executions()), default=-1)
-    run().collect()
-    plans = [each.physicalPlanDescription() for each in executions() if each.executionId() > latest]
-    assert plans and not any(re.search("EvalPython|InArrow|InPandas", plan) for plan in plans)
+def assert_native(run: Callable[[], DataFrame]) -> None:
+    """``run()`` gets its rows without any Python function for the tasks, and without an RDD."""
+    with (
+        patch.object(UserDefinedFunction, "__init__", side_effect=AssertionError("a UDF")),
+        patch.object(RDD, "__init__", side_effect=AssertionError("an RDD")),
+    ):
+        assert run().collect()

@@ -103,4 +103,4 @@ def test_nothing_is_taken_from_nothing(spark, texts):
 
 def test_mixing_is_native(spark):
     docs = corpus(spark, ODD_ROWS[:8])
-    assert_native(spark, lambda: queries.standard_curriculum(docs).arrange(docs))
+    assert_native(lambda: queries.standard_curriculum(docs).arrange(docs))

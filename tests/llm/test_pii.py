@@ -105,4 +105,4 @@ def test_odd_rows_and_no_rows_have_no_spans(spark):
 
 
 def test_extraction_is_native(spark):
-    assert_native(spark, lambda: PiiExtractor().extract(corpus(spark, ["to a@b.c"])).documents)
+    assert_native(lambda: PiiExtractor().extract(corpus(spark, ["to a@b.c"])).documents)

@@ -70,6 +70,15 @@ def test_a_text_is_judged_among_its_own_kind(spark, either_join):
     assert verdicts == [*planted.values()] + [True] * len(usual)
 
 
+def test_one_repeated_line_is_no_outlier_but_many_are(spark):
+    generator = random.Random(21)
+    line = " ".join(words(prose(generator, 90)))
+    framed = ["\n".join(["Menu"] * menus + [line, "Menu"]) for menus in (1, 7)]
+    docs = corpus(spark, framed + [prose(generator, 90) for _ in range(20)])
+    verdicts = values(QualityRules().judge(docs), "doc_id", "outliers")
+    assert verdicts[:2] == [(0, []), (1, ["duplicate_lines"])]
+
+
 def test_sketches_merge_and_give_quartiles_within_their_accuracy(spark):
     lengths = np.random.default_rng(15).integers(1, 5000, size=401)
     docs = corpus(spark, ["x" * length for length in lengths])
@@ -93,5 +102,5 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark):
 
 
 def test_filtering_is_native_and_takes_an_empty_table(spark):
-    assert_native(spark, lambda: QualityRules().filter(corpus(spark, ODD_ROWS[:8])))
+    assert_native(lambda: QualityRules().filter(corpus(spark, ODD_ROWS[:8])))
     assert QualityRules().filter(corpus(spark, [])).collect() == []

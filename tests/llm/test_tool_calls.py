@@ -151,4 +151,4 @@ def test_plain_chats_with_odd_rows_and_clashing_columns(spark, tools):
 
 def test_linking_is_native(spark, tools):
     messages = frame(spark, [call(0, "a", "b"), call(1, "b"), result(2, "a")], MESSAGES)
-    assert_native(spark, lambda: link_messages(messages, tools))
+    assert_native(lambda: link_messages(messages, tools))
