@@ -34,6 +34,9 @@ _BLOCK = 1 << 20
 _CACHED_PIECES = 1 << 19
 _CACHED_PAIRS = 1 << 18
 
+# The cache counts pieces, not bytes, so it starts over once long ones add up to this many.
+_LONG_PIECE, _CACHED_LONG_BYTES = 32, 1 << 23
+
 
 class BpeTokenizer:
     """Encodes and decodes with a byte-level BPE file of the ``tokenizers`` library.
@@ -128,8 +131,12 @@ class _Encoder:
         # The table of compatible pairs is filled as pairs come up; few of all pairs ever do.
         self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
         self._encode_piece = lru_cache(_CACHED_PIECES)(self._backtrack)
+        self._long_bytes = 0
 
     def encode(self, text: str) -> np.ndarray:
+        if self._long_bytes > _CACHED_LONG_BYTES:
+            self._encode_piece.cache_clear()
+            self._long_bytes = 0
         packed: list[bytes] = []
         for at, part in enumerate(self._around_specials(text)):
             if at % 2:
@@ -141,6 +148,8 @@ class _Encoder:
     def _backtrack(self, piece: str) -> bytes:
         """The ids of one piece, packed as 32-bit integers."""
         data = piece.encode().decode("latin-1")
+        if len(data) > _LONG_PIECE:
+            self._long_bytes += len(data)
         longest = [-1] * (len(data) + 1)
         for last, (token, back) in self._automaton.iter(data):
             longest[last - back] = token
