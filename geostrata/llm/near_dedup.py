@@ -67,11 +67,18 @@ class NearDedup:
 
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, that with the least id, with all its columns."""
-        shared = self._shared_classes(docs, self._signed(docs))
-        rows = docs.select(F.struct("*").alias("doc"), _digest())
-        classified = shared.join(rows, spread_by=("doc.doc_id",))
-        leaders = classified.where("leads AND doc.doc_id <=> class_id").dropDuplicates(["digest"])
-        return classified.where("class_size IS NULL").unionByName(leaders).select("doc.*")
+        signed = self._signed(docs)
+        members = self._shared_classes(docs, signed).join(signed, "inner", spread_by=("doc_id",))
+        stays = F.expr("leads AND doc_id <=> class_id AS stays")
+        verdicts = materialize(members.groupBy(_row_key(F.col("digest")), stays).count())
+        rows = docs.select(F.struct("*").alias("doc"), _row_key(_digest()))
+
+        def matching(condition: str, how: str) -> DataFrame:
+            keys = Lookup.scan(verdicts.where(condition).select("row_key"), "row_key")
+            return keys.join(rows, how, spread_by=())
+
+        repeated = matching("stays AND count > 1", "left_semi").dropDuplicates(["row_key"])
+        return matching("NOT stays OR count > 1", "left_anti").union(repeated).select("doc.*")
 
     def _signed(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id``, text ``digest`` and ``buckets`` of every row."""
@@ -89,6 +96,7 @@ class NearDedup:
 
     def _shared_classes(self, docs: DataFrame, signed: DataFrame) -> Lookup:
         """By ``digest``, the texts in classes of several rows, and which of them ``leads``."""
+        # A text's load is the part of a block that it fills, by its bytes or as one of so many.
         load = F.greatest(F.max("bytes") / self.block_bytes, F.lit(1 / self.block_texts))
         distinct = signed.groupBy("digest").agg(
             F.min("doc_id").alias("first_id"),
@@ -100,11 +108,7 @@ class NearDedup:
         entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "load")
         pivots = entries.groupBy("bucket").agg(F.expr("min(node) pivot"), F.expr("count(*) n"))
         members = materialize(_attach(entries, pivots.where("n > 1").drop("n"), "bucket"))
-
-        wanted = nodes.select("digest", "node").join(members.select("node").distinct(), "node")
-        bodies = docs.select("doc_id", _digest(), whole_text().cast("binary").alias("text"))
-        fetched = Lookup.build(wanted, "digest").join(bodies, "inner", spread_by=("doc_id",))
-        texts = materialize(fetched.select("node", "text").dropDuplicates(["node"]))
+        texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), docs)
 
         roots = component_roots(self._pivot_links(members, texts))
         roots = component_roots(roots.union(self._remaining_links(members, texts, roots)))
@@ -174,6 +178,19 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
+def _row_key(digest: Column, doc_id: str = "doc_id") -> Column:
+    """A key that only repeated rows share, so that no number of copies makes it hot."""
+    return F.struct(digest.alias("digest"), F.col(doc_id).alias("doc_id")).alias("row_key")
+
+
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node``, from the first document that has it."""
+    wanted = Lookup.build(nodes.select(_row_key(F.col("digest"), "first_id"), "node"), "row_key")
+    bodies = docs.select(_row_key(_digest()), whole_text().cast("binary").alias("text"))
+    fetched = wanted.join(bodies, "inner", spread_by=())
+    return materialize(fetched.select("node", "text").dropDuplicates(["node"]))
+
+
 def _attach(rows: DataFrame, facts: DataFrame, key: str, spread_by=("node",)) -> DataFrame:
     """The ``rows`` that have ``facts`` under their ``key``, which may be hot."""
     return Lookup.build(facts, key).join(rows, "inner", spread_by=spread_by)
