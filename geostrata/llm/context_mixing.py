@@ -103,6 +103,7 @@ class MixingModel:
 
         @F.arrow_udf("log10_probability double, n_bytes long, bits_per_byte double")
         def code_length(texts: pa.Array) -> pa.Array:
+            texts = texts.cast(pa.large_binary())
             bits, sizes = np.zeros(len(texts)), np.ones(len(texts), np.int64)
             for rows in spans(texts, _LONGEST_STRETCH // 8):
                 windows, sizes[rows] = _windows(texts[rows].to_pylist(), design)
@@ -113,7 +114,7 @@ class MixingModel:
                 ["log10_probability", "n_bytes", "bits_per_byte"],
             )
 
-        return code_length(whole_text().cast("binary"))
+        return code_length(whole_text())
 
 
 class _Bits:

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from geostrata.llm.expressions import whole_text
 from geostrata.llm.tasks import offsets_of, spans
@@ -60,10 +59,16 @@ class UnigramModel:
         frequent = docs.sparkSession.sparkContext.broadcast(
             self.counts.where(F.col("count") >= least).toArrow().combine_chunks()
         )
-        rows = docs.select(F.struct(*carried).alias("carried"), whole_text().alias("text"))
-        schema = StructType([rows.schema["carried"], *StructType.fromDDL(_LOOKED_UP)])
-        looked_up = rows.mapInArrow(lambda batches: _look_up(batches, frequent.value), schema)
-        numbered = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
+
+        # As a scalar function it shares one Python worker with any among the carried columns.
+        @F.arrow_udf(_LOOKED_UP)
+        def look_up(texts: pa.Array) -> pa.Array:
+            blocks = spans(texts, _BLOCK_BYTES // 2)
+            return pa.concat_arrays([_look_up(texts[rows], frequent.value) for rows in blocks])
+
+        rows = docs.select(F.struct(*carried), look_up(whole_text())).toDF("carried", "found")
+        row = F.monotonically_increasing_id().alias("row")
+        numbered = materialize(rows.select(row, "carried", "found.*"))
 
         rare = (
             numbered.select("row", F.explode("rare").alias("word"))
@@ -110,22 +115,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices)})
 
 
-def _look_up(batches: Iterator[pa.RecordBatch], frequent: pa.Table) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in map(batch.__getitem__, spans(batch["text"], _BLOCK_BYTES)):
-            words, rows = _words(block["text"])
-            counts = frequent["count"].take(pc.index_in(words.dictionary, frequent["word"]))
-            logs = np.log10(counts.fill_null(0).to_numpy() + 1)[words.indices.to_numpy()]
-            is_rare = logs == 0
-            n_words = np.bincount(rows, minlength=len(block))
-            n_rare = np.bincount(rows[is_rare], minlength=len(block))
-            rare_words = words.filter(is_rare).dictionary_decode()
-            yield pa.record_batch(
-                {
-                    "carried": block["carried"],
-                    "n_words": n_words,
-                    "n_frequent": n_words - n_rare,
-                    "log_counts": np.bincount(rows, logs, len(block)).astype(np.float64),
-                    "rare": pa.ListArray.from_arrays(offsets_of(n_rare), rare_words),
-                }
-            )
+def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.StructArray:
+    words, rows = _words(texts)
+    # Words that the block lacks all go to a spare last place.
+    counts = np.zeros(len(words.dictionary) + 1)
+    places = pc.index_in(frequent["word"], words.dictionary).fill_null(-1).to_numpy()
+    counts[places] = frequent["count"].to_numpy()
+    logs = np.log10(counts + 1)[words.indices.to_numpy()]
+
+    is_rare = logs == 0
+    n_words = np.bincount(rows, minlength=len(texts))
+    n_rare = np.bincount(rows[is_rare], minlength=len(texts))
+    rare_words = words.filter(is_rare).dictionary_decode()
+    found = {
+        "n_words": n_words,
+        "n_frequent": n_words - n_rare,
+        "log_counts": np.bincount(rows, logs, len(texts)).astype(np.float64),
+        "rare": pa.ListArray.from_arrays(offsets_of(n_rare), rare_words),
+    }
+    return pa.record_batch(found).to_struct_array()
