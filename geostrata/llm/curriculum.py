@@ -73,7 +73,7 @@ class Curriculum:
             F.struct("source").alias("stream"),
             size.alias("size"),
             draw.alias("draw"),
-            F.xxhash64("*").alias("tie_break"),
+            F.xxhash64("text" if "text" in docs.columns else size).alias("tie_break"),
             hash_bucket(docs.sparkSession, draw).alias("bucket"),
         )
         starts = bucket_starts(rows, "stream", F.col("size"))
