@@ -42,7 +42,6 @@ SIGNALS = (
     Signal("stutter", "try_divide(n_stutters, n_words)", 0.15),
     # The added lines keep one repeat in a text of very few from counting as a habit.
     Signal("duplicate_lines", "n_dup_lines / (n_lines + 4)", 0.3),
-    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.25),
 )
 
 
