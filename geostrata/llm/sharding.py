@@ -45,10 +45,13 @@ class ShardPacker:
 
     Attributes:
         shards: The number of shards.
+        priorities: What bytes, tokens and rows each count for in the dot product. Where a large
+            group of short texts keeps them from all being even, by default the rows give way.
         lane_groups: The number of groups that one task packs at a time.
     """
 
     shards: int = 16
+    priorities: tuple[float, float, float] = (32.0, 1.0, 1.0)
     lane_groups: int = 50_000
 
     def __post_init__(self) -> None:
@@ -91,13 +94,17 @@ class ShardPacker:
         """The ``shard`` of each ``group`` and ``part``."""
         units = units.withColumn("tier", F.floor(-F.log(float(_TIER_RATIO), "share")))
         scale = np.array(list(totals.values()), dtype=np.float64)
+        priorities = np.array(self.priorities)
         residual = np.full((self.shards, len(scale)), 1 / self.shards)
+
+        def pack(lane: pa.Table) -> pa.Table:
+            return _pack_lane(lane, scale, residual, priorities)
+
         placed = [units.sparkSession.createDataFrame([], _PLACED).limit(0)]
         for tier, count in sorted(units.groupBy("tier").count().collect()):
             lane = F.pmod(F.xxhash64("group", "part"), F.lit(math.ceil(count / self.lane_groups)))
             lanes = units.where(F.col("tier") == tier).withColumn("lane", lane).groupBy("lane")
-            packed = lanes.applyInArrow(lambda rows: _pack_lane(rows, scale, residual), _PLACED)
-            placed.append(materialize(packed))
+            placed.append(materialize(lanes.applyInArrow(pack, _PLACED)))
             for shard, *load in _summed(placed[-1], "shard").collect():
                 residual[shard] -= np.array(load) / scale
         return reduce(DataFrame.union, placed).select("group", "part", "shard")
@@ -129,7 +136,9 @@ def _summed(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in _sums().items()))
 
 
-def _pack_lane(groups: pa.Table, scale: np.ndarray, residual: np.ndarray) -> pa.Table:
+def _pack_lane(
+    groups: pa.Table, scale: np.ndarray, residual: np.ndarray, priorities: np.ndarray
+) -> pa.Table:
     """Place one lane's groups in its part of the ``residual`` capacity, a row per shard."""
     groups = groups.sort_by([(name, "descending") for name in ("share", "group", "part")])
     demands = np.column_stack([groups[name].to_numpy() for name in _DIMENSIONS]) / scale
@@ -138,6 +147,6 @@ def _pack_lane(groups: pa.Table, scale: np.ndarray, residual: np.ndarray) -> pa.
 
     shards = np.empty(len(demands), dtype=np.int32)
     for at, demand in enumerate(demands):
-        shards[at] = best = (room @ demand).argmax()
+        shards[at] = best = (room @ (priorities * demand)).argmax()
         room[best] -= demand
     return groups.select(["group", "part", *_DIMENSIONS]).add_column(2, "shard", [shards])

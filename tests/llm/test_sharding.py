@@ -30,7 +30,7 @@ def test_a_group_goes_where_its_dot_product_with_the_room_is_highest(spark):
     sizes = [(60, 2), (50, 3), (30, 50), (30, 45)]
     docs = corpus(spark, [str(at) * (size - 1) for at, (size, _) in enumerate(sizes)])
     tokens = F.lit([count for _, count in sizes])[F.col("doc_id")]
-    assigned = ShardPacker(shards=2).assign(weigh(docs, tokens=tokens))
+    assigned = ShardPacker(shards=2, priorities=(1, 1, 1)).assign(weigh(docs, tokens=tokens))
     assert values(assigned, "doc.doc_id", "shard") == [(0, 1), (1, 0), (2, 0), (3, 1)]
 
 
@@ -59,6 +59,13 @@ def test_only_a_group_that_fits_no_shard_is_split(spark):
     assert max(unevenness(assigned)) < 0.02
 
 
+def test_bytes_stay_even_beside_a_group_of_many_rows_and_few_bytes(spark):
+    text = "if(id < 350, '', id || repeat(' word', int(id % 200))) AS text"
+    assigned = ShardPacker().assign(weigh(spark.range(6000).selectExpr("id AS doc_id", text)))
+    sizes = [size for _, size in assigned.groupBy("shard").sum("bytes").collect()]
+    assert len(sizes) == 16 and min(sizes) > 0.97 * max(sizes)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_the_query_places_every_row(spark, tmp_path, rows):
     placed = queries.balanced_shards(spark, stored(corpus(spark, rows), tmp_path))
