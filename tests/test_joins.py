@@ -42,3 +42,21 @@ def test_no_task_gets_the_whole_of_a_hot_or_null_key(spark, facts, names):
         joined = Lookup.scan(names, "key").join(facts)
         tasks = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 6000 / 6
+
+
+def test_the_hot_key_of_a_stream_is_split_over_tasks(spark, facts, names, tmp_path, no_broadcast):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    facts.repartition(8).write.parquet(source)
+    tiny_limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with settings(spark, tiny_limits):
+        stream = spark.readStream.schema(facts.schema).parquet(source)
+        joined = Lookup.scan(names, "key").join(stream).writeStream.trigger(availableNow=True)
+        joined.start(sink, "parquet", checkpointLocation=checkpoint).awaitTermination()
+    per_task = spark.read.parquet(sink).where("key = 'hot'").groupBy(F.input_file_name()).count()
+    rows = [count for _, count in per_task.collect()]
+    assert sum(rows) == 2000 and max(rows) <= 1000
