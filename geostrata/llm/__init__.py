@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-They take a DataFrame with ``doc_id`` and ``text`` (some also ``lang`` and ``source``) and return
-a DataFrame. Nothing else in the library depends on this package.
+They take a DataFrame with an integer ``doc_id`` and a ``text`` (some also ``lang`` and ``source``)
+and return a DataFrame. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -65,7 +65,11 @@ class ContextMixer:
             raise ValueError("table_bits must lie between 13 and 28")
 
     def fit(self, docs: DataFrame) -> "MixingModel":
-        """Learn from all of every ``text``. Without rows, every byte costs 8 bits."""
+        """Learn from all of every ``text``. Without rows, every byte costs 8 bits.
+
+        A null text is an empty one, repeated rows all count, and other columns play no part. The
+        counters do not depend on how the rows are partitioned; the weights do, slightly.
+        """
         texts = docs.select(whole_text().cast("binary").alias("text"))
         schema = "slice int, sums binary"
         learned = texts.mapInArrow(lambda batches: _learn_partition(batches, self), schema)
@@ -94,7 +98,7 @@ class MixingModel:
         """A struct of ``log10_probability``, ``n_bytes`` and ``bits_per_byte`` for ``text``.
 
         What is coded is the whole text's words, with A-Z in lower case and a blank between them,
-        and then an end mark. A null or empty text is that mark alone.
+        and then an end mark. A null or empty text is that mark alone. Equal texts score the same.
         """
         design = self.design
         scorer = per_worker(

@@ -92,7 +92,7 @@ class QualityRules:
     min_documents: int = 100
     accuracy: float = 0.01
 
-    def judge(self, docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    def assess(self, docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """The rows of :func:`measure` with ``base_failed``, the ``outliers`` signals and ``kept``.
 
         ``history`` holds sketches of earlier data that the limits should also reflect.
@@ -117,7 +117,7 @@ class QualityRules:
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are kept, unchanged."""
-        rejected = self.judge(docs).where("NOT kept").select("row_key").distinct()
+        rejected = self.assess(docs).where("NOT kept").select("row_key").distinct()
         rows = docs.select(F.struct("*").alias("doc"), _row_key().alias("row_key"))
         kept = Lookup.build(rejected, "row_key").join(rows, "left_anti", spread_by=())
         return kept.select("doc.*")

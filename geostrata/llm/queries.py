@@ -82,7 +82,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality figures of every document, whether it is kept, and the limits it breaks."""
-    verdicts = QualityRules().judge(read_documents(spark, data_dir))
+    verdicts = QualityRules().assess(read_documents(spark, data_dir))
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     outliers = F.array_join("outliers", ",").alias("outliers")
     return verdicts.select("doc_id", *figures, "base_failed", "kept", outliers)

@@ -40,12 +40,12 @@ def test_figures_equal_a_plain_count(spark):
     bits = ["a", "b", "#", " ", " ", " ", "\n", "\r\n"]
     texts = ["".join(generator.choices(bits, k=length)) for length in range(0, 600, 5)]
     texts += [" ".join(generator.choices("ab", k=length)) for length in range(90)]
-    found = values(QualityRules().judge(corpus(spark, texts)), "doc_id", *FIGURES)
+    found = values(QualityRules().assess(corpus(spark, texts)), "doc_id", *FIGURES)
     assert found == [(doc_id, *figures(text)) for doc_id, text in enumerate(texts)]
 
 
-def test_odd_rows_are_judged_and_filtered_whole(spark):
-    found = values(QualityRules().judge(odd_corpus(spark)), "doc_id", *FIGURES)
+def test_odd_rows_are_assessed_and_filtered_whole(spark):
+    found = values(QualityRules().assess(odd_corpus(spark)), "doc_id", *FIGURES)
     assert found == in_order((doc_id, *figures(text)) for doc_id, text, *_ in ODD_ROWS)
     kept = QualityRules().filter(odd_corpus(spark))
     assert kept.dtypes == odd_corpus(spark).dtypes
@@ -53,7 +53,7 @@ def test_odd_rows_are_judged_and_filtered_whole(spark):
     assert in_order(kept.collect()) == in_order(clean)
 
 
-def test_a_text_is_judged_among_its_own_kind(spark, either_join):
+def test_a_text_is_assessed_among_its_own_kind(spark, either_join):
     generator = random.Random(14)
     usual = [(prose(generator, 60), "en", "blog") for _ in range(900)]
     usual += [(tabular(generator), lang, None) for lang in ("en", None) for _ in range(110)]
@@ -65,8 +65,8 @@ def test_a_text_is_judged_among_its_own_kind(spark, either_join):
         ("too small, in a corpus of prose", None): False,
     }
     rows = [(tabular(generator), *group) for group in planted] + usual
-    judged = QualityRules().judge(corpus(spark, [(at, *row) for at, row in enumerate(rows)]))
-    verdicts = [kept for _, kept in values(judged, "doc_id", "kept")]
+    assessed = QualityRules().assess(corpus(spark, [(at, *row) for at, row in enumerate(rows)]))
+    verdicts = [kept for _, kept in values(assessed, "doc_id", "kept")]
     assert verdicts == [*planted.values()] + [True] * len(usual)
 
 
@@ -75,7 +75,7 @@ def test_one_repeated_line_is_no_outlier_but_many_are(spark):
     line = " ".join(words(prose(generator, 90)))
     framed = ["\n".join(["Menu"] * menus + [line, "Menu"]) for menus in (1, 7)]
     docs = corpus(spark, framed + [prose(generator, 90) for _ in range(20)])
-    verdicts = values(QualityRules().judge(docs), "doc_id", "outliers")
+    verdicts = values(QualityRules().assess(docs), "doc_id", "outliers")
     assert verdicts[:2] == [(0, []), (1, ["duplicate_lines"])]
 
 
@@ -88,15 +88,15 @@ def test_sketches_merge_and_give_quartiles_within_their_accuracy(spark):
     assert merged == rules.limits(rules.sketch(measure(docs))).collect()
     assert merged[0].limits[0][1:] == pytest.approx(np.percentile(lengths, [25, 75]), rel=0.01)
 
-    late = rules.judge(corpus(spark, ["x" * 4900, "x" * 2500]), history=even)
+    late = rules.assess(corpus(spark, ["x" * 4900, "x" * 2500]), history=even)
     assert values(late, "doc_id", "outliers") == [(0, ["length"]), (1, [])]
 
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    judged = queries.quality_verdicts(spark, folder).where("NOT base_failed").join(labels, "doc_id")
-    outcomes = Counter(values(judged, "quality", "kept"))
+    assessed = queries.quality_verdicts(spark, folder).where("NOT base_failed")
+    outcomes = Counter(values(assessed.join(labels, "doc_id"), "quality", "kept"))
     assert outcomes[0, False] > 20 and outcomes[0, True] == 0
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
 
