@@ -1,5 +1,6 @@
 """Joining a large, skewed table to a lookup table whose size is not known in advance."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -43,6 +44,11 @@ class Lookup:
         stored, measured = materialize_with(rows, **_column_bytes(rows))
         return cls(stored, keys, measured)
 
+    @classmethod
+    def large(cls, rows: DataFrame, *keys: str) -> Self:
+        """Rows about as many as the other side's, which are never worth broadcasting."""
+        return cls(rows, keys, dict.fromkeys(rows.columns, sys.maxsize))
+
     @property
     def size_bytes(self) -> int:
         return sum(self.column_bytes[name] for name in self.rows.columns)
