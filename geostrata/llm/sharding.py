@@ -74,7 +74,7 @@ class ShardPacker:
             groups.where(~is_oversized).withColumn("part", F.lit(0))
         )
 
-        places = Lookup.scan(self._pack(units.withColumn("share", share), totals), "group", "part")
+        places = Lookup.large(self._pack(units.withColumn("share", share), totals), "group", "part")
 
         def place(rows: DataFrame) -> DataFrame:
             parted = rows.join(oversized, "group", "left").select(*rows.columns, part)
