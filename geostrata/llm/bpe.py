@@ -13,8 +13,8 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterator
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import ahocorasick
@@ -31,11 +31,10 @@ from geostrata.llm.tasks import lists_of, offsets_of, per_worker, spans
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
 _BLOCK = 1 << 20
-_CACHED_PIECES = 1 << 19
-_CACHED_PAIRS = 1 << 18
 
-# The cache counts pieces, not bytes, so it starts over once long ones add up to this many.
-_LONG_PIECE, _CACHED_LONG_BYTES = 32, 1 << 23
+# What a worker remembers: the ids of this many bytes of recent pieces, and this many pairs.
+_GENERATION_BYTES, _BYTES_PER_ENTRY = 40 << 20, 130
+_KNOWN_PAIRS = 1 << 20
 
 
 class BpeTokenizer:
@@ -97,6 +96,21 @@ class BpeTokenizer:
         return count_tokens(_valid_text())
 
 
+class _RecentPieces(dict):
+    """Remembers what ``encode`` gave. A piece is forgotten after a generation without use."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode, self._older, self._size = encode, {}, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        if self._size > _GENERATION_BYTES:
+            self._older, self._size = dict(self), 0
+            self.clear()
+        self[piece] = ids = self._older.pop(piece, None) or self._encode(piece)
+        self._size += len(piece) + len(ids) + _BYTES_PER_ENTRY
+        return ids
+
+
 class _Encoder:
     def __init__(
         self,
@@ -129,14 +143,11 @@ class _Encoder:
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._pieces = re.compile(pattern).findall
         # The table of compatible pairs is filled as pairs come up; few of all pairs ever do.
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._encode_piece = lru_cache(_CACHED_PIECES)(self._backtrack)
-        self._long_bytes = 0
+        self._compatible: list[dict[int, bool]] = [{} for _ in tokens]
+        self._known_pairs = 0
+        self._encode_piece = _RecentPieces(self._backtrack).__getitem__
 
     def encode(self, text: str) -> np.ndarray:
-        if self._long_bytes > _CACHED_LONG_BYTES:
-            self._encode_piece.cache_clear()
-            self._long_bytes = 0
         packed: list[bytes] = []
         for at, part in enumerate(self._around_specials(text)):
             if at % 2:
@@ -148,8 +159,6 @@ class _Encoder:
     def _backtrack(self, piece: str) -> bytes:
         """The ids of one piece, packed as 32-bit integers."""
         data = piece.encode().decode("latin-1")
-        if len(data) > _LONG_PIECE:
-            self._long_bytes += len(data)
         longest = [-1] * (len(data) + 1)
         for last, (token, back) in self._automaton.iter(data):
             longest[last - back] = token
@@ -163,14 +172,24 @@ class _Encoder:
                 dead_ends.add(at)
                 at -= lengths[chosen[-1]]
                 token = shorter[chosen.pop()]
-            elif at + lengths[token] in dead_ends or chosen and not compatible(chosen[-1], token):
-                token = shorter[token]
-            else:
+                continue
+            fits = at + lengths[token] not in dead_ends
+            if fits and chosen and (fits := compatible[chosen[-1]].get(token)) is None:
+                fits = self._note_pair(chosen[-1], token)
+            if fits:
                 chosen.append(token)
                 at += lengths[token]
-                token = longest[at]
+            token = longest[at] if fits else shorter[token]
         return array("i", chosen).tobytes()
 
+    def _note_pair(self, left: int, right: int) -> bool:
+        self._known_pairs += 1
+        if self._known_pairs % _KNOWN_PAIRS == 0:
+            for row in self._compatible:
+                row.clear()
+        self._compatible[left][right] = fits = self._stay_apart(left, right)
+        return fits
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, latest first, and see that none across them came sooner."""
         ranks, deadline = self._ranks, sys.maxsize
