@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from geostrata.llm.expressions import whole_text
-from geostrata.llm.tasks import lists_of, offsets_of, per_worker, spans
+from geostrata.llm.tasks import lists_of, offsets_of, per_worker, prefer_small_batches, spans
 
 # How byte-level BPE cuts a text into pieces: L are letters, N numbers and S white space.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -51,6 +51,7 @@ class BpeTokenizer:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         tokens, merges, specials = _read_vocabulary(file)
         pattern = _PIECE.format(L=_members(r"\p{L}"), N=_members(r"\p{N}"), S=_members(r"\s"))
+        prefer_small_batches(spark)
         self.name = file.stem
         self._encoder = per_worker(spark, _Encoder, tokens, merges, specials, pattern)
         self._decoder = per_worker(spark, _Decoder, tokens)

@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostrata.llm.expressions import whole_text
-from geostrata.llm.tasks import GOLDEN, offsets_of, per_worker, scramble, spans
+from geostrata.llm.tasks import (
+    GOLDEN,
+    offsets_of,
+    per_worker,
+    prefer_small_batches,
+    scramble,
+    spans,
+)
 
 # Coded texts hold no white space but single blanks, so these cannot be mistaken for text.
 _PADDING, _END = b"\t" * 7, b"\n"
@@ -70,6 +77,7 @@ class ContextMixer:
         A null text is an empty one, repeated rows all count, and other columns play no part. The
         counters do not depend on how the rows are partitioned; the weights do, slightly.
         """
+        prefer_small_batches(docs.sparkSession)
         texts = docs.select(whole_text().cast("binary").alias("text"))
         schema = "slice int, sums binary"
         learned = texts.mapInArrow(lambda batches: _learn_partition(batches, self), schema)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from geostrata.llm.expressions import whole_text
 from geostrata.llm.patricia import PatriciaTrie
+from geostrata.llm.tasks import prefer_small_batches
 from geostrata.session import materialize
 
 _SUBTREE_BYTES = 12
@@ -81,6 +82,7 @@ class ExactDedup:
 
     def _elect(self, docs: DataFrame, others: Column, report_copies: bool) -> DataFrame:
         """Owners with their ``text`` and ``others``, and if asked the other rows without them."""
+        prefer_small_batches(docs.sparkSession)
         text, doc_id = whole_text().cast("binary"), F.col("doc_id").cast("long")
         subtree = F.format_string("%08x%016x", F.length(text), self.content_hash(text).cast("long"))
         rows = docs.select(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from geostrata.llm import bagminhash
 from geostrata.llm.components import component_roots
 from geostrata.llm.expressions import whole_text
-from geostrata.llm.tasks import lists_of
+from geostrata.llm.tasks import lists_of, prefer_small_batches
 from geostrata.operators.joins import Lookup
 from geostrata.session import materialize
 
@@ -82,6 +82,7 @@ class NearDedup:
 
     def _signed(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id``, text ``digest`` and ``buckets`` of every row."""
+        prefer_small_batches(docs.sparkSession)
         width, bands, registers = self.shingle_words, self.bands, self.bands * self.band_registers
 
         @F.arrow_udf("array<bigint>")

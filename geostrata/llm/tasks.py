@@ -10,11 +10,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time from now on, unless the session has a limit of its own.
+
+    The JVM and the worker each hold a batch more than once, and by default it may reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) -> Callable[[], T]:
     """A function that gives ``build(*arguments)``, built once in each Python worker.
 

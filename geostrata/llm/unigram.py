@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.llm.expressions import whole_text
-from geostrata.llm.tasks import offsets_of, spans
+from geostrata.llm.tasks import offsets_of, prefer_small_batches, spans
 from geostrata.session import materialize, materialize_with
 
 _BLOCK_BYTES = 1 << 23
@@ -40,6 +40,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
         """Count the tokens of every ``text``."""
+        prefer_small_batches(docs.sparkSession)
         texts = docs.select(whole_text().alias("text"))
         partial_counts = texts.mapInArrow(_count_words, "word string, count long")
         counts, totals = materialize_with(
