@@ -5,17 +5,20 @@ Two texts of a bucket are linked if their exact bag overlap reaches the threshol
 a connected component of the links. No bucket is capped, and none is expanded into its pairs:
 
 1. Each member is compared with one pivot. That settles a group of near copies of any size.
-2. A bucket that still spans several classes stays open. If it is crowded, as by a common passage,
-   it sheds the texts that have too little in common with all other classes to reach the threshold.
+2. A bucket that still spans several classes stays open. If it is crowded, as by a common passage
+   or template, it sheds the texts with too many shingles of their own to reach the threshold. The
+   others are compared with the one that has fewest, which is the original if there is one.
 3. The rest is cut into blocks of bounded size. Blocks are compared in tasks, except within the
    bucket's largest class, and only the links that join two classes come out.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from geostrata.llm.tasks import lists_of, prefer_small_batches
 from geostrata.operators.joins import Lookup
 from geostrata.session import materialize
 
+_LINKS = "node long, root long"
+
 
 @dataclass(frozen=True)
 class NearDedup:
@@ -111,10 +116,7 @@ class NearDedup:
         members = materialize(_attach(entries, pivots.where("n > 1").drop("n"), "bucket"))
         texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), docs)
 
-        roots = component_roots(self._pivot_links(members, texts))
-        roots = component_roots(roots.union(self._remaining_links(members, texts, roots)))
-
-        rooted = _with_roots(nodes, roots)
+        rooted = _with_roots(nodes, self._roots(members, texts))
         classes = rooted.groupBy("root").agg(
             F.min("first_id").alias("class_id"),
             F.sum("copies").alias("class_size"),
@@ -124,37 +126,53 @@ class NearDedup:
         columns = ("digest", "class_id", "class_size", "digest = leader AS leads")
         return Lookup.build(shared.selectExpr(*columns), "digest")
 
-    def _pivot_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        width, threshold = self.shingle_words, self._exact_threshold
-
-        def verified(batches):
-            for batch in batches:
-                pairs = zip(batch["text"], batch["pivot_text"])
-                similar = [_are_similar(a.as_py(), b.as_py(), width, threshold) for a, b in pairs]
-                yield batch.select(["node", "pivot"]).filter(pa.array(similar, pa.bool_()))
-
-        pairs = members.where("node != pivot").select("node", "pivot").distinct()
-        both = pairs.join(texts, "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
-        return both.mapInArrow(verified, "node long, pivot long")
-
-    def _remaining_links(self, members: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-        """The links between the classes of ``roots`` that no comparison with a pivot has found."""
-        others = _with_roots(members.where("node != pivot").drop("pivot"), roots)
-        unsettled = materialize(_open_buckets(others))
+    def _roots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The components of all links between ``members`` of a bucket."""
+        roots = component_roots(self._pivot_links(members, texts))
+        unsettled = _open_buckets(members, roots)
         crowded = unsettled.where("bucket_load > 1")
         if not crowded.isEmpty():
-            hopeful = _attach(crowded, self._hopeful_nodes(crowded, texts), "node", ("bucket",))
-            thinned = _open_buckets(hopeful.select(*others.columns))
-            unsettled = unsettled.where("bucket_load <= 1").unionByName(thinned)
+            hopeful = self._around_central_pivots(crowded, texts)
+            roots = component_roots(roots.union(self._pivot_links(hopeful, texts)))
+            unsettled = unsettled.where("bucket_load <= 1").union(_open_buckets(hopeful, roots))
 
         width, threshold = self.shingle_words, self._exact_threshold
         tiles = _tiles(unsettled.join(texts, "node")).groupBy("bucket", "tile")
-        return tiles.applyInArrow(
-            lambda tile: _tile_links(tile, width, threshold), "node long, root long"
+        links = tiles.applyInArrow(lambda tile: _tile_links(tile, width, threshold), _LINKS)
+        return component_roots(roots.union(links))
+
+    def _pivot_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each ``node`` with every ``pivot`` of its buckets that it is similar to."""
+        width, threshold = self.shingle_words, self._exact_threshold
+
+        def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pairs = zip(batch["text"], batch["root_text"])
+                similar = [_are_similar(a.as_py(), b.as_py(), width, threshold) for a, b in pairs]
+                yield batch.select(["node", "root"]).filter(pa.array(similar, pa.bool_()))
+
+        pairs = members.where("node != pivot").selectExpr("node", "pivot AS root").distinct()
+        # Adaptive execution splits the pairs of a large bucket's pivot over many tasks.
+        both = pairs.join(texts, "node").join(texts.toDF("root", "root_text"), "root")
+        return both.mapInArrow(verified, _LINKS)
+
+    def _around_central_pivots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that may still have a link, with the least novel one as their ``pivot``.
+
+        Two texts can only be similar enough if their novelties add up to ``1 / threshold - 1`` at
+        most, so the pivot's novelty shows which members are beyond hope.
+        """
+        rated = materialize(_attach(members, self._novelties(members, texts), "node", ()))
+        central = rated.groupBy("bucket").agg(F.min(F.struct("novelty", "node")).alias("central"))
+        allowed = 1 / self.threshold - 1 + 1e-6
+        return (
+            _attach(rated, central, "bucket")
+            .where(F.col("novelty") + F.col("central.novelty") <= allowed)
+            .selectExpr("bucket", "node", "load", "central.node AS pivot")
         )
 
-    def _hopeful_nodes(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The nodes that share enough of their shingles with members of other classes."""
+    def _novelties(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Per ``node``, its shingles that no other class has, divided by those that one has."""
         width = self.shingle_words
 
         @F.arrow_udf("array<bigint>")
@@ -166,9 +184,7 @@ class NearDedup:
         items = bags.selectExpr("node", "root", "size(bag) AS size", "explode(bag) AS item")
         spans = items.groupBy("item").agg((F.min("root") < F.max("root")).alias("is_common"))
         common = _attach(items, spans.where("is_common").select("item"), "item")
-        counted = common.groupBy("node", "size").count()
-        reaches = _reaches(F.col("count"), F.col("size").cast("long"), self._exact_threshold)
-        return counted.where(reaches).select("node")
+        return common.groupBy("node").agg(F.expr("max(size) / count(*) - 1 AS novelty"))
 
     @property
     def _exact_threshold(self) -> Fraction:
@@ -192,7 +208,9 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(fetched.select("node", "text").dropDuplicates(["node"]))
 
 
-def _attach(rows: DataFrame, facts: DataFrame, key: str, spread_by=("node",)) -> DataFrame:
+def _attach(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: Sequence[str] = ("node",)
+) -> DataFrame:
     """The ``rows`` that have ``facts`` under their ``key``, which may be hot."""
     return Lookup.build(facts, key).join(rows, "inner", spread_by=spread_by)
 
@@ -202,15 +220,19 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the loads of bucket and largest class."""
-    classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members but the pivot, where they are of several classes.
+
+    Each comes with its ``root``, the ``bucket_load`` and the bucket's ``largest`` class.
+    """
+    others = _with_roots(members.where("node != pivot").drop("pivot"), roots)
+    classes = others.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
     buckets = classes.groupBy("bucket").agg(
         F.count("*").alias("classes"),
         F.sum("load").alias("bucket_load"),
         F.max(F.struct("load", "root")).alias("largest"),
     )
-    return _attach(members, buckets.where("classes > 1").drop("classes"), "bucket")
+    return materialize(_attach(others, buckets.where("classes > 1").drop("classes"), "bucket"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -235,8 +257,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     return paired.select("bucket", tile.alias("tile"), "root", "text")
 
 
-def _reaches(overlap, union, threshold: Fraction):
-    """Whether ``overlap / union`` reaches the threshold, for numbers, arrays or columns."""
+def _reaches(overlap: ArrayLike, union: ArrayLike, threshold: Fraction) -> ArrayLike:
+    """Whether ``overlap / union`` reaches the threshold, free of rounding."""
     return overlap * threshold.denominator >= union * threshold.numerator
 
 

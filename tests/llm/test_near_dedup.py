@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from corpora import CLASHING, ODD_ROWS, corpus, in_order, odd_corpus, prose, wor
 from samples import frame, values
 from support import data_dir
 
-from geostrata.llm import bagminhash, queries
+from geostrata.llm import bagminhash, near_dedup, queries
 from geostrata.llm.components import component_roots
 from geostrata.llm.near_dedup import NearDedup
 
@@ -108,6 +109,19 @@ def test_no_link_is_lost(spark, tangled_texts, block_texts):
     assert values(found) == all_pairs_classes(tangled_texts)
 
 
+def test_a_template_and_the_variants_of_an_original_need_no_blocks_compared(spark):
+    generator = random.Random(22)
+    original, template = words(prose(generator, 150)), prose(generator, 130)
+    # Each variant is similar enough to the original, but to no other variant.
+    variants = [" ".join([*original, *(f"{no}.{at}" for at in range(25))]) for no in range(400)]
+    filled_in = [" ".join([template, *(f"{no}:{at}" for at in range(25))]) for no in range(400)]
+    docs = corpus(spark, [*variants, " ".join(original), *filled_in])
+    with patch.object(near_dedup, "_tiles", wraps=near_dedup._tiles) as tiles:
+        found = values(NearDedup(block_texts=12).classes(docs), "class_size")
+    assert Counter(found) == {(401,): 401, (1,): 400}
+    assert tiles.call_args.args[0].isEmpty()
+
+
 def test_the_threshold_is_exact_and_counts_repeats(spark, no_broadcast):
     def counting(prefix, shingles):
         return " ".join(f"{prefix}{at}" for at in range(shingles + 4))
