@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before it
 as Parquet before the next one starts. All but the last return the columns of ``docs``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geostrata.llm.bpe import BpeTokenizer
@@ -11,7 +14,7 @@ from geostrata.llm.exact_dedup import ExactDedup
 from geostrata.llm.near_dedup import NearDedup
 from geostrata.llm.quality import QualityRules
 from geostrata.llm.queries import read_documents, standard_curriculum
-from geostrata.session import materialize_as_table
+from geostrata.session import build_session, materialize_as_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in ``sf_dir``. No documents give no rows."""
+    *earlier, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in earlier:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    args = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
