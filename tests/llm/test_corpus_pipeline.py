@@ -39,5 +39,6 @@ def test_a_stage_returns_whole_rows_of_its_odd_input(spark, name, stage):
     ("rows", "ids"), [(ODD_ROWS[:8], {None, 5}), ([], set())], ids=["odd rows", "no rows"]
 )
 def test_the_whole_run(spark, tmp_path, rows, ids):
-    encoded = corpus_pipeline.run(spark, stored(corpus(spark, rows), tmp_path))
-    assert {row.doc_id for row in encoded.collect()} == ids
+    output = str(tmp_path / "tokens")
+    corpus_pipeline.main(["--data", stored(corpus(spark, rows), tmp_path), "--output", output])
+    assert {row.doc_id for row in spark.read.parquet(output).collect()} == ids
