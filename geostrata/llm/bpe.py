@@ -231,15 +231,21 @@ def _valid_text() -> Column:
 def _read_vocabulary(file: Path) -> tuple[list[bytes], list[tuple[int, int, int]], dict[str, int]]:
     """The bytes of each id, the merges as (left, right, merged) by rank, and the special tokens."""
     spec = json.loads(file.read_text(encoding="utf-8"))
-    model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
-    is_byte_level = model.get("type") == "BPE" and splitter.get("type") == "ByteLevel"
-    if not is_byte_level or spec.get("normalizer") or splitter.get("add_prefix_space"):
+    model, added = spec["model"], spec.get("added_tokens", ())
+    splitter = spec.get("pre_tokenizer") or {}
+    departures = (
+        model.get("type") != "BPE" or splitter.get("type") != "ByteLevel",
+        spec.get("normalizer") or splitter.get("add_prefix_space"),
+        splitter.get("use_regex") is False or model.get("dropout") or model.get("ignore_merges"),
+        *(token.get(flag) for token in added for flag in ("lstrip", "rstrip", "single_word")),
+    )
+    if any(departures):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
 
     # The file writes a printable byte as itself, and the others as the code points from 256 on.
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     unhide = dict(enumerate(hidden, start=256))
-    ids, specials = model["vocab"], {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
+    ids, specials = model["vocab"], {token["content"]: token["id"] for token in added}
     spellings = {token: text.translate(unhide).encode("latin-1") for text, token in ids.items()}
     spellings |= {token: text.encode() for text, token in specials.items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
