@@ -1,7 +1,9 @@
 """From raw documents to token ids in training order.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before it kept, and is stored
-as Parquet before the next one starts. All but the last return the columns of ``docs``.
+as Parquet before the next one starts. All but the last return whole rows of ``docs``, with any
+extra columns, whatever their names. Every stage takes texts whole, accepts null in any column, and
+gives no rows for none.
 """
 
 from argparse import ArgumentParser
@@ -23,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every text, that with the largest id. A null text equals the empty one."""
+    """Keep one row per text, of the largest id, even if that row is repeated. Null equals empty."""
     return ExactDedup(keep="largest").drop_copies(docs)
 
 
