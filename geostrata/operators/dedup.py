@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geostrata.operators.ranking import sort_key, top_rows_per_key
 from geostrata.operators.validation import CITY_VALIDATION, Validation
+from geostrata.session import shuffle_partitions
 
 # The earliest arrival wins; the other columns break ties, ascending with nulls last.
 PRECEDENCE = (
@@ -22,6 +23,9 @@ PRECEDENCE = (
     "event_ts",
 )
 
+# Up to this many tasks, thinning all rows takes longer than one task needs for a third of them.
+_TASKS_WITHOUT_THINNING = 16
+
 
 def precedence(never_null: Collection[str] = ()) -> Column:
     """A key that is less for the copy of an event that should be kept."""
@@ -60,12 +64,18 @@ def surplus_copies(rows: DataFrame, held: DataFrame, chunk: int = 1_000_000) ->
     )
 
 
-def drop_nearby_copies(rows: DataFrame, *keys: str) -> DataFrame:
-    """Keep the first row per ``keys`` within each Arrow batch, without a shuffle.
+def thinned_for_dedup(rows: DataFrame, *keys: str) -> DataFrame:
+    """A stream made ready to be deduplicated by ``keys``.
 
     Streaming deduplication does not combine before its shuffle, so a stuck id would send all its
-    rows to one task. Run ahead of it, this lets one in some thousands through.
+    rows to one task. Where that would hold up many others, only one in some thousands gets through.
     """
+    pays = shuffle_partitions(rows.sparkSession) > _TASKS_WITHOUT_THINNING
+    return drop_nearby_copies(rows, *keys) if pays else rows
+
+
+def drop_nearby_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep the first row per ``keys`` within each Arrow batch, without a shuffle."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from geostrata import schemas
 from geostrata.functions.temporal import to_instant
-from geostrata.operators.dedup import drop_nearby_copies
+from geostrata.operators.dedup import thinned_for_dedup
 from geostrata.operators.validation import CITY_VALIDATION, ROUTES, Validation
 from geostrata.plans.silver import Enrichment
 from geostrata.session import concurrently, materialize
@@ -67,7 +67,7 @@ def drop_replays(
     times cannot make a row late.
     """
     unique = (
-        drop_nearby_copies(validation.accepted(events), "event_id")
+        thinned_for_dedup(validation.accepted(events), "event_id")
         .withColumn("arrived", to_instant("kafka_timestamp"))
         .withWatermark("arrived", f"{remember.total_seconds():.3f} seconds")
         .dropDuplicatesWithinWatermark(["event_id"])

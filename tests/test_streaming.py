@@ -18,7 +18,7 @@ from samples import (
     frame,
     values,
 )
-from support import data_files, exact, fail_first
+from support import data_files, exact, fail_first, settings
 
 from geostrata import schemas
 from geostrata.operators.validation import REJECTED_GEO, ROUTES
@@ -116,6 +116,25 @@ def test_ids_are_remembered_across_restarts_for_the_given_span(feed, lake):
     ]
 
 
+def test_a_stuck_id_is_thinned_before_the_shuffle_once_there_are_many_tasks(spark, feed, lake):
+    def copies_that_reach_the_state() -> int:
+        query = feed(cleaning.drop_replays, [event("stuck")] * 500, timedelta(days=2))
+        (batch,) = (progress for progress in query.recentProgress if progress.numInputRows)
+        return batch.stateOperators[0].customMetrics["numDroppedDuplicateRows"]
+
+    assert copies_that_reach_the_state() == 499
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert copies_that_reach_the_state() == 1
+    assert values(cleaning.unique_table(lake).read(), "event_id") == [("stuck",)]
+
+
+@pytest.mark.parametrize("query", [streams.stream_barrio_windows, streams.stream_user_sessions])
+def test_thinning_changes_no_window(spark, odd_dir, query):
+    with settings(spark, {"spark.sql.shuffle.partitions": "17"}):
+        thinned = values(query(spark, odd_dir))
+    assert thinned == values(query(spark, odd_dir))
+
+
 def test_deduplicating_keeps_one_real_row_per_id(spark, folder):
     kept = streams.stream_dedup(spark, folder)
     valid = set(exact(folder, f"SELECT {', '.join(kept.columns)} FROM accepted"))
