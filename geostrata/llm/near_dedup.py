@@ -132,8 +132,9 @@ class NearDedup:
         unsettled = _open_buckets(members, roots)
         crowded = unsettled.where("bucket_load > 1")
         if not crowded.isEmpty():
-            hopeful = self._around_central_pivots(crowded, texts)
-            roots = component_roots(roots.union(self._pivot_links(hopeful, texts)))
+            theirs = materialize(_attach(texts, crowded.select("node").distinct(), "node", ()))
+            hopeful = self._around_central_pivots(crowded, theirs)
+            roots = component_roots(roots.union(self._pivot_links(hopeful, theirs)))
             unsettled = unsettled.where("bucket_load <= 1").union(_open_buckets(hopeful, roots))
 
         width, threshold = self.shingle_words, self._exact_threshold
