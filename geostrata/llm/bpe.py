@@ -30,7 +30,7 @@ from geostrata.llm.tasks import lists_of, offsets_of, per_worker, prefer_small_b
 # How byte-level BPE cuts a text into pieces: L are letters, N numbers and S white space.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 
 # What a worker remembers: the ids of this many bytes of recent pieces, and this many pairs.
 _GENERATION_BYTES, _BYTES_PER_ENTRY = 40 << 20, 130

@@ -37,6 +37,7 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) ->
         held = shared.value
         if "built" not in held:
             held["built"] = build(*held["arguments"])
+            del held["arguments"]
         return held["built"]
 
     return built
