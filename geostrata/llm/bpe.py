@@ -33,7 +33,7 @@ _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{
 _BLOCK = 1 << 17
 
 # What a worker remembers: the ids of this many bytes of recent pieces, and this many pairs.
-_GENERATION_BYTES, _BYTES_PER_ENTRY = 40 << 20, 130
+_GENERATION_BYTES, _BYTES_PER_ENTRY = 20 << 20, 130
 _KNOWN_PAIRS = 1 << 20
 
 
