@@ -29,13 +29,16 @@ from geostrata.llm.tasks import lists_of, offsets_of, per_worker, prefer_small_b
 
 # How byte-level BPE cuts a text into pieces: L are letters, N numbers and S white space.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
-_BLOCK = 1 << 17
+_BLOCK, _STRETCH = 1 << 17, 1 << 12
 
 # What a worker remembers: the ids of this many bytes of recent pieces, and this many pairs.
 _GENERATION_BYTES, _BYTES_PER_ENTRY = 20 << 20, 130
 _KNOWN_PAIRS = 1 << 20
 
+_Ranges = list[tuple[int, int]]
+
 
 class BpeTokenizer:
     """Encodes and decodes with a byte-level BPE file of the ``tokenizers`` library.
@@ -50,10 +53,10 @@ class BpeTokenizer:
         """``path`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         tokens, merges, specials = _read_vocabulary(file)
-        pattern = _PIECE.format(L=_members(r"\p{L}"), N=_members(r"\p{N}"), S=_members(r"\s"))
+        classes = {name: _members(members) for name, members in _CLASSES.items()}
         prefer_small_batches(spark)
         self.name = file.stem
-        self._encoder = per_worker(spark, _Encoder, tokens, merges, specials, pattern)
+        self._encoder = per_worker(spark, _Encoder, tokens, merges, specials, classes)
         self._decoder = per_worker(spark, _Decoder, tokens)
 
     def encode(self, docs: DataFrame, decode_again: bool = False) -> DataFrame:
@@ -97,6 +100,34 @@ class BpeTokenizer:
         return count_tokens(_valid_text())
 
 
+class _Splitter:
+    """Cuts a text into pieces, one stretch at a time. A stretch ends with a word, as pieces do.
+
+    ``re`` looks up a character of the basic plane in a bitmap, but on a miss it tries every range
+    of the higher planes. A stretch without such characters gets a pattern without those ranges.
+    """
+
+    def __init__(self, classes: dict[str, _Ranges]) -> None:
+        def compiled(template: str, top: int) -> re.Pattern:
+            spelled = {
+                name: "".join(f"\\U{low:08x}-\\U{high:08x}" for low, high in ranges if low <= top)
+                for name, ranges in classes.items()
+            }
+            return re.compile(template.format(**spelled))
+
+        self._in_basic_plane = compiled(_PIECE, 0xFFFF).findall
+        self._in_any_plane = compiled(_PIECE, sys.maxunicode).findall
+        self._word_end = compiled("(?<=[^{S}])[{S}]|\\Z", sys.maxunicode).search
+        self._leaves_basic_plane = re.compile(r"[^\x00-\uffff]").search
+
+    def pieces(self, text: str) -> Iterator[list[str]]:
+        end = 0
+        while end < len(text):
+            start, end = end, self._word_end(text, end + _STRETCH).start()
+            is_wide = self._leaves_basic_plane(text, start, end)
+            yield (self._in_any_plane if is_wide else self._in_basic_plane)(text, start, end)
+
+
 class _RecentPieces(dict):
     """Remembers what ``encode`` gave. A piece is forgotten after a generation without use."""
 
@@ -118,7 +149,7 @@ class _Encoder:
         tokens: list[bytes],
         merges: list[tuple[int, int, int]],
         specials: dict[str, int],
-        pattern: str,
+        classes: dict[str, _Ranges],
     ) -> None:
         self._lengths = [len(token) for token in tokens]
         self._ranks = {token: -1 for token, length in enumerate(self._lengths) if length == 1}
@@ -142,7 +173,7 @@ class _Encoder:
         self._specials = {text: array("i", [token]).tobytes() for text, token in specials.items()}
         longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._pieces = re.compile(pattern).findall
+        self._pieces = _Splitter(classes).pieces
         # The table of compatible pairs is filled as pairs come up; few of all pairs ever do.
         self._compatible: list[dict[int, bool]] = [{} for _ in tokens]
         self._known_pairs = 0
@@ -154,7 +185,7 @@ class _Encoder:
             if at % 2:
                 packed.append(self._specials[part])
             else:
-                packed.extend(map(self._encode_piece, self._pieces(part)))
+                packed += (b"".join(map(self._encode_piece, some)) for some in self._pieces(part))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def _backtrack(self, piece: str) -> bytes:
@@ -254,10 +285,10 @@ def _read_vocabulary(file: Path) -> tuple[list[bytes], list[tuple[int, int, int]
 
 
 @cache
-def _members(character_class: str) -> str:
+def _members(character_class: str) -> _Ranges:
     """The code point ranges of a class, by the Unicode version that ``tokenizers`` was built on."""
     everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
     members = normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(everything)
     points = np.frombuffer(members.encode("utf-32-le"), "<u4")
     runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+    return [(int(run[0]), int(run[-1])) for run in runs]

@@ -59,6 +59,17 @@ def test_hard_texts_give_the_ids_of_the_library(spark, tokenizer, library):
     assert values(encoded) == list(round_trips(library, enumerate(texts)))
 
 
+def test_long_texts_with_a_few_letters_of_higher_planes(spark, tokenizer, library):
+    generator = random.Random(19)
+    bits = [" ", "  ", "\n", " \n ", "\u2003", "'", "'s", "ll", "word", "é", "7", "!?"]
+    texts = [
+        rare.join("".join(generator.choices(bits, k=generator.randrange(9000))) for _ in range(4))
+        for rare in ("", "𝐀", "𝟗", "🌳") * 5
+    ]
+    encoded = tokenizer.encode(corpus(spark, texts), decode_again=True)
+    assert values(encoded) == list(round_trips(library, enumerate(texts)))
+
+
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     generator = random.Random(7)
     lists = [generator.choices([*range(400), 50_256, 99_999], k=20) for _ in range(300)]
