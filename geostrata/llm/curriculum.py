@@ -67,13 +67,15 @@ class Curriculum:
         the tokens ``taken`` from it and the ``positions`` of its copies.
         """
         size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
-        draw = F.xxhash64(F.lit(self.seed), "doc_id")
+        # The content keeps rows apart that share an id or have none.
+        content = F.xxhash64("text" if "text" in docs.columns else size)
+        draw = F.xxhash64(F.lit(self.seed), "doc_id", content)
         rows = docs.select(
             F.struct("*").alias("doc"),
             F.struct("source").alias("stream"),
             size.alias("size"),
             draw.alias("draw"),
-            F.xxhash64("text" if "text" in docs.columns else size).alias("tie_break"),
+            content.alias("tie_break"),
             hash_bucket(docs.sparkSession, draw).alias("bucket"),
         )
         starts = bucket_starts(rows, "stream", F.col("size"))

@@ -121,7 +121,7 @@ def weigh(docs: DataFrame, group: Column | None = None, tokens: Column | None =
     return docs.select(
         F.struct("*").alias("doc"),
         F.unhex(F.sha2(key, 256)).alias("group"),
-        F.xxhash64("doc_id").alias("draw"),
+        F.xxhash64("doc_id", "text").alias("draw"),
         (F.octet_length(whole_text()).cast("long") + 1).alias("bytes"),
         tokens.alias("tokens"),
         F.lit(1).cast("long").alias("rows"),

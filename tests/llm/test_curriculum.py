@@ -85,6 +85,16 @@ def test_a_large_source_is_spread_and_the_plan_ignores_the_number_of_tasks(spark
     assert max(Counter(row[2] for row in many).values()) < 20_000 / 10
 
 
+def test_rows_without_an_id_are_spread_too(spark):
+    docs = spark.range(6000).selectExpr("bigint(NULL) doc_id", "'a' source", "'w ' || id AS text")
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, many_tasks):
+        plan = queries.standard_curriculum(docs).plan(docs)
+        placed = values(plan.select(F.spark_partition_id().alias("task"), "taken"))
+    assert max(Counter(task for task, _ in placed).values()) < 6000 / 10
+    assert sum(taken for _, taken in placed) == 1.5 * 2 * 6000
+
+
 def test_odd_rows_come_whole_and_at_most_twice(spark):
     docs = odd_corpus(spark)
     curriculum = Curriculum(queries.standard_curriculum(docs).schedule, budget=5)

@@ -59,6 +59,12 @@ def test_only_a_group_that_fits_no_shard_is_split(spark):
     assert max(unevenness(assigned)) < 0.02
 
 
+def test_an_oversized_group_is_split_even_if_its_rows_have_no_id(spark):
+    docs = spark.range(6000).selectExpr("bigint(NULL) AS doc_id", "'word ' || id AS text")
+    assigned = ShardPacker().assign(weigh(docs, F.lit("one host")))
+    assert len(set(values(assigned, "shard"))) == 16 and max(unevenness(assigned)) < 0.02
+
+
 def test_bytes_stay_even_beside_a_group_of_many_rows_and_few_bytes(spark):
     text = "if(id < 350, '', id || repeat(' word', int(id % 200))) AS text"
     assigned = ShardPacker().assign(weigh(spark.range(6000).selectExpr("id AS doc_id", text)))
