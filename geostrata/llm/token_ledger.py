@@ -5,6 +5,7 @@ shuffle and added to the last totals. The corpus is never read again, and the co
 follows the batch and the number of totals.
 """
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -29,8 +30,9 @@ class TokenLedger:
     """Totals in the folder ``path``, which has one writer at a time.
 
     Every commit stores new totals and then takes effect by creating one empty file, whose name
-    holds its number, its batch id and where those totals are. A job that dies before that has
-    changed nothing, and one that is repeated after it finds its batch id and does nothing.
+    holds its number, a digest of its batch id and where those totals are. A job that dies before
+    that has changed nothing, and one that is repeated after it finds the digest and does nothing.
+    Any text can be a batch id, such as the path of a delivery.
 
     Null is a source, language or tokenizer like any other, and a null count is 0. Repeated rows
     all count, and other columns play no part. Deltas add up in any order, so a delete that comes
@@ -53,7 +55,7 @@ class TokenLedger:
         document that changes a key is deleted under the old one and inserted under the new.
         """
         log = self._log()
-        if batch_id in log:
+        if _digest(batch_id) in log:
             return False
         tokens = _count("n_tokens")
         changes = (
@@ -75,23 +77,28 @@ class TokenLedger:
         )
         folder = files.new_name()
         totals.write.parquet(f"{self.path}/totals/{folder}")
-        entry = f"{len(log):012d}-{batch_id.encode().hex()}-{folder}"
+        files.write_text(self.spark, self._id_file(folder), batch_id)
+        entry = f"{len(log):012d}-{_digest(batch_id)}-{folder}"
         files.write_text(self.spark, f"{self.path}/commits/{entry}", "")
         return True
 
     def batches(self) -> list[str]:
         """The ids of the committed batches, oldest first."""
-        return list(self._log())
+        return [files.read_text(self.spark, self._id_file(each)) for each in self._log().values()]
 
     def totals(self, as_of: str | None = None) -> DataFrame:
         """``n_documents`` and ``n_tokens`` by the ``KEYS``, now or right after batch ``as_of``."""
         log = self._log()
-        return self._read(next(reversed(log.values()), None) if as_of is None else log[as_of])
+        latest = next(reversed(log.values()), None)
+        return self._read(latest if as_of is None else log[_digest(as_of)])
 
     def _log(self) -> dict[str, str]:
-        """The folder of the totals after each batch."""
+        """The folder of the totals after each batch, by the digest of its id."""
         entries = (name.split("-") for name in files.names_in(self.spark, f"{self.path}/commits"))
-        return {bytes.fromhex(batch).decode(): folder for _, batch, folder in entries}
+        return {digest: folder for _, digest, folder in entries}
+
+    def _id_file(self, folder: str) -> str:
+        return f"{self.path}/totals/{folder}/_batch_id"
 
     def _read(self, folder: str | None) -> DataFrame:
         if folder is None:
@@ -99,5 +106,9 @@ class TokenLedger:
         return self.spark.read.schema(_TOTALS).parquet(f"{self.path}/totals/{folder}")
 
 
+def _digest(batch_id: str) -> str:
+    return hashlib.sha256(batch_id.encode()).hexdigest()
+
+
 def _count(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(0))

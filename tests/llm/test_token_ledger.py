@@ -32,7 +32,7 @@ def recount(rows):
 def test_totals_equal_a_recount_after_every_batch(spark, ledger):
     generator, live, history = random.Random(18), [], {}
     choices = (["a", "", None], ["en", None], ["v1", "v2"], [None, *range(9)])
-    for batch_id in ("first", "", "a/b-é", "_last"):
+    for batch_id in ("first", "", "a/b-é", "delivery/" * 100, "_last"):
         generator.shuffle(live)
         deleted, stale, live = live[:20], live[20:30], live[30:]
         revised = [(*row[:3], generator.choice(choices[3]), row[3]) for row in stale]
