@@ -33,9 +33,9 @@ _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
 _BLOCK, _STRETCH = 1 << 17, 1 << 12
 
-# What a worker remembers: the ids of this many bytes of recent pieces, and this many pairs.
+# What a worker remembers: the ids of this many bytes of recent pieces, and a prime number of pairs.
 _GENERATION_BYTES, _BYTES_PER_ENTRY = 20 << 20, 130
-_KNOWN_PAIRS = 1 << 20
+_PAIR_SLOTS = 2_097_143
 
 _Ranges = list[tuple[int, int]]
 
@@ -175,8 +175,8 @@ class _Encoder:
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._pieces = _Splitter(classes).pieces
         # The table of compatible pairs is filled as pairs come up; few of all pairs ever do.
-        self._compatible: list[dict[int, bool]] = [{} for _ in tokens]
-        self._known_pairs = 0
+        # A slot holds the tag of its latest pair, above one bit for the answer.
+        self._compatible = array("i", [-1]) * _PAIR_SLOTS
         self._encode_piece = _RecentPieces(self._backtrack).__getitem__
 
     def encode(self, text: str) -> np.ndarray:
@@ -206,22 +206,17 @@ class _Encoder:
                 token = shorter[chosen.pop()]
                 continue
             fits = at + lengths[token] not in dead_ends
-            if fits and chosen and (fits := compatible[chosen[-1]].get(token)) is None:
-                fits = self._note_pair(chosen[-1], token)
+            if fits and chosen:
+                tag, slot = divmod(chosen[-1] * len(lengths) + token, _PAIR_SLOTS)
+                if (known := compatible[slot]) >> 1 != tag:
+                    compatible[slot] = known = tag << 1 | self._stay_apart(chosen[-1], token)
+                fits = known & 1
             if fits:
                 chosen.append(token)
                 at += lengths[token]
             token = longest[at] if fits else shorter[token]
         return array("i", chosen).tobytes()
 
-    def _note_pair(self, left: int, right: int) -> bool:
-        self._known_pairs += 1
-        if self._known_pairs % _KNOWN_PAIRS == 0:
-            for row in self._compatible:
-                row.clear()
-        self._compatible[left][right] = fits = self._stay_apart(left, right)
-        return fits
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, latest first, and see that none across them came sooner."""
         ranks, deadline = self._ranks, sys.maxsize
