@@ -11,13 +11,14 @@ one conversation. Repeated rows are all kept, and ties are ordered by their JSON
 length are taken whole, other columns play no part, and an empty table gives an empty result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geostrata.functions.binding import let
 from geostrata.functions.documents import parse_value
 from geostrata.llm.expressions import whole_text
 from geostrata.llm.json_schema import violations
+from geostrata.llm.offsets import bucket_starts
 from geostrata.operators.joins import Lookup
 from geostrata.session import materialize, materialize_as_table, materialize_with
 
@@ -28,17 +29,32 @@ _CALL_KEY = ["conversation", "call_id"]
 _NEEDED_KEY = ["conversation", "needed"]
 
 
-def format_chats(messages: DataFrame, tools: DataFrame, part_turns: int = 4096) -> DataFrame:
+def format_chats(
+    messages: DataFrame, tools: DataFrame, part_messages: int = 4096, part_bytes: int = 16 << 20
+) -> DataFrame:
     """Each conversation as canonical JSON in ``chat``, with counts and its distinct ``problems``.
 
-    A conversation gives one row per ``part`` of ``part_turns`` turns, so that no task has to hold
-    an endless one. A call and its results always share a part.
+    A conversation gives one row per ``part``, numbered in order from 0, so that no task has to hold
+    an endless one, whatever its turns. A part is full at ``part_messages`` messages or
+    ``part_bytes`` of text. It runs over only to finish a message, or a call with its one result.
     """
-    part = F.greatest(F.floor(F.col("place.turn") / part_turns), F.lit(0)).alias("part")
+    if not 0 < part_messages <= part_bytes:
+        raise ValueError("part_messages must be positive and at most part_bytes")
+    least_load = part_bytes // part_messages
+    load, capacity = F.greatest("bytes", F.lit(least_load)), least_load * part_messages
+    loads = _normalised(messages).groupBy("conversation").agg(F.sum(load).alias("load"))
+    lengthy = Lookup.build(loads.where(F.col("load") > capacity).drop("load"), "conversation")
+
+    linked = link_messages(messages, tools).withColumn("conversation", F.struct("conv_id"))
+    parted = linked.withColumn("part", F.lit(0).cast("long"))
+    if lengthy.size_bytes:
+        spread_by = ("place", "json")
+        cut = _in_parts(lengthy.join(linked, "left_semi", spread_by=spread_by), load, capacity)
+        parted = lengthy.join(parted, "left_anti", spread_by=spread_by).unionByName(cut)
+
     ordered = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     return (
-        link_messages(messages, tools)
-        .groupBy("conv_id", part)
+        parted.groupBy("conv_id", "part")
         .agg(
             F.count("*").alias("n_messages"),
             F.count_if(F.col("role") == CALL).alias("n_calls"),
@@ -52,7 +68,8 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Per message: ``conv_id``, ``role``, its ``place`` to sort by, ``json`` and ``problems``.
 
     Places follow the turns, except that a call waits for those it depends on and is directly
-    followed by its results. The JSON has sorted keys, no spacing and normalised numbers.
+    followed by its results. The JSON has sorted keys, no spacing and normalised numbers. ``bytes``
+    is the size of the text, and ``is_paired`` marks an id's only call and only result.
     """
     rows = _normalised(messages)
     is_traffic = F.col("role").isin(CALL, RESULT).eqNullSafe(True)
@@ -63,6 +80,8 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
         _place(F.col("turn"), F.lit(0), F.col("turn"), F.lit(None).cast("string")),
         _json(content=F.col("text"), role=F.col("role")),
         F.array().cast("array<string>").alias("problems"),
+        "bytes",
+        F.lit(False).alias("is_paired"),
     )
 
     # Each id has one row on the build side, so the join multiplies nothing.
@@ -88,10 +107,32 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
             unparsed_arguments=F.when(is_call & value.isNull(), text),
         ),
         _problems(is_call).alias("problems"),
+        "bytes",
+        F.expr("times_called <=> 1 AND times_answered <=> 1 AS is_paired"),
     )
     return talk.union(exchanges)
 
 
+def _in_parts(linked: DataFrame, load: Column, capacity: int) -> DataFrame:
+    """Add the ``part`` in which each message starts, or the pair that it belongs to.
+
+    Messages are sorted into ranges, so neither a conversation nor a repeated row meets in one task.
+    """
+    exchange = F.col("place").dropFields("is_result", "logged_at").alias("exchange")
+    identity = F.struct("place", F.xxhash64("json"), F.monotonically_increasing_id())
+    unit = F.struct(exchange, F.when(~F.col("is_paired"), identity).alias("single"))
+    units = materialize_as_table(linked.withColumn("unit", unit))
+    ranges = units.repartitionByRange("conversation", "unit")
+    rows = materialize_as_table(ranges.withColumn("bucket", F.spark_partition_id()))
+
+    starts = bucket_starts(rows, "conversation", load).select("bucket_start")
+    so_far = Window.partitionBy(*starts.keys).orderBy("unit")
+    own = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    start = F.col("bucket_start") + F.sum(load).over(so_far) - F.sum(load).over(own)
+    part = F.call_function("div", start, F.lit(capacity))
+    return starts.join(rows, spread_by=()).select(*linked.columns, part.alias("part"))
+
+
 def _normalised(messages: DataFrame) -> DataFrame:
     """The columns in use; a table of plain chats may lack those of calls."""
     optional = {
@@ -103,6 +144,7 @@ def _normalised(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         "role",
         whole_text().alias("text"),
+        F.octet_length(whole_text()).alias("bytes"),
         optional["call_id"].alias("call_id"),
         optional["tool"].alias("tool"),
         F.sort_array(F.array_distinct(F.array_compact(optional["depends_on"]))).alias("depends_on"),

@@ -7,9 +7,10 @@ import pytest
 from corpora import assert_native
 from pyspark.sql import functions as F
 from samples import frame, values
+from support import settings
 
 from geostrata.llm.json_schema import violations
-from geostrata.llm.tool_calls import format_chats, link_messages
+from geostrata.llm.tool_calls import format_chats
 
 MESSAGES = (
     "conv_id long, turn int, role string, text string,"
@@ -94,6 +95,25 @@ def test_shuffled_call_graphs_come_out_in_topological_order(spark, tools):
     assert len(answered) == 30 * 8
 
 
+def test_a_conversation_of_repeated_turns_comes_in_bounded_parts(spark, tools):
+    flood = [(None, None, "user", "again")] * 250 + [result(1, "stuck", conv_id=None)] * 149
+    flood += [call(2, "a", conv_id=None), result(3, "a", conv_id=None), (None, 4, "user", "end")]
+    wordy = [(1, turn, "user", str(turn) * 6000) for turn in range(4)]
+    sparse = [(2, turn * 10**6, "user", "hello") for turn in range(3)]
+    messages = frame(spark, flood + wordy + sparse, MESSAGES)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chats = format_chats(messages, tools, part_messages=100, part_bytes=10_000)
+        parts = {(row.conv_id, row.part): json.loads(row.chat) for row in chats.collect()}
+
+    sizes = {None: [100, 100, 100, 101, 1], 1: [2, 2], 2: [3]}
+    assert {key: len(part) for key, part in parts.items()} == {
+        (conv_id, part): size for conv_id, own in sizes.items() for part, size in enumerate(own)
+    }
+    roles = [message["role"] for part in range(5) for message in parts[None, part]]
+    assert roles == [row[2] for row in flood]
+    assert [message["content"] for message in parts[1, 0] + parts[1, 1]] == [r[3] for r in wordy]
+
+
 def test_each_fault_is_named_and_no_message_is_lost(spark, tools):
     cases = {
         "dependency_cycle": [call(0, "a", "c"), call(1, "b", "a"), call(2, "c", "b", "c")],
@@ -149,6 +169,6 @@ def test_plain_chats_with_odd_rows_and_clashing_columns(spark, tools):
     assert format_chats(frame(spark, [], MESSAGES), tools.limit(0)).collect() == []
 
 
-def test_linking_is_native(spark, tools):
+def test_linking_and_cutting_are_native(spark, tools):
     messages = frame(spark, [call(0, "a", "b"), call(1, "b"), result(2, "a")], MESSAGES)
-    assert_native(lambda: link_messages(messages, tools))
+    assert_native(lambda: format_chats(messages, tools, part_messages=2))
