@@ -1,8 +1,8 @@
 """Validating JSON values against JSON Schemas that differ from row to row, in native Spark.
 
-The keywords are those that tool definitions use: ``type``, ``enum``, ``minimum``, ``maximum``,
-``required``, ``properties``, ``additionalProperties`` and ``items``, at any depth. Others are
-ignored.
+The keywords are those that tool definitions use, at any depth: ``type``, ``enum``, ``const``,
+``required``, ``properties``, ``additionalProperties``, ``items``, and the bounds on numbers and on
+the lengths of strings and arrays. Others are ignored.
 """
 
 from pyspark.sql import Column
@@ -50,12 +50,22 @@ def _broken(node: Column) -> Column:
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
     own_types = F.array(json_type(value), F.when(number % 1 == 0, "integer").otherwise(""))
     choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
+    length = F.when(json_type(value) == "string", F.length(value.cast("string")))
+    items = F.array_size(F.try_variant_get(value, "$", _ARRAY))
+    # With the keyword on the left, the value is looked at only if the schema has that keyword.
     checks = {
         "not allowed": F.to_json(node["schema"]) == "false",
         "type": ~F.arrays_overlap(allowed, own_types),
         "enum": ~F.array_contains(choices, F.to_json(value)),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
+        "const": F.to_json(_keyword(node, "const", "variant")) != F.to_json(value),
+        "minimum": _keyword(node, "minimum", "double") > number,
+        "maximum": _keyword(node, "maximum", "double") < number,
+        "exclusiveMinimum": json_number(_keyword(node, "exclusiveMinimum", "variant")) >= number,
+        "exclusiveMaximum": json_number(_keyword(node, "exclusiveMaximum", "variant")) <= number,
+        "minLength": _keyword(node, "minLength", "long") > length,
+        "maxLength": _keyword(node, "maxLength", "long") < length,
+        "minItems": _keyword(node, "minItems", "long") > items,
+        "maxItems": _keyword(node, "maxItems", "long") < items,
     }
     failed = (F.when(fails, F.concat(node["path"], F.lit(f": {k}"))) for k, fails in checks.items())
     required = F.array_compact(_keyword(node, "required", "array<string>"))

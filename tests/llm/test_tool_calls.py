@@ -157,6 +157,29 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert dict(texts.select("text", found).collect()) == expected
 
 
+def test_a_bound_holds_only_for_values_of_its_own_type(spark):
+    cases = [
+        ("const", {"a": [1]}, [{"a": [1.0]}], [{"a": []}, None]),
+        ("const", None, [None], ["null", 0]),
+        ("exclusiveMinimum", 0, [0.5, "-1"], [0, -1]),
+        ("exclusiveMinimum", True, [0], []),
+        ("exclusiveMaximum", 1, [0.5, True], [1, 2]),
+        ("minLength", 2, ["ab", 7, []], ["", "🌳"]),
+        ("maxLength", 1, ["🌳", 123, ["a", "b"]], ["ab"]),
+        ("minItems", 1, [[None], "", {}], [[]]),
+        ("maxItems", 1, [[[1, 2]], "ab"], [[1, 2]]),
+    ]
+    expected = {
+        (json.dumps(value), json.dumps({keyword: bound})): found
+        for keyword, bound, good, bad in cases
+        for tried, found in ((good, []), (bad, [f"$: {keyword}"]))
+        for value in tried
+    }
+    pairs = frame(spark, list(expected), "value string, schema string")
+    checked = pairs.select("*", violations(F.parse_json("value"), F.parse_json("schema")))
+    assert {(value, schema): found for value, schema, found in checked.collect()} == expected
+
+
 def test_plain_chats_with_odd_rows_and_clashing_columns(spark, tools):
     long_text = "wörd " * 200_000
     rows = [(None, None, None, None), (None, 3, "user", ""), *[(1, 0, "user", long_text)] * 2]
