@@ -35,14 +35,16 @@ def erase_users(
 
     Afterwards the lake equals a rebuild from the remaining bronze: where another user's row had
     lost its ``event_id`` to an erased one, it now enters silver. Each step finds its work in what
-    is stored, so the job can be stopped at any point and repeated.
+    is stored, so the job can be stopped at any point and repeated. Rows that a stopped job has left
+    staged count as lying in their partition.
     """
     users = Lookup.build(requests.select("user_id").dropna().distinct(), "user_id")
     theirs = partial(users.join, how="left_semi", spread_by=_VARYING)
     others = partial(users.join, how="left_anti", spread_by=_VARYING)
 
     def erase_from(table: Table) -> None:
-        if partitions := Partitions.of(theirs(table.read_for_update()), table.partition_by):
+        on_disk = table.read_for_update().union(table.read_leftovers())
+        if partitions := Partitions.of(theirs(on_disk), table.partition_by):
             table.rewrite(partitions, others)
         log.info("erased rows in %d partitions of %s", len(partitions), table.path)
 
@@ -50,6 +52,7 @@ def erase_users(
 
     silver = lake.silver.read_for_update()
     erased = materialize(theirs(silver).select("event_id", "fecha", "barrio"))
+    abandoned = theirs(lake.silver.read_leftovers()).select(*erased.columns)
     freed_ids = Lookup.scan(erased.select("event_id"), "event_id")
     rivals = freed_ids.join(lake.bronze.read_for_update(), "left_semi", spread_by=_VARYING)
     heirs = materialize(enrich(clean_events(rivals, validation)).select(*lake.silver.schema.names))
@@ -57,7 +60,7 @@ def erase_users(
     touched = erased.unionByName(heirs.select(*erased.columns))
     pending = changed_dates(lake.silver)
     pending.add(Partitions.of(located(touched), pending.columns))
-    partitions = Partitions.of(touched, lake.silver.partition_by)
+    partitions = Partitions.of(touched.union(abandoned), lake.silver.partition_by)
     lake.silver.rewrite(partitions, lambda stored: others(stored).unionByName(heirs))
     refresh_gold(lake, min_events=min_events)
 

@@ -77,6 +77,10 @@ class Table:
         self._finish_switch()
         return self.read() if self.exists() else schemas.no_rows(self.spark, self.schema)
 
+    def read_leftovers(self) -> DataFrame:
+        """Any rows that a stopped job has left staged. They stay until the next rewrite."""
+        return self._staged.read_for_update()
+
     def append(self, rows: DataFrame, **aggregates: Column) -> Figures:
         """Add ``rows`` to those stored."""
         self._finish_switch()
@@ -139,16 +143,19 @@ class Table:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return f"{parent}{slash}.{name}.staged"
 
+    @property
+    def _staged(self) -> "Table":
+        return Table(self.spark, f"{self._staging}/rows", self.schema)
+
     def _switch(
         self, rows: DataFrame, partitions: Partitions | None, **aggregates: Column
     ) -> Figures:
         """Like :meth:`_overwrite`, but from a staged copy, which goes once it has served."""
-        staged = Table(self.spark, f"{self._staging}/rows", self.schema)
-        figures = staged._overwrite(rows, None, **aggregates)
+        figures = self._staged._overwrite(rows, None, **aggregates)
         names = None if partitions is None else sorted(partitions.names)
         files.write_text(self.spark, f"{self._staging}/replaces", json.dumps(names))
         self._finish_switch()
-        files.remove_own(self.spark, staged.path)
+        files.remove_own(self.spark, self._staged.path)
         return figures
 
     def _finish_switch(self) -> None:
@@ -158,7 +165,7 @@ class Table:
             # A switch starts only after this note is whole.
             return
         partitions = None if names is None else Partitions(self.partition_by, frozenset(names))
-        self._overwrite(Table(self.spark, f"{self._staging}/rows", self.schema).read(), partitions)
+        self._overwrite(self._staged.read(), partitions)
         files.write_text(self.spark, f"{self._staging}/replaces", "")
 
     def _overwrite(

@@ -7,7 +7,9 @@ from support import data_files, fail_first, rows_on_disk
 from geostrata import schemas
 from geostrata.operators.validation import REJECTS
 from geostrata.plans import erasure, gold, silver
+from geostrata.sources import files
 from geostrata.sources.lake import GOLD_TABLES, Lake
+from geostrata.sources.partitions import Partitions
 from geostrata.sources.table import Table
 
 THEIRS = [
@@ -58,3 +60,17 @@ def test_stopping_and_repeating(spark, tmp_path, enrich, rebuilt, monkeypatch, s
     stored = data_files(lake.root)
     erasure.erase_users(requests, lake, enrich)
     assert len(untouched) == 4 and untouched <= stored == data_files(lake.root)
+
+
+def test_rows_that_a_stopped_job_left_staged_go_too(spark, lake, enrich, silver_of, monkeypatch):
+    built(spark, lake.root, OTHERS, enrich)
+    before = contents(lake)
+    for table, new in (lake.bronze, bronze_frame(spark, THEIRS)), (lake.silver, silver_of(THEIRS)):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            fail_first(patch, files, "write_text")
+            table.rewrite(Partitions.of(new, table.partition_by), lambda _, new=new: new)
+    assert sum(row.get("user_id") == "both" for row in rows_on_disk(lake.root)) == 2 * len(THEIRS)
+
+    erasure.erase_users(frame(spark, [(1, "both")], schemas.ERASURE_REQUEST), lake, enrich)
+    assert all(row.get("user_id") != "both" for row in rows_on_disk(lake.root))
+    assert contents(lake) == before
