@@ -1,38 +1,36 @@
 """Scoring texts by online logistic context mixing (Mahoney, 2005).
 
-A text is coded bit by bit. Each predictor hashes some preceding bytes and the bits of the current
-byte to a pair of counters. Their log-odds are summed with weights that a gate picks by how much
-the predictors have seen, and an adaptive map then refines that sum.
+A text is coded bit by bit. Each predictor has a pair of counters for every context: some preceding
+bytes and the bits of the current byte. Their log-odds are summed with weights that a gate picks by
+how much the predictors have seen, and an adaptive map then refines that sum.
 
 Every task learns online from its own partition: it predicts the next stretch of text, moves the
 weights and the map along the gradient of its loss, and only then counts the stretch. Spark adds up
-the tasks' counters and averages their weights by use. The merged model is frozen for scoring, so
+the tasks' counts and averages their weights by use. The merged model is frozen for scoring, so
 a document's score does not depend on those around it.
 
+The pairs for half a byte form a block, whose key spells out the order and the context, so no two
+contexts share a counter. The blocks stay a table however many there are. The most frequent, up to
+a fixed size, are broadcast and looked up where the texts lie; the rare rest is joined.
+
 Equal windows of bytes get equal predictions, so each distinct window is worked out only once.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.llm.expressions import whole_text
-from geostrata.llm.tasks import (
-    GOLDEN,
-    offsets_of,
-    per_worker,
-    prefer_small_batches,
-    scramble,
-    spans,
-)
+from geostrata.llm.tasks import GOLDEN, offsets_of, per_worker, prefer_small_batches, spans
+from geostrata.session import materialize, materialize_as_table
 
 # Coded texts hold no white space but single blanks, so these cannot be mistaken for text.
 _PADDING, _END = b"\t" * 7, b"\n"
@@ -45,9 +43,18 @@ _MAP_BINS = 2 * _MAP_REACH + 1
 
 _FIRST_STRETCH, _LONGEST_STRETCH = 1 << 10, 1 << 22
 _WINDOWS_PER_STEP = 2048
-_SLOTS_PER_SLICE = 1 << 13
+_WINDOWS_PER_STRETCH = 1 << 19
 _CACHE_BITS = 22
-_PARAMETERS = -1
+
+# A block is a binary tree of 15 pairs, numbered from 1. Broadcast, it is a key and its readings.
+_BLOCK_PAIRS = 16
+_BLOCK_BYTES = 8 + 2 * _BLOCK_PAIRS
+
+# Joined costs are added as whole numbers, so that their order does not matter.
+_COST_UNITS = 1 << 24
+
+# A task sends the counts of windows, and apart from them its weighted parameters.
+_LEARNED = "window long, count long, parameter long, weighted double, uses double"
 
 
 @dataclass(frozen=True)
@@ -56,20 +63,18 @@ class ContextMixer:
 
     Attributes:
         orders: The number of preceding bytes that each predictor looks at, up to 7.
-        table_bits: There are 2 to this power counter pairs. Each takes 8 bytes in a training task
-            and 2 in the broadcast model. All contexts are counted; a larger table confuses fewer.
         learning_rate: The size of the first step of a weight. Later steps shrink as in AdaGrad.
+        task_blocks: A training task that holds more blocks than this, of 128 bytes each, hands its
+            counts to Spark and goes on with empty counters. No count is lost.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
-    table_bits: int = 23
     learning_rate: float = 0.05
+    task_blocks: int = 1 << 20
 
     def __post_init__(self) -> None:
         if not self.orders or min(self.orders) < 0 or max(self.orders) > len(_PADDING):
             raise ValueError("orders must lie between 0 and 7")
-        if not 13 <= self.table_bits <= 28:
-            raise ValueError("table_bits must lie between 13 and 28")
 
     def fit(self, docs: DataFrame) -> "MixingModel":
         """Learn from all of every ``text``. Without rows, every byte costs 8 bits.
@@ -79,70 +84,125 @@ class ContextMixer:
         """
         prefer_small_batches(docs.sparkSession)
         texts = docs.select(whole_text().cast("binary").alias("text"))
-        schema = "slice int, sums binary"
-        learned = texts.mapInArrow(lambda batches: _learn_partition(batches, self), schema)
-        by_slice = learned.repartition("slice").sortWithinPartitions("slice")
+        learned = materialize_as_table(
+            texts.mapInArrow(lambda batches: _learn_partition(batches, self), _LEARNED)
+        )
 
-        table, parameters = np.zeros(1 << self.table_bits, np.int16), _Network(self).parameters
-        for number, packed in by_slice.mapInArrow(_add_slices, schema).collect():
-            sums = _unpack(packed).reshape(-1, 2)
-            if number == _PARAMETERS:
-                np.divide(sums[:, 0], sums[:, 1], out=parameters, where=sums[:, 1] > 0)
-            else:
-                table.reshape(-1, _SLOTS_PER_SLICE)[number] = _readings(sums)
-        return MixingModel(docs.sparkSession, self, table, parameters)
+        parameters = _Network(self).parameters
+        used = learned.where("uses > 0").groupBy("parameter")
+        for number, mean in used.agg(F.sum("weighted") / F.sum("uses")).collect():
+            parameters[number] = mean
+        windows = learned.where("count > 0").groupBy("window").agg(F.sum("count").alias("count"))
+        return MixingModel(self, materialize(_blocks(windows, self)), parameters)
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """A fitted model: what each counter pair says, and the weights of the mixer and the map."""
+    """A fitted model: what each counter pair says, and the weights of the mixer and the map.
+
+    Attributes:
+        table: Per block seen in training: its ``key``, its ``total`` count and its ``readings``.
+        frequent_bytes: Bounds the broadcast part of the table; the scores are the same.
+    """
 
-    spark: SparkSession
     design: ContextMixer
-    table: np.ndarray
+    table: DataFrame
     parameters: np.ndarray
+    frequent_bytes: int = 24 << 20
 
-    def score(self) -> Column:
-        """A struct of ``log10_probability``, ``n_bytes`` and ``bits_per_byte`` for ``text``.
+    def score(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        """Per row: the ``carried`` columns, ``log10_probability``, ``n_bytes``, ``bits_per_byte``.
 
         What is coded is the whole text's words, with A-Z in lower case and a blank between them,
         and then an end mark. A null or empty text is that mark alone. Equal texts score the same.
         """
-        design = self.design
-        scorer = per_worker(
-            self.spark, lambda *state: _Scorer(design, *state), self.table, self.parameters
-        )
+        return self.complete(docs, self.look_up(), *carried)
+
+    def look_up(self) -> Column:
+        """The half of :meth:`score` that reads ``text``, for sharing a pass with other work."""
+        design, scorer = self.design, self._scorer
 
-        @F.arrow_udf("log10_probability double, n_bytes long, bits_per_byte double")
-        def code_length(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf("n_bytes long, bits double, rare array<long>")
+        def frequent_costs(texts: pa.Array) -> pa.Array:
             texts = texts.cast(pa.large_binary())
-            bits, sizes = np.zeros(len(texts)), np.ones(len(texts), np.int64)
-            for rows in spans(texts, _LONGEST_STRETCH // 8):
-                windows, sizes[rows] = _windows(texts[rows].to_pylist(), design)
-                starts = offsets_of(sizes[rows])[:-1]
-                bits[rows] = np.add.reduceat(scorer().bits(windows), starts, dtype=np.float64)
-            return pa.StructArray.from_arrays(
-                [-bits * math.log10(2), sizes, bits / sizes],
-                ["log10_probability", "n_bytes", "bits_per_byte"],
-            )
+            runs = (texts[rows].to_pylist() for rows in spans(texts, _LONGEST_STRETCH // 8))
+            return pa.concat_arrays([scorer().look_up(*_windows(run, design)) for run in runs])
+
+        return frequent_costs(whole_text())
+
+    def complete(self, rows: DataFrame, found: Column, *carried: Column) -> DataFrame:
+        """The other half: join the rare contexts to what :meth:`look_up` has ``found``."""
+        rows = rows.select(F.struct(*carried), found).toDF("carried", "found")
+        row = F.monotonically_increasing_id().alias("row")
+        numbered = materialize(rows.select(row, "carried", "found.*"))
+
+        uses = numbered.select("row", F.explode("rare").alias("window"))
+        costs = self._rare_costs(uses.select("window").distinct())
+        rare = uses.join(costs, "window").groupBy("row").agg(F.sum("cost").alias("cost"))
+        bits = F.col("bits") + F.coalesce("cost", F.lit(0)) / _COST_UNITS
+        return numbered.join(rare, "row", "left").select(
+            "carried.*",
+            (-bits * math.log10(2)).alias("log10_probability"),
+            "n_bytes",
+            (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        )
+
+    def _rare_costs(self, windows: DataFrame) -> DataFrame:
+        """The ``cost`` of each ``window``, from the broadcast blocks and those joined to it."""
+        scorer = self._scorer
+
+        @F.arrow_udf("array<long>")
+        def rare_keys(some: pa.Array) -> pa.Array:
+            return scorer().rare_keys(some.to_numpy().view(np.uint64))
+
+        @F.arrow_udf("long")
+        def cost(some: pa.Array, blocks: pa.Array) -> pa.Array:
+            bits = scorer().joined_bits(some.to_numpy().view(np.uint64), blocks)
+            return pa.array(np.rint(bits * _COST_UNITS).astype(np.int64))
+
+        block = F.when(F.col("readings").isNotNull(), F.struct("key", "readings"))
+        return materialize(
+            windows.select("window", F.explode_outer(rare_keys("window")).alias("key"))
+            .join(self.table.where(F.col("total") < self._least_frequent_total), "key", "left")
+            .groupBy("window")
+            .agg(F.collect_list(block).alias("blocks"))
+            .select("window", cost("window", "blocks").alias("cost"))
+        )
 
-        return code_length(whole_text())
+    @cached_property
+    def _least_frequent_total(self) -> int:
+        """The least power of two such that the blocks at least that frequent may be broadcast."""
+        octaves = self.table.groupBy(F.length(F.bin("total"))).count().collect()
+        room = self.frequent_bytes
+        for digits, blocks in sorted(octaves, reverse=True):
+            room -= blocks * _BLOCK_BYTES
+            if room < 0:
+                return 1 << digits
+        return 1
+
+    @cached_property
+    def _scorer(self) -> Callable[[], "_Scorer"]:
+        least = self._least_frequent_total
+        frequent = self.table.where(F.col("total") >= least).drop("total").toArrow()
+        keys, readings = frequent["key"].to_numpy(), _by_block(frequent["readings"])
+        state = (self.design, keys, readings, self.parameters, least == 1)
+        return per_worker(self.table.sparkSession, _Scorer, *state)
 
 
 class _Bits:
-    """The last byte of each window as eight binary decisions, one row per bit position."""
+    """The last byte of each window as eight binary decisions, one row per bit position.
+
+    ``blocks`` tells where the block of each of the windows' keys is held.
+    """
 
-    def __init__(self, windows: np.ndarray, design: ContextMixer) -> None:
+    def __init__(self, windows: np.ndarray, blocks: np.ndarray) -> None:
         marked = (windows & np.uint64(0xFF)).astype(np.int64) | 0x100
         shifts = np.arange(7, -1, -1)[:, None]
         self.values = (marked >> shifts) & 1
         self.seen = marked >> (shifts + 1)
-        self.slots = np.empty((len(design.orders), 8, len(windows)), np.int64)
-        for slots, order in zip(self.slots, design.orders):
-            top = np.uint64(1 << 8 * order)
-            context = (windows >> np.uint64(8)) & (top - np.uint64(1)) | top
-            place = scramble(context) >> np.uint64(64 - design.table_bits)
-            np.bitwise_xor(place.view(np.int64), self.seen, out=slots)
+        firsts = 1 << np.arange(4)[:, None]
+        pairs = self.seen.reshape(2, 4, -1) & (firsts - 1) | firsts
+        self.slots = (blocks[:, :, None] * _BLOCK_PAIRS + pairs).reshape(len(blocks), 8, -1)
 
 
 class _Network:
@@ -171,36 +231,75 @@ class _Network:
         return cells, mixed + self.corrections.take(cells)
 
 
+class _Tally:
+    """A row of counts for every key met so far."""
+
+    def __init__(self, width: int, dtype: type) -> None:
+        self.keys, self.counts = np.empty(0, np.int64), np.zeros((0, width), dtype)
+
+    def rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key. New keys get new rows of zeros."""
+        known = len(self.keys)
+        rows, self.keys = pd.factorize(np.concatenate((self.keys, keys.ravel())))
+        self.counts.resize((len(self.keys), self.counts.shape[1]), refcheck=False)
+        return rows[known:].reshape(keys.shape)
+
+
 class _Learner:
     def __init__(self, design: ContextMixer) -> None:
         self._design, self._network = design, _Network(design)
-        self._counts = np.zeros((1 << design.table_bits, 2), np.uint32)
         self._uses = np.zeros(len(self._network.parameters))
         self._squared_gradients = np.ones(len(self._network.parameters))
-        self._bytes_seen = 0
+        self._start_counting()
 
-    def read(self, windows: np.ndarray) -> None:
-        """Learn from a text in stretches that grow with what has been seen before."""
+    def read(self, windows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Learn from a text, and hand over the counts whenever they outgrow the task."""
         while len(windows):
-            size = min(_FIRST_STRETCH + self._bytes_seen // 2, _LONGEST_STRETCH)
-            stretch, windows = windows[:size], windows[size:]
-            self._bytes_seen += len(stretch)
-            distinct, repeats = np.unique(stretch, return_counts=True)
-            steps = math.ceil(len(distinct) / _WINDOWS_PER_STEP)
-            for step in range(steps):
-                self._adapt(_Bits(distinct[step::steps], self._design), repeats[step::steps])
-            for some in np.array_split(np.arange(len(distinct)), steps):
-                self._count(_Bits(distinct[some], self._design), repeats[some])
-
-    def sums(self) -> Iterator[tuple[int, np.ndarray]]:
-        """What was learned, as numbered arrays that add up over tasks."""
-        yield _PARAMETERS, np.column_stack((self._network.parameters * self._uses, self._uses))
-        slices = enumerate(self._counts.reshape(-1, 2 * _SLOTS_PER_SLICE))
-        yield from ((number, counts) for number, counts in slices if counts.any())
+            distinct, repeats = self._next_stretch(windows)
+            windows = windows[repeats.sum() :]
+            self._learn(distinct, repeats)
+            if len(self._blocks.keys) > self._design.task_blocks or self._bytes_seen >= 1 << 31:
+                yield self.hand_over()
+
+    def hand_over(self) -> pa.RecordBatch:
+        """The counts of the windows read since the last call, from which all counters follow."""
+        counted = _learned(window=self._windows.keys, count=self._windows.counts.ravel())
+        self._start_counting()
+        return counted
+
+    def weights(self) -> pa.RecordBatch:
+        """The parameters, in a form that adds up over tasks."""
+        weighted = self._network.parameters * self._uses
+        return _learned(parameter=np.arange(len(weighted)), weighted=weighted, uses=self._uses)
+
+    def _start_counting(self) -> None:
+        self._blocks, self._windows = _Tally(2 * _BLOCK_PAIRS, np.uint32), _Tally(1, np.int64)
+        self._bytes_seen = 0
+
+    def _next_stretch(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct windows and their repeats. Stretches grow with what has been seen before."""
+        size = min(_FIRST_STRETCH + self._bytes_seen // 2, _LONGEST_STRETCH)
+        while True:
+            distinct, repeats = np.unique(windows[:size], return_counts=True)
+            if len(distinct) <= _WINDOWS_PER_STRETCH:
+                return distinct, repeats
+            size //= 2
+
+    def _learn(self, distinct: np.ndarray, repeats: np.ndarray) -> None:
+        blocks = self._blocks.rows_of(_keys(distinct, self._design))
+        steps = math.ceil(len(distinct) / _WINDOWS_PER_STEP)
+        for some in (slice(step, None, steps) for step in range(steps)):
+            self._adapt(_Bits(distinct[some], blocks[..., some]), repeats[some])
+        for start in range(0, len(distinct), _WINDOWS_PER_STEP):
+            some = slice(start, start + _WINDOWS_PER_STEP)
+            self._count(_Bits(distinct[some], blocks[..., some]), repeats[some])
+        rows = self._windows.rows_of(distinct.view(np.int64))
+        self._windows.counts[rows, 0] += repeats
+        self._bytes_seen += int(repeats.sum())
 
     def _adapt(self, bits: _Bits, repeats: np.ndarray) -> None:
-        network = self._network
-        inputs, gates, mixed = network.mix(_readings(self._counts.take(bits.slots, axis=0)))
+        network, pairs = self._network, self._blocks.counts.reshape(-1, 2)
+        inputs, gates, mixed = network.mix(_readings(pairs.take(bits.slots, axis=0)))
         cells, refined = network.refine(mixed, bits)
 
         def by_gate(values: np.ndarray) -> np.ndarray:
@@ -221,19 +320,57 @@ class _Learner:
     def _count(self, bits: _Bits, repeats: np.ndarray) -> None:
         counters = (2 * bits.slots + bits.values).ravel()
         increments = np.tile(repeats.astype(np.uint32), 8 * len(bits.slots))
-        np.add.at(self._counts.ravel(), counters, increments)
+        np.add.at(self._blocks.counts.ravel(), counters, increments)
 
 
 class _Scorer:
     """Code lengths under a frozen model, with a direct-mapped cache of recent windows."""
 
-    def __init__(self, design: ContextMixer, table: np.ndarray, parameters: np.ndarray) -> None:
-        self._design, self._table, self._network = design, table, _Network(design, parameters)
+    def __init__(
+        self,
+        design: ContextMixer,
+        keys: np.ndarray,
+        readings: np.ndarray,
+        parameters: np.ndarray,
+        has_all_blocks: bool,
+    ) -> None:
+        self._design, self._network = design, _Network(design, parameters)
+        self._keys, self._has_all_blocks = pd.Index(keys), has_all_blocks
+        # A key that is not here reads the first block, which has seen nothing.
+        self._table = np.concatenate((np.zeros((1, _BLOCK_PAIRS), np.int16), readings))
         self._cached_windows = np.full(1 << _CACHE_BITS, _PADDING[0], np.uint64)
         self._cached_bits = np.zeros(1 << _CACHE_BITS, np.float32)
 
+    def look_up(self, windows: np.ndarray, sizes: list[int]) -> pa.StructArray:
+        """Per text: its bytes, the bits known here, and the windows that need a rare block."""
+        costs, offsets = self.bits(windows), offsets_of(sizes)
+        rare = np.flatnonzero(np.isnan(costs))
+        costs[rare] = 0
+        rare_windows = windows[rare].view(np.int64)
+        found = {
+            "n_bytes": sizes,
+            "bits": np.add.reduceat(costs, offsets[:-1], dtype=np.float64),
+            "rare": pa.ListArray.from_arrays(rare.searchsorted(offsets), rare_windows),
+        }
+        return pa.record_batch(found).to_struct_array()
+
+    def rare_keys(self, windows: np.ndarray) -> pa.ListArray:
+        """Per window, the keys whose blocks are not here."""
+        keys = _keys(windows, self._design).reshape(-1, len(windows)).T
+        is_rare = self._blocks_of(keys) == 0
+        return pa.ListArray.from_arrays(offsets_of(is_rare.sum(axis=1)), keys[is_rare])
+
+    def joined_bits(self, windows: np.ndarray, joined: pa.ListArray) -> np.ndarray:
+        """The cost of each window, given a list of those of its rare blocks that exist."""
+        keys = _keys(windows, self._design)
+        table = self._table[self._blocks_of(keys)]
+        blocks, owners = joined.flatten(), pc.list_parent_indices(joined).to_numpy()
+        order, half, at = np.nonzero(keys[..., owners] == blocks.field("key").to_numpy())
+        table[order, half, owners[at]] = _by_block(blocks.field("readings"))[at]
+        return self._costs(_Bits(windows, np.arange(keys.size).reshape(keys.shape)), table)
+
     def bits(self, windows: np.ndarray) -> np.ndarray:
-        """The cost of the last byte of each window."""
+        """The cost of the last byte of each window, or NaN if it may depend on a rare block."""
         places = _cache_places(windows)
         costs = self._cached_bits.take(places)
         missed = np.flatnonzero(self._cached_windows.take(places) != windows)
@@ -248,8 +385,17 @@ class _Scorer:
         return costs
 
     def _evaluate(self, windows: np.ndarray) -> np.ndarray:
-        bits = _Bits(windows, self._design)
-        _, _, mixed = self._network.mix(self._table.take(bits.slots))
+        blocks = self._blocks_of(_keys(windows, self._design))
+        costs = self._costs(_Bits(windows, blocks), self._table)
+        if not self._has_all_blocks:
+            costs[~blocks.all(axis=(0, 1))] = np.nan
+        return costs
+
+    def _blocks_of(self, keys: np.ndarray) -> np.ndarray:
+        return self._keys.get_indexer(keys.ravel()).reshape(keys.shape) + 1
+
+    def _costs(self, bits: _Bits, table: np.ndarray) -> np.ndarray:
+        _, _, mixed = self._network.mix(table.take(bits.slots))
         _, refined = self._network.refine(mixed, bits)
         against = refined.clip(-60, 60) * (1 - 2 * bits.values).astype(np.float32)
         return np.log1p(np.exp(against)).sum(axis=0) / np.float32(math.log(2))
@@ -265,6 +411,57 @@ def _windows(texts: list[bytes], design: ContextMixer) -> tuple[np.ndarray, list
     return windows, [len(text) for text in coded]
 
 
+def _keys(windows: np.ndarray, design: ContextMixer) -> np.ndarray:
+    """The keys of the windows' blocks, by order, half of the last byte, and window.
+
+    A key is a one, the context, and five bits: none set for the first half, and for the second a
+    one and the first half.
+    """
+    keys = np.empty((len(design.orders), 2, len(windows)), np.int64)
+    signed = windows.view(np.int64)
+    contexts, first_halves = signed >> 8, (signed >> 4) & 0xF | 0x10
+    for halves, order in zip(keys, design.orders):
+        top = 1 << 8 * order
+        halves[0] = (contexts & (top - 1) | top) << 5
+        halves[1] = halves[0] | first_halves
+    return keys
+
+
+def _blocks(windows: DataFrame, design: ContextMixer) -> DataFrame:
+    """The model's table, from the ``count`` of every ``window``."""
+
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch["window"].to_numpy()
+            for of_order in _keys(some, design):
+                for keys, values in zip(of_order, ((some >> 4) & 0xF, some & 0xF)):
+                    yield pa.record_batch({"key": keys, "value": values, "count": batch["count"]})
+
+    @F.arrow_udf("array<short>")
+    def readings(counted: pa.Array) -> pa.Array:
+        values, counts = (field.to_numpy() for field in counted.flatten().flatten())
+        tree = np.zeros((len(counted), 2 * _BLOCK_PAIRS), np.int64)
+        tree[pc.list_parent_indices(counted).to_numpy(), _BLOCK_PAIRS + values] = counts
+        for pair in range(_BLOCK_PAIRS - 1, 1, -1):
+            tree[:, pair] = tree[:, 2 * pair] + tree[:, 2 * pair + 1]
+        offsets = np.arange(len(tree) + 1) * _BLOCK_PAIRS
+        return pa.ListArray.from_arrays(offsets, _readings(tree.reshape(-1, 2)))
+
+    counted = F.collect_list(F.struct("value", "count")).alias("counted")
+    return (
+        windows.mapInArrow(halves, "key long, value long, count long")
+        .groupBy("key", "value")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("key")
+        .agg(F.sum("count").alias("total"), counted)
+        .select("key", "total", readings("counted").alias("readings"))
+    )
+
+
+def _by_block(readings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(readings).to_numpy().reshape(-1, _BLOCK_PAIRS)
+
+
 def _readings(counts: np.ndarray) -> np.ndarray:
     """Counter pairs as 16 bits: the log-odds of a one, above two bits of confidence."""
     zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
@@ -286,28 +483,16 @@ def _cache_places(windows: np.ndarray) -> np.ndarray:
 def _learn_partition(
     batches: Iterator[pa.RecordBatch], design: ContextMixer
 ) -> Iterator[pa.RecordBatch]:
-    learner = None
+    learner = _Learner(design)
     for batch in batches:
-        learner = learner or _Learner(design)
         for rows in spans(batch["text"], _LONGEST_STRETCH):
-            learner.read(_windows(batch["text"][rows].to_pylist(), design)[0])
-    if learner:
-        yield _packed(learner.sums())
-
-
-def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    yield _packed(
-        (number, sum(_unpack(packed) for _, packed in same))
-        for number, same in groupby(rows, itemgetter(0))
-    )
-
-
-def _packed(slices: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    rows = [{"slice": at, "sums": compress(sums.astype(np.float32))} for at, sums in slices]
-    return pa.RecordBatch.from_pylist(rows, pa.schema({"slice": pa.int32(), "sums": pa.binary()}))
+            yield from learner.read(_windows(batch["text"][rows].to_pylist(), design)[0])
+    yield learner.hand_over()
+    yield learner.weights()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.float32).astype(np.float64)
+def _learned(**columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_LEARNED``, with zeros in the columns not given."""
+    size = len(next(iter(columns.values())))
+    whole = dict.fromkeys(("window", "count", "parameter"), np.zeros(size, np.int64))
+    return pa.record_batch(whole | dict.fromkeys(("weighted", "uses"), np.zeros(size)) | columns)

@@ -48,16 +48,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     training = docs.where(~held_out)
     base, mixing = UnigramModel.fit(training), ContextMixer().fit(training)
-    carried = (F.col("doc_id"), held_out.alias("held_out"), mixing.score().alias("mixed"))
-    return base.score(docs, *carried).select(
+    carried = (F.col("doc_id"), held_out.alias("held_out"), mixing.look_up().alias("found"))
+    based = base.score(docs, *carried).withColumnRenamed("log10_probability", "base_score")
+    return mixing.complete(based, F.col("found"), *map(F.col, based.drop("found").columns)).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(base.n_tokens).cast("long").alias("train_tokens"),
-        F.col("log10_probability").alias("base_score"),
-        F.col("mixed.log10_probability").alias("score"),
-        "mixed.bits_per_byte",
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
     )
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from samples import frame, values
 
 from geostrata.llm import queries
-from geostrata.llm.context_mixing import ContextMixer, MixingModel, _Network, _Scorer
+from geostrata.llm.context_mixing import ContextMixer, MixingModel, _Network
 from geostrata.llm.unigram import UnigramModel
 
-SMALL = ContextMixer(table_bits=18)
+MIXER = ContextMixer()
 
 
 def tokens(text):
@@ -37,8 +38,29 @@ def assert_same_scores(found, expected):
 
 
 def bits_per_byte(spark, model, texts):
-    scored = corpus(spark, texts).select("doc_id", model.score()["bits_per_byte"].alias("bits"))
-    return [bits for _, bits in values(scored)]
+    scored = model.score(corpus(spark, texts), F.col("doc_id"))
+    return [bits for _, bits in values(scored, "doc_id", "bits_per_byte")]
+
+
+def decisions(text, orders):
+    """Each coded bit, with its context of every order."""
+    coded = b"\t" * 7 + b" ".join(tokens(text)[:-1]) + b"\n"
+    for at in range(7, len(coded)):
+        bits = f"{coded[at]:08b}"
+        for seen, bit in enumerate(bits):
+            yield int(bit), [(coded[at - order : at], bits[:seen]) for order in orders]
+
+
+def evenly_mixed_bits_per_byte(texts, training, orders):
+    seen = (decision for text in training for decision in decisions(text, orders))
+    counts = Counter((context, bit) for bit, contexts in seen for context in contexts)
+
+    def cost(bit, contexts):
+        ratios = ((counts[context, 1] + 0.4) / (counts[context, 0] + 0.4) for context in contexts)
+        odds = sum(int(256 * math.log(ratio)) for ratio in ratios) / 256 / len(orders)
+        return math.log2(1 + math.exp(-odds if bit else odds))
+
+    return [8 * np.mean([cost(*each) for each in decisions(text, orders)]) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +71,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return SMALL.fit(training)
+    return MIXER.fit(training)
 
 
 @pytest.mark.parametrize("frequent_bytes", [0, 2000, 10**9])
@@ -62,8 +84,8 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark, frequent_bytes
 
 def test_mixing_beats_a_short_context_and_its_own_untrained_weights(spark, training, model):
     held_out = [prose(random.Random(10), 5000)]
-    untrained = MixingModel(spark, SMALL, model.table, _Network(SMALL).parameters)
-    alone = ContextMixer(orders=(1,), table_bits=18).fit(training)
+    untrained = MixingModel(MIXER, model.table, _Network(MIXER).parameters)
+    alone = ContextMixer(orders=(1,)).fit(training)
     mixed, *others = (bits_per_byte(spark, each, held_out)[0] for each in (model, untrained, alone))
     # A word of the made-up prose has 2 + 2.5 log2(12) bits in 7.04 bytes.
     assert 1.55 < mixed < 1.62 and mixed < min(others) - 0.02
@@ -78,7 +100,7 @@ def test_scrambled_text_costs_more_and_case_and_spacing_nothing(spark, model):
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    scorer = _Scorer(SMALL, model.table, model.parameters)
+    scorer = replace(model)._scorer()
     for context in (b"\t\t\t\t\t", b"ple t", b"qqqqq"):
         windows = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
         for _ in ("computed", "cached"):
@@ -86,12 +108,39 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
 
 
 def test_every_training_bit_is_counted_however_the_rows_are_partitioned(training, model):
-    assert np.array_equal(SMALL.fit(training.repartition(5)).table, model.table)
+    assert values(MIXER.fit(training.repartition(5)).table) == values(model.table)
+
+
+def test_a_task_that_outgrows_its_memory_loses_no_count(training, model):
+    assert values(ContextMixer(task_blocks=5000).fit(training).table) == values(model.table)
+
+
+@pytest.mark.parametrize("orders", [MIXER.orders, (0, 7)])
+def test_mixing_scores_equal_plain_counting_whatever_is_broadcast(spark, orders):
+    # Made-up noise, in which nearly every context is new.
+    generator = random.Random(13)
+    noise = ["".join(generator.choices("abcdefghijklm0123456789 é🌳\0", k=4000)) for _ in range(4)]
+    training = [*noise[:3], prose(generator, 500)]
+    texts = [noise[0], noise[3], noise[3], prose(generator, 100), None]
+    design = ContextMixer(orders)
+    even = replace(design.fit(corpus(spark, training)), parameters=_Network(design).parameters)
+
+    expected = pytest.approx(evenly_mixed_bits_per_byte(texts, training, orders), rel=1e-5)
+    assert bits_per_byte(spark, even, texts) == expected
+    for frequent_bytes in (0, 50_000):
+        found = bits_per_byte(spark, replace(even, frequent_bytes=frequent_bytes), texts)
+        assert found == expected and found[1] == found[2]
+
+
+def test_mixing_carries_columns_of_any_name(spark, model):
+    docs = odd_corpus(spark)
+    scored = model.score(docs, docs["*"])
+    assert scored.columns[:-3] == docs.columns and len(scored.collect()) == len(ODD_ROWS)
 
 
 def test_without_training_a_byte_costs_eight_bits_and_no_token_is_known(spark):
     nothing, docs = corpus(spark, []), corpus(spark, [None, "a b"])
-    assert bits_per_byte(spark, SMALL.fit(nothing), [None, "a b"]) == pytest.approx([8, 8])
+    assert bits_per_byte(spark, MIXER.fit(nothing), [None, "a b"]) == pytest.approx([8, 8])
     scored = UnigramModel.fit(nothing).score(docs, F.col("doc_id"))
     assert values(scored) == [(0, 1, 0, 0.0), (1, 3, 0, 0.0)]
 
