@@ -2,7 +2,9 @@
 
 The keywords are those that tool definitions use, at any depth: ``type``, ``enum``, ``const``,
 ``required``, ``properties``, ``additionalProperties``, ``items``, and the bounds on numbers and on
-the lengths of strings and arrays. Others are ignored.
+the lengths of strings and arrays. A value that falls under another constraint of JSON Schema, like
+``$ref``, ``anyOf`` or ``pattern``, is reported as ``unchecked keyword`` with that name, and never
+passes for valid. Annotations, ``format`` among them, and unknown names constrain nothing.
 """
 
 from pyspark.sql import Column
@@ -13,6 +15,16 @@ from geostrata.functions.documents import json_number, json_type
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 
+# The constraints that are not validated, by the type of value that they apply to.
+_UNCHECKED = {
+    "any": "$ref $dynamicRef $recursiveRef allOf anyOf oneOf not if",
+    "number": "multipleOf",
+    "string": "pattern",
+    "array": "uniqueItems contains prefixItems unevaluatedItems",
+    "object": "minProperties maxProperties patternProperties propertyNames dependencies"
+    " dependentRequired dependentSchemas unevaluatedProperties",
+}
+
 
 def violations(value: Column, schema: Column) -> Column:
     """The sorted texts ``path: keyword`` for what the variant ``value`` breaks in ``schema``.
@@ -73,7 +85,27 @@ def _broken(node: Column) -> Column:
         F.array_except(required, F.map_keys(F.try_variant_get(value, "$", _OBJECT))),
         lambda name: F.format_string("%s.%s: required", node["path"], name),
     )
-    return F.concat(F.array_compact(F.array(*failed)), _or_none(missing))
+    return F.concat(F.array_compact(F.array(*failed)), _or_none(missing), _unchecked(node))
+
+
+def _unchecked(node: Column) -> Column:
+    """The constraints on a node that are not validated, older forms of known ones included."""
+
+    def applies(name: Column, setting: Column) -> Column:
+        own_type = json_type(node["value"])
+        is_flag = name.isin("uniqueItems", "exclusiveMinimum", "exclusiveMaximum")
+        kind = F.when(is_flag & (F.to_json(setting) != "true"), None)
+        for flag, limit in (("exclusiveMinimum", "minimum"), ("exclusiveMaximum", "maximum")):
+            kind = kind.when((name == flag) & _keyword(node, limit, "double").isNotNull(), "number")
+        kind = kind.when((name == "items") & (json_type(setting) == "array"), "array")
+        for value_type, names in _UNCHECKED.items():
+            kind = kind.when(name.isin(names.split()), value_type)
+        return let(kind, lambda bound: (bound == "any") | (bound == own_type))
+
+    names = F.map_keys(F.map_filter(F.try_variant_get(node["schema"], "$", _OBJECT), applies))
+    return F.transform(
+        _or_none(names), lambda name: F.concat(node["path"], F.lit(": unchecked keyword "), name)
+    )
 
 
 def _children(node: Column) -> Column:

@@ -180,6 +180,32 @@ def test_a_bound_holds_only_for_values_of_its_own_type(spark):
     assert {(value, schema): found for value, schema, found in checked.collect()} == expected
 
 
+def test_a_constraint_that_is_not_validated_is_named(spark):
+    cases = [
+        ("$ref", "#/$defs/leg", [{}, None], []),
+        *((name, [{"type": "string"}], [1], []) for name in ("anyOf", "oneOf", "allOf")),
+        ("pattern", "^a", ["b"], [1]),
+        ("multipleOf", 2, [3], ["3"]),
+        ("minProperties", 1, [{}], [[]]),
+        ("uniqueItems", True, [[1, 1]], ["aa"]),
+        ("uniqueItems", False, [], [[1, 1]]),
+        ("items", [{"type": "string"}], [[1]], [1]),
+        ("description", "pattern", [], ["b"]),
+        ("properties", {"pattern": {}}, [], [{"pattern": "b"}]),
+    ]
+    expected = {
+        (json.dumps({"a": value}), json.dumps({"properties": {"a": {keyword: setting}}})): found
+        for keyword, setting, named, unaffected in cases
+        for tried, found in ((named, [f"$.a: unchecked keyword {keyword}"]), (unaffected, []))
+        for value in tried
+    }
+    for bound, flag in (("minimum", "exclusiveMinimum"), ("maximum", "exclusiveMaximum")):
+        expected["0", json.dumps({bound: 0, flag: True})] = [f"$: unchecked keyword {flag}"]
+    pairs = frame(spark, list(expected), "value string, schema string")
+    checked = pairs.select("*", violations(F.parse_json("value"), F.parse_json("schema")))
+    assert {(value, schema): found for value, schema, found in checked.collect()} == expected
+
+
 def test_plain_chats_with_odd_rows_and_clashing_columns(spark, tools):
     long_text = "wörd " * 200_000
     rows = [(None, None, None, None), (None, 3, "user", ""), *[(1, 0, "user", long_text)] * 2]
