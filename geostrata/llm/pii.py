@@ -9,6 +9,7 @@ instances it occurs with, and a pattern that scores high lends confidence to its
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,20 +101,22 @@ class PiiExtractor:
     result.
 
     Attributes:
-        turns: How often patterns and instances are scored.
+        turns: Stop after so many turns. By default they go on until no confidence changes.
         min_confidence: The score from which a pattern is trusted.
         doubt: A pattern is scored as if it had this many more instances, all of them wrong.
         damping: An instance gets this part of the score of its best pattern.
     """
 
-    turns: int = 3
+    turns: int | None = None
     min_confidence: float = 0.7
     doubt: float = 2.0
     damping: float = 0.95
 
     def __post_init__(self) -> None:
-        if self.turns < 1:
+        if self.turns is not None and self.turns < 1:
             raise ValueError("turns must be positive")
+        if self.doubt < 0 or not 0 <= self.damping <= 1:
+            raise ValueError("doubt must not be negative, and damping must lie between 0 and 1")
 
     def extract(self, docs: DataFrame, known: DataFrame | None = None) -> Extraction:
         """Search ``docs``. ``known`` may list further seeds in a column ``instance``."""
@@ -138,15 +141,25 @@ class PiiExtractor:
         return Extraction(documents, patterns.rows)
 
     def _bootstrap(self, graph: DataFrame, seeds: DataFrame) -> tuple[Lookup, Lookup]:
-        """The ``confidence`` in the trusted patterns, and in the seeds and the instances found."""
+        """The ``confidence`` in the trusted patterns, and in the seeds and the instances found.
+
+        Confidences only rise, in steps of their last digit and to 1 at most. So the turns come to
+        an end, and a turn that adds nothing to the patterns' number or exact sum changes nothing.
+        """
         certain = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
         instances = Lookup.scan(certain, "instance")
-        for _ in range(self.turns):
+        before = (0, 0)
+        for _ in range(self.turns) if self.turns else count():
             score = F.round(F.sum("confidence") / (F.count("*") + self.doubt), 9)
             edges = instances.join(graph, spread_by=("pattern",))
             scored = edges.groupBy("pattern").agg(score.alias("confidence"))
             trusted = scored.where(F.col("confidence") >= self.min_confidence)
             patterns = Lookup.build(trusted, "pattern")
+            exact = F.col("confidence").cast("decimal(10, 9)")
+            reached = patterns.rows.agg(F.count("*"), F.coalesce(F.sum(exact), F.lit(0))).first()
+            if reached <= before:
+                break
+            before = reached
 
             edges = patterns.join(graph, "inner", spread_by=("instance",))
             lent = edges.select("instance", F.col("confidence") * self.damping)

@@ -79,6 +79,15 @@ def test_patterns_and_instances_lead_to_each_other(spark, either_join):
     assert identifiers(spark, texts) == ["guest-777"] * 2 + staff
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    # A later context scores 9 / 13 by its seeds, and is trusted only after the one before it.
+    contexts = ["alpha", "beta", "gamma", "delta", "omega"]
+    texts = [f"{word} user{n}@example.org" for word in contexts for n in range(9)]
+    texts += [f"{word} staff{n:03}" for n, word in enumerate(contexts)]
+    texts += [f"{word} staff{n:03}" for n, word in enumerate(contexts[1:])]
+    assert identifiers(spark, texts) == sorted(f"staff{n:03}" for n in [*range(5), *range(4)])
+
+
 def test_copies_of_one_seed_prove_no_pattern_but_known_identifiers_do(spark):
     texts = [f"pay with {CARD} now"] * 50 + ["pay with voucher123 now"]
     texts += [f"patient no P-{n:05}" for n in range(12)]
