@@ -2,15 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geostrata.operators.joins import Lookup
 from geostrata.session import in_session, loop_session, materialize, materialize_with
 
 # Steps that run as one job between two checkpoints.
 STEPS_PER_PASS = 8
 
+# A node with more links than this has them in several rows.
+_LINKS_PER_ROW = 1024
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node``, ``weight_out``, ``weight_in`` and the stationary ``score`` of a directed graph.
@@ -28,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         .groupBy("node")
         .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
     )
-    links = _links(edges, nodes, damping)
+    links = _links(edges, damping)
 
     # Jumps bring every node the same, so the scores are proportional to the solution of
     # rank = 1 + damped inflow. Each pass adds to the ranks at most ``decay`` of what the last did.
@@ -41,25 +43,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     return in_session(caller, nodes.join(scores, "node"))
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> Lookup:
-    """The ``share`` of its rank that ``src`` passes to ``dst``.
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """Per ``src``, lists of ``targets``: each a ``dst`` and the ``share`` of the rank that it gets.
 
     Each node also has a loop without a share, which keeps it in the result if nothing leads to it.
+    The lists are stored partitioned and sorted by ``src``, so a step moves only the ranks.
     """
-    share = damping * F.col("weight") / F.col("weight_out")
-    outgoing = edges.join(nodes, F.col("src") == F.col("node")).select("src", "dst", share)
-    loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    return Lookup.build(loops.union(outgoing), "src")
+    loops = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
+    of_source = Window.partitionBy("src")
+    share = F.try_divide(damping * F.col("weight"), F.sum("weight").over(of_source))
+    rows_needed = F.ceil(F.count("*").over(of_source) / _LINKS_PER_ROW)
+    return materialize(
+        edges.select("src", "dst", "weight")
+        .union(loops.selectExpr("src", "src AS dst", "0L AS weight"))
+        .select(
+            "src",
+            F.pmod(F.xxhash64("dst"), rows_needed).alias("row_no"),
+            F.struct("dst", F.coalesce(share, F.lit(0.0)).alias("share")).alias("target"),
+        )
+        .groupBy("src", "row_no")
+        .agg(F.collect_list("target").alias("targets"))
+        .select("src", "targets")
+        .sortWithinPartitions("src")
+    )
 
 
-def _pass(ranks: DataFrame, links: Lookup) -> DataFrame:
-    """As one statement the steps are analysed once, and share one broadcast or shuffle of links."""
-    strategy = "BROADCAST" if links.fits_broadcast else "MERGE"
+def _pass(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """As one statement the steps are analysed once.
+
+    The links are never broadcast: that would gather the whole graph in one process for every pass.
+    """
     steps = "{ranks}"
     for _ in range(STEPS_PER_PASS):
         steps = f"""(
-            SELECT /*+ {strategy}(links) */ dst AS node, 1 + sum(share * rank) AS rank
-            FROM {steps} JOIN {{links}} AS links ON node = src
+            SELECT /*+ MERGE(links) */ dst AS node, 1 + sum(share * rank) AS rank
+            FROM {{links}} AS links JOIN {steps} ON src = node
+            LATERAL VIEW OUTER inline(targets) AS dst, share
             GROUP BY dst
         )"""
-    return ranks.sparkSession.sql(steps, ranks=ranks, links=links.rows)
+    return ranks.sparkSession.sql(steps, ranks=ranks, links=links)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from samples import frame, values
-from support import exact
+from support import exact, physical_plan
 
 from geostrata.functions.plane import unpack_cell
 from geostrata.operators.communities import louvain
@@ -88,6 +88,24 @@ def test_pagerank_keeps_its_tolerance_on_a_slowly_settling_loop(spark):
     assert sum(abs(scores[node] - true) for node, true in stationary_scores(edges).items()) < 2e-3
 
 
+def test_pagerank_steps_leave_the_links_where_they_are(spark, monkeypatch):
+    hub = [(0, node, 1 + node % 3) for node in range(1, 1500)]
+    edges = hub + [(node, node // 2, 1) for node in range(1, 1500, 2)]
+    rows, plans = frame(spark, edges, EDGES), []
+    checkpoint = type(rows).checkpoint
+
+    def recorded(stored):
+        plans.append(physical_plan(stored))
+        return checkpoint(stored)
+
+    monkeypatch.setattr(type(rows), "checkpoint", recorded)
+    scores = dict(values(pagerank(rows, tolerance=1e-7), "node", "score"))
+    assert scores == pytest.approx(stationary_scores(edges), rel=1e-6)
+    assert "BroadcastExchange" not in plans[-1]
+    assert "Arguments: hashpartitioning(dst" in plans[-1]
+    assert "Arguments: hashpartitioning(src" not in plans[-1]
+
+
 def test_louvain_finds_planted_groups(spark, either_join):
     within = [(a, b, 5) for a in range(48) for b in range(a) if a // 8 == b // 8]
     between = [(node, (node + 8) % 48, 1) for node in range(0, 48, 8)]
