@@ -44,8 +44,12 @@ _MAP_BINS = 2 * _MAP_REACH + 1
 _FIRST_STRETCH, _LONGEST_STRETCH = 1 << 10, 1 << 22
 _WINDOWS_PER_STEP = 2048
 _WINDOWS_PER_STRETCH = 1 << 19
+_WINDOWS_PER_BATCH = 1 << 16
 _CACHE_BITS = 22
 
+# A window takes eight bytes, so text is turned into windows only this many bytes at a time.
+_PIECE_BYTES = 1 << 19
+
 # A block is a binary tree of 15 pairs, numbered from 1. Broadcast, it is a key and its readings.
 _BLOCK_PAIRS = 16
 _BLOCK_BYTES = 8 + 2 * _BLOCK_PAIRS
@@ -64,8 +68,8 @@ class ContextMixer:
     Attributes:
         orders: The number of preceding bytes that each predictor looks at, up to 7.
         learning_rate: The size of the first step of a weight. Later steps shrink as in AdaGrad.
-        task_blocks: A training task that holds more blocks than this, of 128 bytes each, hands its
-            counts to Spark and goes on with empty counters. No count is lost.
+        task_blocks: A training task that holds more blocks than this, of 128 bytes each, or more
+            windows, hands its counts to Spark and goes on with empty counters. No count is lost.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
@@ -125,7 +129,7 @@ class MixingModel:
         @F.arrow_udf("n_bytes long, bits double, rare array<long>")
         def frequent_costs(texts: pa.Array) -> pa.Array:
             texts = texts.cast(pa.large_binary())
-            runs = (texts[rows].to_pylist() for rows in spans(texts, _LONGEST_STRETCH // 8))
+            runs = (texts[rows].to_pylist() for rows in spans(texts, _PIECE_BYTES))
             return pa.concat_arrays([scorer().look_up(*_windows(run, design)) for run in runs])
 
         return frequent_costs(whole_text())
@@ -190,19 +194,22 @@ class MixingModel:
 
 
 class _Bits:
-    """The last byte of each window as eight binary decisions, one row per bit position.
+    """The last byte of each window as eight binary decisions, one row per bit position."""
 
-    ``blocks`` tells where the block of each of the windows' keys is held.
-    """
+    _MARKED = np.arange(0x100, 0x200) >> np.arange(7, -1, -1)[:, None]
+    _VALUES, _SEEN = (_MARKED & 1).astype(np.float64), _MARKED >> 1
+    _FIRSTS = 1 << np.arange(8)[:, None] % 4
+    _PAIRS = _SEEN & (_FIRSTS - 1) | _FIRSTS
 
-    def __init__(self, windows: np.ndarray, blocks: np.ndarray) -> None:
-        marked = (windows & np.uint64(0xFF)).astype(np.int64) | 0x100
-        shifts = np.arange(7, -1, -1)[:, None]
-        self.values = (marked >> shifts) & 1
-        self.seen = marked >> (shifts + 1)
-        firsts = 1 << np.arange(4)[:, None]
-        pairs = self.seen.reshape(2, 4, -1) & (firsts - 1) | firsts
-        self.slots = (blocks[:, :, None] * _BLOCK_PAIRS + pairs).reshape(len(blocks), 8, -1)
+    def __init__(self, windows: np.ndarray) -> None:
+        last = windows.astype(np.uint8)
+        self.values, self.seen = self._VALUES.take(last, axis=1), self._SEEN.take(last, axis=1)
+
+    @classmethod
+    def slots(cls, windows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Where each decision's counter pairs are, given where the windows' ``blocks`` are held."""
+        pairs = cls._PAIRS.take(windows.astype(np.uint8), axis=1).reshape(2, 4, -1)
+        return (blocks[:, :, None] * _BLOCK_PAIRS + pairs).reshape(len(blocks), 8, -1)
 
 
 class _Network:
@@ -232,74 +239,150 @@ class _Network:
 
 
 class _Tally:
-    """A row of counts for every key met so far."""
+    """A row of ``numbers`` for every key met so far. ``rows`` has those of the sorted ``keys``."""
 
-    def __init__(self, width: int, dtype: type) -> None:
-        self.keys, self.counts = np.empty(0, np.int64), np.zeros((0, width), dtype)
+    def __init__(self, width: int) -> None:
+        self.keys, self.rows = np.empty(0, np.int64), np.empty(0, np.int32)
+        self.numbers = np.zeros((0, width), np.int32)
 
     def rows_of(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key. New keys get new rows of zeros."""
-        known = len(self.keys)
-        rows, self.keys = pd.factorize(np.concatenate((self.keys, keys.ravel())))
-        self.counts.resize((len(self.keys), self.counts.shape[1]), refcheck=False)
-        return rows[known:].reshape(keys.shape)
+        """The row of each of some ascending, distinct keys. New keys get new rows of zeros."""
+        known, places = len(self.keys), self.keys.searchsorted(keys)
+        rows, is_new = np.empty(len(keys), np.int32), np.ones(len(keys), bool)
+        if known:
+            rows = self.rows.take(places, mode="clip")
+            is_new = self.keys.take(places, mode="clip") != keys
+        rows[is_new] = known + np.arange(is_new.sum())
+        self.keys = np.insert(self.keys, places[is_new], keys[is_new])
+        self.rows = np.insert(self.rows, places[is_new], rows[is_new])
+        self.numbers.resize((len(self.keys), self.numbers.shape[1]), refcheck=False)
+        return rows
+
+
+class _Counters:
+    """What a training task has counted, and the stretch of text that waits to be counted.
+
+    A window's row holds its count, its repeats in the stretch, its last byte, and where its blocks
+    are. So keys are looked up only for new windows, and the text of a stretch is not kept.
+    """
+
+    def __init__(self, design: ContextMixer) -> None:
+        self._design = design
+        self._windows = _Tally(3 + 2 * len(design.orders))
+        self._blocks = [_Tally(2 * _BLOCK_PAIRS) for _ in design.orders]
+        self.bytes_counted = self.bytes_waiting = self.windows_waiting = 0
+
+    def is_full(self) -> bool:
+        """Whether the counts are about to outgrow the task's memory or their 32 bits."""
+        held = max(sum(len(blocks.keys) for blocks in self._blocks), len(self._windows.keys))
+        return held > self._design.task_blocks or self.bytes_counted + _LONGEST_STRETCH >= 1 << 31
+
+    def extend_stretch(self, windows: np.ndarray) -> None:
+        """Let ``windows`` wait too."""
+        distinct, repeats = np.unique(windows.view(np.int64), return_counts=True)
+        known = len(self._windows.keys)
+        rows, numbers = self._windows.rows_of(distinct), self._windows.numbers
+        new, waited = np.flatnonzero(rows >= known), numbers[rows, 1]
+        numbers[rows, 1] = waited + repeats
+        self.bytes_waiting += len(windows)
+        self.windows_waiting += np.count_nonzero(waited == 0)
+        columns = [distinct[new] & 0xFF]
+        for blocks, keys in zip(self._blocks, _keys(distinct[new], self._design)):
+            unique, back = np.unique(keys.T.ravel(), return_inverse=True)
+            columns.append(blocks.rows_of(unique)[back].reshape(-1, 2))
+        numbers[known:, 2:] = np.column_stack(columns)
+
+    def steps(self) -> Iterator[tuple[_Bits, np.ndarray, np.ndarray]]:
+        """All of the stretch in even parts: their bits, the readings of these, and the repeats."""
+        numbers, by_key = self._windows.numbers, self._windows.rows
+        waits = numbers[:, 1] > 0
+        rows = np.flatnonzero(waits)
+        readings, repeats, last_bytes = self._read(rows), numbers[rows, 1], numbers[rows, 2]
+        ascending = waits.cumsum(dtype=np.int32)[by_key[waits[by_key]]] - 1
+        steps = math.ceil(len(rows) / _WINDOWS_PER_STEP)
+        for some in (ascending[step::steps] for step in range(steps)):
+            by_order = readings.take(some, axis=0).transpose(1, 2, 0).copy()
+            yield _Bits(last_bytes[some]), by_order, repeats[some]
+
+    def count_stretch(self) -> None:
+        """Add the stretch to the leaves of its blocks, and sum the other counters from those."""
+        numbers = self._windows.numbers
+        for rows in _parts(np.flatnonzero(numbers[:, 1])):
+            repeats, last_bytes, blocks = self._columns(rows)
+            leaves = (2 * blocks + 1) * _BLOCK_PAIRS + np.stack(np.divmod(last_bytes, 16))
+            increments = np.tile(repeats.astype(np.int32), 2)
+            for tally, of_order in zip(self._blocks, leaves):
+                np.add.at(tally.numbers.ravel(), of_order.ravel(), increments)
+        for tally in self._blocks:
+            for trees in _parts(tally.numbers):
+                _sum_leaves(trees)
+        numbers[:, 0] += numbers[:, 1]
+        numbers[:, 1] = 0
+        self.bytes_counted += self.bytes_waiting
+        self.bytes_waiting = self.windows_waiting = 0
+
+    def window_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """All windows, counted or waiting, and how often each came. All counters follow from it."""
+        counts = self._windows.numbers[:, :2].sum(axis=1, dtype=np.int64)
+        return self._windows.keys, counts[self._windows.rows]
+
+    def _read(self, rows: np.ndarray) -> np.ndarray:
+        """Readings by window, order and bit. Adjacent rows have adjacent blocks, so go by row."""
+        readers = [_reader(blocks.numbers, 8 * len(rows)) for blocks in self._blocks]
+        readings = np.empty((len(rows), len(readers), 8), np.int16)
+        for some, found in zip(_parts(rows), _parts(readings)):
+            slots = _Bits.slots(*self._columns(some)[1:])
+            found[:] = np.stack([read(at) for read, at in zip(readers, slots)]).transpose(2, 0, 1)
+        return readings
+
+    def _columns(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of some windows: the repeats, the last bytes, and the blocks by order and half."""
+        numbers = self._windows.numbers.take(rows, axis=0).T.astype(np.int64, order="C")
+        return numbers[1], numbers[2], numbers[3:].reshape(len(self._blocks), 2, -1)
 
 
 class _Learner:
     def __init__(self, design: ContextMixer) -> None:
-        self._design, self._network = design, _Network(design)
+        self._design, self._network, self._counters = design, _Network(design), _Counters(design)
         self._uses = np.zeros(len(self._network.parameters))
         self._squared_gradients = np.ones(len(self._network.parameters))
-        self._start_counting()
 
     def read(self, windows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Learn from a text, and hand over the counts whenever they outgrow the task."""
+        """Learn from a text, and hand over the counts whenever they outgrow the task.
+
+        Stretches grow with what has been seen before, and go on from one call to the next.
+        """
         while len(windows):
-            distinct, repeats = self._next_stretch(windows)
-            windows = windows[repeats.sum() :]
-            self._learn(distinct, repeats)
-            if len(self._blocks.keys) > self._design.task_blocks or self._bytes_seen >= 1 << 31:
-                yield self.hand_over()
-
-    def hand_over(self) -> pa.RecordBatch:
-        """The counts of the windows read since the last call, from which all counters follow."""
-        counted = _learned(window=self._windows.keys, count=self._windows.counts.ravel())
-        self._start_counting()
-        return counted
+            size = min(_FIRST_STRETCH + self._counters.bytes_counted // 2, _LONGEST_STRETCH)
+            room = size - self._counters.bytes_waiting
+            piece, windows = np.split(windows, [min(room, 2 * _PIECE_BYTES)])
+            self._counters.extend_stretch(piece)
+            if self._counters.is_full():
+                yield from self.hand_over()
+            elif len(piece) == room or self._counters.windows_waiting >= _WINDOWS_PER_STRETCH:
+                self._adapt_to_stretch()
+                self._counters.count_stretch()
+
+    def hand_over(self) -> Iterator[pa.RecordBatch]:
+        """The counts of the windows read since the last call, in small batches."""
+        self._adapt_to_stretch()
+        (windows, counts), self._counters = self._counters.window_counts(), _Counters(self._design)
+        for start in range(0, len(windows), _WINDOWS_PER_BATCH):
+            some = slice(start, start + _WINDOWS_PER_BATCH)
+            yield _learned(window=windows[some], count=counts[some])
 
     def weights(self) -> pa.RecordBatch:
         """The parameters, in a form that adds up over tasks."""
         weighted = self._network.parameters * self._uses
         return _learned(parameter=np.arange(len(weighted)), weighted=weighted, uses=self._uses)
 
-    def _start_counting(self) -> None:
-        self._blocks, self._windows = _Tally(2 * _BLOCK_PAIRS, np.uint32), _Tally(1, np.int64)
-        self._bytes_seen = 0
-
-    def _next_stretch(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct windows and their repeats. Stretches grow with what has been seen before."""
-        size = min(_FIRST_STRETCH + self._bytes_seen // 2, _LONGEST_STRETCH)
-        while True:
-            distinct, repeats = np.unique(windows[:size], return_counts=True)
-            if len(distinct) <= _WINDOWS_PER_STRETCH:
-                return distinct, repeats
-            size //= 2
-
-    def _learn(self, distinct: np.ndarray, repeats: np.ndarray) -> None:
-        blocks = self._blocks.rows_of(_keys(distinct, self._design))
-        steps = math.ceil(len(distinct) / _WINDOWS_PER_STEP)
-        for some in (slice(step, None, steps) for step in range(steps)):
-            self._adapt(_Bits(distinct[some], blocks[..., some]), repeats[some])
-        for start in range(0, len(distinct), _WINDOWS_PER_STEP):
-            some = slice(start, start + _WINDOWS_PER_STEP)
-            self._count(_Bits(distinct[some], blocks[..., some]), repeats[some])
-        rows = self._windows.rows_of(distinct.view(np.int64))
-        self._windows.counts[rows, 0] += repeats
-        self._bytes_seen += int(repeats.sum())
-
-    def _adapt(self, bits: _Bits, repeats: np.ndarray) -> None:
-        network, pairs = self._network, self._blocks.counts.reshape(-1, 2)
-        inputs, gates, mixed = network.mix(_readings(pairs.take(bits.slots, axis=0)))
+    def _adapt_to_stretch(self) -> None:
+        for step in self._counters.steps():
+            self._adapt(*step)
+
+    def _adapt(self, bits: _Bits, readings: np.ndarray, repeats: np.ndarray) -> None:
+        network = self._network
+        inputs, gates, mixed = network.mix(readings)
         cells, refined = network.refine(mixed, bits)
 
         def by_gate(values: np.ndarray) -> np.ndarray:
@@ -317,11 +400,6 @@ class _Learner:
         network.parameters += step * gradient
         self._uses += np.concatenate((np.tile(by_gate(uses), len(inputs)), by_cell(uses)))
 
-    def _count(self, bits: _Bits, repeats: np.ndarray) -> None:
-        counters = (2 * bits.slots + bits.values).ravel()
-        increments = np.tile(repeats.astype(np.uint32), 8 * len(bits.slots))
-        np.add.at(self._blocks.counts.ravel(), counters, increments)
-
 
 class _Scorer:
     """Code lengths under a frozen model, with a direct-mapped cache of recent windows."""
@@ -367,7 +445,7 @@ class _Scorer:
         blocks, owners = joined.flatten(), pc.list_parent_indices(joined).to_numpy()
         order, half, at = np.nonzero(keys[..., owners] == blocks.field("key").to_numpy())
         table[order, half, owners[at]] = _by_block(blocks.field("readings"))[at]
-        return self._costs(_Bits(windows, np.arange(keys.size).reshape(keys.shape)), table)
+        return self._costs(windows, np.arange(keys.size).reshape(keys.shape), table)
 
     def bits(self, windows: np.ndarray) -> np.ndarray:
         """The cost of the last byte of each window, or NaN if it may depend on a rare block."""
@@ -386,7 +464,7 @@ class _Scorer:
 
     def _evaluate(self, windows: np.ndarray) -> np.ndarray:
         blocks = self._blocks_of(_keys(windows, self._design))
-        costs = self._costs(_Bits(windows, blocks), self._table)
+        costs = self._costs(windows, blocks, self._table)
         if not self._has_all_blocks:
             costs[~blocks.all(axis=(0, 1))] = np.nan
         return costs
@@ -394,8 +472,9 @@ class _Scorer:
     def _blocks_of(self, keys: np.ndarray) -> np.ndarray:
         return self._keys.get_indexer(keys.ravel()).reshape(keys.shape) + 1
 
-    def _costs(self, bits: _Bits, table: np.ndarray) -> np.ndarray:
-        _, _, mixed = self._network.mix(table.take(bits.slots))
+    def _costs(self, windows: np.ndarray, blocks: np.ndarray, table: np.ndarray) -> np.ndarray:
+        bits = _Bits(windows)
+        _, _, mixed = self._network.mix(table.take(_Bits.slots(windows, blocks)))
         _, refined = self._network.refine(mixed, bits)
         against = refined.clip(-60, 60) * (1 - 2 * bits.values).astype(np.float32)
         return np.log1p(np.exp(against)).sum(axis=0) / np.float32(math.log(2))
@@ -442,8 +521,7 @@ def _blocks(windows: DataFrame, design: ContextMixer) -> DataFrame:
         values, counts = (field.to_numpy() for field in counted.flatten().flatten())
         tree = np.zeros((len(counted), 2 * _BLOCK_PAIRS), np.int64)
         tree[pc.list_parent_indices(counted).to_numpy(), _BLOCK_PAIRS + values] = counts
-        for pair in range(_BLOCK_PAIRS - 1, 1, -1):
-            tree[:, pair] = tree[:, 2 * pair] + tree[:, 2 * pair + 1]
+        _sum_leaves(tree)
         offsets = np.arange(len(tree) + 1) * _BLOCK_PAIRS
         return pa.ListArray.from_arrays(offsets, _readings(tree.reshape(-1, 2)))
 
@@ -458,6 +536,25 @@ def _blocks(windows: DataFrame, design: ContextMixer) -> DataFrame:
     )
 
 
+def _sum_leaves(trees: np.ndarray) -> None:
+    """Set the counters of each block from the counts of its 16 values, which are its leaves."""
+    for pair in range(_BLOCK_PAIRS - 1, 1, -1):
+        np.add(trees[:, 2 * pair], trees[:, 2 * pair + 1], out=trees[:, pair])
+
+
+def _reader(trees: np.ndarray, reads: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Gives the readings of slots. With fewer pairs than ``reads``, all are worked out ahead."""
+    pairs = trees.reshape(-1, 2)
+    if len(pairs) >= reads:
+        return lambda slots: _readings(pairs.take(slots, axis=0))
+    return np.concatenate([_readings(part.reshape(-1, 2)) for part in _parts(trees)]).take
+
+
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    """Views of ``rows`` that are small enough for the processor's cache."""
+    return [rows[at : at + _WINDOWS_PER_STEP] for at in range(0, len(rows), _WINDOWS_PER_STEP)]
+
+
 def _by_block(readings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(readings).to_numpy().reshape(-1, _BLOCK_PAIRS)
 
@@ -485,9 +582,9 @@ def _learn_partition(
 ) -> Iterator[pa.RecordBatch]:
     learner = _Learner(design)
     for batch in batches:
-        for rows in spans(batch["text"], _LONGEST_STRETCH):
+        for rows in spans(batch["text"], _PIECE_BYTES):
             yield from learner.read(_windows(batch["text"][rows].to_pylist(), design)[0])
-    yield learner.hand_over()
+    yield from learner.hand_over()
     yield learner.weights()
 
 

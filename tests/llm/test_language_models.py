@@ -2,18 +2,20 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import ODD_ROWS, corpus, in_order, odd_corpus, prose, stored
 from pyspark.sql import functions as F
 from samples import frame, values
 
 from geostrata.llm import queries
-from geostrata.llm.context_mixing import ContextMixer, MixingModel, _Network
+from geostrata.llm.context_mixing import ContextMixer, MixingModel, _learn_partition, _Network
 from geostrata.llm.unigram import UnigramModel
 
 MIXER = ContextMixer()
@@ -115,6 +117,20 @@ def test_a_task_that_outgrows_its_memory_loses_no_count(training, model):
     assert values(ContextMixer(task_blocks=5000).fit(training).table) == values(model.table)
 
 
+def test_a_training_task_needs_little_memory_beyond_its_counters():
+    generator = random.Random(14)
+    texts = [prose(generator, 300).encode() for _ in range(100)] * 40
+    tracemalloc.start()
+    try:
+        learned = _learn_partition(iter([pa.record_batch({"text": texts})]), MIXER)
+        counted = sum(batch["count"].to_numpy().sum() for batch in learned)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == sum(len(text) + 1 for text in texts) > 8_000_000
+    assert peak < 32 << 20
+
+
 @pytest.mark.parametrize("orders", [MIXER.orders, (0, 7)])
 def test_mixing_scores_equal_plain_counting_whatever_is_broadcast(spark, orders):
     # Made-up noise, in which nearly every context is new.
