@@ -1,6 +1,7 @@
 """Erasing the events of users who ask for it, from every layer of the lake."""
 
 import logging
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from geostrata.plans.gold import refresh_gold
 from geostrata.plans.metrics import events_and_users, located
 from geostrata.plans.silver import Enrichment
 from geostrata.plans.silver_updates import changed_dates
-from geostrata.session import concurrently, materialize
+from geostrata.session import concurrently, materialize, preferring
+from geostrata.sources import write_options
 from geostrata.sources.lake import Lake
+from geostrata.sources.layout import as_read
 from geostrata.sources.partitions import Partitions
-from geostrata.sources.table import Table
+from geostrata.sources.table import Change, Table
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +45,16 @@ def erase_users(
     theirs = partial(users.join, how="left_semi", spread_by=_VARYING)
     others = partial(users.join, how="left_anti", spread_by=_VARYING)
 
+    def rewrite(table: Table, partitions: Partitions, change: Change) -> None:
+        # A broadcast filter moves no row, so those that remain need not be dealt out again.
+        layout = as_read if users.fits_broadcast else table.layout
+        with preferring(lake.spark, write_options.SMALL_READS):
+            replace(table, layout=layout).rewrite(partitions, change)
+
     def erase_from(table: Table) -> None:
         on_disk = table.read_for_update().union(table.read_leftovers())
         if partitions := Partitions.of(theirs(on_disk), table.partition_by):
-            table.rewrite(partitions, others)
+            rewrite(table, partitions, others)
         log.info("erased rows in %d partitions of %s", len(partitions), table.path)
 
     concurrently(lake.spark, *(partial(erase_from, table) for table in _raw_tables(lake).values()))
@@ -53,15 +62,17 @@ def erase_users(
     silver = lake.silver.read_for_update()
     erased = materialize(theirs(silver).select("event_id", "fecha", "barrio"))
     abandoned = theirs(lake.silver.read_leftovers()).select(*erased.columns)
-    freed_ids = Lookup.scan(erased.select("event_id"), "event_id")
-    rivals = freed_ids.join(lake.bronze.read_for_update(), "left_semi", spread_by=_VARYING)
+    bronze = lake.bronze.read_for_update()
+    freed_ids = Lookup.scan(erased.select("event_id"), "event_id").narrowed_to(bronze)
+    rivals = freed_ids.join(bronze, "left_semi", spread_by=_VARYING)
     heirs = materialize(enrich(clean_events(rivals, validation)).select(*lake.silver.schema.names))
 
     touched = erased.unionByName(heirs.select(*erased.columns))
     pending = changed_dates(lake.silver)
     pending.add(Partitions.of(located(touched), pending.columns))
     partitions = Partitions.of(touched.union(abandoned), lake.silver.partition_by)
-    lake.silver.rewrite(partitions, lambda stored: others(stored).unionByName(heirs))
+    grouped = lake.silver.layout(heirs, lake.silver.partition_by)
+    rewrite(lake.silver, partitions, lambda stored: others(stored).unionByName(grouped))
     refresh_gold(lake, min_events=min_events)
 
 

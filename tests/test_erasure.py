@@ -1,8 +1,9 @@
 """After an erasure the lake equals a rebuild, and no file holds a trace of the user."""
 
+import pyarrow.parquet as pq
 import pytest
 from samples import IN_EAST, OUT_OF_TOWN, at, bronze_frame, event, frame, values
-from support import data_files, fail_first, rows_on_disk
+from support import data_files, fail_first, physical_plan, rows_on_disk
 
 from geostrata import schemas
 from geostrata.operators.validation import REJECTS
@@ -62,6 +63,29 @@ def test_stopping_and_repeating(spark, tmp_path, enrich, rebuilt, monkeypatch, s
     assert len(untouched) == 4 and untouched <= stored == data_files(lake.root)
 
 
+def test_remaining_rows_are_rewritten_compactly_without_a_shuffle(spark, lake, enrich, monkeypatch):
+    built(spark, lake.root, THEIRS + OTHERS, enrich)
+    arranged, plans = Table._arranged, {}
+
+    def recorded(table, rows):
+        plans[table.path] = physical_plan(arranged(table, rows))
+        return arranged(table, rows)
+
+    monkeypatch.setattr(Table, "_arranged", recorded)
+    erasure.erase_users(frame(spark, [(1, "both")], schemas.ERASURE_REQUEST), lake, enrich)
+    for table in lake.bronze, lake.silver:
+        assert "Exchange" not in plans[table.path]
+        footers = [pq.read_metadata(f"{table.path}/{path}") for path in data_files(table.path)]
+        codecs = {each.row_group(0).column(0).compression for each in footers if each.num_rows}
+        assert codecs == {"ZSTD"}
+
+
+def test_erasing_when_nothing_can_be_broadcast(spark, lake, enrich, rebuilt, no_broadcast):
+    built(spark, lake.root, THEIRS + OTHERS, enrich)
+    erasure.erase_users(frame(spark, [(1, "both")], schemas.ERASURE_REQUEST), lake, enrich)
+    assert contents(lake) == rebuilt
+
+
 def test_rows_that_a_stopped_job_left_staged_go_too(spark, lake, enrich, silver_of, monkeypatch):
     built(spark, lake.root, OTHERS, enrich)
     before = contents(lake)

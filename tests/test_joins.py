@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from samples import frame, values
 from support import physical_plan, settings
 
-from geostrata.operators.joins import BROADCAST_LIMIT, Lookup
+from geostrata.operators.joins import BROADCAST_LIMIT, KEEP_GROUPS, Lookup
+from geostrata.sources.layout import with_file_key
 
 
 @pytest.fixture
@@ -36,6 +37,25 @@ def test_the_measured_size_decides_on_broadcasting(spark, facts):
         assert "SortMergeJoin" not in physical_plan(lookup.select().join(facts))
 
 
+def test_a_large_lookup_with_few_matches_is_narrowed_to_a_broadcast(spark, facts):
+    rows = spark.range(490, 5000).selectExpr("concat('k', id) AS key", "string(id) AS name")
+    with settings(spark, {BROADCAST_LIMIT: "10000"}):
+        joined = Lookup.scan(rows, "key").narrowed_to(facts).join(facts)
+        assert "SortMergeJoin" not in physical_plan(joined)
+    assert values(joined) == values(facts.join(rows, "key", "left"), *joined.columns)
+
+
+def test_a_join_in_groups_keeps_a_small_partition_whole(spark, facts, names, no_broadcast):
+    placed = facts.selectExpr("*", "if(event_id % 20 = 0, NULL, 'large') AS place")
+    filed = with_file_key(placed, ["place"], "event_id", rows_per_file=500)
+    with settings(spark, KEEP_GROUPS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = Lookup.scan(names, "key").join_in_groups(filed, "_file")
+        tasks = joined.select("place", F.spark_partition_id()).distinct().groupBy("place").count()
+        (_, small), (_, large) = values(tasks)
+        assert small == 1 and large > 2
+        assert values(joined) == values(filed.join(names, "key", "left"), *joined.columns)
+
+
 def test_no_task_gets_the_whole_of_a_hot_or_null_key(spark, facts, names):
     many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, {BROADCAST_LIMIT: "-1"} | many_tasks):
