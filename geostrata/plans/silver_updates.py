@@ -19,7 +19,7 @@ from geostrata.operators.joins import Lookup
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import CITY_VALIDATION, Validation
 from geostrata.plans.silver import Enrichment, quarantine
-from geostrata.session import concurrently, materialize
+from geostrata.session import concurrently, materialize, materialize_with
 from geostrata.sources.lake import Lake
 from geostrata.sources.layout import ROWS_PER_FILE, scattered, sized
 from geostrata.sources.partitions import Partitions, PendingPartitions
@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 
 _PLACE = ("fecha", "barrio")
 
+# Copies are first paired by a hash of their id. Broadcast, one takes a row and a slot of a table.
+_ID_HASH = "_id_hash"
+_HASH_BYTES = 32
+
 
 def changed_dates(table: Table) -> PendingPartitions:
     """The dates whose located events have changed since gold last counted them.
@@ -46,42 +50,68 @@ def merge_events(table: Table, arrivals: DataFrame, enrich: Change) -> DataFrame
     """
     winners = enrich(_winners(table, arrivals)).select(*table.schema.names, "old")
     changes = Lookup.build(winners, "event_id")
-    replacing = changes.where("old IS NOT NULL")
+    replacing = changes.rows.where("old IS NOT NULL")
 
     def exchange(stored: DataFrame) -> DataFrame:
-        others = replacing.select().join(stored, "left_anti", spread_by=())
-        return others.unionByName(replacing.rows.drop("old"))
+        ids = Lookup.scan(replacing.select("event_id"), "event_id")
+        return ids.join(stored, "left_anti", spread_by=()).unionByName(replacing.drop("old"))
 
     _note_dates(table, changes.rows)
     if table.exists():
-        _rewrite_touched(table, replacing.rows, exchange)
+        _rewrite_touched(table, replacing, exchange)
     inserted = table.append(changes.rows.where("old IS NULL"))["rows"]
     log.info("added %d events to %s", inserted, table.path)
     return changes.rows
 
 
-def rival_places(table: Table, ids: Lookup) -> DataFrame:
-    """The partition columns of the stored events with one of ``ids``.
+def rival_places(table: Table, ids: Lookup, with_hash: bool = False) -> DataFrame:
+    """The partition columns of the stored events whose id has the hash of one of ``ids``.
 
     A copy may carry any date and position, so all partitions are searched, but for the id alone.
     """
-    stored = table.read_for_update().select("event_id", *table.partition_by)
-    return ids.join(stored, "left_semi", spread_by=()).drop("event_id")
+    stored = _hashed(table.read_for_update()).select(_ID_HASH, *table.partition_by)
+    found = _hashes(_hashed(ids.rows), ids.size_bytes).join(stored, "left_semi", spread_by=())
+    return found if with_hash else found.drop(_ID_HASH)
 
 
 def _winners(table: Table, arrivals: DataFrame) -> DataFrame:
-    """The columns that decide between two copies are read only where a rival is stored."""
-    rivals = table.read_for_update()
-    if table.exists():
-        incoming = Lookup.build(arrivals, "event_id")
-        arrivals, ids = incoming.rows, incoming.select()
-        holding = Partitions.of(rival_places(table, ids), table.partition_by)
-        rivals = ids.join(rivals.where(holding.condition()), "left_semi", spread_by=())
+    """The columns that decide between two copies are read only where a rival is stored.
+
+    Only rows with a hash on both sides are shuffled, and among those the ids themselves count.
+    """
+    stored = table.read_for_update()
+    if not table.exists():
+        return _preceding(arrivals, stored)
+    incoming = Lookup.build(arrivals, "event_id")
+    places, found = materialize_with(
+        rival_places(table, incoming.select(), with_hash=True).hint("rebalance"), rows=F.count("*")
+    )
+    shared = _hashes(places, found["rows"] * _HASH_BYTES)
+
+    def by_hash(rows: DataFrame, how: str) -> DataFrame:
+        return shared.join(_hashed(rows), how, spread_by=()).drop(_ID_HASH)
+
+    holding = stored.where(Partitions.of(places, table.partition_by).condition())
+    contested = _preceding(by_hash(incoming.rows, "left_semi"), by_hash(holding, "left_semi"))
+    unopposed = by_hash(incoming.rows, "left_anti")
+    return unopposed.unionByName(materialize(contested), allowMissingColumns=True)
+
+
+def _preceding(arrivals: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The ``arrivals`` that have no rival or precede it, with the rival's place as ``old``."""
     stored = rivals.select("event_id", precedence().alias("rival"), F.struct(*_PLACE).alias("old"))
     contested = arrivals.join(stored.hint("merge"), "event_id", "left")
     return contested.where(F.isnull("rival") | (precedence() < F.col("rival"))).drop("rival")
 
 
+def _hashed(events: DataFrame) -> DataFrame:
+    return events.withColumn(_ID_HASH, F.xxhash64("event_id"))
+
+
+def _hashes(rows: DataFrame, size_bytes: int) -> Lookup:
+    return Lookup(rows.select(_ID_HASH), (_ID_HASH,), {_ID_HASH: size_bytes})
+
+
 def merge_increment(
     bronze: DataFrame, lake: Lake, enrich: Enrichment, validation: Validation = CITY_VALIDATION
 ) -> DataFrame:
@@ -95,9 +125,19 @@ def merge_increment(
         lambda: merge_events(lake.silver, clean_events(bronze, validation), enrich),
         lambda: quarantine(bronze, lake, validation),
     )
-    outcomes = changes.selectExpr("event_id", "nvl2(old, 'replaced', 'inserted') AS outcome")
-    merged = Lookup.scan(outcomes, "event_id").join(lake.silver.read(), spread_by=())
-    return merged.fillna({"outcome": "kept"})
+    return _with_outcomes(lake.silver.read(), changes).fillna({"outcome": "kept"})
+
+
+def _with_outcomes(silver: DataFrame, changes: DataFrame) -> DataFrame:
+    """An event that arrived before all ``changes`` is none of them, and so needs no shuffle."""
+    named = changes.selectExpr("event_id", "nvl2(old, 'replaced', 'inserted') AS outcome")
+    outcomes = Lookup.scan(named, "event_id")
+    if outcomes.fits_broadcast:
+        return outcomes.join(silver)
+    (first,) = changes.agg(F.min("kafka_timestamp").cast("string")).first()
+    is_older = F.col("kafka_timestamp") < F.lit(first).cast(schemas.TIME)
+    recent = outcomes.join(silver.where(~is_older.eqNullSafe(True)), spread_by=())
+    return recent.unionByName(silver.where(is_older), allowMissingColumns=True)
 
 
 def refresh_users(silver: Table, users: DataFrame) -> DataFrame:

@@ -108,3 +108,11 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(True)
+    return sum(executors.apply(no).totalShuffleWrite() for no in range(executors.size()))

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from samples import (
     BARRIOS,
     EAST,
@@ -21,11 +22,11 @@ from samples import (
     ring,
     values,
 )
-from support import data_files, fail_first, physical_plan, rows_on_disk
+from support import data_files, fail_first, physical_plan, rows_on_disk, settings, shuffled_bytes
 
 from geostrata import schemas
 from geostrata.functions.plane import Box
-from geostrata.operators.joins import Lookup
+from geostrata.operators.joins import BROADCAST_LIMIT, Lookup
 from geostrata.operators.locate import AreaIndex
 from geostrata.operators.validation import REJECTED_GEO, REJECTED_SCHEMA, Validation
 from geostrata.plans import bronze, gold, hourly, inspection, silver, silver_updates
@@ -157,6 +158,36 @@ def test_the_search_for_rivals_reads_only_the_id(spark, built, either_join):
     assert values(places) == [(date(2025, 12, 6), EAST)]
 
 
+def test_a_merge_shuffles_only_hashes_of_the_stored_events(spark, lake, enrich):
+    def arriving(first, last, day):
+        template = bronze_frame(spark, [event("", at=f"2025-12-{day:02} 12:00")])
+        numbers = template.withColumn("event_id", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        return numbers.withColumn("event_id", F.sha2(F.col("event_id").cast("string"), 512))
+
+    lake.silver.replace(enrich(arriving(1, 20_000, day=1)))
+    before = shuffled_bytes(spark)
+    with settings(spark, {BROADCAST_LIMIT: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = silver_updates.merge_increment(arriving(19_901, 20_200, day=2), lake, enrich)
+        assert values(merged.groupBy("outcome").count()) == [("inserted", 200), ("kept", 20_000)]
+    assert shuffled_bytes(spark) - before < 20_000 * 128 / 2
+
+
+def test_ids_with_one_hash_stay_apart_in_a_merge(spark, built, enrich, monkeypatch, no_broadcast):
+    def colliding(events):
+        return events.withColumn(silver_updates._ID_HASH, F.length("event_id") % 2)
+
+    monkeypatch.setattr(silver_updates, "_hashed", colliding)
+    arrivals = [
+        event("weekend", at="2025-12-05 10:00"),
+        event("twice", at="2025-12-07 10:00"),
+        event("new", kafka_timestamp=None),
+    ]
+    outcomes = {event_id: "kept" for (event_id,) in values(built.silver.read(), "event_id")}
+    outcomes |= {"weekend": "replaced", "new": "inserted"}
+    merged = silver_updates.merge_increment(bronze_frame(spark, arrivals), built, enrich)
+    assert values(merged, "event_id", "outcome") == sorted(outcomes.items())
+
+
 def test_a_merge_and_a_refresh_equal_a_rebuild(spark, built, enrich, tmp_path):
     gold.build_gold(built)
     tables = (built.silver, built.gold("metrics_by_barrio"))
