@@ -56,14 +56,18 @@ def refresh_all_layers(
     Records that both have landed count once in silver, and compaction removes them from bronze.
     """
 
+    def carry_on(landed: DataFrame) -> None:
+        merge_events(lake.silver, clean_events(landed, validation), enrich)
+        refresh_gold(lake, min_events=min_events)
+
     def refresh(batch: DataFrame, all_new: bool) -> None:
+        # None of these reads what another writes, and a batch counts as done only after all three.
         landed = materialize(batch)
-        land_batch(landed, lake, all_new)
         concurrently(
             lake.spark,
+            lambda: land_batch(landed, lake, all_new),
             lambda: quarantine(landed, lake, validation, all_new),
-            lambda: merge_events(lake.silver, clean_events(landed, validation), enrich),
+            lambda: carry_on(landed),
         )
-        refresh_gold(lake, min_events=min_events)
 
     return for_each_attempt(decode(records), refresh, lake.checkpoint("refresh_all_layers"))

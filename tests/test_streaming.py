@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, late rows and stops in the middle of a batch."""
 
+import threading
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -28,7 +29,7 @@ from geostrata.sources import files
 from geostrata.sources.lake import GOLD_TABLES
 from geostrata.sources.table import Table
 from geostrata.streaming import cleaning, ingest, lateness, layers, tracking, windows
-from geostrata.streaming.replay import replay, replay_in_order
+from geostrata.streaming.replay import MIN_BATCHES, replay, replay_in_order
 from geostrata.streaming.runner import for_each_batch, run_available
 
 
@@ -188,6 +189,37 @@ def test_recommendations_follow_the_topic_across_a_stop(feed, lake, enrich, monk
     assert values(lake.gold("metrics_by_age_weekday").read()) == [("Adulto", "Monday", EAST, 1)]
 
 
+def test_left_over_files_make_no_further_batch(spark, lake):
+    table, sizes = lake.table("history", schemas.schema(id=schemas.LONG)), []
+    table.append(spark.range(0, 800, 1, 8))
+
+    def count(batch, _batch_id):
+        sizes.append(batch.count())
+
+    replay(table, lambda rows: for_each_batch(rows, count, lake.checkpoint("count")))
+    assert len(sizes) == MIN_BATCHES and sum(sizes) == 800
+
+
+def test_gold_does_not_wait_for_bronze_which_a_restart_completes(feed, lake, enrich, monkeypatch):
+    refreshed, refresh_gold = threading.Event(), layers.refresh_gold
+
+    def run(records):
+        feed(layers.refresh_all_layers, records, enrich, schema=schemas.TOPIC_RECORD)
+
+    def refresh_and_tell(*arguments, **options):
+        refresh_gold(*arguments, **options)
+        refreshed.set()
+
+    monkeypatch.setattr(layers, "refresh_gold", refresh_and_tell)
+    fail_first(monkeypatch, layers, "land_batch", when=lambda *_: refreshed.wait(180))
+    with pytest.raises(StreamingQueryException):
+        run(as_records([event("e", at=at("23:00"))]))
+    run([])
+    for table in lake.bronze, lake.silver:
+        assert values(table.read(), "event_id") == [("e",)]
+    assert values(lake.gold("metrics_by_barrio").read(), "total_eventos") == [(1,)]
+
+
 def test_a_lake_passes_from_batch_runs_to_the_stream_and_back(spark, feed, lake, enrich):
     def contents():
         tables = lake.bronze, lake.quarantine(REJECTED_GEO), lake.silver
